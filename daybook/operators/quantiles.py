@@ -1,57 +1,64 @@
-"""Weighted quantiles with a guaranteed rank error. Spark's own sketch takes no weights."""
+"""Weighted quantiles of groups of any size. Spark's own sketch takes no weights."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import join_groups
+
+# Values that differ by less than about this share may be taken for equal.
+PRECISION = 5e-10
+BUCKET_WIDTH = 1 / 64
+
 
 def weighted_quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    quantiles: Mapping[str, float],
-    rank_error: float = 0.005,
-    shards: int | None = None,
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Estimate quantiles of ``value`` per group, each row counting ``weight`` (above 0) times.
+    """Quantiles of ``value`` per group, each row counting ``weight`` (above 0) times.
 
-    Returns the group, its exact total ``weight`` and one column per entry of ``quantiles``.
+    Returns the group, its total ``weight`` and a column for each fraction (above 0) in
+    ``quantiles``: the least value that this fraction of the weight does not exceed.
 
-    A group's values are spread over ``shards``, by default one per shuffle partition. Each shard
-    keeps about ``1 / rank_error`` of them, and a dropped value hands its weight to the next one
-    kept. No point is crossed by more than ``rank_error`` of a shard's weight, hence of the group's.
+    No group is ever sorted whole. A histogram on a log scale shows which bucket holds a quantile,
+    and a second pass sorts only the different values in that bucket.
     """
-    shards = shards or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = [*by, "_shard"]
-    weight, reached, total = F.col("weight"), F.col("_reached"), F.col("_total")
-
-    values = (
-        rows.groupBy(*by, "value")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("_shard", F.pmod(F.xxhash64("value"), shards))
+    reached, total = F.col("_reached"), F.col("_total")
+    bucket = [*by, "_bucket"]
+    rows = rows.withColumn("_bucket", _log_step(BUCKET_WIDTH))
+
+    ascending = Window.partitionBy(*by).orderBy("_bucket")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    crossings = ((F.col("_below") < total * q) & (total * q <= reached) for q in quantiles.values())
+    wanted = (
+        rows.groupBy(*bucket)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns(
+            {"_reached": F.sum("weight").over(ascending), "_total": F.sum("weight").over(whole)}
+        )
+        .withColumn("_below", reached - F.col("weight"))
+        .where(reduce(or_, crossings))
+        .select(*bucket, "_below", "_total")
     )
-    step = total * rank_error
-    completes_a_step = F.floor(reached / step) > F.floor((reached - weight) / step)
-    reached_before = F.lag(reached, default=0).over(Window.partitionBy(*shard).orderBy("value"))
-    summary = (
-        _with_cumulative_weight(values, shard)
-        .where(completes_a_step | (reached == total))
-        .select(*by, "value", (reached - reached_before).alias("weight"))
+    within_bucket = F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
+    found = (
+        F.min(F.when(total * q <= reached, F.col("value"))).alias(name)
+        for name, q in quantiles.items()
     )
-    estimates = [
-        F.min(F.when(reached >= total * fraction, F.col("value"))).alias(name)
-        for name, fraction in quantiles.items()
-    ]
     return (
-        _with_cumulative_weight(summary, by)
+        join_groups(rows, wanted, bucket)
+        .groupBy(*bucket, "_below", "_total", _log_step(PRECISION))
+        .agg(F.max("value").alias("value"), F.sum("weight").alias("weight"))
+        .withColumn("_reached", F.col("_below") + within_bucket)
         .groupBy(*by)
-        .agg(F.sum(weight).alias("weight"), *estimates)
+        .agg(F.max(total).alias("weight"), *found)
     )
 
 
-def _with_cumulative_weight(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    ascending = Window.partitionBy(*by).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns(
-        {"_reached": F.sum("weight").over(ascending), "_total": F.sum("weight").over(whole)}
-    )
+def _log_step(width: float) -> Column:
+    """A whole number that never falls as ``value`` rises, with steps of the given relative width."""
+    # No double has a logarithm below -1000, so the magnitude is positive and the sign decides.
+    magnitude = F.zeroifnull(F.log(F.abs("value"))) + 1000
+    return F.floor(F.signum("value") * magnitude / width)

@@ -1,48 +1,62 @@
-"""How strong each day was for clicks, whichever campaigns happened to be running."""
+"""How strong each day was for clicks, whichever campaigns happened to be running.
 
-from pyspark.sql import DataFrame, Window
+The model is ``clicks = campaign size * day index``, fitted by estimating sizes and indexes in turn.
+Campaigns stay on the executors, one row each. Only the index travels, and it has one number per
+calendar date however many campaigns there are.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.plans.advertising.totals import attributed, daily_totals
-from daybook.workspace import stage, stage_measured
-
-ITERATIONS_PER_STAGE = 5
+from daybook.schemas import DOUBLE, INT, struct
+from daybook.workspace import stage
 
 
 def demand_index(stats: DataFrame, iterations: int = 20) -> DataFrame:
-    """Fit ``clicks = campaign size * day index`` and return each day's index, scaled to mean 1.
-
-    Sizes and indexes are re-estimated in turn over the campaign days with positive clicks. Those
-    stay partitioned by campaign throughout. Only the index moves, and it has one row per calendar
-    date however many campaigns there are, which is what makes it safe to broadcast.
-    """
-    campaign = Window.partitionBy("campaign_id")
-    cells = (
+    """Each date's index, scaled to a mean of 1, and the number of campaigns with clicks on it."""
+    cells = stage(
         daily_totals(attributed(stats))
         .where(F.col("total_clicks") > 0)
-        .select("campaign_id", "date", "total_clicks")
-        .withColumn("campaign_clicks", F.sum("total_clicks").over(campaign))
-        .persist()
+        .select("campaign_id", F.unix_date("date").alias("day"), "total_clicks")
+    )
+    clicks = F.sum("total_clicks").alias("clicks")
+    campaigns = stage(cells.groupBy("campaign_id").agg(clicks, F.collect_list("day").alias("days")))
+    dates = cells.groupBy("day").agg(clicks, F.count("*").alias("campaign_count"))
+
+    days, day_clicks = _by_day(dates, "clicks")
+    index = np.ones(len(days))
+    for _ in range(iterations):
+        sum_sizes = partial(_sum_sizes, days=days, index=index)
+        task_sums = campaigns.mapInArrow(sum_sizes, struct(day=INT, size=DOUBLE))
+        _, day_sizes = _by_day(task_sums.groupBy("day").agg(F.sum("size").alias("size")), "size")
+        index = day_clicks / day_sizes
+
+    fitted = pa.table({"day": days, "demand_index": index * len(index) / index.sum()})
+    return dates.join(stats.sparkSession.createDataFrame(fitted), "day").select(
+        F.date_from_unix_date("day").alias("date"), "campaign_count", "demand_index"
     )
-    try:
-        index = None
-        for iteration in range(1, iterations + 1):
-            if index is None:
-                indexed = cells.withColumn("index", F.lit(1.0))
-            else:
-                indexed = cells.join(F.broadcast(index.select("date", "index")), "date")
-            index = (
-                indexed.withColumn("size", F.col("campaign_clicks") / F.sum("index").over(campaign))
-                .groupBy("date")
-                .agg(
-                    F.count("*").alias("campaign_count"),
-                    (F.sum("total_clicks") / F.sum("size")).alias("index"),
-                )
-            )
-            if iteration % ITERATIONS_PER_STAGE == 0 and iteration < iterations:
-                index = stage(index)
-        index, measured = stage_measured(index, mean=F.avg("index"))
-    finally:
-        cells.unpersist()
-    scaled = F.col("index") / F.lit(measured["mean"])
-    return index.select("date", "campaign_count", scaled.alias("demand_index"))
+
+
+def _by_day(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """A table of one row per day as its sorted days and their values."""
+    table = rows.select("day", value).toArrow().sort_by("day")
+    return table["day"].to_numpy(), table[value].to_numpy()
+
+
+def _sum_sizes(
+    batches: Iterator[pa.RecordBatch], days: np.ndarray, index: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Size a task's campaigns under ``index``, and sum for each day those that ran on it."""
+    sums = np.zeros(len(days))
+    for batch in batches:
+        campaign = batch["days"].value_parent_indices().to_numpy()
+        day = np.searchsorted(days, batch["days"].flatten().to_numpy())
+        size = batch["clicks"].to_numpy() / np.bincount(campaign, index[day])
+        sums += np.bincount(day, size[campaign], minlength=len(days))
+    yield pa.record_batch({"day": days, "size": sums})

@@ -1,6 +1,6 @@
 """Quick answers about clicked rows, each within a stated error."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_groups
@@ -27,13 +27,20 @@ def active_campaigns(stats: DataFrame, days: int = 30) -> DataFrame:
         sketches.withColumn("date", counts_towards)
         .groupBy("date")
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg(same_day)).alias("campaigns_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("campaigns")).alias(f"campaigns_{days}d"),
+            _size_of_union(same_day).alias("campaigns_1d"),
+            _size_of_union(F.col("campaigns")).alias(f"campaigns_{days}d"),
         )
         .where(F.col("campaigns_1d") > 0)
     )
 
 
+def _size_of_union(sketches: Column) -> Column:
+    # A sketch that was never merged with another estimates from the order of its input. Merging it
+    # with itself makes the estimate depend on the set of campaigns alone.
+    union = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(union, union))
+
+
 def heavy_campaigns(stats: DataFrame, percent: int = 1) -> DataFrame:
     """The campaigns that draw at least ``percent`` of a month's clicks.
 
@@ -49,7 +56,7 @@ def heavy_campaigns(stats: DataFrame, percent: int = 1) -> DataFrame:
 
 
 def click_price_quantiles(stats: DataFrame) -> DataFrame:
-    """Each campaign's median and 90th percentile price of a click, to 0.5% of its clicks."""
+    """Each campaign's median and 90th percentile price of a click, to nine digits."""
     priced = _clicked(stats).where(F.isnotnull("campaign_id") & F.isnotnull("cost"))
     prices = priced.select(
         "campaign_id",

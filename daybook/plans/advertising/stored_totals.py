@@ -37,8 +37,11 @@ def monthly_totals_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, MONTHLY_TOTALS, partition_by=month)
 
 
-def add_statistics(table: ParquetTable, stats: DataFrame, progress: Mapping[str, int]) -> None:
-    """Add rows to daily or monthly totals. ``progress`` must keep them from being added again."""
+def add_statistics(table: ParquetTable, stats: DataFrame, progress: Mapping[str, int]) -> set[str]:
+    """Add rows to daily or monthly totals, and return the partitions that changed.
+
+    Adding twice counts twice, so ``progress`` must let the caller tell that these rows are in.
+    """
     key = [name for name in table.schema.names if name not in _AS_TOTALS.values()]
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def add_statistics(table: ParquetTable, stats: DataFrame, progress: Mapping[str,
         return rows.groupBy(*key).agg(*summed_totals(), latest)
 
     changes = stats.select("*", *year_and_month("date")).withColumnsRenamed(_AS_TOTALS)
-    table.merge(changes, add_up, progress)
+    return table.merge(changes, add_up, progress)
 
 
 def refresh_totals(table: ParquetTable, stats: DataFrame, before: dt.datetime | None = None) -> None:

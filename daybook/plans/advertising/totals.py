@@ -65,7 +65,8 @@ def device_shares(stats: DataFrame) -> DataFrame:
     kinds = (*MAIN_DEVICES, "other")
     kind = F.when(device.isin(*MAIN_DEVICES), device).otherwise("other")
     side_by_side = (
-        stats.select("campaign_id", "clicks", kind.alias("kind"))
+        device_clicks(stats)
+        .withColumn("kind", kind)
         .groupBy("campaign_id")
         .agg(*(_clicks_on(name).alias(f"{name}_clicks") for name in kinds))
     )
@@ -76,7 +77,7 @@ def device_shares(stats: DataFrame) -> DataFrame:
 
 
 def _clicks_on(kind: str) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("clicks"))))
+    return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("total_clicks"))))
 
 
 def subtotals(stats: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Periods are measured in calendar time: a day without rows neither counts as zero
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import floor_div
 from daybook.plans.advertising.totals import MONTH, attributed, daily_totals, monthly_totals
 from daybook.schemas import MONEY_TOTAL
 
@@ -55,20 +56,21 @@ def spend_outliers(
     The median is exact, over the days with a known cost among the ``lookback_days`` before.
     """
     before = Window.partitionBy("campaign_id").orderBy("day").rangeBetween(-lookback_days, -1)
-    middle_two = F.expr("get(history, (size(history) - 1) div 2) + get(history, size(history) div 2)")
-    median = F.col("median_cost")
+    cost, known_days, history = F.col("total_cost"), F.size("history"), F.sort_array("history")
+    middle_two = F.get(history, floor_div(known_days - 1, 2)) + F.get(history, floor_div(known_days, 2))
     return (
         _numbered_days(stats.where(F.isnotnull("cost")))
-        .withColumn("history", F.sort_array(F.collect_list("total_cost").over(before)))
+        .withColumn("history", F.collect_list(cost).over(before))
+        # Few days exceed even the cheapest one by the factor; only those need sorting for a median.
+        .where((known_days >= min_history_days) & (cost > F.array_min("history") * factor))
+        .where((cost * 2 > middle_two * factor) & (middle_two > 0))
         .select(
             "campaign_id",
             "date",
             "total_cost",
-            F.size("history").alias("history_days"),
+            known_days.alias("history_days"),
             (middle_two / 2).cast("decimal(29,3)").alias("median_cost"),
         )
-        .where(F.col("history_days") >= min_history_days)
-        .where((F.col("total_cost") > median * factor) & (median > 0))
     )
 
 

@@ -16,6 +16,7 @@ from daybook.functions.measures import DEFAULT_RULES, DayRules, typed_measure
 from daybook.operators.ranking import leaders
 from daybook.schemas import CODE, DAY_KEY, HIGH, LOW, MEASURES, WIND
 
+DAY_COUNTS = ("day_count", "sunny_days", "warm_days", "sunny_warm_days")
 QUANTILE_ACCURACY = 2_000
 
 
@@ -38,20 +39,51 @@ def trailing_months(
     )
 
 
+def day_bits(condition: Column) -> Column:
+    """A row's day of the month as one set bit if it meets ``condition``, else 0.
+
+    ``bit_or`` gathers these into a set of a month's days, to which copies of a row add nothing.
+    """
+    return F.when(condition, F.expr("shiftleft(1L, day(date))")).otherwise(0)
+
+
+def monthly_day_counts(weather: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
+    """``DAY_COUNTS`` per location and month, straight from stored weather.
+
+    Counting by ``day_bits`` spares the shuffle of every day that ``distinct_days`` would take.
+    """
+    conditions = (F.lit(True), rules.sunny, rules.warm, rules.sunny & rules.warm)
+    counts = (F.bit_count(F.bit_or(day_bits(met))).cast("bigint") for met in conditions)
+    return weather.groupBy(*year_and_month("date"), "location_id").agg(
+        *(count.alias(name) for name, count in zip(DAY_COUNTS, counts))
+    )
+
+
 def day_counts(
-    days: DataFrame, by: Sequence[str] = ("location_id",), rules: DayRules = DEFAULT_RULES
+    weather: DataFrame, by: Sequence[str] = ("location_id",), rules: DayRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The numbers of all, sunny, warm, and both sunny and warm days."""
-    return days.groupBy(*by).agg(
-        F.count("*").alias("day_count"),
-        *sunny_and_warm_counts(rules),
-        F.count_if(rules.sunny & rules.warm).alias("sunny_warm_days"),
+    """The numbers of all, sunny, warm, and both sunny and warm days in stored weather."""
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in DAY_COUNTS)
+    return monthly_day_counts(weather, rules).groupBy(*by).agg(*totals)
+
+
+def sunniest_locations(
+    weather: DataFrame, locations: DataFrame, rules: DayRules = DEFAULT_RULES
+) -> DataFrame:
+    """The locations tied for the most sunny days in each month, with their names."""
+    return (
+        leaders(monthly_day_counts(weather, rules), ["year", "month"], "sunny_days")
+        .join(locations.select("location_id", "name"), "location_id", "left")
+        .select("year", "month", "location_id", "name", "sunny_days")
     )
 
 
 def monthly_summary(days: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
     """Counts, means and extremes per location and month. Tied usual codes go to the lowest."""
-    return days.groupBy("location_id", *year_and_month("date")).agg(
+    # A month's days lie in different tasks, so partial results would be no fewer than the days,
+    # only much wider.
+    by_month = days.repartition("location_id").groupBy("location_id", *year_and_month("date"))
+    return by_month.agg(
         F.count("*").alias("day_count"),
         *sunny_and_warm_counts(rules),
         F.avg(HIGH).alias("mean_high"),
@@ -62,20 +94,6 @@ def monthly_summary(days: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def sunniest_locations(
-    days: DataFrame, locations: DataFrame, rules: DayRules = DEFAULT_RULES
-) -> DataFrame:
-    """The locations tied for the most sunny days in each month, with their names."""
-    counts = days.groupBy(*year_and_month("date"), "location_id").agg(
-        F.count_if(rules.sunny).alias("sunny_days")
-    )
-    return (
-        leaders(counts, ["year", "month"], "sunny_days")
-        .join(locations.select("location_id", "name"), "location_id", "left")
-        .select("year", "month", "location_id", "name", "sunny_days")
-    )
-
-
 def monthly_quantiles(
     days: DataFrame,
     measures: Sequence[str] = (HIGH, WIND),

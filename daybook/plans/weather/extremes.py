@@ -1,4 +1,4 @@
-"""The hottest and windiest days, and the report that names them.
+"""The hottest and windiest days.
 
 Days rank from high to low with unknown values last, and ties go to the earlier date. Pass ``by=()``
 to treat all locations as one series.
@@ -9,10 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import date_label, in_trailing_months
-from daybook.functions.measures import DEFAULT_RULES, DayRules
+from daybook.functions.dates import date_label
 from daybook.operators.ranking import top_k
-from daybook.plans.weather.days import sunny_and_warm_counts
 from daybook.schemas import DAY_KEY, HIGH, WIND
 
 TOP_DAYS = 3
@@ -22,7 +20,7 @@ PER_LOCATION = ("location_id",)
 BRANCHES = {"temperature": HIGH, "wind": WIND}
 
 
-def day_order(measure: str) -> list[Column]:
+def _day_order(measure: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc("date"), F.asc("location_id")]
 
 
@@ -30,7 +28,7 @@ def top_days(
     days: DataFrame, measure: str, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
 ) -> DataFrame:
     """The first ``k`` days by ``measure``; unknown values fill the places left free."""
-    ranked = top_k(days, by, day_order(measure), k)
+    ranked = top_k(days, by, _day_order(measure), k)
     return ranked.select("location_id", "position", "date", measure)
 
 
@@ -44,7 +42,7 @@ def top_day_candidates(
     measures = [F.col(measure).alias(branch) for branch, measure in BRANCHES.items()]
     stacked = days.unpivot(list(DAY_KEY), measures, "branch", "value")
     same_date = Window.partitionBy(*by, "date").orderBy("branch", "position")
-    return top_k(stacked, [*by, "branch"], day_order("value"), k).select(
+    return top_k(stacked, [*by, "branch"], _day_order("value"), k).select(
         "location_id",
         "branch",
         "position",
@@ -69,44 +67,6 @@ def extreme_days(days: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP
     )
 
 
-def extreme_day_labels(k: int = TOP_DAYS) -> Column:
-    """Aggregate: the labels of the dates in the first ``k`` values of ``position``, as one text."""
-    entry = F.when(F.col("position") <= k, F.struct("position", date_label("date").alias("label")))
-    return F.array_join(F.sort_array(F.collect_list(entry))["label"], ", ").alias("extreme_days")
-
-
-def summarise(
-    days: DataFrame,
-    by: Sequence[str] = PER_LOCATION,
-    k: int = TOP_DAYS,
-    rules: DayRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The weather report of each series: ``sunny_days``, ``warm_days`` and ``extreme_days``."""
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*day_order(HIGH)))
-    return (
-        days.withColumn("position", position)
-        .groupBy(*by)
-        .agg(*sunny_and_warm_counts(rules), extreme_day_labels(k))
-    )
-
-
-def month_end_reports(days: DataFrame, months: int, rules: DayRules = DEFAULT_RULES) -> DataFrame:
-    """The report as it would have read on the last day of each month in which a location has days.
-
-    Days are shuffled once, and only then copied into the ``months + 1`` periods they can fall in.
-    """
-    period = ["location_id", "as_of"]
-    month_ends = F.array(*(F.last_day(F.add_months("date", n)) for n in range(months + 1)))
-    in_periods = (
-        days.repartition("location_id")
-        .withColumn("as_of", F.explode(month_ends))
-        .where(in_trailing_months(F.col("date"), F.col("as_of"), months))
-        .withColumn("last_date", F.max("date").over(Window.partitionBy(*period)))
-        .where(F.last_day("last_date") == F.col("as_of"))
-    )
-    return summarise(in_periods, period, rules=rules)
-
-
 def unbeaten_days(days: DataFrame) -> DataFrame:
     """Each location's days that no other day matches in heat and wind while exceeding in one.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.errors import LoadError
 from daybook.functions.measures import DEFAULT_RULES, DayRules
-from daybook.plans.weather.extremes import summarise
+from daybook.plans.weather.report import summarise
 from daybook.sources.fetch import DEFAULT_POLICY, FetchPolicy, fetch_weather
 from daybook.sources.parquet_table import publish
 from daybook.sources.replies import parse_replies

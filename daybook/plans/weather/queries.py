@@ -18,6 +18,7 @@ from daybook.plans.weather import (
     job,
     loading,
     regions,
+    report,
     revisions,
     series,
     sunny_model,
@@ -192,7 +193,7 @@ def trailing_months_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sunny_warm_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each location's days were sunny, warm, and both."""
-    return days.day_counts(_days(spark, data_dir))
+    return days.day_counts(_weather(spark, data_dir))
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sunniest_location_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations tied for the most sunny days in each month."""
-    return days.sunniest_locations(_days(spark, data_dir), _locations(spark, data_dir))
+    return days.sunniest_locations(_weather(spark, data_dir), _locations(spark, data_dir))
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +227,11 @@ def top_day_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.top_day_candidates(_days(spark, data_dir))
 
 
+def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's three extreme days, drawn from its hottest and windiest ones."""
+    return extremes.extreme_days(_days(spark, data_dir))
+
+
 def extreme_days_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three extreme dates over all locations: the hottest first, then the windiest."""
     return extremes.extreme_days(_days(spark, data_dir), by=())
@@ -238,7 +244,7 @@ def hot_and_windy_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-month report for each location at every past month end."""
-    return extremes.month_end_reports(_days(spark, data_dir), DEFAULT_MONTHS)
+    return report.month_end_reports(_days(spark, data_dir), DEFAULT_MONTHS)
 
 
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from daybook.schemas import MEASURES
 
 _MEASURES = ", ".join(MEASURES)
 _TYPED_MEASURES = ", ".join(
-    ["if(isnan(weather_code), NULL, weather_code)::INT AS weather_code"]
+    ["try_cast(weather_code AS INT) AS weather_code"]
     + [f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES[1:]]
 )
 _MONTH = "year(date)::INT AS year, month(date)::INT AS month"
@@ -118,7 +118,7 @@ FROM (SELECT location_id FROM responses) LEFT JOIN ({_UNPACKED}) USING (location
 GROUP BY location_id
 """
 
-WEATHER_REFRESH_STATUS = f"""
+WEATHER_LIVE_REFRESH = f"""
 WITH replies AS ({WEATHER_FETCH}),
 judged AS (
   SELECT *, CASE WHEN NOT fetched THEN 'not_fetched' WHEN NOT parsed THEN 'not_parsed'
@@ -182,6 +182,8 @@ UNION ALL
 SELECT *, NULL FROM ({DAYS}) ANTI JOIN answered USING (location_id, date)
 """
 
+WEATHER_DATABASE_LOAD = DAYS
+
 WEATHER_LOAD_RECONCILE = f"""
 WITH responses AS ({_NEWEST_SOUND}),
 expected AS (SELECT location_id, date, [{_MEASURES}] AS sent FROM ({_UNPACKED})),
@@ -291,6 +293,10 @@ SELECT location_id, 'wind', windy.position, date, NULL, wind_speed_10m_max, hot.
 FROM ({WINDIEST_DAYS}) windy LEFT JOIN hot USING (location_id, date)
 """
 
+EXTREME_DAYS = f"""
+SELECT position, location_id, date, temperature_2m_max, formatted_date FROM ({HOTTEST_DAYS})
+"""
+
 EXTREME_DAYS_OVERALL = f"""
 WITH listed AS (
   SELECT row_number() OVER (ORDER BY {_HOTTEST_FIRST}, location_id) AS place,

@@ -116,6 +116,10 @@ def quote_table(table: str) -> str:
     return ".".join(map(quote, table.split(".")))
 
 
+def _column_list(names: Sequence[str]) -> str:
+    return ", ".join(map(quote, names))
+
+
 def read_table(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
@@ -176,7 +180,7 @@ class DatabaseTable(Table):
         return self._conform(read_table(self.spark, self.database, self.name, self._split_by))
 
     def _create(self) -> None:
-        self._create_table(self.name, f"PRIMARY KEY ({', '.join(map(quote, self.key))})")
+        self._create_table(self.name, f"PRIMARY KEY ({_column_list(self.key)})")
 
     def _replace(self, rows: DataFrame, expected_rows: int | None) -> int:
         # Staging lets the rows be computed at full width, however few writers there are. In key
@@ -195,14 +199,16 @@ class DatabaseTable(Table):
         return row_count
 
     def _swap_in(self, staging: str, row_count: int) -> None:
-        target, columns = quote_table(self.name), ", ".join(map(quote, self.schema.names))
+        target, source = quote_table(self.name), quote_table(staging)
+        columns, key = _column_list(self.schema.names), _column_list(self.key)
+        select = f"SELECT {columns} FROM {source}"
         with transaction(self.spark, self.database) as sql:
-            # An executor lost just after its commit has its rows sent again; they are exact copies.
-            select = "SELECT DISTINCT" if sql.row_count(staging) > row_count else "SELECT"
+            if sql.row_count(staging) > row_count:
+                # An executor was lost just after its commit, and its rows were sent again.
+                sql.execute(f"ALTER TABLE {source} ADD sent_as BIGINT GENERATED ALWAYS AS IDENTITY")
+                select += f" WHERE sent_as IN (SELECT MIN(sent_as) FROM {source} GROUP BY {key})"
             sql.execute(f"DELETE FROM {target}")
-            sql.execute(
-                f"INSERT INTO {target} ({columns}) {select} {columns} FROM {quote_table(staging)}"
-            )
+            sql.execute(f"INSERT INTO {target} ({columns}) {select}")
             require_equal_counts(self.name, row_count, sql.row_count(self.name))
 
     def _create_table(self, table: str, *constraints: str) -> None:

@@ -16,14 +16,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
+    def last_match(self, pattern: str) -> str | None:
+        """The path that comes last by name among those that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+        return matches[-1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -24,6 +24,7 @@ from daybook.errors import LoadError, TableMissingError, require_equal_counts
 from daybook.sources.files import Files
 from daybook.sources.table import Table, write_counted
 
+_COMMITS = "commits/*.json"
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -36,6 +37,13 @@ class _Commit:
     progress: dict[str, int]
 
 
+def _current_commit(files: Files, path: str) -> _Commit:
+    newest = files.last_match(f"{path}/{_COMMITS}")
+    if newest is None:
+        raise TableMissingError(f"there is no table in {path}")
+    return _Commit(**json.loads(files.read_text(newest)))
+
+
 class ParquetTable(Table):
     """A table in the folder ``path``.
 
@@ -57,7 +65,7 @@ class ParquetTable(Table):
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
-        return self._newest_commit_name() is not None
+        return self._files.last_match(f"{self.path}/{_COMMITS}") is not None
 
     def is_empty(self) -> bool:
         """Whether the table is absent or holds no rows."""
@@ -88,27 +96,29 @@ class ParquetTable(Table):
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         progress: Mapping[str, int] | None = None,
-    ) -> None:
+    ) -> set[str]:
         """Store what ``combine`` makes of the stored rows and ``changes`` together.
 
-        ``progress`` is committed in the same step, so a rerun can tell what has been counted.
+        Returns the rewritten partitions. ``progress`` is committed in the same step as the rows, so
+        a rerun can tell what has been counted.
         """
         self.ensure()
-        changes = self._conform(changes)
-        if touched := self.partitions_of(changes):
-            self.replace_partitions(combine(self.read(touched).union(changes)), touched, progress)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: set[str], progress: Mapping[str, int] | None = None
-    ) -> None:
+        base, changes = self._base_for_write(), self._conform(changes)
+        touched = set()
+        if base.folders:
+            if not (touched := self.partitions_of(changes)):
+                return touched
+            changes = self.read(touched).union(changes)
+        written, _ = self._write(self._conform(combine(changes)))
+        self._commit_partitions(base, touched, written, progress or {})
+        return touched | written.keys()
+
+    def replace_partitions(self, rows: DataFrame, partitions: set[str]) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others as they are."""
         self.ensure()
         base = self._base_for_write()
         written, _ = self._write(self._conform(rows))
-        if strays := written.keys() - partitions:
-            raise LoadError(f"{self.name}: rows fall outside the replaced partitions: {strays}")
-        kept = {name: folder for name, folder in base.folders.items() if name not in partitions}
-        self._commit(base.version + 1, kept | written, base.progress | dict(progress or {}))
+        self._commit_partitions(base, partitions, written, progress={})
 
     def _create(self) -> None:
         self._commit(0, folders={}, progress={})
@@ -151,14 +161,8 @@ class ParquetTable(Table):
         # With recursive lookup Spark does not take the folder names for partition columns.
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _newest_commit_name(self) -> str | None:
-        return self._files.last_name(f"{self.path}/commits/*.json")
-
     def _current(self) -> _Commit:
-        name = self._newest_commit_name()
-        if name is None:
-            raise TableMissingError(f"there is no table in {self.path}")
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}")))
+        return _current_commit(self._files, self.path)
 
     def _base_for_write(self) -> _Commit:
         base = self._current()
@@ -166,6 +170,14 @@ class ParquetTable(Table):
             raise LoadError(f"{self.name} was created with other columns: {base.columns}")
         return base
 
+    def _commit_partitions(
+        self, base: _Commit, replaced: set[str], written: dict[str, str], progress: Mapping[str, int]
+    ) -> None:
+        kept = {name: folder for name, folder in base.folders.items() if name not in replaced}
+        if strays := written.keys() & kept.keys():
+            raise LoadError(f"{self.name}: rows fall into partitions that are to stay: {strays}")
+        self._commit(base.version + 1, kept | written, {**base.progress, **progress})
+
     def _commit(self, version: int, folders: dict[str, str], progress: dict[str, int]) -> None:
         commit = _Commit(version, self.schema.simpleString(), folders, progress)
         text = json.dumps(asdict(commit), indent=1, sort_keys=True)
@@ -177,3 +189,9 @@ def publish(rows: DataFrame, path: str) -> ParquetTable:
     table = ParquetTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table in ``path``, for readers who do not know its schema."""
+    columns = _current_commit(Files(spark, path), path).columns
+    return ParquetTable(spark, path, StructType.fromDDL(columns)).read()

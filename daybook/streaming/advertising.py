@@ -28,10 +28,11 @@ DEVICE_PERIODS = struct(start_date=DATE, end_date=DATE, device=STRING, total_cli
 _LAST_BATCH = "last_batch"
 
 
-def _add_once(totals: ParquetTable, batch: DataFrame, batch_id: int) -> None:
-    """Add a batch unless its number was committed with the totals before."""
+def _add_once(totals: ParquetTable, batch: DataFrame, batch_id: int) -> set[str]:
+    """Add a batch unless its number was committed with the totals before. Returns its months."""
     if batch_id > totals.progress().get(_LAST_BATCH, -1):
-        add_statistics(totals, batch, {_LAST_BATCH: batch_id})
+        return add_statistics(totals, batch, {_LAST_BATCH: batch_id})
+    return totals.partitions_of(batch.select("date", *year_and_month("date")))
 
 
 class DailyTotalsJob(StreamingJob):
@@ -64,8 +65,7 @@ class MonthlyLeadersJob(StreamingJob):
         self.leaders.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _add_once(self.totals, batch, batch_id)
-        months = self.totals.partitions_of(batch.select(*year_and_month("date")))
+        months = _add_once(self.totals, batch, batch_id)
         totals = self.totals.read(months)
         by_clicks, by_cost = (
             leaders(totals, MONTH, f"total_{measure}").withColumn("measure", F.lit(measure))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import DATASETS
 from daybook.sources.datasets import dataset_path, read_dataset
-from daybook.sources.files import Files
 from daybook.workspace import new_folder
 
-BYTES_PER_REPLAY_FILE = 8 << 20
+ROWS_PER_REPLAY_FILE = 100_000
 
 
 def watch_folder(
@@ -27,10 +26,10 @@ def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int =
     is first copied, row for row, into more.
     """
     folder, rows = dataset_path(data_dir, name), read_dataset(spark, data_dir, name)
-    files = len(rows.inputFiles())
-    if files < batches:
-        size = Files(spark, folder).size(folder)
-        files = batches * max(1, math.ceil(size / batches / BYTES_PER_REPLAY_FILE))
+    if len(rows.inputFiles()) < batches:
+        rows_per_batch = max(1, math.ceil(rows.count() / batches))
+        rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / ROWS_PER_REPLAY_FILE))
         folder = new_folder(spark, f"replay-{name}")
-        rows.repartition(files).write.parquet(folder)
-    return watch_folder(spark, folder, name, math.ceil(files / batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))

@@ -1,24 +1,20 @@
 """Weather tables kept current from streams of requests, responses and days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from daybook.functions.dates import date_label, floor_div, month_code_of, utc_date
-from daybook.functions.measures import DEFAULT_RULES, DayRules, nan_to_null
+from daybook.functions.dates import floor_div, month_code_of, utc_date
+from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.operators.dedupe import keep_last
-from daybook.plans.weather.extremes import TOP_DAYS
+from daybook.plans.weather.days import day_bits
 from daybook.plans.weather.loading import WeatherHistory
-from daybook.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, HIGH, INT, STRING, TIMESTAMP, struct
+from daybook.plans.weather.report import HOTTEST, day_entry, extreme_day_labels, hottest_of_lists
+from daybook.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
 
 MONTH_DIGESTS = struct(
-    location_id=BIGINT,
-    month=INT,
-    sunny_bits=BIGINT,
-    warm_bits=BIGINT,
-    hottest=ArrayType(struct(coldness=DOUBLE, date=DATE)),
+    location_id=BIGINT, month=INT, sunny_bits=BIGINT, warm_bits=BIGINT, hottest=HOTTEST
 )
 REPORT = struct(location_id=BIGINT, sunny_days=BIGINT, warm_days=BIGINT, extreme_days=STRING)
 OUTCOMES = struct(
@@ -64,27 +60,23 @@ class WeatherReportJob(StreamingJob):
         self.report.ensure()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day_bit = F.expr("shiftleft(1L, day(date))")
-        # Sorted ascending, this puts the hottest day first and unknown highs last.
-        coldness = F.coalesce(-nan_to_null(HIGH), F.lit(float("inf")))
         return stream.select(
             "location_id",
             month_code_of("date").alias("month"),
-            F.when(self.rules.sunny, day_bit).otherwise(0).alias("sunny_bits"),
-            F.when(self.rules.warm, day_bit).otherwise(0).alias("warm_bits"),
-            F.array(F.struct(coldness.alias("coldness"), "date")).alias("hottest"),
+            day_bits(self.rules.sunny).alias("sunny_bits"),
+            day_bits(self.rules.warm).alias("warm_bits"),
+            F.array(day_entry()).alias("hottest"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.digests.merge(batch, _merge_digests)
-        labels = F.transform(_hottest_of_group()["date"], lambda day: date_label(day))
         self.report.replace(
             self.digests.read()
             .groupBy("location_id")
             .agg(
                 F.sum(F.bit_count("sunny_bits")).alias("sunny_days"),
                 F.sum(F.bit_count("warm_bits")).alias("warm_days"),
-                F.array_join(labels, ", ").alias("extreme_days"),
+                extreme_day_labels(hottest_of_lists("hottest")),
             )
         )
 
@@ -96,16 +88,10 @@ def _merge_digests(digests: DataFrame) -> DataFrame:
     return digests.groupBy("location_id", "month").agg(
         F.bit_or("sunny_bits").alias("sunny_bits"),
         F.bit_or("warm_bits").alias("warm_bits"),
-        _hottest_of_group().alias("hottest"),
+        hottest_of_lists("hottest").alias("hottest"),
     )
 
 
-def _hottest_of_group() -> Column:
-    """Aggregate: the hottest days among a group's digests, which the calendar keeps few."""
-    candidates = F.array_distinct(F.flatten(F.collect_set("hottest")))
-    return F.slice(F.sort_array(candidates), 1, TOP_DAYS)
-
-
 class RequestOutcomesJob(StreamingJob):
     """Whether each request was answered in time, from a stream of ``request_events``.
 
