@@ -26,11 +26,13 @@ def typed_measure(name: str) -> Column:
 
 @dataclass(frozen=True)
 class DayRules:
-    """What makes a day sunny or warm. Each test is null where its measure is unknown."""
+    """What makes a day sunny, warm or extreme. A test is null where its measure is unknown."""
 
-    # Weather codes for a clear and a mainly clear sky, and the least warm high in degrees Celsius.
+    # The weather codes for a clear and a mainly clear sky, the least warm high in degrees Celsius,
+    # and how many days a report names as extreme.
     sunny_codes: tuple[int, ...] = (0, 1)
     warm_from: float = 20.0
+    extreme_days: int = 3
 
     @property
     def sunny(self) -> Column:

@@ -7,33 +7,32 @@ ones are halved along each axis and asked again. The answer is exact, and the wo
 linear even if most points crowd into one town.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.geo import has_coordinates, unit_chord, unit_vector
-from daybook.workspace import stage_measured
+from daybook.workspace import stage, stage_measured
 
 AXES = ("x", "y", "z")
 
-# Two cubes are compared point by point if that takes at most this many comparisons.
+# Two boxes are compared point by point if that takes at most this many comparisons.
 DIRECT_COMPARISONS = 1024
 
 # The neighbour distance in cell sides: more than a cell's diagonal, less than two sides.
 _REACH = 1.75
 _CELLS_IN_REACH = 2
 _CELLS_PER_BLOCK = 8
+
+# Below the least distance, a cell's number on an axis would no longer fit its bits of the cell id.
 _BITS_PER_AXIS = 21
+_DISTANCE_RANGE_KM = (0.02, 20_000)
 
 # After this many halvings a cube is as small as the rounding error of a position. A pair that is
 # still undecided lies exactly at the neighbour distance, which counts as in reach.
 _LEVELS = 40
 
-# Below the least distance a cell's number on an axis no longer fits its bits.
-_DISTANCE_RANGE_KM = (0.02, 20_000)
-
 
 def place_on_grid(places: DataFrame, distance_km: float) -> DataFrame:
     """Add ``x``, ``y``, ``z`` in cell sides and a ``cell`` id; all null without coordinates."""
@@ -47,49 +46,56 @@ def place_on_grid(places: DataFrame, distance_km: float) -> DataFrame:
     return places.withColumns(position).withColumn("cell", cell)
 
 
-def touching_nodes(
-    points: DataFrame, by: Sequence[str] = (), direct_comparisons: int = DIRECT_COMPARISONS
-) -> DataFrame:
-    """The edges ``(a, b)``, possibly repeated, between nodes that hold neighbouring points.
+def touching_cells(places: DataFrame, direct_comparisons: int = DIRECT_COMPARISONS) -> DataFrame:
+    """The edges ``(a, b)``, possibly repeated, between cells that hold neighbouring places."""
+    always_present = {"node": F.col("cell"), "period": F.lit(0), "present": F.lit(1)}
+    return touching_nodes(places.withColumns(always_present), direct_comparisons)
 
-    ``points`` has the columns of ``place_on_grid`` and a ``node``. Only points that agree in ``by``
-    can be neighbours, and points that agree in ``by`` and ``cell`` belong to the same node.
+
+def touching_nodes(points: DataFrame, direct_comparisons: int = DIRECT_COMPARISONS) -> DataFrame:
+    """``touching_cells`` for points that come and go, and are neighbours only while both are there.
+
+    Besides the columns of ``place_on_grid``, a point has a ``period`` of time and in ``present`` a
+    bit for each moment of that period. Its ``node`` stands in for the cell: points of one cell that
+    are ever present together must have the same node.
     """
     is_open = ~F.col("all_in_reach")
     is_crowded = is_open & (F.col("comparisons") > direct_comparisons)
+    points = points.where(F.isnotnull("cell"))
 
     edges = []
-    candidates = _nearby_cells(_boxes(points, by, 0), by)
+    candidates = _nearby_boxes(_boxes(points, level=0))
     for level in range(_LEVELS):
-        pairs, found = stage_measured(_judge(candidates, by), crowded=F.count_if(is_crowded))
-        compared = _compare_points(pairs.where(is_open & ~is_crowded), points, by, level)
-        edges.append(pairs.where("all_in_reach").select("a", "b").union(compared))
+        pairs, found = stage_measured(_judge(candidates), crowded=F.count_if(is_crowded))
+        compared = _compare_points(pairs.where(is_open & ~is_crowded), points, level)
+        touching = pairs.where("all_in_reach").select("a", "b").union(compared)
         if not found["crowded"]:
-            break
+            return reduce(DataFrame.union, edges, touching)
+        edges.append(stage(touching.distinct()))
         unsettled = pairs.where(is_crowded).join(edges[-1], ["a", "b"], "left_anti")
-        candidates = _halve(unsettled, points, by, level)
-    else:
-        edges.append(unsettled.select("a", "b"))
-    return reduce(DataFrame.union, edges)
+        candidates = _halve(unsettled, points, level)
+    return reduce(DataFrame.union, edges, unsettled.select("a", "b"))
 
 
-def _cube(level: int) -> Column:
-    """The address of the cube around a point, after halving its cell ``level`` times."""
-    return F.struct(*(F.floor(F.col(axis) * 2.0**level).alias(axis) for axis in AXES))
+def _box(level: int) -> Column:
+    """The key of a point's box: its node, its period and its cube after ``level`` halvings."""
+    cube = (F.floor(F.col(axis) * 2.0**level).alias(axis) for axis in AXES)
+    return F.struct("node", "period", *cube)
 
 
-def _boxes(points: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-    """The number of points and their bounding box for each occupied cube."""
-    return points.groupBy(*by, "cell", "node", _cube(level).alias("cube")).agg(
+def _boxes(points: DataFrame, level: int, *carry: str) -> DataFrame:
+    """The number of points in each box, when any of them is present, and their bounds."""
+    return points.groupBy(_box(level).alias("box"), "cell", *carry).agg(
         F.count("*").alias("points"),
+        F.bit_or("present").alias("present"),
         *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
     )
 
 
-def _side(rows: DataFrame, side: str, by: Sequence[str]) -> DataFrame:
+def _side(rows: DataFrame, side: str) -> DataFrame:
     """``rows`` as side ``a`` or ``b`` of a pair."""
-    return rows.toDF(*(name if name in by else f"{side}_{name}" for name in rows.columns))
+    return rows.toDF(*(f"{side}_{name}" for name in rows.columns))
 
 
 def _within_reach(difference: str) -> Column:
@@ -98,52 +104,52 @@ def _within_reach(difference: str) -> Column:
     return sum(length * length for length in lengths) <= _REACH**2
 
 
-def _nearby_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pair each cell with the later cells in the few fixed-size blocks that its reach overlaps."""
-    visitors, hosts = _side(cells, "a", by), _side(cells, "b", by)
+def _present_together() -> Column:
+    return F.col("a_present").bitwiseAND(F.col("b_present")) != 0
+
+
+def _nearby_boxes(boxes: DataFrame) -> DataFrame:
+    """Pair each cell's boxes with those of later cells in the few blocks that it can reach."""
+    visitors, hosts = _side(boxes, "a"), _side(boxes, "b")
+    meet = [F.col("a_box.period") == F.col("b_box.period"), F.col("a_cell") < F.col("b_cell")]
     for axis in AXES:
         first, last = (
-            F.floor((F.col(f"a_cube.{axis}") + shift) / _CELLS_PER_BLOCK)
+            F.floor((F.col(f"a_box.{axis}") + shift) / _CELLS_PER_BLOCK)
             for shift in (-_CELLS_IN_REACH, _CELLS_IN_REACH)
         )
         visitors = visitors.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
-        hosts = hosts.withColumn(f"block_{axis}", F.floor(F.col(f"b_cube.{axis}") / _CELLS_PER_BLOCK))
-    block = [f"block_{axis}" for axis in AXES]
-    return visitors.join(hosts, [*by, *block]).where(F.col("a_cell") < F.col("b_cell"))
+        meet.append(F.col(f"block_{axis}") == F.floor(F.col(f"b_box.{axis}") / _CELLS_PER_BLOCK))
+    return visitors.join(hosts, meet)
 
 
-def _judge(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Drop the pairs of boxes that are out of reach, and mark those that are wholly in reach."""
+def _judge(candidates: DataFrame) -> DataFrame:
+    """Drop the pairs of boxes that cannot touch, and mark those that are wholly in reach."""
     nearest = _within_reach("greatest(a_min_{0} - b_max_{0}, b_min_{0} - a_max_{0}, 0)")
     farthest = _within_reach("greatest(a_max_{0} - b_min_{0}, b_max_{0} - a_min_{0})")
-    return candidates.where(nearest).select(
-        *by,
-        F.col("a_node").alias("a"),
-        F.col("b_node").alias("b"),
-        "a_cube",
-        "b_cube",
+    return candidates.where(_present_together() & nearest).select(
+        F.col("a_box.node").alias("a"),
+        F.col("b_box.node").alias("b"),
+        "a_box",
+        "b_box",
         (F.col("a_points").cast("double") * F.col("b_points")).alias("comparisons"),
         farthest.alias("all_in_reach"),
     )
 
 
-def _compare_points(
-    pairs: DataFrame, points: DataFrame, by: Sequence[str], level: int
-) -> DataFrame:
-    members = points.select(*by, _cube(level).alias("cube"), *AXES)
+def _compare_points(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    members = points.select(_box(level).alias("box"), "present", *AXES)
     return (
-        pairs.join(_side(members, "a", by), [*by, "a_cube"])
-        .join(_side(members, "b", by), [*by, "b_cube"])
-        .where(_within_reach("a_{0} - b_{0}"))
+        pairs.join(_side(members, "a"), "a_box")
+        .join(_side(members, "b"), "b_box")
+        .where(_present_together() & _within_reach("a_{0} - b_{0}"))
         .select("a", "b")
     )
 
 
-def _halve(pairs: DataFrame, points: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-    """Replace each pair of cubes by the at most 8 x 8 pairs of their occupied parts."""
-    parents = pairs.select(*by, F.col("a_cube").alias("a_parent"), F.col("b_cube").alias("b_parent"))
-    involved = parents.select(*by, F.explode(F.array("a_parent", "b_parent")).alias("parent"))
-    members = points.withColumn("parent", _cube(level)).join(involved, [*by, "parent"], "left_semi")
-    parts = _boxes(members, [*by, "parent"], level + 1)
-    with_a_parts = parents.join(_side(parts, "a", by), [*by, "a_parent"])
-    return with_a_parts.join(_side(parts, "b", by), [*by, "b_parent"])
+def _halve(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    """Replace each pair of boxes by the at most 8 x 8 pairs of their occupied parts."""
+    parents = pairs.select(F.col("a_box").alias("a_parent"), F.col("b_box").alias("b_parent"))
+    involved = parents.select(F.explode(F.array("a_parent", "b_parent")).alias("parent"))
+    members = points.withColumn("parent", _box(level)).join(involved, "parent", "left_semi")
+    parts = _boxes(members, level + 1, "parent")
+    return parents.join(_side(parts, "a"), "a_parent").join(_side(parts, "b"), "b_parent")

@@ -25,11 +25,6 @@ def distinct_days(weather: DataFrame) -> DataFrame:
     return weather.select(*DAY_KEY, *map(typed_measure, MEASURES)).dropDuplicates(list(DAY_KEY))
 
 
-def sunny_and_warm_counts(rules: DayRules = DEFAULT_RULES) -> list[Column]:
-    """The aggregates ``sunny_days`` and ``warm_days``. An unknown measure counts for neither."""
-    return [F.count_if(rules.sunny).alias("sunny_days"), F.count_if(rules.warm).alias("warm_days")]
-
-
 def trailing_months(
     days: DataFrame, as_of: dt.date, months: int, rules: DayRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -39,21 +34,21 @@ def trailing_months(
     )
 
 
-def day_bits(condition: Column) -> Column:
-    """A row's day of the month as one set bit if it meets ``condition``, else 0.
+def day_set(condition: Column) -> Column:
+    """Aggregate over one location's month: a bit for each day that meets ``condition``.
 
-    ``bit_or`` gathers these into a set of a month's days, to which copies of a row add nothing.
+    Copies of a row set the same bit, so they need not be removed first.
     """
-    return F.when(condition, F.expr("shiftleft(1L, day(date))")).otherwise(0)
+    return F.bit_or(F.when(condition, F.expr("shiftleft(1L, day(date))")).otherwise(0))
 
 
 def monthly_day_counts(weather: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
     """``DAY_COUNTS`` per location and month, straight from stored weather.
 
-    Counting by ``day_bits`` spares the shuffle of every day that ``distinct_days`` would take.
+    Counting by ``day_set`` spares the shuffle of every day that ``distinct_days`` would take.
     """
     conditions = (F.lit(True), rules.sunny, rules.warm, rules.sunny & rules.warm)
-    counts = (F.bit_count(F.bit_or(day_bits(met))).cast("bigint") for met in conditions)
+    counts = (F.bit_count(day_set(met)).cast("bigint") for met in conditions)
     return weather.groupBy(*year_and_month("date"), "location_id").agg(
         *(count.alias(name) for name, count in zip(DAY_COUNTS, counts))
     )
@@ -85,7 +80,8 @@ def monthly_summary(days: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFra
     by_month = days.repartition("location_id").groupBy("location_id", *year_and_month("date"))
     return by_month.agg(
         F.count("*").alias("day_count"),
-        *sunny_and_warm_counts(rules),
+        F.count_if(rules.sunny).alias("sunny_days"),
+        F.count_if(rules.warm).alias("warm_days"),
         F.avg(HIGH).alias("mean_high"),
         F.max(HIGH).alias("max_high"),
         F.min(LOW).alias("min_low"),

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import date_label
+from daybook.functions.measures import DEFAULT_RULES
 from daybook.operators.ranking import top_k
 from daybook.schemas import DAY_KEY, HIGH, WIND
 
-TOP_DAYS = 3
+TOP_DAYS = DEFAULT_RULES.extreme_days
 PER_LOCATION = ("location_id",)
 
 # The two lists of top days and their measures. In name order the hot days come first.

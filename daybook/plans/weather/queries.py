@@ -244,7 +244,7 @@ def hot_and_windy_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-month report for each location at every past month end."""
-    return report.month_end_reports(_days(spark, data_dir), DEFAULT_MONTHS)
+    return report.month_end_reports(_weather(spark, data_dir), DEFAULT_MONTHS)
 
 
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import floor_div
 from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.operators.components import connected_components
 from daybook.operators.joins import join_groups
-from daybook.operators.proximity import AXES, place_on_grid, touching_nodes
+from daybook.operators.proximity import AXES, place_on_grid, touching_cells, touching_nodes
 from daybook.plans.weather.series import warm_spells
 from daybook.workspace import stage
 
 NEIGHBOUR_KM = 5.0
 
+# As many days as a bigint has bits.
+_DAYS_PER_PERIOD = 64
+
 
 def location_groups(locations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each location's group: all that chains of neighbours lead to, named by the least id."""
     places = _places(locations, distance_km).withColumn("node", F.col("cell"))
     on_earth = places.where(F.isnotnull("cell"))
-    members = _with_component(on_earth, touching_nodes(on_earth)).select("location_id", "component")
+    members = _with_component(on_earth, touching_cells(on_earth)).select("location_id", "component")
     groups = members.groupBy("component").agg(
         F.min("location_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -38,11 +42,8 @@ def warm_episodes(
     """
     placed = warm_spells(weather, rules).join(_places(locations, distance_km), "location_id", "left")
     spells = stage(_with_node(stage(placed)))
-    warm_days = spells.where(F.isnotnull("cell")).withColumn(
-        "date", F.explode(F.sequence("start_date", "end_date"))
-    )
     return (
-        _with_component(spells, touching_nodes(warm_days, by=["date"]))
+        _with_component(spells, touching_nodes(_with_presence(spells)))
         .groupBy("component", "location_id")
         .agg(
             F.min("start_date").alias("first_date"),
@@ -85,6 +86,21 @@ def _with_node(spells: DataFrame) -> DataFrame:
     return join_groups(spells, nodes, ["site", "start_date"]).drop("site")
 
 
+def _with_presence(spells: DataFrame) -> DataFrame:
+    """A spell once for each ``period`` that it overlaps, with a bit in ``present`` per day."""
+    first, last = F.unix_date("start_date"), F.unix_date("end_date")
+    periods = F.sequence(floor_div(first, _DAYS_PER_PERIOD), floor_div(last, _DAYS_PER_PERIOD))
+    period_start = F.col("period") * _DAYS_PER_PERIOD
+    days_before = F.greatest(first - period_start, F.lit(0))
+    days_after = F.greatest(period_start + _DAYS_PER_PERIOD - 1 - last, F.lit(0))
+    present = F.expr("shiftleft(-1L, days_before) & shiftrightunsigned(-1L, days_after)")
+    return (
+        spells.withColumn("period", F.explode(periods))
+        .withColumns({"days_before": days_before, "days_after": days_after})
+        .withColumn("present", present)
+    )
+
+
 def _with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     labelled = rows.join(connected_components(edges), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))

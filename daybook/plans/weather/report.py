@@ -1,7 +1,9 @@
 """The weather report: numbers of sunny and warm days, and the extreme days by name.
 
-Within one location the extreme days are the hottest ones. A list of hottest days can be merged with
-another, so a report can be put together from the parts of its period.
+Within one location the extreme days are the hottest ones. All that a report needs to know of a
+location's month therefore fits a small digest: a bit per sunny and per warm day, and the hottest few
+days. Copies of a row do not change a digest, and digests merge, so one code path serves a single
+run, a backfill over many periods and a stream.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,68 +12,83 @@ from pyspark.sql.types import ArrayType
 
 from daybook.functions.dates import date_label, in_trailing_months
 from daybook.functions.measures import DEFAULT_RULES, DayRules, nan_to_null
-from daybook.plans.weather.days import sunny_and_warm_counts
-from daybook.plans.weather.extremes import TOP_DAYS
-from daybook.schemas import DATE, DOUBLE, HIGH, struct
-
-HOTTEST = ArrayType(struct(coldness=DOUBLE, date=DATE))
-
-
-def day_entry() -> Column:
-    """A day as an entry of ``HOTTEST``. Entries sort hottest first, unknown last, then by date."""
-    coldness = F.coalesce(-nan_to_null(HIGH), F.lit(float("inf")))
-    return F.struct(coldness.alias("coldness"), "date")
-
-
-def hottest_of_days() -> Column:
-    """Aggregate: the list of the hottest among days of one location."""
-    return F.slice(F.sort_array(F.collect_list(day_entry())), 1, TOP_DAYS)
+from daybook.plans.weather.days import day_set
+from daybook.schemas import BIGINT, DATE, DOUBLE, HIGH, STRING, struct
+
+REPORT = struct(location_id=BIGINT, sunny_days=BIGINT, warm_days=BIGINT, extreme_days=STRING)
+DIGESTS = struct(
+    location_id=BIGINT,
+    month_end=DATE,
+    sunny=BIGINT,
+    warm=BIGINT,
+    hottest=ArrayType(struct(coldness=DOUBLE, date=DATE)),
+)
+
+
+def month_digests(weather: DataFrame, rules: DayRules, *split: Column) -> DataFrame:
+    """``DIGESTS`` of stored weather, with each month divided further by any ``split`` columns."""
+    # In ascending order this puts the hottest day first, unknown highs last, and ties by date.
+    coldness = F.coalesce(-nan_to_null(HIGH), F.lit(float("inf"))).alias("coldness")
+    return weather.groupBy("location_id", F.last_day("date").alias("month_end"), *split).agg(
+        day_set(rules.sunny).alias("sunny"),
+        day_set(rules.warm).alias("warm"),
+        _hottest(F.collect_set(F.struct(coldness, "date")), rules).alias("hottest"),
+    )
 
 
-def hottest_of_lists(lists: str) -> Column:
-    """Aggregate: the list of the hottest among such lists of one location, which may overlap."""
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))), 1, TOP_DAYS)
+def merge_digests(digests: DataFrame, rules: DayRules) -> DataFrame:
+    """One digest per location and month, from any number that may share days."""
+    return digests.groupBy("location_id", "month_end").agg(
+        F.bit_or("sunny").alias("sunny"),
+        F.bit_or("warm").alias("warm"),
+        _hottest_of_digests(rules).alias("hottest"),
+    )
 
 
-def extreme_day_labels(hottest: Column) -> Column:
-    """A list of hottest days as the text ``extreme_days``."""
-    labels = F.transform(hottest, lambda entry: date_label(entry["date"]))
-    return F.array_join(labels, ", ").alias("extreme_days")
+def report_from_digests(digests: DataFrame, rules: DayRules) -> DataFrame:
+    """Each location's ``REPORT``, from one digest per month."""
+    return digests.groupBy("location_id").agg(*_report_columns(rules))
 
 
-def summarise(days: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
-    """Each location's report over all its days."""
-    return days.groupBy("location_id").agg(
-        *sunny_and_warm_counts(rules), extreme_day_labels(hottest_of_days())
-    )
+def summarise(weather: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
+    """Each location's ``REPORT`` over all its stored days."""
+    return report_from_digests(month_digests(weather, rules), rules)
 
 
-def month_end_reports(days: DataFrame, months: int, rules: DayRules = DEFAULT_RULES) -> DataFrame:
+def month_end_reports(
+    weather: DataFrame, months: int, rules: DayRules = DEFAULT_RULES
+) -> DataFrame:
     """The report as it would have read on the last day of each month in which a location has days.
 
     Such a period is ``months`` whole months and the tail of the month before them. Each month is
-    summed up once, with its tail apart, and those parts are merged into the overlapping periods.
+    digested once, with its tail apart, and only the digests are copied into the periods.
     """
     last_period_end = F.last_day(F.add_months("date", months))
-    parts = (
-        days.repartition("location_id")
-        .groupBy(
-            "location_id",
-            F.last_day("date").alias("month_end"),
-            in_trailing_months(F.col("date"), last_period_end, months).alias("is_tail"),
-        )
-        .agg(*sunny_and_warm_counts(rules), hottest_of_days().alias("hottest"))
-    )
+    is_tail = in_trailing_months(F.col("date"), last_period_end, months).alias("is_tail")
     return (
-        parts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months))))
+        month_digests(weather, rules, is_tail)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months))))
         .where(F.col("is_tail") | (F.col("ahead") < months))
         .groupBy("location_id", F.last_day(F.add_months("month_end", "ahead")).alias("as_of"))
-        .agg(
-            F.sum("sunny_days").alias("sunny_days"),
-            F.sum("warm_days").alias("warm_days"),
-            extreme_day_labels(hottest_of_lists("hottest")),
-            F.bool_or(F.col("ahead") == 0).alias("has_own_days"),
-        )
+        .agg(*_report_columns(rules), F.bool_or(F.col("ahead") == 0).alias("has_own_days"))
         .where("has_own_days")
         .drop("has_own_days")
     )
+
+
+def _report_columns(rules: DayRules) -> list[Column]:
+    labels = F.transform(_hottest_of_digests(rules), lambda entry: date_label(entry["date"]))
+    return [
+        F.sum(F.bit_count("sunny")).alias("sunny_days"),
+        F.sum(F.bit_count("warm")).alias("warm_days"),
+        F.array_join(labels, ", ").alias("extreme_days"),
+    ]
+
+
+def _hottest_of_digests(rules: DayRules) -> Column:
+    """Aggregate over digests of one location, of which the calendar allows only so many."""
+    return _hottest(F.array_distinct(F.flatten(F.collect_set("hottest"))), rules)
+
+
+def _hottest(entries: Column, rules: DayRules) -> Column:
+    return F.slice(F.sort_array(entries), 1, rules.extreme_days)

@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import floor_div, month_code_of, utc_date
 from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.operators.dedupe import keep_last
-from daybook.plans.weather.days import day_bits
+from daybook.plans.weather import report
 from daybook.plans.weather.loading import WeatherHistory
-from daybook.plans.weather.report import HOTTEST, day_entry, extreme_day_labels, hottest_of_lists
-from daybook.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, struct
+from daybook.schemas import BIGINT, BOOLEAN, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
 
-MONTH_DIGESTS = struct(
-    location_id=BIGINT, month=INT, sunny_bits=BIGINT, warm_bits=BIGINT, hottest=HOTTEST
-)
-REPORT = struct(location_id=BIGINT, sunny_days=BIGINT, warm_days=BIGINT, extreme_days=STRING)
 OUTCOMES = struct(
     request_id=BIGINT,
     location_id=BIGINT,
@@ -46,50 +41,27 @@ class WeatherUpsertJob(StreamingJob):
 class WeatherReportJob(StreamingJob):
     """Each location's sunny, warm and extreme days, from daily rows that may come twice.
 
-    Instead of remembering every row, the job keeps a digest per location and month: one bit per
-    sunny and per warm day, and the hottest few days. A copy of a row changes neither.
+    Instead of remembering every row, the job keeps a digest per location and month.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: DayRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
         self.digests = ParquetTable(
-            spark, f"{folder}/digests", MONTH_DIGESTS, partition_by=F.col("month")
-        )
-        self.report = ParquetTable(spark, f"{folder}/report", REPORT)
-        self.report.ensure()
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(
-            "location_id",
-            month_code_of("date").alias("month"),
-            day_bits(self.rules.sunny).alias("sunny_bits"),
-            day_bits(self.rules.warm).alias("warm_bits"),
-            F.array(day_entry()).alias("hottest"),
+            spark, f"{folder}/digests", report.DIGESTS, partition_by=month_code_of("month_end")
         )
+        self.reports = ParquetTable(spark, f"{folder}/report", report.REPORT)
+        self.reports.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.digests.merge(batch, _merge_digests)
-        self.report.replace(
-            self.digests.read()
-            .groupBy("location_id")
-            .agg(
-                F.sum(F.bit_count("sunny_bits")).alias("sunny_days"),
-                F.sum(F.bit_count("warm_bits")).alias("warm_days"),
-                extreme_day_labels(hottest_of_lists("hottest")),
-            )
+        self.digests.merge(
+            report.month_digests(batch, self.rules),
+            lambda digests: report.merge_digests(digests, self.rules),
         )
+        self.reports.replace(report.report_from_digests(self.digests.read(), self.rules))
 
     def result(self) -> DataFrame:
-        return self.report.read()
-
-
-def _merge_digests(digests: DataFrame) -> DataFrame:
-    return digests.groupBy("location_id", "month").agg(
-        F.bit_or("sunny_bits").alias("sunny_bits"),
-        F.bit_or("warm_bits").alias("warm_bits"),
-        hottest_of_lists("hottest").alias("hottest"),
-    )
+        return self.reports.read()
 
 
 class RequestOutcomesJob(StreamingJob):

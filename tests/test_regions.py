@@ -2,9 +2,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from daybook.operators.proximity import place_on_grid, touching_nodes
+from daybook.operators.proximity import place_on_grid, touching_cells
 from daybook.plans.weather import queries
 from daybook.plans.weather.regions import location_groups, warm_episodes
 from tests import brute_force
@@ -59,6 +58,9 @@ def test_episodes_pass_only_through_places_that_are_warm(spark, places):
         for place in [row[0] for row in places] + [5000, 5001]
         for n in range(14)
     ]
+    long_summer = [day("2023-09-01") + dt.timedelta(n) for n in range(110)]
+    days += [weather(places[0][0], date, high=21.0) for date in long_summer]
+    days += [weather(places[1][0], date, high=22.0) for date in long_summer[::2]]
     days += days[::5]
     result = warm_episodes(frame(spark, "daily_weather", days), frame(spark, "locations", places))
     assert_same_rows(rows_of(result), expected_episodes(days, places))
@@ -71,10 +73,10 @@ def test_halving_crowded_cells_finds_the_same_links_as_all_pairs(spark):
         location(n, *(chance.gauss(centre, 0.004) for centre in chance.choice(towns)))
         for n in range(400)
     ]
-    points = place_on_grid(frame(spark, "locations", rows), 5).withColumn("node", F.col("cell"))
+    points = place_on_grid(frame(spark, "locations", rows), 5)
     cell = dict(rows_of(points.select("location_id", "cell")))
     linked = {tuple(sorted({cell[a], cell[b]})) for a, b in brute_force.neighbours(rows)}
-    found = set(rows_of(touching_nodes(points, direct_comparisons=8)))
+    found = set(rows_of(touching_cells(points, direct_comparisons=8)))
     assert found == {pair for pair in linked if len(pair) == 2}
 
 
