@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.advertising.publishing import extract_statistics, publish_reports, standard_names
 from daybook.plans.weather.job import refresh_weather, run_weather_job
-from daybook.plans.weather.loading import daily_database_table, daily_table
+from daybook.plans.weather.loading import daily_catalog_table, daily_database_table, daily_table
 from daybook.queries import QUERIES
-from daybook.schemas import DAILY_WEATHER, DATASETS, DAY_KEY
-from daybook.sources.catalog_table import CatalogTable
+from daybook.schemas import DATASETS
 from daybook.sources.database import Database
 from daybook.sources.fetch import DEFAULT_POLICY, FetchPolicy
 from daybook.sources.service import DEFAULT_MONTHS, HttpService, RecordedService
@@ -63,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     weather.add_argument("--landing", required=True, help="folder for replies and rejects")
     weather.add_argument("--as-of", type=dt.date.fromisoformat, help="last day (default: today)")
     weather.add_argument("--months", type=int, default=DEFAULT_MONTHS)
-    weather.add_argument("--concurrent-calls", type=int, default=DEFAULT_POLICY.max_concurrent_calls)
+    weather.add_argument(
+        "--concurrent-calls", type=int, default=DEFAULT_POLICY.max_concurrent_calls
+    )
 
     reports = commands.add_parser("ad-reports", help="publish the four advertising reports")
     reports.set_defaults(run=_run_ad_reports)
@@ -75,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--target", required=True, help="folder for the report tables")
 
     for command in (weather, reports):
-        command.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+        command.add_argument("--jdbc-properties", type=Path, help="JSON file with the login")
     for command in (query, weather, reports):
-        command.add_argument("--output", help="new Parquet folder for the result (default: show it)")
+        command.add_argument("--output", help="write the result to this new folder, not the screen")
     return parser
 
 
@@ -105,7 +106,7 @@ def _daily_target(spark: SparkSession, args: argparse.Namespace) -> Table:
     if args.jdbc_url:
         return daily_database_table(spark, _database(args), args.table)
     if args.catalog:
-        return CatalogTable(spark, args.table, DAILY_WEATHER, DAY_KEY)
+        return daily_catalog_table(spark, args.table)
     return daily_table(spark, args.target)
 
 

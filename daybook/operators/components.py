@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         passes.append(stage(_elect_leaders(edges, tasks, seed=len(passes))))
         if tasks == 1:
             break
-        edges = _contract(edges, passes[-1])
+        edges = _between_leaders(edges, passes[-1])
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -49,7 +49,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("a", "a_leader"), "a")
         .join(leaders.toDF("b", "b_leader"), "b")
@@ -78,7 +78,8 @@ def _offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     priority = pd.Series(np.concatenate([edges["a_priority"], edges["b_priority"]]), index=ends)
     priority = priority[~priority.index.duplicated()].sort_values()
     nodes = priority.index
-    root = _least_reachable(nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"]), len(nodes))
+    a, b = np.split(nodes.get_indexer(ends), 2)
+    root = _least_reachable(a, b, len(nodes))
     yield pd.DataFrame({"node": nodes, "leader": nodes[root], "priority": priority.values[root]})
 
 

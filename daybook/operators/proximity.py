@@ -66,7 +66,7 @@ def touching_nodes(points: DataFrame, direct_comparisons: int = DIRECT_COMPARISO
     edges = []
     candidates = _nearby_boxes(_boxes(points, level=0))
     for level in range(_LEVELS):
-        pairs, found = stage_measured(_judge(candidates), crowded=F.count_if(is_crowded))
+        pairs, found = stage_measured(_classify(candidates), crowded=F.count_if(is_crowded))
         compared = _compare_points(pairs.where(is_open & ~is_crowded), points, level)
         touching = pairs.where("all_in_reach").select("a", "b").union(compared)
         if not found["crowded"]:
@@ -122,7 +122,7 @@ def _nearby_boxes(boxes: DataFrame) -> DataFrame:
     return visitors.join(hosts, meet)
 
 
-def _judge(candidates: DataFrame) -> DataFrame:
+def _classify(candidates: DataFrame) -> DataFrame:
     """Drop the pairs of boxes that cannot touch, and mark those that are wholly in reach."""
     nearest = _within_reach("greatest(a_min_{0} - b_max_{0}, b_min_{0} - a_max_{0}, 0)")
     farthest = _within_reach("greatest(a_max_{0} - b_min_{0}, b_max_{0} - a_min_{0})")

@@ -58,7 +58,7 @@ def weighted_quantiles(
 
 
 def _log_step(width: float) -> Column:
-    """A whole number that never falls as ``value`` rises, with steps of the given relative width."""
+    """A whole number that never falls as ``value`` rises, in steps of a relative ``width``."""
     # No double has a logarithm below -1000, so the magnitude is positive and the sign decides.
     magnitude = F.zeroifnull(F.log(F.abs("value"))) + 1000
     return F.floor(F.signum("value") * magnitude / width)

@@ -1,5 +1,7 @@
 """Quick answers about clicked rows, each within a stated error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,18 +43,19 @@ def _size_of_union(sketches: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(union, union))
 
 
-def heavy_campaigns(stats: DataFrame, percent: int = 1) -> DataFrame:
-    """The campaigns that draw at least ``percent`` of a month's clicks.
+def heavy_campaigns(stats: DataFrame, share: Decimal = Decimal("0.01")) -> DataFrame:
+    """The campaigns that draw at least ``share`` of a month's clicks.
 
     Partial sums already reduce each task to a counter per campaign and month, which is all that a
     frequent-items sketch would do. So the estimates come out exact.
     """
+    # No total is null. Saying so keeps both uses of the totals alike, so they share one scan.
     totals = monthly_totals(_clicked(attributed(stats))).select(
         *MONTH, "campaign_id", F.zeroifnull("total_clicks").alias("estimated_clicks")
     )
     months = totals.groupBy(*MONTH).agg(F.sum("estimated_clicks").alias("month_clicks"))
-    clicks, month_clicks = (F.col(c).cast("decimal(19)") for c in ("estimated_clicks", "month_clicks"))
-    return join_groups(totals, months, MONTH).where(clicks * 100 >= month_clicks * percent)
+    is_heavy = F.col("estimated_clicks") >= F.col("month_clicks") * share
+    return join_groups(totals, months, MONTH).where(is_heavy)
 
 
 def click_price_quantiles(stats: DataFrame) -> DataFrame:

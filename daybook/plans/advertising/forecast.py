@@ -73,7 +73,8 @@ def click_forecast(stats: DataFrame, as_of: dt.date, horizon_days: int = 14) ->
         .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .select("campaign_id", "date", (F.col("level") * factor).alias("forecast_clicks"))
         .join(_daily_clicks(stats, first, last), ["date", "campaign_id"], "left")
-        .select("campaign_id", "date", F.col("total_clicks").alias("actual_clicks"), "forecast_clicks")
+        .withColumnRenamed("total_clicks", "actual_clicks")
+        .select("campaign_id", "date", "actual_clicks", "forecast_clicks")
     )
 
 

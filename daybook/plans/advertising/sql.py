@@ -8,13 +8,15 @@ _COST = "sum(cost)::DECIMAL(28, 2) AS total_cost"
 _MONTH = "year(date)::INT AS year, month(date)::INT AS month"
 _ATTRIBUTED = "date IS NOT NULL AND campaign_id IS NOT NULL"
 _MONTHS = f"SELECT {_MONTH}, campaign_id, {_CLICKS}, {_COST} FROM ad_stats GROUP BY ALL"
-_DAYS = f"SELECT campaign_id, date, {_CLICKS}, {_COST} FROM ad_stats WHERE {_ATTRIBUTED} GROUP BY ALL"
+
+_DAYS = f"""
+SELECT campaign_id, date, {_CLICKS}, {_COST} FROM ad_stats WHERE {_ATTRIBUTED} GROUP BY ALL
+"""
 
 RANKED_MONTHS = f"""
-SELECT *,
-  rank() OVER (PARTITION BY year, month ORDER BY total_clicks DESC NULLS FIRST)::INT AS click_rank,
-  dense_rank() OVER (PARTITION BY year, month ORDER BY total_cost DESC NULLS FIRST)::INT AS cost_rank
-FROM ({_MONTHS})
+SELECT *, rank() OVER (one_month ORDER BY total_clicks DESC NULLS FIRST)::INT AS click_rank,
+       dense_rank() OVER (one_month ORDER BY total_cost DESC NULLS FIRST)::INT AS cost_rank
+FROM ({_MONTHS}) WINDOW one_month AS (PARTITION BY year, month)
 """
 
 CAMPAIGN_DAILY_TOTALS = f"""
@@ -45,11 +47,12 @@ FROM ({_MONTHS})
 CAMPAIGN_DEVICE_SHARES = """
 WITH sums AS (
   SELECT campaign_id,
-    coalesce(sum(clicks) FILTER (lower(trim(device, ' ')) = 'desktop'), 0)::BIGINT AS desktop_clicks,
-    coalesce(sum(clicks) FILTER (lower(trim(device, ' ')) = 'mobile'), 0)::BIGINT AS mobile_clicks,
-    coalesce(sum(clicks) FILTER (lower(trim(device, ' ')) = 'tablet'), 0)::BIGINT AS tablet_clicks,
+    coalesce(sum(clicks) FILTER (kind = 'desktop'), 0)::BIGINT AS desktop_clicks,
+    coalesce(sum(clicks) FILTER (kind = 'mobile'), 0)::BIGINT AS mobile_clicks,
+    coalesce(sum(clicks) FILTER (kind = 'tablet'), 0)::BIGINT AS tablet_clicks,
     coalesce(sum(clicks), 0)::BIGINT AS total
-  FROM ad_stats GROUP BY ALL)
+  FROM (SELECT *, lower(regexp_extract(device, '^ *([A-Za-z]+) *$', 1)) AS kind FROM ad_stats)
+  GROUP BY ALL)
 SELECT * EXCLUDE (total), total - desktop_clicks - mobile_clicks - tablet_clicks AS other_clicks,
        CASE WHEN total > 0 THEN desktop_clicks / total END AS desktop_share,
        CASE WHEN total > 0 THEN mobile_clicks / total END AS mobile_share,
@@ -80,7 +83,8 @@ WHERE click_rank = 1 OR cost_rank = 1
 """
 
 TOP_CAMPAIGNS_BY_DEVICE = f"""
-SELECT *, rank() OVER (PARTITION BY year, month, device ORDER BY total_clicks DESC)::INT AS click_rank
+SELECT *,
+       rank() OVER (PARTITION BY year, month, device ORDER BY total_clicks DESC)::INT AS click_rank
 FROM (SELECT {_MONTH}, device, campaign_id, {_CLICKS} FROM ad_stats GROUP BY ALL)
 WHERE total_clicks IS NOT NULL QUALIFY click_rank <= 3
 """

@@ -19,7 +19,9 @@ _AS_TOTALS = {"clicks": "total_clicks", "cost": "total_cost", "loaded_at": "last
 _TOTALS = {"total_clicks": BIGINT, "total_cost": MONEY_TOTAL}
 
 DAILY_TOTALS = struct(date=DATE, campaign_id=BIGINT, **_TOTALS, last_loaded_at=TIMESTAMP)
-MONTHLY_TOTALS = struct(year=INT, month=INT, campaign_id=BIGINT, **_TOTALS, last_loaded_at=TIMESTAMP)
+MONTHLY_TOTALS = struct(
+    year=INT, month=INT, campaign_id=BIGINT, **_TOTALS, last_loaded_at=TIMESTAMP
+)
 
 FIGURE_KEY = ("date", "campaign_id", "device")
 _CORRECTION = {"correction_id": BIGINT, "issued_at": TIMESTAMP, "withdrawn": BOOLEAN}
@@ -52,7 +54,9 @@ def add_statistics(table: ParquetTable, stats: DataFrame, progress: Mapping[str,
     return table.merge(changes, add_up, progress)
 
 
-def refresh_totals(table: ParquetTable, stats: DataFrame, before: dt.datetime | None = None) -> None:
+def refresh_totals(
+    table: ParquetTable, stats: DataFrame, before: dt.datetime | None = None
+) -> None:
     """Add the rows loaded since the last refresh, optionally only those loaded ``before`` a time.
 
     Rows are picked by ``loaded_at``, so late rows reach closed months. The newest ``loaded_at``

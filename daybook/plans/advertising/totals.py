@@ -5,6 +5,8 @@ and are null if all their values are. Each report starts with one of these sums,
 aggregation shrinks a hot campaign to a row per day before anything is shuffled.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ def device_clicks(stats: DataFrame) -> DataFrame:
 def device_shares(stats: DataFrame) -> DataFrame:
     """Each campaign's clicks on the main devices and on all others, and their shares.
 
-    Devices are recognised whatever their case and padding. Shares are null without a positive sum.
+    ASCII case and padding do not matter in a device. Shares are null without a positive sum.
     """
-    device = F.lower(F.trim("device"))
+    device = F.translate(F.trim("device"), ascii_uppercase, ascii_lowercase)
     kinds = (*MAIN_DEVICES, "other")
     kind = F.when(device.isin(*MAIN_DEVICES), device).otherwise("other")
     side_by_side = (

@@ -57,7 +57,8 @@ def spend_outliers(
     """
     before = Window.partitionBy("campaign_id").orderBy("day").rangeBetween(-lookback_days, -1)
     cost, known_days, history = F.col("total_cost"), F.size("history"), F.sort_array("history")
-    middle_two = F.get(history, floor_div(known_days - 1, 2)) + F.get(history, floor_div(known_days, 2))
+    lower, upper = (F.get(history, floor_div(n, 2)) for n in (known_days - 1, known_days))
+    middle_two = lower + upper
     return (
         _numbered_days(stats.where(F.isnotnull("cost")))
         .withColumn("history", F.collect_list(cost).over(before))

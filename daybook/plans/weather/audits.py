@@ -3,23 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.errors import LoadError
 from daybook.functions.dates import utc_date
 from daybook.functions.geo import has_coordinates
 from daybook.functions.measures import nan_to_null, typed_measure
 from daybook.operators.dedupe import keep_last
 from daybook.plans.weather.days import distinct_days
 from daybook.schemas import DAY_KEY, DOUBLE, HIGH, LOW, MEASURES, RESPONSE_METADATA, WIND
-from daybook.sources.parquet_table import publish
-from daybook.sources.responses import (
-    NEWNESS,
-    SOUND,
-    axis_length,
-    decode_days,
-    newest_sound_responses,
-    unsound_responses,
-    verdict,
-)
+from daybook.sources.responses import NEWNESS, SOUND, decode_days, newest_sound_responses, verdict
 from daybook.sources.service import DEFAULT_MONTHS, request_parameters
 
 
@@ -56,30 +46,13 @@ def _months_asked() -> Column:
 
 def latest_metadata(responses: DataFrame) -> DataFrame:
     """Each location's grid point and time zone, all from its newest response, sound or not."""
-    reported = responses.select(
-        "location_id",
-        *NEWNESS,
-        *(nan_to_null(c).alias(c) if kind == DOUBLE else c for c, kind in RESPONSE_METADATA.items()),
+    numbers = [name for name, kind in RESPONSE_METADATA.items() if kind == DOUBLE]
+    reported = responses.select("location_id", *NEWNESS, *RESPONSE_METADATA).withColumns(
+        {name: nan_to_null(name) for name in numbers}
     )
     return keep_last(reported, ["location_id"], NEWNESS).drop("fetched_at")
 
 
-def validate_responses(responses: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
-    """Each response's ``verdict``, and its ``day_count`` if it is sound.
-
-    Unsound responses replace the table in ``quarantine``. If ``strict``, any raises ``LoadError``.
-    """
-    set_aside = publish(unsound_responses(responses), quarantine)
-    if strict and (unsound := set_aside.read().count()):
-        raise LoadError(f"{unsound} responses are unsound; they are in {quarantine}")
-    return (
-        responses.withColumn("verdict", verdict())
-        .withColumn("day_count", F.when(F.col("verdict") == SOUND, axis_length()).cast("int"))
-        .select("request_id", "location_id", "verdict", "day_count")
-        .distinct()
-    )
-
-
 def reconcile(responses: DataFrame, weather: DataFrame) -> DataFrame:
     """How many days of each location's newest sound response are missing, changed or equal."""
     values = F.struct(*MEASURES)
@@ -98,7 +71,7 @@ def reconcile(responses: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def quality_profile(weather: DataFrame) -> DataFrame:
-    """Per location: its rows and dates, and the repeated, absent, incomplete and impossible days."""
+    """Per location: rows, dates, and the repeated, absent, incomplete and impossible days."""
     incomplete = F.greatest(*map(F.isnull, MEASURES))
     impossible = (F.col(LOW) > F.col(HIGH)) | (F.col(WIND) < 0)
     return (

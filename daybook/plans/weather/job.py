@@ -99,7 +99,7 @@ def refresh_weather(
     """Run the weather job up to today in UTC. This is the call to put on a schedule.
 
     Runs in the same clock hour share their landed replies, and a later run fetches afresh. As
-    nobody watches a scheduled run, an outage of the service fails it rather than emptying the table.
+    nobody watches a scheduled run, an outage of the service fails it and spares the table.
     """
     now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     this_hour = f"{folder}/{now:%Y-%m-%dT%H}"

@@ -15,6 +15,8 @@ from daybook.plans.weather import (
     climate,
     days,
     extremes,
+    frames,
+    ingest,
     job,
     loading,
     regions,
@@ -24,6 +26,7 @@ from daybook.plans.weather import (
     sunny_model,
     temperature_models,
 )
+from daybook.plans.weather.history import WeatherHistory
 from daybook.schemas import DAY_KEY, FELT_HIGH, HIGH, WIND
 from daybook.sources.database import embedded_database
 from daybook.sources.datasets import read_dataset
@@ -115,12 +118,12 @@ def pending_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw replies into typed responses, and quarantine the text that does not fit."""
     replies = read_dataset(spark, data_dir, "service_replies")
-    return loading.ingest_replies(replies, new_folder(spark, "ingest"))
+    return ingest.ingest_replies(replies, new_folder(spark, "ingest"))
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each response whether it can be decoded, and quarantine it if not."""
-    return audits.validate_responses(_responses(spark, data_dir), new_folder(spark, "quarantine"))
+    return ingest.validate_responses(_responses(spark, data_dir), new_folder(spark, "quarantine"))
 
 
 def response_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +133,7 @@ def response_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response unpacked into a row per time step."""
-    return loading.decode_series(_responses(spark, data_dir), new_folder(spark, "quarantine"))
+    return ingest.decode_series(_responses(spark, data_dir), new_folder(spark, "quarantine"))
 
 
 def weather_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def weather_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed responses into a copy of the stored history."""
-    history = loading.WeatherHistory(spark, new_folder(spark, "weather-history"))
+    history = WeatherHistory(spark, new_folder(spark, "weather-history"))
     history.start_from(_weather(spark, data_dir))
     history.merge(_responses(spark, data_dir))
     return history.read()
@@ -160,15 +163,15 @@ def weather_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_frame_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load frames with text dates into a keyed table, the first row of a day winning."""
     folder = new_folder(spark, "frames")
-    target = ParquetTable(spark, f"{folder}/daily_weather", loading.FRAME_DAYS, DAY_KEY)
-    frames = read_dataset(spark, data_dir, "weather_frames")
-    loading.load_frames(frames, target, f"{folder}/quarantine")
+    target = ParquetTable(spark, f"{folder}/daily_weather", frames.FRAME_DAYS, DAY_KEY)
+    waiting = read_dataset(spark, data_dir, "weather_frames")
+    frames.load_frames(waiting, target, f"{folder}/quarantine")
     return target.read()
 
 
 def frame_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame row's date text as an instant, a Moscow day and a Russian label."""
-    return loading.frame_dates(read_dataset(spark, data_dir, "weather_frames"))
+    return frames.frame_dates(read_dataset(spark, data_dir, "weather_frames"))
 
 
 def weather_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def warm_episodes(
     The graph is shrunk before it is searched: days merge into spells, and the spells of one grid
     cell that share a date merge into one node.
     """
-    placed = warm_spells(weather, rules).join(_places(locations, distance_km), "location_id", "left")
-    spells = stage(_with_node(stage(placed)))
+    places = _places(locations, distance_km)
+    placed = stage(warm_spells(weather, rules).join(places, "location_id", "left"))
+    spells = stage(_with_node(placed))
     return (
         _with_component(spells, touching_nodes(_with_presence(spells)))
         .groupBy("component", "location_id")

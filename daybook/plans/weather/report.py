@@ -1,9 +1,9 @@
 """The weather report: numbers of sunny and warm days, and the extreme days by name.
 
 Within one location the extreme days are the hottest ones. All that a report needs to know of a
-location's month therefore fits a small digest: a bit per sunny and per warm day, and the hottest few
-days. Copies of a row do not change a digest, and digests merge, so one code path serves a single
-run, a backfill over many periods and a stream.
+location's month therefore fits a small digest: a bit per sunny and per warm day, and the hottest
+few days. Copies of a row do not change a digest, and digests merge, so one code path serves a
+single run, a backfill over many periods and a stream.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ordering import SLICE, slice_by_range
 from daybook.schemas import DAY_KEY, MEASURES
-from daybook.sources.responses import NEWNESS, decode_days, sound_responses
+from daybook.sources.responses import DECODING_INPUT, NEWNESS, decode_days, sound_responses
 
 
 def revision_history(responses: DataFrame) -> DataFrame:
     """One row per location, date and ``version``, valid from one fetch to the next that differs."""
     distinct = sound_responses(responses).dropDuplicates(["request_id"])
-    sliced = slice_by_range(
-        distinct.select("location_id", *NEWNESS, "utc_offset_seconds", "daily"),
-        ["location_id", *NEWNESS],
-    )
+    sliced = slice_by_range(distinct.select(*DECODING_INPUT), ["location_id", *NEWNESS])
     # At most one location per border between slices, whatever the size of the data.
     cut_locations = (
         sliced.groupBy("location_id").agg((F.min(SLICE) < F.max(SLICE)).alias("cut")).where("cut")
@@ -67,9 +64,9 @@ def _seams(versions: DataFrame) -> DataFrame:
     what to add to its version numbers. ``next_opening``: when a later slice first opens a version.
     """
     slices = Window.partitionBy(*DAY_KEY).orderBy(SLICE)
-    later_slices = (
-        Window.partitionBy(*DAY_KEY).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc(SLICE))
+    later_slices = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    left_off_at = F.lag("last_values").over(slices)
     continues = F.col("continues")
     opened = F.col("versions") - continues.cast("int")
     first_opening = F.when(continues, F.col("second_from")).otherwise(F.col("first_from"))
@@ -82,7 +79,7 @@ def _seams(versions: DataFrame) -> DataFrame:
             F.min("valid_from").alias("first_from"),
             F.min("valid_to").alias("second_from"),
         )
-        .withColumn("continues", F.lag("last_values").over(slices).eqNullSafe(F.col("first_values")))
+        .withColumn("continues", left_off_at.eqNullSafe(F.col("first_values")))
         .select(
             *DAY_KEY,
             SLICE,

@@ -39,12 +39,16 @@ CASE WHEN daily.time_start IS NULL OR daily.time_end IS NULL THEN 'no_axis'
      ELSE 'sound' END
 """
 
+_ENTRIES = ", ".join(
+    f"daily.variables[{number}][position + 1] AS {name}" for number, name in enumerate(MEASURES, 1)
+)
+
 # Reads a relation "responses".
 _UNPACKED = f"""
 SELECT * REPLACE ({_TYPED_MEASURES}),
        make_timestamp((seconds + utc_offset_seconds) * 1000000)::DATE AS date
 FROM (SELECT * EXCLUDE (daily), daily.time_start + position * daily.interval_seconds AS seconds,
-             {", ".join(f"daily.variables[{i + 1}][position + 1] AS {m}" for i, m in enumerate(MEASURES))}
+             {_ENTRIES}
       FROM (SELECT *, unnest(range(len(daily.variables[1]))) AS position FROM responses))
 """
 
@@ -87,7 +91,8 @@ _JSON_TYPES = {
     "daily.variables": ("NULL", "ARRAY"),
 }
 _FIELDS_FIT = " AND ".join(
-    f"coalesce(json_type(doc, '$.{path}'), 'NULL') IN {types}" for path, types in _JSON_TYPES.items()
+    f"coalesce(json_type(doc, '$.{path}'), 'NULL') IN {types}"
+    for path, types in _JSON_TYPES.items()
 )
 
 # Reads a relation "replies".
@@ -120,14 +125,14 @@ GROUP BY location_id
 
 WEATHER_LIVE_REFRESH = f"""
 WITH replies AS ({WEATHER_FETCH}),
-judged AS (
+checked AS (
   SELECT *, CASE WHEN NOT fetched THEN 'not_fetched' WHEN NOT parsed THEN 'not_parsed'
                  ELSE {_VERDICT} END AS verdict
   FROM ({_PARSED})),
-responses AS (SELECT location_id, utc_offset_seconds, daily FROM judged WHERE verdict = 'sound')
+responses AS (SELECT location_id, utc_offset_seconds, daily FROM checked WHERE verdict = 'sound')
 SELECT location_id, attempts, last_status, verdict, count(date) AS day_count,
        min(date) AS first_date, max(date) AS last_date
-FROM judged LEFT JOIN ({_UNPACKED}) USING (location_id) GROUP BY ALL
+FROM checked LEFT JOIN ({_UNPACKED}) USING (location_id) GROUP BY ALL
 """
 
 WEATHER_REQUEST_PARAMETERS = f"""
@@ -209,8 +214,8 @@ FROM changes WINDOW timeline AS (PARTITION BY location_id, date ORDER BY fetched
 
 _FRAMES = r"""
 SELECT * REPLACE (timezone('Europe/Moscow', instant)::DATE AS date)
-FROM (SELECT *, CASE WHEN regexp_full_match(date, ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}'
-                            || '(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00)) *')
+FROM (SELECT *, CASE WHEN regexp_full_match(date, ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])'
+                            || '(:[0-5]\d){2}(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00)) *')
                      THEN try_cast(trim(date) AS TIMESTAMPTZ) END AS instant
       FROM weather_frames)
 """
@@ -329,7 +334,8 @@ WHERE date BETWEEN as_of - INTERVAL 2 MONTHS AND as_of GROUP BY location_id, as_
 
 WARM_SPELLS = f"""
 WITH marked AS (
-  SELECT *, lag(date) OVER (PARTITION BY location_id ORDER BY date) IS DISTINCT FROM date - 1 AS opens
+  SELECT *,
+         lag(date) OVER (PARTITION BY location_id ORDER BY date) IS DISTINCT FROM date - 1 AS opens
   FROM ({DAYS}) WHERE temperature_2m_max >= 20)
 SELECT location_id, min(date) AS start_date, max(date) AS end_date, count(*) AS day_count,
        max(temperature_2m_max) AS peak_high

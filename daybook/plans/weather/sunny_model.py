@@ -23,7 +23,9 @@ PRIOR_EXAMPLES = 20
 _SITUATION = ["previous_code", "sunniness"]
 
 
-def learn_sunny_model(days: DataFrame, before: dt.date, rules: DayRules = DEFAULT_RULES) -> DataFrame:
+def learn_sunny_model(
+    days: DataFrame, before: dt.date, rules: DayRules = DEFAULT_RULES
+) -> DataFrame:
     """The ``probability`` for every possible situation, from the days ``before`` a date."""
     counts, overall = stage_measured(
         _examples(days.where(F.col("date") < before), rules)
@@ -39,11 +41,9 @@ def learn_sunny_model(days: DataFrame, before: dt.date, rules: DayRules = DEFAUL
     code_share = _smoothed(
         F.sum("sunny_examples").over(same_code), F.sum("examples").over(same_code), overall["share"]
     )
-    return (
-        situations.join(counts, _SITUATION, "left")
-        .fillna(0)
-        .withColumn("probability", _smoothed(F.col("sunny_examples"), F.col("examples"), code_share))
-    )
+    probability = _smoothed(F.col("sunny_examples"), F.col("examples"), code_share)
+    counted = situations.join(counts, _SITUATION, "left").fillna(0)
+    return counted.withColumn("probability", probability)
 
 
 def score_days(

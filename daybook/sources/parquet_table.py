@@ -110,7 +110,7 @@ class ParquetTable(Table):
                 return touched
             changes = self.read(touched).union(changes)
         written, _ = self._write(self._conform(combine(changes)))
-        self._commit_partitions(base, touched, written, progress or {})
+        self._commit_partitions(base, touched, written, dict(progress or {}))
         return touched | written.keys()
 
     def replace_partitions(self, rows: DataFrame, partitions: set[str]) -> None:
@@ -171,12 +171,12 @@ class ParquetTable(Table):
         return base
 
     def _commit_partitions(
-        self, base: _Commit, replaced: set[str], written: dict[str, str], progress: Mapping[str, int]
+        self, base: _Commit, replaced: set[str], written: dict[str, str], progress: dict[str, int]
     ) -> None:
         kept = {name: folder for name, folder in base.folders.items() if name not in replaced}
         if strays := written.keys() & kept.keys():
             raise LoadError(f"{self.name}: rows fall into partitions that are to stay: {strays}")
-        self._commit(base.version + 1, kept | written, {**base.progress, **progress})
+        self._commit(base.version + 1, kept | written, base.progress | progress)
 
     def _commit(self, version: int, folders: dict[str, str], progress: dict[str, int]) -> None:
         commit = _Commit(version, self.schema.simpleString(), folders, progress)

@@ -17,6 +17,9 @@ SOUND = "sound"
 # Of two responses, the newer one is greater in these columns.
 NEWNESS = ("fetched_at", "request_id")
 
+# The columns worth carrying through a shuffle on the way to ``decode_days``.
+DECODING_INPUT = ("location_id", *NEWNESS, "utc_offset_seconds", "daily")
+
 
 def _axis() -> tuple[Column, Column, Column]:
     return F.col("daily.time_start"), F.col("daily.time_end"), F.col("daily.interval_seconds")
@@ -55,14 +58,13 @@ def sound_responses(responses: DataFrame, local_days: bool = True) -> DataFrame:
 
 def unsound_responses(responses: DataFrame, local_days: bool = True) -> DataFrame:
     """Each response that cannot be decoded, once and whole, with its ``verdict``."""
-    judged = responses.withColumn("verdict", verdict(local_days))
-    return judged.where(F.col("verdict") != SOUND).dropDuplicates(["request_id"])
+    checked = responses.withColumn("verdict", verdict(local_days))
+    return checked.where(F.col("verdict") != SOUND).dropDuplicates(["request_id"])
 
 
 def newest_sound_responses(responses: DataFrame) -> DataFrame:
     """Each location's newest response that can be decoded."""
-    sound = sound_responses(responses).select("location_id", *NEWNESS, "utc_offset_seconds", "daily")
-    return keep_last(sound, ["location_id"], NEWNESS)
+    return keep_last(sound_responses(responses).select(*DECODING_INPUT), ["location_id"], NEWNESS)
 
 
 def decode_steps(sound: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:

@@ -77,9 +77,10 @@ class RecordedService:
     replies: DataFrame
 
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
-        """Attach the replies, at most ``max_attempts``, that each request can get."""
+        """Attach the at most ``max_attempts`` replies that a request can get, less error pages."""
         recorded = (
             self.replies.where(F.col("attempt").between(1, max_attempts))
+            .withColumn("body", F.when(F.col("status") == OK, F.col("body")))
             .dropDuplicates(["location_id", "attempt"])
             .groupBy("location_id")
             .agg(F.collect_list(F.struct("attempt", "status", "body")).alias("recorded"))

@@ -54,8 +54,10 @@ class Table(ABC):
         """Store rows of the declared schema in the existing table, as ``replace`` describes."""
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        return rows.selectExpr(*casts)
+        """``rows`` with just the declared columns, in their declared order and types."""
+        return rows.selectExpr(
+            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        )
 
     def _checked_count(self, rows: DataFrame, expected_rows: int | None) -> int:
         """Count ``rows``, refusing null and repeated keys in the same pass."""

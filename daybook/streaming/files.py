@@ -14,7 +14,7 @@ ROWS_PER_REPLAY_FILE = 100_000
 def watch_folder(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the files that are or arrive in ``folder``, with the schema of the dataset ``name``."""
+    """Stream the present and future files of ``folder``, with the named dataset's schema."""
     reader = spark.readStream.schema(DATASETS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 

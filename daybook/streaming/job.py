@@ -36,7 +36,7 @@ class StreamingJob(ABC):
         """The stored result after the batches so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: for good, at an interval like ``"1 minute"``, or until it has caught up."""
+        """Run for good at an interval like ``"1 hour"``, or without one until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -7,7 +7,7 @@ from daybook.functions.dates import floor_div, month_code_of, utc_date
 from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.operators.dedupe import keep_last
 from daybook.plans.weather import report
-from daybook.plans.weather.loading import WeatherHistory
+from daybook.plans.weather.history import WeatherHistory
 from daybook.schemas import BIGINT, BOOLEAN, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob

@@ -158,7 +158,8 @@ AD_STATS = [
     ad("2022-01-10", 1, "DESKTOP", 10, "1.10"),
     ad("2022-01-10", 1, "mobile ", 5, "2.20"),
     ad("2022-01-31", 2, "MOBILE", 15, "3.30"),
-    ad("2022-01-31", 3, "планшет", 7, "2.00"),
+    ad("2022-01-31", 3, "планшет", 6, "2.00"),
+    ad("2022-01-31", 3, "DES\N{KELVIN SIGN}TOP", 1, None),
     ad("2022-02-01", 1, "DESKTOP", 9, "90.00", "2022-02-02 23:59:59"),
     ad("2022-02-01", 1, "DESKTOP", 9, "90.00", "2022-02-02 23:59:59"),
     ad("2022-02-01", 1, None, None, "1.00", "2022-02-03"),

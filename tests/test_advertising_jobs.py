@@ -100,7 +100,8 @@ def test_refresh_adds_late_rows_once_and_leaves_other_months_alone(spark, tmp_pa
         ad("2024-01-05", 1, "", 5, None, loaded_at="2024-01-06"),
         ad("2024-02-05", 1, "", 7, "7.00", loaded_at="2024-02-06"),
     ]
-    everything = frame(spark, "ad_stats", early + [ad("2024-01-09", 1, "", 1, "2.00", "2024-03-01")])
+    late = ad("2024-01-09", 1, "", 1, "2.00", loaded_at="2024-03-01")
+    everything = frame(spark, "ad_stats", [*early, late])
     table = stored_totals.monthly_totals_table(spark, str(tmp_path))
     stored_totals.refresh_totals(table, frame(spark, "ad_stats", early))
     february = table.folders({"202402"})

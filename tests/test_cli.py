@@ -30,5 +30,6 @@ def test_weather_job_from_recorded_replies(spark, odd_data, tmp_path):
 
 def test_reports_from_a_database(spark, odd_data, database, tmp_path):
     append_rows(read_dataset(spark, odd_data, "ad_stats"), database, "ad_stats")
-    main(f"ad-reports --jdbc-url {database.url} --target {tmp_path} --output {tmp_path}/out".split())
+    command = f"ad-reports --jdbc-url {database.url} --target {tmp_path} --output {tmp_path}/out"
+    main(command.split())
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), AD_REPORTS_PUBLISH, odd_data)

@@ -54,7 +54,8 @@ def test_a_rerun_calls_only_for_locations_not_yet_landed(spark, tmp_path):
 
 
 def test_a_stop_keeps_the_waves_that_have_landed(spark, tmp_path):
-    landing, policy = str(tmp_path / "landing"), FetchPolicy(max_concurrent_calls=2, calls_per_task=4)
+    landing = str(tmp_path / "landing")
+    policy = FetchPolicy(max_concurrent_calls=2, calls_per_task=4)
     everywhere = places(spark, range(24))
     rehearsal = LoggingService(tmp_path / "rehearsal")
     fetch_weather(everywhere, rehearsal, str(tmp_path / "other"), AS_OF, policy=policy)

@@ -42,7 +42,8 @@ def test_dates_of_instants_ignore_the_session_zone(spark, configure, zone):
 
 def test_parse_instant_reads_every_form_of_one_moment(spark):
     texts = ["2024-03-06 21:00:00+00:00", " 2024-03-06T21:00:00Z ", "2024-03-07T15:00:00+18:00"]
-    assert evaluate(spark, "s string", texts, dates.parse_instant("s")) == [utc("2024-03-06 21")] * 3
+    instants = evaluate(spark, "s string", texts, dates.parse_instant("s"))
+    assert instants == [utc("2024-03-06 21")] * 3
 
 
 def test_parse_instant_rejects_what_a_cast_would_guess_at(spark):

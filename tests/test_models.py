@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, and must not peek at it."""
+"""Models are measured on data that they did not learn from, and must not peek at it."""
 
 import datetime as dt
 
@@ -49,9 +49,8 @@ def test_forecast_learns_weekdays_and_ignores_bursts_refunds_and_the_future(spar
     rows += [ad(str(date), 2, "", -3, None) for date in past[:14]]
     rows += [ad(str(date), 3, "", 9 if n < 13 else None, None) for n, date in enumerate(past)]
     found = rows_of(click_forecast(frame(spark, "ad_stats", rows), as_of, horizon_days=2))
-    assert {(campaign, date.weekday()): value for campaign, date, _, value in found} == pytest.approx(
-        {(1, 6): 50, (1, 0): 100, (2, 6): 0, (2, 0): 0}, rel=0.15
-    )
+    by_weekday = {(campaign, date.weekday()): value for campaign, date, _, value in found}
+    assert by_weekday == pytest.approx({(1, 6): 50, (1, 0): 100, (2, 6): 0, (2, 0): 0}, rel=0.15)
 
 
 def test_sunny_model_beats_the_overall_share_on_the_held_out_summer(spark, medium_data):

@@ -65,7 +65,8 @@ def test_running_sums_split_a_group_and_still_add_up(spark, scores):
     sliced = slice_by_range(frame(spark, SCORES, scores), ["g", "id"])
     assert sliced.where("g = 1").select(SLICE).distinct().count() > 1
     expected = [
-        (g, n, score, sum(s or 0 for h, m, s in scores if h == g and m < n)) for g, n, score in scores
+        (g, n, score, sum(s or 0 for h, m, s in scores if h == g and m < n))
+        for g, n, score in scores
     ]
     assert_same_rows(rows_of(with_sums_before(sliced, ["g"], ["id"], s=F.col("score"))), expected)
 

@@ -22,8 +22,8 @@ def expected_groups(locations: list[tuple], distance_km: float = 5) -> list[tupl
 def expected_episodes(days: list[tuple], locations: list[tuple]) -> list[tuple]:
     warm = {(date, place): high for place, date, _, high, *_ in days if (high or 0) >= 20}
     links = [((date, place), (date + dt.timedelta(1), place)) for date, place in warm]
-    dates = {date for date, _ in warm}
-    links += [((date, a), (date, b)) for a, b in brute_force.neighbours(locations) for date in dates]
+    dates, neighbours = {date for date, _ in warm}, brute_force.neighbours(locations)
+    links += [((date, a), (date, b)) for a, b in neighbours for date in dates]
     episodes = brute_force.components(warm, [(a, b) for a, b in links if a in warm and b in warm])
     return [
         (*min(e), max(e)[0], len({place for _, place in e}), len(e), max(map(warm.get, e)))

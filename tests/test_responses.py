@@ -52,9 +52,10 @@ def test_only_one_complete_well_typed_object_is_parsed(spark):
 
 
 def test_null_entries_and_lists_stay_in_place(spark):
-    parsed = parse_replies(frame(spark, "body string", [(FITTING[2],)]))
-    assert rows_of(parsed.select("timezone", "elevation", "daily.variables")) == [
-        ("3", 100.0, [[1.0, None], None, []])
+    parsed = parse_replies(frame(spark, "body string", [(FITTING[1],), (FITTING[2],)]))
+    assert rows_of(parsed.select("timezone", "latitude", "elevation", "daily.variables")) == [
+        (None, 60.0, None, None),
+        ("3", None, 100.0, [[1.0, None], None, []]),
     ]
 
 

@@ -87,7 +87,8 @@ def test_a_response_counts_whether_it_arrives_before_or_after_its_request(spark,
 
 
 def test_a_replay_brings_every_row_in_several_batches(spark, odd_data, tmp_path):
-    query = SlidingClicksJob(spark, str(tmp_path)).start(replay_dataset(spark, odd_data, "ad_stats"))
+    replay = replay_dataset(spark, odd_data, "ad_stats")
+    query = SlidingClicksJob(spark, str(tmp_path)).start(replay)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3

@@ -3,8 +3,9 @@
 import pytest
 
 from daybook.errors import LoadError
-from daybook.plans.weather import audits, extremes, loading, queries, sql
+from daybook.plans.weather import extremes, frames, ingest, loading, queries, sql
 from daybook.plans.weather.days import day_counts, distinct_days
+from daybook.plans.weather.history import WeatherHistory
 from daybook.plans.weather.job import refresh_weather, run_weather_job
 from daybook.plans.weather.report import summarise
 from daybook.schemas import DAY_KEY
@@ -100,7 +101,7 @@ def test_a_scheduled_refresh_reuses_its_hour_and_survives_an_outage(spark, tmp_p
 
 def test_validation_quarantines_whole_responses_even_when_it_fails(spark, odd, tmp_path):
     with pytest.raises(LoadError, match=f"{len(UNSOUND)} responses are unsound"):
-        audits.validate_responses(odd("weather_responses"), str(tmp_path), strict=True)
+        ingest.validate_responses(odd("weather_responses"), str(tmp_path), strict=True)
     originals = {row[0]: row for row in odd_rows.WEATHER_RESPONSES}
     assert_same_rows(
         rows_of(read_published(spark, str(tmp_path))),
@@ -108,13 +109,13 @@ def test_validation_quarantines_whole_responses_even_when_it_fails(spark, odd, t
     )
 
     sound = frame(spark, "weather_responses", [originals[1]])
-    assert rows_of(audits.validate_responses(sound, str(tmp_path), strict=True)) == [
+    assert rows_of(ingest.validate_responses(sound, str(tmp_path), strict=True)) == [
         (1, 1, "sound", 3)
     ]
 
 
 def test_ingest_quarantines_the_original_text(spark, odd, tmp_path):
-    loading.ingest_replies(odd("service_replies"), str(tmp_path))
+    ingest.ingest_replies(odd("service_replies"), str(tmp_path))
     unfit = {(6, 1), (7, 1), (8, 1), (9, 1), (10, 1), (99, 1), (99, 3)}
     assert_same_rows(
         rows_of(read_published(spark, str(tmp_path / "quarantine"))),
@@ -123,8 +124,8 @@ def test_ingest_quarantines_the_original_text(spark, odd, tmp_path):
 
 
 def test_frame_load_accounts_for_every_row(spark, odd, tmp_path):
-    target = ParquetTable(spark, str(tmp_path / "days"), loading.FRAME_DAYS, DAY_KEY)
-    loading.load_frames(odd("weather_frames"), target, str(tmp_path / "quarantine"))
+    target = ParquetTable(spark, str(tmp_path / "days"), frames.FRAME_DAYS, DAY_KEY)
+    frames.load_frames(odd("weather_frames"), target, str(tmp_path / "quarantine"))
     reasons = read_published(spark, str(tmp_path / "quarantine")).select("row_id", "reason")
     assert sorted(rows_of(target.read().select("row_id"))) == [(2,), (5,), (6,), (7,)]
     assert dict(rows_of(reasons)) == {
@@ -144,13 +145,13 @@ def test_conflicting_days_are_refused_where_copies_are_not(spark, tmp_path):
 def test_history_is_the_same_after_stops_reruns_and_batches_out_of_order(
     spark, odd, odd_data, tmp_path, stop_at_commit
 ):
-    responses, history = odd("weather_responses"), loading.WeatherHistory(spark, str(tmp_path))
+    responses, history = odd("weather_responses"), WeatherHistory(spark, str(tmp_path))
     history.start_from(odd("daily_weather"))
     history.merge(responses.where("request_id >= 3"))
     with stop_at_commit():
         history.merge(responses)
 
-    history = loading.WeatherHistory(spark, str(tmp_path))
+    history = WeatherHistory(spark, str(tmp_path))
     history.start_from(odd("daily_weather"))
     history.merge(responses.where("request_id < 3 OR request_id > 15"))
     assert_matches_sql(history.read(), sql.WEATHER_UPSERT, odd_data)
@@ -159,14 +160,13 @@ def test_history_is_the_same_after_stops_reruns_and_batches_out_of_order(
 
 
 def test_revisions_of_a_hot_location_are_stitched_across_slices(spark, tmp_path, many_partitions):
-    def highs(n):
+    def answer(n, place):
         """Days that never change, always do, change rarely, and return to an earlier value."""
-        return [1.0, float(n), float(n // 50), float(n // 7 % 2), None if n % 45 < 40 else 2.0]
+        highs = [1.0, float(n), float(n // 50), float(n // 7 % 2), None if n % 45 < 40 else 2.0]
+        fetched_at = f"2024-09-01 10:{n % 140 // 3:02}"
+        return response(n, place, fetched_at, series("2024-08-01", highs[: 3 + n % 3]))
 
-    rows = [
-        response(n, place, f"2024-09-01 10:{n % 140 // 3:02}", series("2024-08-01", highs(n)[: 3 + n % 3]))
-        for n, place in enumerate([2] * 140 + [1, 3] * 10)
-    ]
+    rows = [answer(n, place) for n, place in enumerate([2] * 140 + [1, 3] * 10)]
     data_dir = write_datasets(tmp_path, {"weather_responses": rows + rows[:30]})
     result = queries.weather_revision_history(spark, data_dir)
     assert_matches_sql(result, sql.WEATHER_REVISION_HISTORY, data_dir)
