@@ -5,6 +5,7 @@ Campaigns stay on the executors, one row each. Only the index travels, and it ha
 calendar date however many campaigns there are.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,10 +32,17 @@ def demand_index(stats: DataFrame, iterations: int = 20) -> DataFrame:
 
     days, day_clicks = _by_day(dates, "clicks")
     index = np.ones(len(days))
+    # A task hands on one number per day, far too little to spread over all shuffle partitions.
+    adders = math.isqrt(stats.sparkSession.sparkContext.defaultParallelism)
     for _ in range(iterations):
         sum_sizes = partial(_sum_sizes, days=days, index=index)
-        task_sums = campaigns.mapInArrow(sum_sizes, struct(day=INT, size=DOUBLE))
-        _, day_sizes = _by_day(task_sums.groupBy("day").agg(F.sum("size").alias("size")), "size")
+        sizes = (
+            campaigns.mapInArrow(sum_sizes, struct(day=INT, size=DOUBLE))
+            .repartition(adders, "day")
+            .groupBy("day")
+            .agg(F.sum("size").alias("size"))
+        )
+        _, day_sizes = _by_day(sizes, "size")
         index = day_clicks / day_sizes
 
     fitted = pa.table({"day": days, "demand_index": index * len(index) / index.sum()})

@@ -18,6 +18,9 @@ from daybook.workspace import stage
 ROWS_PER_TRIP = 10_000
 
 _DERBY_DROPPED = "08006"
+_DERBY_LARGE_PAGES = (
+    "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '32768')"
+)
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     jvm.java.lang.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    with transaction(spark, Database(f"{url};create=true")) as sql:
+        sql.execute(_DERBY_LARGE_PAGES)
     try:
         yield Database(url, readers=4, writers=1)
     finally:

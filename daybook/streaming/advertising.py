@@ -10,7 +10,7 @@ from daybook.plans.advertising.stored_totals import (
     daily_totals_table,
     monthly_totals_table,
 )
-from daybook.plans.advertising.totals import MONTH
+from daybook.plans.advertising.totals import MONTH, sum_figures
 from daybook.schemas import BIGINT, DATE, INT, MONEY_TOTAL, STRING, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
@@ -28,11 +28,9 @@ DEVICE_PERIODS = struct(start_date=DATE, end_date=DATE, device=STRING, total_cli
 _LAST_BATCH = "last_batch"
 
 
-def _add_once(totals: ParquetTable, batch: DataFrame, batch_id: int) -> set[str]:
-    """Add a batch unless its number was committed with the totals before. Returns its months."""
-    if batch_id > totals.progress().get(_LAST_BATCH, -1):
-        return add_statistics(totals, batch, {_LAST_BATCH: batch_id})
-    return totals.partitions_of(batch.select("date", *year_and_month("date")))
+def _is_new(batch_id: int, sums: ParquetTable) -> bool:
+    """Whether a batch has yet to be added. Its number is committed together with the sums."""
+    return batch_id > sums.progress().get(_LAST_BATCH, -1)
 
 
 class DailyTotalsJob(StreamingJob):
@@ -44,7 +42,8 @@ class DailyTotalsJob(StreamingJob):
         self.totals.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _add_once(self.totals, batch, batch_id)
+        if _is_new(batch_id, self.totals):
+            add_statistics(self.totals, batch, {_LAST_BATCH: batch_id})
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -65,7 +64,11 @@ class MonthlyLeadersJob(StreamingJob):
         self.leaders.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = _add_once(self.totals, batch, batch_id)
+        if _is_new(batch_id, self.totals):
+            months = add_statistics(self.totals, batch, {_LAST_BATCH: batch_id})
+        else:
+            # The job may have stopped between the two tables.
+            months = self.totals.partitions_of(batch.select(*year_and_month("date")))
         totals = self.totals.read(months)
         by_clicks, by_cost = (
             leaders(totals, MONTH, f"total_{measure}").withColumn("measure", F.lit(measure))
@@ -80,30 +83,31 @@ class MonthlyLeadersJob(StreamingJob):
 class SlidingClicksJob(StreamingJob):
     """Clicks per device over periods of ``days`` that start on every date.
 
-    Spark's state holds one sum per date and device. Only those sums, not the rows, are copied into
-    the overlapping periods.
+    A batch is summed per date and device first, so that only those sums, not the rows, are copied
+    into the overlapping periods.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self.days = days
         self.periods = ParquetTable(spark, f"{folder}/periods", DEVICE_PERIODS)
         self.periods.ensure()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(F.isnotnull("date"))
-        return dated.groupBy("date", "device").agg(F.sum("clicks").alias("clicks"))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not _is_new(batch_id, self.periods):
+            return
         starts = F.sequence(F.date_sub("date", self.days - 1), "date")
-        self.periods.replace(
-            batch.withColumn("start_date", F.explode(starts))
-            .groupBy("start_date", "device")
-            .agg(F.sum("clicks").alias("total_clicks"))
+        changes = (
+            sum_figures(batch.where(F.isnotnull("date")), "date", "device")
+            .withColumn("start_date", F.explode(starts))
             .withColumn("end_date", F.date_add("start_date", self.days - 1))
         )
+        self.periods.merge(changes, _add_up_periods, {_LAST_BATCH: batch_id})
 
     def result(self) -> DataFrame:
         return self.periods.read()
+
+
+def _add_up_periods(rows: DataFrame) -> DataFrame:
+    clicks = F.sum("total_clicks").alias("total_clicks")
+    return rows.groupBy("start_date", "end_date", "device").agg(clicks)

@@ -1,7 +1,8 @@
 """What all streaming jobs share.
 
-No row is ever too late for them, so they set no watermarks. Most keep their state in the table that
-they maintain, where old months cost nothing until a late row touches one.
+No row is ever too late for them, so no watermark could ever clear Spark's state store. They keep
+their state in the tables that they maintain instead, where an old month costs nothing until a late
+row touches it.
 """
 
 from abc import ABC, abstractmethod
@@ -17,16 +18,10 @@ class StreamingJob(ABC):
     where it stopped. Spark then repeats the unfinished batch, which ``apply`` must survive.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan whose batches go to ``apply``."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch."""
@@ -39,9 +34,7 @@ class StreamingJob(ABC):
         """Run for good at an interval like ``"1 hour"``, or without one until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import floor_div, month_code_of, utc_date
+from daybook.functions.dates import epoch_date, floor_div, month_code_of
 from daybook.functions.measures import DEFAULT_RULES, DayRules
-from daybook.operators.dedupe import keep_last
 from daybook.plans.weather import report
 from daybook.plans.weather.history import WeatherHistory
-from daybook.schemas import BIGINT, BOOLEAN, TIMESTAMP, struct
+from daybook.schemas import BIGINT, BOOLEAN, INT, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
 
@@ -18,6 +17,8 @@ OUTCOMES = struct(
     requested_at=TIMESTAMP,
     answered=BOOLEAN,
     wait_seconds=BIGINT,
+    fetched_at=TIMESTAMP,
+    request_month=INT,
 )
 
 _MICROS_PER_SECOND = 1_000_000
@@ -68,43 +69,40 @@ class RequestOutcomesJob(StreamingJob):
     """Whether each request was answered in time, from a stream of ``request_events``.
 
     An outer join of two streams would need a watermark, and would hold back the newest requests and
-    drop late responses. Here Spark's state has one small row per request. A request is stored as
-    unanswered as soon as it is seen, and corrected whenever its response turns up.
+    drop late responses. Here a request is stored as unanswered as soon as it is seen, and corrected
+    whenever its response turns up; a response that comes first waits in the same table. The table
+    is partitioned by the month of the request, which a timely response narrows down to two at most.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, deadline_seconds: int = 3600):
         super().__init__(spark, folder)
         self.deadline_seconds = deadline_seconds
-        request_month = month_code_of(utc_date("requested_at"))
         self.outcomes = ParquetTable(
-            spark, f"{folder}/outcomes", OUTCOMES, partition_by=request_month
+            spark, f"{folder}/outcomes", OUTCOMES, partition_by=F.col("request_month")
         )
         self.outcomes.ensure()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        wait = F.unix_micros("fetched_at") - F.unix_micros("requested_at")
-        in_time = wait.between(0, self.deadline_seconds * _MICROS_PER_SECOND)
-        known = (F.max(name).alias(name) for name in ("location_id", "requested_at", "fetched_at"))
-        return (
-            stream.groupBy("request_id")
-            .agg(*known)
-            .where(F.isnotnull("requested_at"))
-            .withColumn("answered", in_time.eqNullSafe(True))
-            .withColumn("wait_seconds", F.when(in_time, floor_div(wait, _MICROS_PER_SECOND)))
-        )
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A merge reads its changes twice, and each uncached read would update the state again.
-        batch.persist()
-        try:
-            self.outcomes.merge(batch, lambda rows: keep_last(rows, ["request_id"], ["answered"]))
-        finally:
-            batch.unpersist()
+        requested, fetched = F.unix_seconds("requested_at"), F.unix_seconds("fetched_at")
+        earliest = epoch_date(F.coalesce(requested, fetched - self.deadline_seconds))
+        latest = epoch_date(F.coalesce(requested, fetched))
+        months = F.array_distinct(F.transform(F.sequence(earliest, latest), month_code_of))
+        events = batch.withColumn("request_month", F.explode(months))
+        self.outcomes.merge(self._with_outcome(events), self._match)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read()
+        requested = self.outcomes.read().where(F.isnotnull("requested_at"))
+        return requested.drop("fetched_at", "request_month")
+
+    def _match(self, rows: DataFrame) -> DataFrame:
+        known = (F.max(name).alias(name) for name in ("location_id", "requested_at", "fetched_at"))
+        return self._with_outcome(rows.groupBy("request_month", "request_id").agg(*known))
+
+    def _with_outcome(self, rows: DataFrame) -> DataFrame:
+        wait = F.unix_micros("fetched_at") - F.unix_micros("requested_at")
+        in_time = wait.between(0, self.deadline_seconds * _MICROS_PER_SECOND).eqNullSafe(True)
+        wait_seconds = F.when(in_time, floor_div(wait, _MICROS_PER_SECOND))
+        return rows.withColumns({"answered": in_time, "wait_seconds": wait_seconds})
 
 
 def request_events(requests: DataFrame, responses: DataFrame) -> DataFrame:

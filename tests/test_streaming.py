@@ -87,9 +87,12 @@ def test_a_response_counts_whether_it_arrives_before_or_after_its_request(spark,
 
 
 def test_a_replay_brings_every_row_in_several_batches(spark, odd_data, tmp_path):
-    replay = replay_dataset(spark, odd_data, "ad_stats")
-    query = SlidingClicksJob(spark, str(tmp_path)).start(replay)
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
+    sizes = []
+
+    class Counting(SlidingClicksJob):
+        def apply(self, batch, batch_id):
+            sizes.append(batch.count())
+
+    Counting(spark, str(tmp_path)).catch_up(replay_dataset(spark, odd_data, "ad_stats"))
     assert len(sizes) == 3
     assert sum(sizes) == len(odd_rows.AD_STATS)
