@@ -1,9 +1,9 @@
-"""An audit of advertising loads, to be read before the reports are trusted."""
+"""Audits of advertising loads, to be read before the reports are trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import utc_date
+from daybook.functions.dates import utc_date, year_and_month
 
 
 def quality_profile(stats: DataFrame) -> DataFrame:
@@ -29,3 +29,25 @@ def quality_profile(stats: DataFrame) -> DataFrame:
             F.sum(copies - 1).alias("repeated_rows"),
         )
     )
+
+
+def reporting_lag(stats: DataFrame) -> DataFrame:
+    """Per month, the rows loaded ``lag_days`` after their date, and the share loaded by then.
+
+    This tells how long to wait before a day's report can be taken for final. Shares are of rows and
+    of cost; the second is null unless the month's cost is positive. Undated rows have no lag.
+    """
+    so_far = Window.partitionBy("year", "month").orderBy("lag_days")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def share(amount: str) -> Column:
+        total = F.sum(amount).over(in_all).cast("double")
+        return F.when(total > 0, F.zeroifnull(F.sum(amount).over(so_far)) / total)
+
+    lag = F.datediff(utc_date("loaded_at"), "date").alias("lag_days")
+    return (
+        stats.where(F.isnotnull("date"))
+        .groupBy(*year_and_month("date"), lag)
+        .agg(F.count("*").alias("row_count"), F.sum("cost").alias("total_cost"))
+        .withColumns({"rows_loaded": share("row_count"), "cost_loaded": share("total_cost")})
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ordering import sort_report
 from daybook.plans.advertising import (
+    corrections,
     demand,
     estimates,
     forecast,
@@ -126,6 +127,11 @@ def ad_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(_stats(spark, data_dir))
 
 
+def ad_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's statistics were so many days after their date."""
+    return quality.reporting_lag(_stats(spark, data_dir))
+
+
 def approx_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of campaigns with clicks, per day and over 30 days."""
     return estimates.active_campaigns(_stats(spark, data_dir))
@@ -172,12 +178,18 @@ def daily_totals_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.export_daily_totals(_stats(spark, data_dir), target).read()
 
 
+def ad_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the corrections would change each campaign's monthly clicks and cost."""
+    issued = read_dataset(spark, data_dir, "ad_corrections")
+    return corrections.correction_impact(_stats(spark, data_dir), issued)
+
+
 def ad_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store totals by date, campaign and device, and apply the corrections to them."""
-    table = stored_totals.figures_table(spark, new_folder(spark, "figures"))
-    stored_totals.start_figures(table, _stats(spark, data_dir))
-    stored_totals.apply_corrections(table, read_dataset(spark, data_dir, "ad_corrections"))
-    return stored_totals.current_figures(table)
+    table = corrections.figures_table(spark, new_folder(spark, "figures"))
+    corrections.start_figures(table, _stats(spark, data_dir))
+    corrections.apply_corrections(table, read_dataset(spark, data_dir, "ad_corrections"))
+    return corrections.current_figures(table)
 
 
 def ad_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 They are written to be plainly right on one machine, not to be fast.
 """
 
+from daybook.plans.weather.sql import without_nan
+
 _CLICKS = "sum(clicks)::BIGINT AS total_clicks"
 _COST = "sum(cost)::DECIMAL(28, 2) AS total_cost"
 _MONTH = "year(date)::INT AS year, month(date)::INT AS month"
@@ -140,6 +142,17 @@ SELECT make_timestamp(epoch_us(loaded_at))::DATE AS load_date, count(*) AS row_c
 FROM ad_stats GROUP BY ALL
 """
 
+AD_REPORTING_LAG = f"""
+SELECT *, sum(row_count) OVER so_far / sum(row_count) OVER in_all AS rows_loaded,
+       CASE WHEN sum(total_cost) OVER in_all > 0
+            THEN coalesce(sum(total_cost) OVER so_far, 0)::DOUBLE / sum(total_cost) OVER in_all
+       END AS cost_loaded
+FROM (SELECT {_MONTH}, (make_timestamp(epoch_us(loaded_at))::DATE - date)::INT AS lag_days,
+             count(*) AS row_count, {_COST}
+      FROM ad_stats WHERE date IS NOT NULL GROUP BY ALL)
+WINDOW in_all AS (PARTITION BY year, month), so_far AS (in_all ORDER BY lag_days)
+"""
+
 APPROX_HEAVY_CAMPAIGNS = f"""
 SELECT year, month, campaign_id, total_clicks AS estimated_clicks,
        sum(total_clicks) OVER (PARTITION BY year, month)::BIGINT AS month_clicks
@@ -164,9 +177,9 @@ SELECT date, campaign_count, strength / avg(strength) OVER () AS demand_index
 FROM fit WHERE iteration = 20
 """
 
-_WITH_WEATHER = """
+_WITH_WEATHER = f"""
 SELECT s.*, weather_code IN (0, 1) AS sunny,
-       if(isnan(temperature_2m_max), NULL, temperature_2m_max) AS high
+       {without_nan("temperature_2m_max")} AS high
 FROM ad_stats s
 LEFT JOIN campaigns c USING (campaign_id)
 LEFT JOIN (SELECT DISTINCT * FROM daily_weather) w
@@ -226,6 +239,24 @@ QUALIFY NOT withdrawn AND 1 = row_number() OVER (
   PARTITION BY date, campaign_id, device ORDER BY issued_at DESC, correction_id DESC)
 """
 
+AD_CORRECTION_IMPACT = f"""
+WITH sides AS (
+  SELECT date, campaign_id, device, 'before' AS side, -clicks AS clicks, -cost AS cost FROM ad_stats
+  UNION ALL
+  SELECT date, campaign_id, device, 'after', total_clicks, total_cost FROM ({AD_CORRECTIONS_MERGE})
+  UNION ALL
+  SELECT date, campaign_id, device, 'corrected', 0, 0 FROM ad_corrections),
+figures AS (
+  SELECT date, campaign_id, device, bool_or(side = 'before') AS was_there,
+         bool_or(side = 'after') AS is_there, sum(clicks) AS clicks, sum(cost) AS cost
+  FROM sides GROUP BY ALL HAVING bool_or(side = 'corrected'))
+SELECT {_MONTH}, campaign_id, count(*) FILTER (was_there AND is_there) AS updated_figures,
+       count(*) FILTER (is_there AND NOT was_there) AS inserted_figures,
+       count(*) FILTER (was_there AND NOT is_there) AS deleted_figures,
+       sum(clicks)::BIGINT AS click_change, sum(cost)::DECIMAL(28, 2) AS cost_change
+FROM figures GROUP BY ALL
+"""
+
 AD_INCREMENTAL_REFRESH = f"""
 SELECT {_MONTH}, campaign_id, {_CLICKS}, {_COST},
        bool_or(loaded_at >= TIMESTAMPTZ '2024-08-15 00:00:00+00') AS refreshed

@@ -10,23 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_code, month_code_of, year_and_month
-from daybook.operators.dedupe import keep_last
-from daybook.plans.advertising.totals import sum_figures, summed_totals
-from daybook.schemas import BIGINT, BOOLEAN, DATE, INT, MONEY_TOTAL, STRING, TIMESTAMP, struct
+from daybook.plans.advertising.totals import AS_TOTALS, TOTAL_TYPES, summed_totals
+from daybook.schemas import BIGINT, DATE, INT, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 
-_AS_TOTALS = {"clicks": "total_clicks", "cost": "total_cost", "loaded_at": "last_loaded_at"}
-_TOTALS = {"total_clicks": BIGINT, "total_cost": MONEY_TOTAL}
+_STORED_AS = AS_TOTALS | {"loaded_at": "last_loaded_at"}
 
-DAILY_TOTALS = struct(date=DATE, campaign_id=BIGINT, **_TOTALS, last_loaded_at=TIMESTAMP)
+DAILY_TOTALS = struct(date=DATE, campaign_id=BIGINT, **TOTAL_TYPES, last_loaded_at=TIMESTAMP)
 MONTHLY_TOTALS = struct(
-    year=INT, month=INT, campaign_id=BIGINT, **_TOTALS, last_loaded_at=TIMESTAMP
+    year=INT, month=INT, campaign_id=BIGINT, **TOTAL_TYPES, last_loaded_at=TIMESTAMP
 )
 
-FIGURE_KEY = ("date", "campaign_id", "device")
-_CORRECTION = {"correction_id": BIGINT, "issued_at": TIMESTAMP, "withdrawn": BOOLEAN}
-FIGURES = struct(date=DATE, campaign_id=BIGINT, device=STRING, **_TOTALS, **_CORRECTION)
-
 _LOADED_THROUGH = "loaded_through_micros"
 
 
@@ -44,13 +38,13 @@ def add_statistics(table: ParquetTable, stats: DataFrame, progress: Mapping[str,
 
     Adding twice counts twice, so ``progress`` must let the caller tell that these rows are in.
     """
-    key = [name for name in table.schema.names if name not in _AS_TOTALS.values()]
+    key = [name for name in table.schema.names if name not in _STORED_AS.values()]
 
     def add_up(rows: DataFrame) -> DataFrame:
         latest = F.max("last_loaded_at").alias("last_loaded_at")
         return rows.groupBy(*key).agg(*summed_totals(), latest)
 
-    changes = stats.select("*", *year_and_month("date")).withColumnsRenamed(_AS_TOTALS)
+    changes = stats.select("*", *year_and_month("date")).withColumnsRenamed(_STORED_AS)
     return table.merge(changes, add_up, progress)
 
 
@@ -72,32 +66,3 @@ def refresh_totals(
     if newest is not None:
         taken = stats.where(loaded_at <= F.timestamp_micros(F.lit(newest)))
         add_statistics(table, taken, {_LOADED_THROUGH: newest})
-
-
-def figures_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Totals per date, campaign and device, each with the correction that last restated it."""
-    return ParquetTable(spark, path, FIGURES, partition_by=month_code_of("date"))
-
-
-def start_figures(table: ParquetTable, stats: DataFrame) -> None:
-    """Fill an empty figures table with uncorrected totals. One that holds rows is left alone."""
-    if table.is_empty():
-        uncorrected = dict.fromkeys(_CORRECTION, F.lit(None))
-        table.replace(sum_figures(stats, *FIGURE_KEY).withColumns(uncorrected))
-
-
-def apply_corrections(table: ParquetTable, corrections: DataFrame) -> None:
-    """Update, insert and withdraw figures. Batches may come in any order and more than once.
-
-    The newest correction of a figure wins. A withdrawn figure stays behind as a marker, or an older
-    correction that arrives later would bring it back.
-    """
-    table.merge(
-        corrections.withColumnsRenamed(_AS_TOTALS),
-        lambda rows: keep_last(rows, FIGURE_KEY, ["issued_at", "correction_id"]),
-    )
-
-
-def current_figures(table: ParquetTable) -> DataFrame:
-    """The figures that stand, with the ``correction_id`` behind them if there is one."""
-    return table.read().where(~F.col("withdrawn").eqNullSafe(True)).drop("issued_at", "withdrawn")

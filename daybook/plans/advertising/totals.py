@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import year_and_month
-from daybook.schemas import MONEY_TOTAL
+from daybook.schemas import BIGINT, MONEY_TOTAL
 
 MONTH = ("year", "month")
 MAIN_DEVICES = ("desktop", "mobile", "tablet")
 
+AS_TOTALS = {"clicks": "total_clicks", "cost": "total_cost"}
+TOTAL_TYPES = {"total_clicks": BIGINT, "total_cost": MONEY_TOTAL}
+
 
 def sum_figures(stats: DataFrame, *keys: Column | str) -> DataFrame:
     """``total_clicks`` and ``total_cost`` of statistics rows, per ``keys``."""

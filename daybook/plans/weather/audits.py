@@ -1,47 +1,13 @@
-"""Checks on what was asked, what was answered and what was stored."""
+"""Checks on what the service answered and on what was stored."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import utc_date
-from daybook.functions.geo import has_coordinates
 from daybook.functions.measures import nan_to_null, typed_measure
 from daybook.operators.dedupe import keep_last
 from daybook.plans.weather.days import distinct_days
 from daybook.schemas import DAY_KEY, DOUBLE, HIGH, LOW, MEASURES, RESPONSE_METADATA, WIND
-from daybook.sources.responses import NEWNESS, SOUND, decode_days, newest_sound_responses, verdict
-from daybook.sources.service import DEFAULT_MONTHS, request_parameters
-
-
-def logged_request_parameters(requests: DataFrame, locations: DataFrame) -> DataFrame:
-    """What each logged request asks of the service. Those without a place on Earth are left out."""
-    parameters = request_parameters(utc_date("requested_at"), _months_asked())
-    return (
-        requests.dropDuplicates(["request_id"])
-        .join(locations.where(has_coordinates()), "location_id")
-        .select("request_id", "location_id", *parameters)
-    )
-
-
-def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests to send again, for the ``reason`` that they are unanswered or unsound."""
-    answers = responses.groupBy("request_id").agg(F.bool_or(verdict() == SOUND).alias("sound"))
-    return (
-        requests.dropDuplicates(["request_id"])
-        .join(answers, "request_id", "left")
-        .where(~F.col("sound").eqNullSafe(True))
-        .select(
-            "request_id",
-            "location_id",
-            "requested_at",
-            _months_asked().alias("months"),
-            F.when(F.isnull("sound"), "unanswered").otherwise("unsound").alias("reason"),
-        )
-    )
-
-
-def _months_asked() -> Column:
-    return F.coalesce("months", F.lit(DEFAULT_MONTHS))
+from daybook.sources.responses import NEWNESS, decode_days, newest_sound_responses
 
 
 def latest_metadata(responses: DataFrame) -> DataFrame:

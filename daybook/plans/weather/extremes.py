@@ -71,8 +71,8 @@ def extreme_days(days: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP
 def unbeaten_days(days: DataFrame) -> DataFrame:
     """Each location's days that no other day matches in heat and wind while exceeding in one.
 
-    Such a day has the strongest wind of all days at least as hot, and the other way round. That
-    takes two sorted passes instead of a comparison of all pairs.
+    Such a day has the strongest wind of all days at least as hot, and vice versa. That takes
+    two sorted passes instead of a comparison of all pairs.
     """
     front = days.select(*DAY_KEY, HIGH, WIND).dropna(subset=[HIGH, WIND])
     for ordered, other in ((HIGH, WIND), (WIND, HIGH)):

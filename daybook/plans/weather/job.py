@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.errors import LoadError
 from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.plans.weather.report import summarise
@@ -76,13 +77,17 @@ def run_weather_job(
         days=F.zeroifnull(F.sum(F.when(is_sound, axis_length()))),
     )
     outcome = ["location_id", "attempts", "last_status", "verdict"]
-    rejected = publish(responses.where(~is_sound).select(*outcome, "body"), f"{folder}/rejected")
-    if found["sound"] < min_sound_share * found["locations"]:
-        raise LoadError(
-            f"only {found['sound']} of {found['locations']} locations have a sound response;"
-            f" the others are in {rejected.path}"
-        )
-    target.replace(decode_days(responses.where(is_sound)), expected_rows=found["days"])
+    rejected = responses.where(~is_sound).select(*outcome, "body")
+
+    def load() -> None:
+        if found["sound"] < min_sound_share * found["locations"]:
+            raise LoadError(
+                f"only {found['sound']} of {found['locations']} locations have a sound response;"
+                f" the others are in {folder}/rejected"
+            )
+        target.replace(decode_days(responses.where(is_sound)), expected_rows=found["days"])
+
+    run_together(locations.sparkSession, load, lambda: publish(rejected, f"{folder}/rejected"))
     return WeatherRun(target.read(), responses.select(*outcome))
 
 

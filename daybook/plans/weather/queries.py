@@ -21,6 +21,7 @@ from daybook.plans.weather import (
     loading,
     regions,
     report,
+    requests,
     revisions,
     series,
     sunny_model,
@@ -57,6 +58,10 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "locations")
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "weather_requests")
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "weather_responses")
 
@@ -105,14 +110,17 @@ def weather_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters to send to the service for each logged request."""
-    requests = read_dataset(spark, data_dir, "weather_requests")
-    return audits.logged_request_parameters(requests, _locations(spark, data_dir))
+    return requests.logged_parameters(_requests(spark, data_dir), _locations(spark, data_dir))
 
 
 def pending_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that have no usable response yet."""
-    requests = read_dataset(spark, data_dir, "weather_requests")
-    return audits.pending_requests(requests, _responses(spark, data_dir))
+    return requests.pending(_requests(spark, data_dir), _responses(spark, data_dir))
+
+
+def weather_request_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests a response from the hour before could have answered without a call."""
+    return requests.cache_hits(_requests(spark, data_dir), _responses(spark, data_dir))
 
 
 def response_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +274,11 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gaps(_days(spark, data_dir), locations, HISTORY_START, HISTORY_END)
 
 
+def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service requests that would close the gaps, with nearby gaps sharing one."""
+    return requests.backfill(weather_gaps(spark, data_dir), _locations(spark, data_dir))
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily highs with the missing ones interpolated."""
     return series.fill_gaps(_days(spark, data_dir))

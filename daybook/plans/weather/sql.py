@@ -4,12 +4,17 @@ They are written to be plainly right on one machine, not to be fast.
 """
 
 from daybook.functions.dates import RUSSIAN_MONTHS
-from daybook.schemas import MEASURES
+from daybook.schemas import MEASURE_TYPES, MEASURES
+
+
+def without_nan(column: str) -> str:
+    """NaN as null. DuckDB would optimise ``isnan`` away, as Parquet statistics leave NaN out."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
 
 _MEASURES = ", ".join(MEASURES)
 _TYPED_MEASURES = ", ".join(
-    ["try_cast(weather_code AS INT) AS weather_code"]
-    + [f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES[1:]]
+    f"{without_nan(name)}::{kind.simpleString()} AS {name}" for name, kind in MEASURE_TYPES.items()
 )
 _MONTH = "year(date)::INT AS year, month(date)::INT AS month"
 _LABEL = f"day(date) || ' ' || {list(RUSSIAN_MONTHS)}[month(date)] || ' ' || year(date)"
@@ -157,10 +162,22 @@ FROM weather_requests q LEFT JOIN ({RESPONSE_VALIDATION}) USING (request_id)
 WHERE verdict IS DISTINCT FROM 'sound'
 """
 
+WEATHER_REQUEST_CACHE = f"""
+WITH asked AS (
+  SELECT DISTINCT request_id, location_id, requested_at, coalesce(months, 2) AS months,
+         make_timestamp(epoch_us(requested_at))::DATE AS asked_on
+  FROM weather_requests)
+SELECT request_id, location_id, requested_at, EXISTS (
+         FROM asked e JOIN ({_SOUND}) r USING (request_id)
+         WHERE e.location_id = q.location_id AND e.months = q.months AND e.asked_on = q.asked_on
+           AND epoch_us(q.requested_at) - epoch_us(r.fetched_at) BETWEEN 1 AND 3600000000) AS cached
+FROM asked q
+"""
+
 RESPONSE_METADATA = f"""
-SELECT location_id, request_id, if(isnan(latitude), NULL, latitude) AS latitude,
-       if(isnan(longitude), NULL, longitude) AS longitude,
-       if(isnan(elevation), NULL, elevation) AS elevation,
+SELECT location_id, request_id, {without_nan("latitude")} AS latitude,
+       {without_nan("longitude")} AS longitude,
+       {without_nan("elevation")} AS elevation,
        timezone, timezone_abbreviation, utc_offset_seconds
 FROM weather_responses
 QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY {_NEWEST_FIRST}) = 1
@@ -363,6 +380,20 @@ SELECT location_id, min(date) AS start_date, max(date) AS end_date, count(*) AS
 FROM lacking GROUP BY location_id, gap
 """
 
+WEATHER_BACKFILL_REQUESTS = f"""
+WITH gaps AS ({WEATHER_GAPS}),
+openers AS (
+  FROM gaps g WHERE NOT EXISTS (FROM gaps e WHERE e.location_id = g.location_id
+                                AND g.start_date - e.end_date BETWEEN 1 AND 31))
+SELECT g.location_id, latitude, longitude, o.start_date::VARCHAR AS start_date,
+       max(g.end_date)::VARCHAR AS end_date, {list(MEASURES)} AS daily, 'ms' AS wind_speed_unit,
+       coalesce(timezone, 'Europe/Moscow') AS timezone, sum(g.day_count)::BIGINT AS absent_days
+FROM gaps g
+ASOF JOIN openers o ON o.location_id = g.location_id AND g.start_date >= o.start_date
+JOIN locations l ON l.location_id = g.location_id
+WHERE {_ON_EARTH} GROUP BY ALL
+"""
+
 WEATHER_GAP_FILL = f"""
 WITH known AS (
   SELECT location_id, date, temperature_2m_max AS high FROM ({DAYS}) WHERE high IS NOT NULL),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from daybook.functions.dates import months_before
 from daybook.schemas import BIGINT, BOOLEAN, INT, STRING, struct
 from daybook.sources.files import Files
 from daybook.sources.service import DEFAULT_MONTHS, OK, Reply, WeatherService, request_parameters
@@ -69,7 +70,8 @@ def fetch_weather(
         return spark.read.schema(OUTCOME).parquet(folder)
 
     pending = locations.join(landed(), "location_id", "left_anti") if resumed else locations
-    requests = pending.select("location_id", *request_parameters(F.lit(as_of), months))
+    parameters = request_parameters(months_before(F.lit(as_of), months), F.lit(as_of))
+    requests = pending.select("location_id", *parameters)
     wave_count = math.ceil(pending.count() / (policy.max_concurrent_calls * policy.calls_per_task))
     call_all = partial(_call_all, call=service.call, wait=service.wait, policy=policy)
     for wave in _waves(service.prepare(requests, policy.retries + 1), wave_count):

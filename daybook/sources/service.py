@@ -16,7 +16,7 @@ from typing import Any, NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import SECONDS_PER_DAY, iso_date, months_before
+from daybook.functions.dates import SECONDS_PER_DAY, iso_date
 from daybook.schemas import MEASURES, RESPONSE_METADATA
 
 # What is requested unless a caller says otherwise: months of history, time zone and wind unit.
@@ -37,13 +37,13 @@ REQUEST_PARAMETERS = (
 )
 
 
-def request_parameters(as_of: Column, months: Column | int) -> list[Column]:
-    """A location's ``REQUEST_PARAMETERS`` for the calendar months up to ``as_of``."""
+def request_parameters(first_day: Column, last_day: Column) -> list[Column]:
+    """A location's ``REQUEST_PARAMETERS`` for a period that includes both its ends."""
     return [
         F.col("latitude"),
         F.col("longitude"),
-        iso_date(months_before(as_of, months)).alias("start_date"),
-        iso_date(as_of).alias("end_date"),
+        iso_date(first_day).alias("start_date"),
+        iso_date(last_day).alias("end_date"),
         F.lit(list(MEASURES)).alias("daily"),
         F.lit(WIND_SPEED_UNIT).alias("wind_speed_unit"),
         F.coalesce("timezone", F.lit(DEFAULT_TIMEZONE)).alias("timezone"),
@@ -81,9 +81,8 @@ class RecordedService:
         recorded = (
             self.replies.where(F.col("attempt").between(1, max_attempts))
             .withColumn("body", F.when(F.col("status") == OK, F.col("body")))
-            .dropDuplicates(["location_id", "attempt"])
             .groupBy("location_id")
-            .agg(F.collect_list(F.struct("attempt", "status", "body")).alias("recorded"))
+            .agg(F.collect_set(F.struct("attempt", "status", "body")).alias("recorded"))
         )
         return requests.join(recorded, "location_id", "left")
 

@@ -39,8 +39,8 @@ class Table(ABC):
         """Make ``rows`` the table's whole content, creating it if needed, and return their number.
 
         The declared types and key stay. A null or repeated key, or a number other than
-        ``expected_rows``, raises ``LoadError`` before any stored row is touched. So does a
-        difference between the rows sent and the rows found stored afterwards.
+        ``expected_rows``, raises ``LoadError`` before any stored row is touched. It is also
+        raised if the rows found stored afterwards are not as many as were sent.
         """
         self.ensure()
         return self._replace(self._conform(rows), expected_rows)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.errors import LoadError
 from daybook.functions.dates import month_code, year_and_month
 from daybook.operators.ranking import leaders
 from daybook.plans.advertising.stored_totals import (
@@ -30,7 +31,10 @@ _LAST_BATCH = "last_batch"
 
 def _is_new(batch_id: int, sums: ParquetTable) -> bool:
     """Whether a batch has yet to be added. Its number is committed together with the sums."""
-    return batch_id > sums.progress().get(_LAST_BATCH, -1)
+    last = sums.progress().get(_LAST_BATCH, -1)
+    if batch_id < last:
+        raise LoadError(f"{sums.name} holds batch {last}, but the checkpoint is only at {batch_id}")
+    return batch_id > last
 
 
 class DailyTotalsJob(StreamingJob):

@@ -10,13 +10,16 @@ from daybook.workspace import new_folder
 
 ROWS_PER_REPLAY_FILE = 100_000
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the present and future files of ``folder``, with the named dataset's schema."""
-    reader = spark.readStream.schema(DATASETS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(DATASETS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:

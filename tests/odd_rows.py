@@ -48,6 +48,11 @@ WEATHER_REQUESTS = [
     (6, 3, utc("2024-09-04"), 2),
     (10, 4, utc("2024-09-05"), 2),
     (11, 99, utc("2024-09-05"), 2),
+    (40, 1, utc("2024-09-03 10:00:00"), 2),
+    (41, 1, utc("2024-09-03 10:00:01"), 2),
+    (42, 1, utc("2024-09-03 10:30:00"), 3),
+    (43, 1, utc("2024-09-03 11:00:00"), 2),
+    (44, 1, utc("2024-09-03 11:00:01"), 2),
     (50, 5, utc("2024-04-30"), None),
     (51, 6, utc("2024-04-30"), 2),
 ]

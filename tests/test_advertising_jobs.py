@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybook.errors import LoadError
-from daybook.plans.advertising import publishing, rankings, sql, stored_totals, totals
+from daybook.plans.advertising import corrections, publishing, rankings, sql, stored_totals, totals
 from daybook.sources.database import append_rows
 from daybook.sources.parquet_table import read_published
 from tests import odd_rows
@@ -87,12 +87,12 @@ def test_export_files_in_name_order_give_the_report_order(stats, odd_data, tmp_p
 
 
 def test_corrections_in_any_order_give_the_same_figures(spark, stats, odd_data, tmp_path):
-    corrections = frame(spark, "ad_corrections", odd_rows.AD_CORRECTIONS)
-    table = stored_totals.figures_table(spark, str(tmp_path))
+    issued = frame(spark, "ad_corrections", odd_rows.AD_CORRECTIONS)
+    table = corrections.figures_table(spark, str(tmp_path))
     for batch in ("correction_id IN (3, 5, 7, 8)", "correction_id NOT IN (3, 5, 7)"):
-        stored_totals.start_figures(table, stats)
-        stored_totals.apply_corrections(table, corrections.where(batch))
-    assert_matches_sql(stored_totals.current_figures(table), sql.AD_CORRECTIONS_MERGE, odd_data)
+        corrections.start_figures(table, stats)
+        corrections.apply_corrections(table, issued.where(batch))
+    assert_matches_sql(corrections.current_figures(table), sql.AD_CORRECTIONS_MERGE, odd_data)
 
 
 def test_refresh_adds_late_rows_once_and_leaves_other_months_alone(spark, tmp_path, stop_at_commit):

@@ -1,10 +1,12 @@
 """Streaming jobs end with the batch result, however rows arrive and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.errors import LoadError
 from daybook.streaming import sql
 from daybook.streaming.advertising import DailyTotalsJob, MonthlyLeadersJob, SlidingClicksJob
 from daybook.streaming.files import replay_dataset, watch_folder
@@ -15,7 +17,7 @@ from daybook.streaming.weather import (
     request_events,
 )
 from tests import odd_rows
-from tests.build import ad, money, response, utc, write_rows
+from tests.build import ad, frame, money, response, utc, write_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 REQUESTS_AND_RESPONSES = ["weather_requests", "weather_responses"]
@@ -73,6 +75,34 @@ def test_a_refund_hands_over_the_lead_while_the_job_runs(spark, tmp_path):
     )
 
 
+def test_leaders_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path, monkeypatch):
+    job = MonthlyLeadersJob(spark, str(tmp_path))
+    batch = frame(spark, "ad_stats", [ad(None, 1, "", 9, "9.00")])
+    with monkeypatch.context() as patch:
+        patch.setattr(job.leaders, "replace_partitions", lambda *skipped: None)
+        job.apply(batch, 0)
+    job.apply(batch, 0)
+    assert rows_of(job.result().select("year", "total_clicks")) == [(None, 9), (None, 9)]
+
+
+def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, tmp_path):
+    job = DailyTotalsJob(spark, str(tmp_path))
+    batch = frame(spark, "ad_stats", [ad("2024-01-01", 1, "", 9, "9.00")])
+    job.apply(batch, 5)
+    with pytest.raises(LoadError, match="checkpoint"):
+        job.apply(batch, 0)
+
+
+def test_a_file_counts_however_old_it_is_on_arrival(spark, tmp_path):
+    job, rows = DailyTotalsJob(spark, str(tmp_path / "job")), [ad("2024-01-01", 1, "", 9, None)]
+    for name, written in [("new", "2024-06-01"), ("old", "2020-01-01")]:
+        file = tmp_path / "ad_stats" / f"{name}.parquet"
+        write_rows(file, "ad_stats", rows)
+        os.utime(file, (utc(written).timestamp(),) * 2)
+        totals = job.catch_up(watch(spark, tmp_path, ["ad_stats"]))
+    assert rows_of(totals.select("total_clicks")) == [(18,)]
+
+
 def test_a_response_counts_whether_it_arrives_before_or_after_its_request(spark, tmp_path):
     job, asked = RequestOutcomesJob(spark, str(tmp_path / "job")), utc("2024-01-01")
 
