@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_groups
 from daybook.operators.ordering import SLICE, with_sums_before
+from daybook.schemas import MONTH
 
 VALUES_PER_SLICE = 100_000
 
@@ -26,15 +27,14 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def highest(measure: str) -> Column:
-    """Aggregate: the value that ranks first, which is null if any value is."""
-    return F.when(F.bool_and(F.isnotnull(measure)), F.max(measure))
+def monthly_leaders(rows: DataFrame, measure: str) -> DataFrame:
+    """The rows that rank first in their ``year`` and ``month``, with all ties.
 
-
-def leaders(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """The rows that rank first in their group, with all ties."""
-    best = rows.groupBy(*by).agg(highest(measure).alias(measure))
-    return join_groups(rows, best, [*by, measure], "left_semi")
+    One value per calendar month is broadcast, so the rows themselves are not shuffled at all.
+    """
+    highest = F.when(F.bool_and(F.isnotnull(measure)), F.max(measure))
+    best = rows.groupBy(*MONTH).agg(highest.alias(measure))
+    return join_groups(rows, F.broadcast(best), [*MONTH, measure], "left_semi")
 
 
 def top_ranked(rows: DataFrame, by: Sequence[str], measure: str, name: str, k: int) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_groups
 from daybook.operators.quantiles import weighted_quantiles
-from daybook.plans.advertising.totals import MONTH, attributed, monthly_totals
+from daybook.plans.advertising.totals import attributed, monthly_totals
+from daybook.schemas import MONTH
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, in 8 KiB per day.
 SKETCH_BITS = 14
@@ -53,9 +54,10 @@ def heavy_campaigns(stats: DataFrame, share: Decimal = Decimal("0.01")) -> DataF
     totals = monthly_totals(_clicked(attributed(stats))).select(
         *MONTH, "campaign_id", F.zeroifnull("total_clicks").alias("estimated_clicks")
     )
-    months = totals.groupBy(*MONTH).agg(F.sum("estimated_clicks").alias("month_clicks"))
+    month_clicks = F.sum("estimated_clicks").alias("month_clicks")
+    per_calendar_month = totals.groupBy(*MONTH).agg(month_clicks)
     is_heavy = F.col("estimated_clicks") >= F.col("month_clicks") * share
-    return join_groups(totals, months, MONTH).where(is_heavy)
+    return join_groups(totals, F.broadcast(per_calendar_month), MONTH).where(is_heavy)
 
 
 def click_price_quantiles(stats: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import year_and_month
 from daybook.schemas import BIGINT, MONEY_TOTAL
 
-MONTH = ("year", "month")
 MAIN_DEVICES = ("desktop", "mobile", "tablet")
 
 AS_TOTALS = {"clicks": "total_clicks", "cost": "total_cost"}

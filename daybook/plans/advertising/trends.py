@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import floor_div
-from daybook.plans.advertising.totals import MONTH, attributed, daily_totals, monthly_totals
-from daybook.schemas import MONEY_TOTAL
+from daybook.plans.advertising.totals import attributed, daily_totals, monthly_totals
+from daybook.schemas import MONEY_TOTAL, MONTH
 
 
 def month_over_month(stats: DataFrame) -> DataFrame:

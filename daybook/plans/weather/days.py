@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import in_trailing_months, year_and_month
 from daybook.functions.measures import DEFAULT_RULES, DayRules, typed_measure
-from daybook.operators.ranking import leaders
+from daybook.operators.ranking import monthly_leaders
 from daybook.schemas import CODE, DAY_KEY, HIGH, LOW, MEASURES, WIND
 
 DAY_COUNTS = ("day_count", "sunny_days", "warm_days", "sunny_warm_days")
@@ -67,7 +67,7 @@ def sunniest_locations(
 ) -> DataFrame:
     """The locations tied for the most sunny days in each month, with their names."""
     return (
-        leaders(monthly_day_counts(weather, rules), ["year", "month"], "sunny_days")
+        monthly_leaders(monthly_day_counts(weather, rules), "sunny_days")
         .join(locations.select("location_id", "name"), "location_id", "left")
         .select("year", "month", "location_id", "name", "sunny_days")
     )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from daybook.errors import LoadError
 from daybook.functions.dates import month_code, year_and_month
-from daybook.operators.ranking import leaders
+from daybook.operators.ranking import monthly_leaders
 from daybook.plans.advertising.stored_totals import (
     add_statistics,
     daily_totals_table,
     monthly_totals_table,
 )
-from daybook.plans.advertising.totals import MONTH, sum_figures
+from daybook.plans.advertising.totals import sum_figures
 from daybook.schemas import BIGINT, DATE, INT, MONEY_TOTAL, STRING, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
@@ -75,7 +75,7 @@ class MonthlyLeadersJob(StreamingJob):
             months = self.totals.partitions_of(batch.select(*year_and_month("date")))
         totals = self.totals.read(months)
         by_clicks, by_cost = (
-            leaders(totals, MONTH, f"total_{measure}").withColumn("measure", F.lit(measure))
+            monthly_leaders(totals, f"total_{measure}").withColumn("measure", F.lit(measure))
             for measure in ("clicks", "cost")
         )
         self.leaders.replace_partitions(by_clicks.union(by_cost), months)

@@ -12,7 +12,7 @@ from daybook.operators.components import connected_components
 from daybook.operators.dedupe import keep_first, keep_last
 from daybook.operators.ordering import SLICE, number_rows, slice_by_range, with_sums_before
 from daybook.operators.quantiles import weighted_quantiles
-from daybook.operators.ranking import leaders, top_ranked, with_rank
+from daybook.operators.ranking import monthly_leaders, top_ranked, with_rank
 from daybook.operators.regression import fit_plane
 from tests import brute_force
 from tests.build import NAN, frame
@@ -57,7 +57,8 @@ def test_top_ranked_keeps_ties_at_the_border(spark, scores):
 
 
 def test_leaders_are_the_rows_of_rank_one(spark, scores):
-    result = leaders(frame(spark, SCORES, scores), ["g"], "score")
+    by_month = frame(spark, SCORES, scores).selectExpr("*", "2020 + g AS year", "sign(g) AS month")
+    result = monthly_leaders(by_month, "score").drop("year", "month")
     assert_same_rows(rows_of(result), [row[:3] for row in ranked(scores) if row[3] == 1])
 
 
