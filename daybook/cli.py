@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.advertising.publishing import extract_statistics, publish_reports, standard_names
-from daybook.plans.weather.job import refresh_weather, run_weather_job
+from daybook.plans.weather.job import UNATTENDED_MIN_SOUND_SHARE, refresh_weather, run_weather_job
 from daybook.plans.weather.loading import daily_catalog_table, daily_database_table, daily_table
 from daybook.queries import QUERIES
 from daybook.schemas import DATASETS
@@ -22,11 +22,10 @@ SHOWN_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__.splitlines()[0]}")
+        lines = (f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+        print("\n".join(lines))
         return
     spark = SparkSession.builder.appName(f"daybook {args.command}").getOrCreate()
     result = args.run(spark, args)
@@ -65,6 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     weather.add_argument(
         "--concurrent-calls", type=int, default=DEFAULT_POLICY.max_concurrent_calls
     )
+    weather.add_argument(
+        "--min-sound-share",
+        type=float,
+        default=UNATTENDED_MIN_SOUND_SHARE,
+        help="keep the old table and fail if a smaller share of locations gets a sound response",
+    )
 
     reports = commands.add_parser("ad-reports", help="publish the four advertising reports")
     reports.set_defaults(run=_run_ad_reports)
@@ -96,10 +101,14 @@ def _run_weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         service = RecordedService(spark.read.parquet(args.replies))
     job = (locations, service, _daily_target(spark, args), args.landing)
-    policy = FetchPolicy(max_concurrent_calls=args.concurrent_calls)
+    options = {
+        "months": args.months,
+        "policy": FetchPolicy(max_concurrent_calls=args.concurrent_calls),
+        "min_sound_share": args.min_sound_share,
+    }
     if args.as_of:
-        return run_weather_job(*job, args.as_of, months=args.months, policy=policy).report()
-    return refresh_weather(*job, months=args.months, policy=policy).report()
+        return run_weather_job(*job, args.as_of, **options).report()
+    return refresh_weather(*job, **options).report()
 
 
 def _daily_target(spark: SparkSession, args: argparse.Namespace) -> Table:

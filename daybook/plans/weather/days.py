@@ -42,6 +42,21 @@ def day_set(condition: Column) -> Column:
     return F.bit_or(F.when(condition, F.expr("shiftleft(1L, day(date))")).otherwise(0))
 
 
+def distinct_dates(weather: DataFrame) -> DataFrame:
+    """Just the keys of ``distinct_days``, partitioned by location. They are shuffled as bits."""
+    date = F.expr("date_add(month_start, day - 1)")
+    # Left to choose, Spark would size the tasks for the bits and not for the days they unfold into.
+    tasks = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        weather.groupBy("location_id", F.trunc("date", "month").alias("month_start"))
+        .agg(day_set(F.lit(True)).alias("days"))
+        .repartition(tasks, "location_id")
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where(F.bit_get("days", "day") == 1)
+        .select("location_id", date.alias("date"))
+    )
+
+
 def monthly_day_counts(weather: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFrame:
     """``DAY_COUNTS`` per location and month, straight from stored weather.
 

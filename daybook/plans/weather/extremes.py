@@ -1,7 +1,6 @@
 """The hottest and windiest days.
 
-Days rank from high to low with unknown values last, and ties go to the earlier date. Pass ``by=()``
-to treat all locations as one series.
+Days rank from high to low with unknown values last, and ties go to the earlier date.
 """
 
 from collections.abc import Sequence
@@ -10,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import date_label
-from daybook.functions.measures import DEFAULT_RULES
+from daybook.functions.measures import DEFAULT_RULES, is_known
 from daybook.operators.ranking import top_k
+from daybook.plans.weather.days import distinct_days
 from daybook.schemas import DAY_KEY, HIGH, WIND
 
 TOP_DAYS = DEFAULT_RULES.extreme_days
@@ -68,6 +68,19 @@ def extreme_days(days: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP
     )
 
 
+def overall_extreme_days(weather: DataFrame, k: int = TOP_DAYS) -> DataFrame:
+    """``extreme_days`` of all stored weather as one series, without shuffling all of it.
+
+    Only a row that reaches one of a measure's ``k`` highest different values can be listed.
+    """
+    in_contention = F.lit(False)
+    for measure in BRANCHES.values():
+        values = weather.where(is_known(measure)).select(measure).distinct()
+        highest = values.orderBy(F.desc(measure)).take(k)
+        in_contention |= F.col(measure) >= highest[-1][measure] if len(highest) == k else True
+    return extreme_days(distinct_days(weather.where(in_contention)), by=(), k=k)
+
+
 def unbeaten_days(days: DataFrame) -> DataFrame:
     """Each location's days that no other day matches in heat and wind while exceeding in one.
 

@@ -18,6 +18,8 @@ from daybook.sources.service import DEFAULT_MONTHS, WeatherService
 from daybook.sources.table import Table
 from daybook.workspace import stage_measured
 
+UNATTENDED_MIN_SOUND_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class WeatherRun:
@@ -99,7 +101,7 @@ def refresh_weather(
     now: dt.datetime | None = None,
     months: int = DEFAULT_MONTHS,
     policy: FetchPolicy = DEFAULT_POLICY,
-    min_sound_share: float = 0.5,
+    min_sound_share: float = UNATTENDED_MIN_SOUND_SHARE,
 ) -> WeatherRun:
     """Run the weather job up to today in UTC. This is the call to put on a schedule.
 

@@ -245,7 +245,7 @@ def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_days_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three extreme dates over all locations: the hottest first, then the windiest."""
-    return extremes.extreme_days(_days(spark, data_dir), by=())
+    return extremes.overall_extreme_days(_weather(spark, data_dir))
 
 
 def hot_and_windy_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges to fetch in order to complete each location's history."""
     locations = _locations(spark, data_dir)
-    return series.gaps(_days(spark, data_dir), locations, HISTORY_START, HISTORY_END)
+    return series.gaps(_weather(spark, data_dir), locations, HISTORY_START, HISTORY_END)
 
 
 def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import DEFAULT_RULES, DayRules
-from daybook.plans.weather.days import distinct_days
+from daybook.plans.weather.days import distinct_dates, distinct_days
 from daybook.schemas import DAY_KEY, HIGH
 
 
@@ -32,14 +32,14 @@ def warm_spells(weather: DataFrame, rules: DayRules = DEFAULT_RULES) -> DataFram
     )
 
 
-def gaps(days: DataFrame, locations: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """For every location, the runs of dates from ``first`` to ``last`` that have no row."""
+def gaps(weather: DataFrame, locations: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """For every location, the runs of dates from ``first`` to ``last`` without a stored row."""
     # A row just past the period closes a location's last gap, even if it has no days at all.
     closing = locations.select("location_id", F.date_add(F.lit(last), 1).alias("date"))
-    present = days.where(F.col("date").between(first, last)).select(*DAY_KEY)
+    present = weather.where(F.col("date").between(first, last)).select(*DAY_KEY)
     after_previous = F.coalesce(F.date_add(F.lag("date").over(_timeline()), 1), F.lit(first))
     return (
-        present.union(closing)
+        distinct_dates(present.union(closing))
         .select(
             "location_id",
             after_previous.alias("start_date"),

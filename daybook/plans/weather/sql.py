@@ -23,7 +23,7 @@ _WARM_DAYS = "count(*) FILTER (temperature_2m_max >= 20) AS warm_days"
 _HOTTEST_FIRST = "temperature_2m_max DESC NULLS LAST, date"
 _WINDIEST_FIRST = "wind_speed_10m_max DESC NULLS LAST, date"
 _NEWEST_FIRST = "fetched_at DESC, request_id DESC"
-_ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+_ON_EARTH = f"abs({without_nan('latitude')}) <= 90 AND abs({without_nan('longitude')}) <= 180"
 
 DAYS = f"SELECT DISTINCT location_id, date, {_TYPED_MEASURES} FROM daily_weather"
 

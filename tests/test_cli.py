@@ -1,10 +1,14 @@
+import pytest
+
 from daybook.cli import main
+from daybook.errors import LoadError
 from daybook.plans.advertising.sql import AD_REPORTS_PUBLISH
 from daybook.plans.weather.sql import WEATHER_REPORT
 from daybook.queries import QUERIES
 from daybook.sources.database import append_rows
 from daybook.sources.datasets import read_dataset
 from daybook.sources.parquet_table import read_published
+from tests.build import body, series, write_rows
 from tests.compare import assert_matches_sql
 
 
@@ -18,12 +22,24 @@ def test_query_shows_its_result(spark, odd_data, capsys):
     assert "3 сентября 2024" in capsys.readouterr().out
 
 
-def test_weather_job_from_recorded_replies(spark, odd_data, tmp_path):
+def test_weather_job_for_one_place_up_to_today(spark, tmp_path, capsys):
+    reply = (0, 1, 200, body(series("2024-09-01", [19.5, 25.0])))
+    write_rows(tmp_path / "replies", "service_replies", [reply])
     main(
-        f"""weather --locations {odd_data}/locations.parquet --as-of 2024-10-12
+        f"""weather --place 59.94 30.31 --replies {tmp_path}/replies --landing {tmp_path}/landing
+        --catalog --table one_place""".split()
+    )
+    assert "2 сентября 2024, 1 сентября 2024" in capsys.readouterr().out
+    assert spark.table("one_place").count() == 2
+
+
+def test_weather_job_with_mostly_bad_replies_loads_only_if_told_to(spark, odd_data, tmp_path):
+    command = f"""weather --locations {odd_data}/locations.parquet --as-of 2024-10-12
         --replies {odd_data}/service_replies.parquet --landing {tmp_path}/landing
         --target {tmp_path}/days --output {tmp_path}/report""".split()
-    )
+    with pytest.raises(LoadError, match="only 3 of 13"):
+        main(command)
+    main([*command, "--min-sound-share", "0.2"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), WEATHER_REPORT, odd_data)
     assert read_published(spark, f"{tmp_path}/days").count() == 7
 

@@ -74,6 +74,7 @@ def test_top_days_are_cut_before_they_are_brought_together(spark, small_data):
     plan = executed_plan(QUERIES["extreme_days_overall"](spark, small_data))
     assert re.search(r"WindowGroupLimit \[branch.*3, Partial", plan)
     assert plan.count("FileScan") == 1
+    assert "DataFilters: [((temperature_2m_max" in plan
 
 
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, tiny_skew_thresholds):

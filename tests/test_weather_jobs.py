@@ -60,6 +60,13 @@ def test_report_of_one_place_worked_out_by_hand(spark):
     assert ", ".join(row[-1] for row in sorted(rows_of(extremes.extreme_days(days)))) == labels
 
 
+def test_unknown_highs_fill_the_overall_extreme_days(spark):
+    highs = [30.0, None, NAN, None, None, None]
+    rows = [weather(n, f"2024-01-0{n + 1}", 3, high, float(n)) for n, high in enumerate(highs)]
+    found = extremes.overall_extreme_days(frame(spark, "daily_weather", rows + rows[:1] * 3))
+    assert sorted(rows_of(found.select("position", "location_id"))) == [(1, 0), (2, 1), (3, 2)]
+
+
 def test_the_job_loads_a_database_and_gives_a_reason_for_every_other_location(
     spark, odd, odd_data, database, tmp_path, stop_at_commit
 ):
