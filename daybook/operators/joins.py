@@ -11,8 +11,9 @@ def join_groups(
 ) -> DataFrame:
     """Join on grouping keys, where null matches null as it does in ``groupBy``.
 
-    Spark never reuses an aggregate's partitioning for such a join. That leaves adaptive execution
-    free to broadcast ``groups`` if it measures small, and otherwise to split a hot key of ``rows``.
+    Spark does not reuse an aggregate's partitioning for a null-safe join on nullable keys. That
+    leaves adaptive execution free to broadcast ``groups`` if it measures small, and otherwise to
+    split a hot key of ``rows``.
     """
     aliases = {name: f"_group_{name}" for name in on}
     same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

@@ -1,7 +1,10 @@
 """Every query with an exact result gives the rows of its SQL statement."""
 
+from functools import partial
+
 import pytest
 
+from daybook.concurrency import run_together
 from daybook.plans.advertising import sql as advertising_sql
 from daybook.plans.weather import sql as weather_sql
 from daybook.queries import QUERIES
@@ -23,12 +26,17 @@ SORTED_REPORTS = {
 }
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in SORTED_REPORTS)
+def test_query_matches_sql(spark, small_data, odd_data, empty_data, name):
+    def check(data_dir: str) -> None:
+        try:
+            result = QUERIES[name](spark, data_dir)
+            assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in SORTED_REPORTS)
+        except Exception as error:
+            error.add_note(f"on the datasets in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(check, data) for data in (small_data, odd_data, empty_data)))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -3,11 +3,12 @@
 import pytest
 
 from daybook.errors import LoadError
+from daybook.functions.measures import DayRules
 from daybook.plans.weather import extremes, frames, ingest, loading, queries, sql
 from daybook.plans.weather.days import day_counts, distinct_days
 from daybook.plans.weather.history import WeatherHistory
 from daybook.plans.weather.job import refresh_weather, run_weather_job
-from daybook.plans.weather.report import summarise
+from daybook.plans.weather.report import month_end_reports, summarise
 from daybook.schemas import DAY_KEY
 from daybook.sources.fetch import FetchPolicy
 from daybook.sources.parquet_table import ParquetTable, read_published
@@ -60,6 +61,17 @@ def test_report_of_one_place_worked_out_by_hand(spark):
     assert ", ".join(row[-1] for row in sorted(rows_of(extremes.extreme_days(days)))) == labels
 
 
+def test_backfill_with_another_period_and_other_rules(odd, odd_data):
+    rules = DayRules(sunny_codes=(2,), warm_from=25, extreme_days=5)
+    statement = (
+        sql.WEATHER_REPORT_BACKFILL.replace("2 MONTHS", "3 MONTHS")
+        .replace("IN (0, 1)", "IN (2)")
+        .replace(">= 20", ">= 25")
+        .replace("[:3]", "[:5]")
+    )
+    assert_matches_sql(month_end_reports(odd("daily_weather"), 3, rules), statement, odd_data)
+
+
 def test_unknown_highs_fill_the_overall_extreme_days(spark):
     highs = [30.0, None, NAN, None, None, None]
     rows = [weather(n, f"2024-01-0{n + 1}", 3, high, float(n)) for n, high in enumerate(highs)]
