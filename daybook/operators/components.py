@@ -60,10 +60,10 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _elect_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One ``(node, leader)`` row per node. Ranges keep close ids together and split a hub."""
     node_type = edges.schema["a"].dataType
-    offers = (
-        edges.repartitionByRange(tasks, "a", "b")
-        .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInPandas(_offer_leaders, struct(node=node_type, leader=node_type, priority=BIGINT))
+    dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    offers = dealt.withColumns(priorities).mapInPandas(
+        _offer_leaders, struct(node=node_type, leader=node_type, priority=BIGINT)
     )
     return offers.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
@@ -79,11 +79,11 @@ def _offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     priority = priority[~priority.index.duplicated()].sort_values()
     nodes = priority.index
     a, b = np.split(nodes.get_indexer(ends), 2)
-    root = _least_reachable(a, b, len(nodes))
+    root = least_reachable(a, b, len(nodes))
     yield pd.DataFrame({"node": nodes, "leader": nodes[root], "priority": priority.values[root]})
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     root = np.arange(node_count)
     while (apart := root[a] != root[b]).any():
