@@ -7,8 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.schemas import DATASETS
-
 TOLERANCE = 1e-9
 
 
@@ -16,11 +14,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each dataset in ``data_dir``."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in DATASETS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
