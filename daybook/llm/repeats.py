@@ -179,9 +179,15 @@ def _take_census(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _winnow(tokens: Tokens, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The text, first token, number of windows (``window`` at most) and anchor of every piece."""
-    anchors = slide(gram_hashes(tokens.hashes, anchor_length), window - anchor_length + 1, np.minimum)
+    grams = gram_hashes(tokens.hashes, anchor_length)
+    anchors = slide(grams, window - anchor_length + 1, np.minimum)
     limits = np.maximum(tokens.offsets[1:] - window + 1, tokens.offsets[:-1])
     borders = np.sort(np.concatenate([np.flatnonzero(changes(anchors)), tokens.offsets, limits]))
+    # In periodic text an anchor outlasts its first gram. A cut there shows that it recurs.
+    leaving = np.flatnonzero(grams[: len(anchors)] == anchors)
+    first_to_leave = leaving[changes(np.searchsorted(borders, leaving, side="right"))]
+    borders = np.sort(np.append(borders, first_to_leave + 1))
+
     sizes = np.diff(borders)
     cuts = -(-sizes // window)
     run, skipped = owners(cuts), ranges(0, cuts) * window
