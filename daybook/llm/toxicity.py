@@ -72,15 +72,16 @@ def train_toxicity_model(
     labels: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     vocabulary_size: int = 4096,
-    penalty: float = 30.0,
+    l1: float = 0.3,
+    l2: float = 1.0,
     max_examples: int = 40_000,
     max_bytes: int = 160 << 20,
 ) -> ToxicityModel:
     """Learn from a ``labelled_sample`` of at most ``max_examples`` texts and ``max_bytes``.
 
     The model keeps the ``vocabulary_size`` n-grams whose counts differ most surely between the
-    classes, and ``penalty`` is the L2 weight of its logistic regression. Without any labelled text
-    it scores every text 0.5.
+    classes. ``l1`` and ``l2`` are the penalties of its logistic regression. Without any labelled
+    text it scores every text 0.5.
     """
     sample = labelled_sample(docs, labels, max_examples, max_bytes)
     vocabulary, ratios = _log_count_ratios(sample, grams, vocabulary_size)
@@ -90,7 +91,7 @@ def train_toxicity_model(
 
     features = apply_to_texts(encode, "text", T.ArrayType(INT)).alias("features")
     examples = sample.select("draw", "label", features).toArrow().sort_by("draw")
-    fitted = _fit(examples, ratios, penalty)
+    fitted = _fit(examples, ratios, l1, l2)
     return ToxicityModel(grams, vocabulary, ratios, weights=fitted[:-1], bias=float(fitted[-1]))
 
 
@@ -130,19 +131,25 @@ def _log_count_ratios(
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _fit(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights of a logistic regression over the scaled features, followed by its bias."""
+def _fit(examples: pa.Table, ratios: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """The weights of a logistic regression over the scaled features, followed by its bias.
+
+    Each weight is fitted as a square. So it cannot reverse the sign of its ratio, and the L1 penalty,
+    which keeps chance n-grams from adding up in long texts, is smooth.
+    """
     labels = examples["label"].to_numpy()
     lists = examples["features"].combine_chunks()
     example = owners(lists.value_lengths().to_numpy())
     feature = lists.flatten().to_numpy().astype(np.intp)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = parameters[:-1], parameters[-1]
+        roots, bias = parameters[:-1], parameters[-1]
+        weights = roots**2
         logits = np.bincount(example, (weights * ratios)[feature], len(labels)) + bias
         errors = sigmoid(logits) - labels
-        slopes = ratios * np.bincount(feature, errors[example], len(ratios)) + penalty * weights
-        loss = log_loss(logits, labels) + penalty / 2 * (weights @ weights)
-        return loss, np.append(slopes, errors.sum())
+        slopes = ratios * np.bincount(feature, errors[example], len(ratios)) + l1 + l2 * weights
+        loss = log_loss(logits, labels) + l1 * weights.sum() + l2 / 2 * (weights @ weights)
+        return loss, np.append(2 * roots * slopes, errors.sum())
 
-    return minimise(objective, np.zeros(len(ratios) + 1), steps=150)
+    fitted = minimise(objective, np.append(np.full(len(ratios), 0.05), 0.0), steps=100)
+    return np.append(fitted[:-1] ** 2, fitted[-1])
