@@ -36,9 +36,9 @@ class Margin:
     """The share of tokens that each value of ``column`` should get.
 
     ``shares`` names values and their shares. All other values, null among them, form one more group
-    that gets what is left of 1. Without ``shares``, the ``max_groups`` largest values are the groups
-    and each share is in proportion to the group's tokens to the power ``exponent``: 1 keeps the
-    corpus's own mix and 0 evens it out. The share of a group without tokens goes to the others.
+    that gets what is left of 1. Without ``shares``, the ``max_groups`` largest values are named and
+    each group gets tokens in proportion to its own to the power ``exponent``, but no more than it
+    has: 1 keeps the corpus's mix and 0 evens it out. The share of an empty group goes to the others.
     """
 
     column: str
@@ -59,10 +59,10 @@ class Margin:
         largest = sums.orderBy(F.desc("tokens"), "value").limit(self.max_groups)
         return [row["value"] for row in largest.collect()]
 
-    def targets(self, supply: np.ndarray) -> np.ndarray:
+    def targets(self, supply: np.ndarray, token_share: float) -> np.ndarray:
         """The share of each group, given its tokens. Group 0 holds the values not named."""
         if self.shares is None:
-            weights = supply**self.exponent
+            weights = _allot(token_share * supply.sum(), supply**self.exponent, supply)
         else:
             rest = 1 - sum(self.shares.values())
             weights = np.array([rest if rest > _TOLERANCE else 0.0, *self.shares.values()])
@@ -118,7 +118,7 @@ def with_sampling_plan(
     cells = by_cell.agg(F.sum("tokens").cast("double").alias("tokens")).toArrow().sort_by("cell")
     groups, supply = np.unravel_index(cells["cell"].to_numpy(), shape), cells["tokens"].to_numpy()
     targets = [
-        margin.targets(np.bincount(group, supply, size))
+        margin.targets(np.bincount(group, supply, size), token_share)
         for margin, group, size in zip(margins, groups, shape)
     ]
     cell, chances = spare_name(docs, "cell"), rake(supply, groups, targets, token_share)
@@ -167,6 +167,17 @@ def rake(
     return np.minimum(factors, 1)
 
 
+def _allot(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
+    """Divide ``budget`` by weight. What a group cannot supply is divided among the others."""
+    amounts, stocked = np.zeros(len(supply)), np.flatnonzero(supply)
+    scarcest_first = stocked[np.argsort(supply[stocked] / weights[stocked])]
+    weight_left = np.cumsum(weights[scarcest_first][::-1])[::-1]
+    for group, total in zip(scarcest_first, weight_left):
+        amounts[group] = min(supply[group], budget * weights[group] / total)
+        budget -= amounts[group]
+    return amounts
+
+
 def _cell(columns: Sequence[Column], values: Sequence[list[str]]) -> Column:
     """The number of a row's cell, with one digit per margin."""
     cell = F.lit(0)

@@ -46,6 +46,11 @@ def test_a_scarce_group_is_taken_whole_and_shrinks_the_sample():
     assert chances == pytest.approx([1 / 9, 1])
 
 
+def test_evening_out_asks_no_group_for_more_than_it_has():
+    targets = Margin("source", exponent=0).targets(np.array([0.0, 10, 390, 600]), token_share=0.5)
+    assert 500 * targets == pytest.approx([0, 10, 245, 245])
+
+
 def test_contradicting_targets_favour_the_first_margin(caplog):
     same, targets = np.array([0, 1]), [np.array([0.5, 0.5]), np.array([0.9, 0.1])]
     assert rake(np.array([500.0, 500]), [same, same], targets, 0.2) == pytest.approx([0.2, 0.2])
@@ -93,4 +98,5 @@ def test_query_flattens_the_languages(spark, medium_data):
     tempered = {lang: share**0.7 for lang, share in shares(rows, "lang", "all").items()}
     expected = {lang: weight / sum(tempered.values()) for lang, weight in tempered.items()}
     assert len(rows) == 1000
+    assert sum(r.n_tokens * (r.keep_probability - 0.5) for r in rows) == pytest.approx(0, abs=1)
     assert shares(rows, "lang", "keep_probability") == pytest.approx(expected, abs=1e-4)
