@@ -9,10 +9,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.documents import IDENTITY, LAST_ID, attach, identity, spare_name
+from daybook.llm.documents import IDENTITY, LAST_ID, identity
 from daybook.llm.text import apply_to_texts
 from daybook.llm.vantage import SHARD_SIZE, spanning_links
 from daybook.operators.components import connected_components
@@ -70,10 +70,8 @@ def remove_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
     groups = _groups(docs, shingle_words, max_distance, shard_size)
     firsts = groups.where(F.struct(*IDENTITY) == F.col("first")).select(*IDENTITY)
-    copy = spare_name(docs, "copy")
-    numbered = F.row_number().over(Window.partitionBy(*identity()).orderBy("doc_id"))
-    once = docs.withColumn(copy, numbered).where(F.col(copy) == 1).drop(copy)
-    return attach(once, firsts, "left_semi")
+    boxed = docs.select(*identity(), F.struct("*").alias("row"))
+    return boxed.dropDuplicates(IDENTITY).join(firsts, list(IDENTITY), "left_semi").select("row.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
