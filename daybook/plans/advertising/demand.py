@@ -34,6 +34,7 @@ def demand_index(stats: DataFrame, iterations: int = 20) -> DataFrame:
     index = np.ones(len(days))
     # A task hands on one number per day, far too little to spread over all shuffle partitions.
     adders = math.isqrt(stats.sparkSession.sparkContext.defaultParallelism)
+    campaigns.persist()
     for _ in range(iterations):
         sum_sizes = partial(_sum_sizes, days=days, index=index)
         sizes = (
@@ -44,6 +45,7 @@ def demand_index(stats: DataFrame, iterations: int = 20) -> DataFrame:
         )
         _, day_sizes = _by_day(sizes, "size")
         index = day_clicks / day_sizes
+    campaigns.unpersist()
 
     fitted = pa.table({"day": days, "demand_index": index * len(index) / index.sum()})
     return dates.join(stats.sparkSession.createDataFrame(fitted), "day").select(

@@ -16,7 +16,6 @@ from daybook.plans.advertising.totals import attributed, daily_totals
 RECENT_DAYS = 28
 MIN_RECENT_DAYS = 14
 
-HISTORY_DAYS = 182
 LEVEL_HALF_LIFE_DAYS = 14
 BURST_CAP_IN_MEDIANS = 2
 # Each weekday's factor is drawn towards 1 as if it had this many ordinary days more.
@@ -26,7 +25,7 @@ WEEKDAY_PRIOR_DAYS = 2
 def fit_click_model(stats: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per running campaign: its ``level`` and a map ``factors`` by weekday.
 
-    No row dated after ``as_of`` is read.
+    It learns from every row dated up to ``as_of``, and reads no later one.
     """
     campaign = Window.partitionBy("campaign_id")
     clicks, capped = F.greatest("total_clicks", F.lit(0)), F.col("capped")
@@ -37,7 +36,7 @@ def fit_click_model(stats: DataFrame, as_of: dt.date) -> DataFrame:
     medians = (F.median(days).over(campaign) for days in (clicks, F.when(is_recent, clicks)))
     cap = BURST_CAP_IN_MEDIANS * F.greatest(*medians, F.lit(1))
     weekdays = (
-        _daily_clicks(stats, as_of - dt.timedelta(HISTORY_DAYS - 1), as_of)
+        _daily_clicks(stats.where(F.col("date") <= as_of))
         .withColumn("capped", F.least(clicks, cap))
         .groupBy("campaign_id", F.weekday("date").alias("weekday"))
         .agg(
@@ -68,16 +67,16 @@ def click_forecast(stats: DataFrame, as_of: dt.date, horizon_days: int = 14) ->
     """Forecasts for the days after ``as_of``, beside the actual clicks where those are known."""
     first, last = as_of + dt.timedelta(1), as_of + dt.timedelta(horizon_days)
     factor = F.coalesce(F.try_element_at("factors", F.weekday("date")), F.lit(1.0))
+    actual = _daily_clicks(stats.where(F.col("date").between(first, last)))
     return (
         fit_click_model(stats, as_of)
         .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .select("campaign_id", "date", (F.col("level") * factor).alias("forecast_clicks"))
-        .join(_daily_clicks(stats, first, last), ["date", "campaign_id"], "left")
+        .join(actual, ["date", "campaign_id"], "left")
         .withColumnRenamed("total_clicks", "actual_clicks")
         .select("campaign_id", "date", "actual_clicks", "forecast_clicks")
     )
 
 
-def _daily_clicks(stats: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    in_period = attributed(stats).where(F.col("date").between(first, last) & F.isnotnull("clicks"))
-    return daily_totals(in_period).drop("total_cost")
+def _daily_clicks(stats: DataFrame) -> DataFrame:
+    return daily_totals(attributed(stats).where(F.isnotnull("clicks"))).drop("total_cost")

@@ -53,6 +53,17 @@ def test_forecast_learns_weekdays_and_ignores_bursts_refunds_and_the_future(spar
     assert by_weekday == pytest.approx({(1, 6): 50, (1, 0): 100, (2, 6): 0, (2, 0): 0}, rel=0.15)
 
 
+def test_forecast_learns_from_rows_of_any_age(spark):
+    as_of = day("2024-08-17")
+    rows = [ad(str(as_of - dt.timedelta(n)), 1, "", 100, None) for n in range(28)]
+    quiet_sunday_long_ago = ad("2020-01-05", 1, "", 0, None)
+    without, with_it = (
+        rows_of(click_forecast(frame(spark, "ad_stats", stats), as_of, horizon_days=1))[0][-1]
+        for stats in (rows, [*rows, quiet_sunday_long_ago])
+    )
+    assert with_it < 0.95 * without
+
+
 def test_sunny_model_beats_the_overall_share_on_the_held_out_summer(spark, medium_data):
     examples = query_rows(
         f"""WITH known AS (FROM ({DAYS}) WHERE weather_code IS NOT NULL)
@@ -109,6 +120,21 @@ def test_demand_index_recovers_the_days_although_campaigns_come_and_go(spark):
     assert [index for *_, index in found] == pytest.approx([0.5, 2, 1, 0.5])
 
 
+def test_demand_index_takes_exactly_twenty_steps(spark):
+    # Campaigns that overlap in a long chain make the fit converge slowly.
+    clicks = np.eye(11, 12) + 2 * np.eye(11, 12, k=1)
+    cells = zip(*(places.tolist() for places in np.nonzero(clicks)))
+    rows = [ad(f"2024-01-{n + 1:02}", c, "", int(clicks[c, n]), None) for c, n in cells]
+    running, after = clicks > 0, [np.ones(12)]
+    for _ in range(21):
+        index = clicks.sum(axis=0) / (clicks.sum(axis=1) / (running @ after[-1]) @ running)
+        after.append(index / index.mean())
+
+    _, counts, found = zip(*sorted(rows_of(demand_index(frame(spark, "ad_stats", rows)))))
+    assert counts == (1, *[2] * 10, 1)
+    assert [steps for steps in range(22) if np.allclose(found, after[steps], rtol=1e-9)] == [20]
+
+
 def test_climate_clusters_are_compact_and_the_same_on_any_partitioning(
     spark, medium_data, configure
 ):
