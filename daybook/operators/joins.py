@@ -1,10 +1,12 @@
-"""Joining per-group results back to their rows."""
+"""Joining per-group results back to their rows, and narrowing rows ahead of a join."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FILTER_SLOTS = 1 << 22
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner"
@@ -18,3 +20,14 @@ def join_groups(
     aliases = {name: f"_group_{name}" for name in on}
     same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def possibly_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``others``, and by chance some more, without shuffling ``rows``.
+
+    Only the hash slots that those keys fill are broadcast, ``FILTER_SLOTS`` integers at most.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(FILTER_SLOTS))
+    keys = others.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    filled = keys.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(filled), slot == F.col("_slot"), "left_semi")

@@ -27,13 +27,17 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def highest(measure: str) -> Column:
+    """Aggregate: the value that ranks first, which is null if any is."""
+    return F.when(F.bool_and(F.isnotnull(measure)), F.max(measure))
+
+
 def monthly_leaders(rows: DataFrame, measure: str) -> DataFrame:
     """The rows that rank first in their ``year`` and ``month``, with all ties.
 
     One value per calendar month is broadcast, so the rows themselves are not shuffled at all.
     """
-    highest = F.when(F.bool_and(F.isnotnull(measure)), F.max(measure))
-    best = rows.groupBy(*MONTH).agg(highest.alias(measure))
+    best = rows.groupBy(*MONTH).agg(highest(measure).alias(measure))
     return join_groups(rows, F.broadcast(best), [*MONTH, measure], "left_semi")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_code_of, year_and_month
 from daybook.operators.dedupe import keep_last
-from daybook.operators.joins import join_groups
+from daybook.operators.joins import join_groups, possibly_matching
 from daybook.plans.advertising.totals import AS_TOTALS, TOTAL_TYPES, sum_figures
 from daybook.schemas import BIGINT, BOOLEAN, DATE, MONEY_TOTAL, STRING, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
@@ -50,7 +50,8 @@ def correction_impact(stats: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Counts the figures updated, inserted and deleted, and sums the changes; null amounts count as 0.
     """
-    reported = sum_figures(stats, *FIGURE_KEY).withColumn("reported", F.lit(True))
+    affected = possibly_matching(stats, corrections, FIGURE_KEY)
+    reported = sum_figures(affected, *FIGURE_KEY).withColumn("reported", F.lit(True))
     existed, withdrawn = F.isnotnull("reported"), F.col("withdrawn")
 
     def change(amount: str) -> Column:

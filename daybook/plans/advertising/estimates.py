@@ -61,7 +61,7 @@ def heavy_campaigns(stats: DataFrame, share: Decimal = Decimal("0.01")) -> DataF
 
 
 def click_price_quantiles(stats: DataFrame) -> DataFrame:
-    """Each campaign's median and 90th percentile price of a click, to nine digits."""
+    """Each campaign's median and 90th percentile price of a click, within 0.4% in rank."""
     priced = _clicked(stats).where(F.isnotnull("campaign_id") & F.isnotnull("cost"))
     prices = priced.select(
         "campaign_id",

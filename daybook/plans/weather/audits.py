@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import nan_to_null, typed_measure
 from daybook.operators.dedupe import keep_last
+from daybook.operators.joins import possibly_matching
 from daybook.plans.weather.days import distinct_days
 from daybook.schemas import DAY_KEY, DOUBLE, HIGH, LOW, MEASURES, RESPONSE_METADATA, WIND
 from daybook.sources.responses import NEWNESS, decode_days, newest_sound_responses
+from daybook.workspace import stage
 
 
 def latest_metadata(responses: DataFrame) -> DataFrame:
@@ -22,8 +24,9 @@ def latest_metadata(responses: DataFrame) -> DataFrame:
 def reconcile(responses: DataFrame, weather: DataFrame) -> DataFrame:
     """How many days of each location's newest sound response are missing, changed or equal."""
     values = F.struct(*MEASURES)
-    expected = decode_days(newest_sound_responses(responses), "request_id", keep_empty=True)
-    stored = distinct_days(weather).select(*DAY_KEY, values.alias("stored"))
+    expected = stage(decode_days(newest_sound_responses(responses), "request_id", keep_empty=True))
+    compared = possibly_matching(weather, expected, DAY_KEY)
+    stored = distinct_days(compared).select(*DAY_KEY, values.alias("stored"))
     return (
         expected.join(stored, list(DAY_KEY), "left")
         .groupBy("location_id", "request_id")
