@@ -8,15 +8,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.advertising.publishing import extract_statistics, publish_reports, standard_names
+from daybook.plans.advertising.publishing import (
+    control_totals,
+    extract_statistics,
+    publish_catalog_reports,
+    publish_reports,
+    standard_names,
+)
 from daybook.plans.weather.job import UNATTENDED_MIN_SOUND_SHARE, refresh_weather, run_weather_job
 from daybook.plans.weather.loading import daily_catalog_table, daily_database_table, daily_table
 from daybook.queries import QUERIES
 from daybook.schemas import DATASETS
 from daybook.sources.database import Database
 from daybook.sources.fetch import DEFAULT_POLICY, FetchPolicy
-from daybook.sources.service import DEFAULT_MONTHS, HttpService, RecordedService
+from daybook.sources.service import DEFAULT_MONTHS, DEFAULT_URL, HttpService, RecordedService
 from daybook.sources.table import Table
+from daybook.workspace import new_folder
 
 SHOWN_ROWS = 20
 
@@ -50,8 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     places = weather.add_mutually_exclusive_group(required=True)
     places.add_argument("--locations", help="Parquet path of the locations")
     places.add_argument("--place", nargs=2, type=float, metavar=("LATITUDE", "LONGITUDE"))
-    service = weather.add_mutually_exclusive_group(required=True)
-    service.add_argument("--service-url", help="endpoint of the weather service")
+    service = weather.add_mutually_exclusive_group()
+    service.add_argument("--service-url", default=DEFAULT_URL, help="endpoint of the weather service")
     service.add_argument("--replies", help="Parquet path of recorded replies")
     target = weather.add_mutually_exclusive_group(required=True)
     target.add_argument("--target", help="folder of the daily table")
@@ -60,6 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     weather.add_argument("--table", default="daily_weather")
     weather.add_argument("--landing", required=True, help="folder for replies and rejects")
     weather.add_argument("--as-of", type=dt.date.fromisoformat, help="last day (default: today)")
+    weather.add_argument(
+        "--retry-failed",
+        action="store_true",
+        help="with --as-of, call again where an earlier run failed; a run up to today always does",
+    )
     weather.add_argument("--months", type=int, default=DEFAULT_MONTHS)
     weather.add_argument(
         "--concurrent-calls", type=int, default=DEFAULT_POLICY.max_concurrent_calls
@@ -78,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--jdbc-url", help="read --table from this database")
     reports.add_argument("--table", default="ad_stats")
     reports.add_argument("--split-by", default="date", help="column that divides the readers' work")
-    reports.add_argument("--target", required=True, help="folder for the report tables")
+    home = reports.add_mutually_exclusive_group(required=True)
+    home.add_argument("--target", help="folder for the report tables")
+    home.add_argument("--namespace", help="catalog namespace for the report tables")
 
     for command in (weather, reports):
         command.add_argument("--jdbc-properties", type=Path, help="JSON file with the login")
@@ -96,19 +110,22 @@ def _run_weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         locations = spark.createDataFrame([(0, None, *args.place, None)], DATASETS["locations"])
     else:
         locations = spark.read.schema(DATASETS["locations"]).parquet(args.locations)
-    if args.service_url:
-        service = HttpService(args.service_url)
-    else:
+    if args.replies:
         service = RecordedService(spark.read.parquet(args.replies))
-    job = (locations, service, _daily_target(spark, args), args.landing)
-    options = {
+    else:
+        service = HttpService(args.service_url)
+    job = {
+        "locations": locations,
+        "service": service,
+        "target": _daily_target(spark, args),
+        "folder": args.landing,
         "months": args.months,
         "policy": FetchPolicy(max_concurrent_calls=args.concurrent_calls),
         "min_sound_share": args.min_sound_share,
     }
     if args.as_of:
-        return run_weather_job(*job, args.as_of, **options).report()
-    return refresh_weather(*job, **options).report()
+        return run_weather_job(**job, as_of=args.as_of, retry_failed=args.retry_failed).report()
+    return refresh_weather(**job).report()
 
 
 def _daily_target(spark: SparkSession, args: argparse.Namespace) -> Table:
@@ -121,10 +138,12 @@ def _daily_target(spark: SparkSession, args: argparse.Namespace) -> Table:
 
 def _run_ad_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.jdbc_url:
-        folder = f"{args.target}/statistics"
+        folder = f"{args.target}/statistics" if args.target else new_folder(spark, "statistics")
         stats = extract_statistics(spark, _database(args), args.table, folder, args.split_by).read()
     else:
         stats = standard_names(spark.read.parquet(args.stats))
+    if args.namespace:
+        return control_totals(publish_catalog_reports(stats, args.namespace))
     return publish_reports(stats, args.target)
 
 

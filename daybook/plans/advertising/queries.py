@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ordering import sort_report
 from daybook.plans.advertising import (
+    archive,
     corrections,
     demand,
     estimates,
@@ -23,11 +24,13 @@ from daybook.plans.advertising import (
     trends,
     weather_effects,
 )
+from daybook.sources.catalog_table import new_namespace
 from daybook.sources.datasets import read_dataset
 from daybook.workspace import new_folder
 
 FORECAST_AS_OF = dt.date(2024, 8, 17)
 SECOND_REFRESH_FROM = dt.datetime(2024, 8, 15, tzinfo=dt.timezone.utc)
+LOAD_BORDERS = (dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc), SECOND_REFRESH_FROM)
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +175,27 @@ def ad_reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_reports(_stats(spark, data_dir), new_folder(spark, "ad-reports"))
 
 
+def ad_reports_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four reports as catalog tables, again after a later load, and read them back."""
+    stats, namespace = _stats(spark, data_dir), new_namespace(spark, "ad_reports")
+    earlier = stats.where(F.col("loaded_at") < SECOND_REFRESH_FROM)
+    publishing.publish_catalog_reports(earlier, namespace)
+    return publishing.stacked(publishing.publish_catalog_reports(stats, namespace))
+
+
+def ad_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the statistics in three loads, tidy the table, and return its control totals."""
+    stats = _stats(spark, data_dir)
+    stored = archive.StatisticsArchive(spark, new_folder(spark, "ad-archive"))
+    for number in range(1, len(LOAD_BORDERS) + 2):
+        stored.load(stats.where(archive.load_number(LOAD_BORDERS) == number), number)
+    stored.maintain(expire=True)
+    return stored.control_totals(LOAD_BORDERS)
+
+
 def daily_totals_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily report as ordered files with line numbers."""
-    target = new_folder(spark, "daily-export")
+    target = f"{new_namespace(spark, 'exports')}.daily_totals"
     return publishing.export_daily_totals(_stats(spark, data_dir), target).read()
 
 

@@ -222,6 +222,22 @@ SELECT 'most_expensive', count(*), NULL, sum(total_cost)::DECIMAL(28, 2)
 FROM ({MOST_EXPENSIVE_CAMPAIGN})
 """
 
+AD_REPORTS_CATALOG = f"""
+SELECT report, date, year, month, campaign_id, device, total_clicks, total_cost FROM (
+  SELECT 'daily_totals' AS report, * FROM ({CAMPAIGN_DAILY_TOTALS})
+  UNION ALL BY NAME SELECT 'device_clicks' AS report, * FROM ({CAMPAIGN_DEVICE_CLICKS})
+  UNION ALL BY NAME SELECT 'most_clicked' AS report, * FROM ({MOST_CLICKED_CAMPAIGN})
+  UNION ALL BY NAME SELECT 'most_expensive' AS report, * FROM ({MOST_EXPENSIVE_CAMPAIGN}))
+"""
+
+AD_TABLE_MAINTENANCE = f"""
+SELECT date, CASE WHEN loaded_at < TIMESTAMPTZ '2023-09-01 00:00:00Z' THEN 1
+                  WHEN loaded_at < TIMESTAMPTZ '2024-08-15 00:00:00Z' THEN 2
+                  ELSE 3 END AS load_number,
+       count(*) AS row_count, {_CLICKS}, {_COST}
+FROM ad_stats GROUP BY ALL
+"""
+
 DAILY_TOTALS_SORTED_EXPORT = f"""
 SELECT row_number() OVER (ORDER BY date NULLS LAST, campaign_id NULLS LAST) AS line_number, *
 FROM ({CAMPAIGN_DAILY_TOTALS})

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import date_label
-from daybook.functions.measures import DEFAULT_RULES, is_known
+from daybook.functions.measures import DEFAULT_RULES, is_known, nan_to_null, typed_measure
 from daybook.operators.ranking import top_k
-from daybook.plans.weather.days import distinct_days
 from daybook.schemas import DAY_KEY, HIGH, WIND
 
 TOP_DAYS = DEFAULT_RULES.extreme_days
@@ -21,29 +20,35 @@ PER_LOCATION = ("location_id",)
 BRANCHES = {"temperature": HIGH, "wind": WIND}
 
 
-def _day_order(measure: str) -> list[Column]:
-    return [F.desc_nulls_last(measure), F.asc("date"), F.asc("location_id")]
+def _first_days(rows: DataFrame, by: Sequence[str], measure: str, k: int) -> DataFrame:
+    """Each group's first ``k`` different rows, with their ``position``.
+
+    Copies of a row tie, so the cut is made in every task before they are removed or shuffled.
+    """
+    order = Window.partitionBy(*by).orderBy(F.desc_nulls_last(measure), "date", "location_id")
+    ranked = rows.withColumn("position", F.dense_rank().over(order))
+    return ranked.where(F.col("position") <= k).distinct()
 
 
 def top_days(
-    days: DataFrame, measure: str, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
+    weather: DataFrame, measure: str, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
 ) -> DataFrame:
     """The first ``k`` days by ``measure``; unknown values fill the places left free."""
-    ranked = top_k(days, by, _day_order(measure), k)
+    ranked = _first_days(weather.select(*DAY_KEY, typed_measure(measure)), by, measure, k)
     return ranked.select("location_id", "position", "date", measure)
 
 
 def top_day_candidates(
-    days: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
+    weather: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
 ) -> DataFrame:
     """The hottest days stacked on the windiest, with ``kept`` marking each date's first row.
 
     A row carries only the measure of its own ``branch``. Both lists come from one scan.
     """
-    measures = [F.col(measure).alias(branch) for branch, measure in BRANCHES.items()]
-    stacked = days.unpivot(list(DAY_KEY), measures, "branch", "value")
+    measures = [nan_to_null(measure).alias(branch) for branch, measure in BRANCHES.items()]
+    stacked = weather.unpivot(list(DAY_KEY), measures, "branch", "value")
     same_date = Window.partitionBy(*by, "date").orderBy("branch", "position")
-    return top_k(stacked, [*by, "branch"], _day_order("value"), k).select(
+    return _first_days(stacked, [*by, "branch"], "value", k).select(
         "location_id",
         "branch",
         "position",
@@ -56,13 +61,15 @@ def top_day_candidates(
     )
 
 
-def extreme_days(days: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS) -> DataFrame:
+def extreme_days(
+    weather: DataFrame, by: Sequence[str] = PER_LOCATION, k: int = TOP_DAYS
+) -> DataFrame:
     """The first ``k`` different dates among the candidates.
 
     Hot days come first, so a windy day appears only where hot rows share a date. Within one
     location they never do, and its extreme days are simply its hottest.
     """
-    kept = top_day_candidates(days, by, k).where("kept").withColumnRenamed("position", "listed")
+    kept = top_day_candidates(weather, by, k).where("kept").withColumnRenamed("position", "listed")
     return top_k(kept, by, ["branch", "listed"], k).select(
         "position", "location_id", "date", HIGH, date_label("date").alias("formatted_date")
     )
@@ -78,7 +85,7 @@ def overall_extreme_days(weather: DataFrame, k: int = TOP_DAYS) -> DataFrame:
         values = weather.where(is_known(measure)).select(measure).distinct()
         highest = values.orderBy(F.desc(measure)).take(k)
         in_contention |= F.col(measure) >= highest[-1][measure] if len(highest) == k else True
-    return extreme_days(distinct_days(weather.where(in_contention)), by=(), k=k)
+    return extreme_days(weather.where(in_contention), by=(), k=k)
 
 
 def unbeaten_days(days: DataFrame) -> DataFrame:

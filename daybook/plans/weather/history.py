@@ -1,11 +1,12 @@
 """Daily weather that grows by merging in responses, and never loses a day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.concurrency import run_together
 from daybook.functions.dates import month_code_of, utc_date
-from daybook.operators.dedupe import keep_last
 from daybook.plans.weather.days import distinct_days
 from daybook.schemas import (
     BIGINT,
@@ -23,15 +24,43 @@ HISTORY = extend(DAILY_WEATHER, request_id=BIGINT, fetched_at=TIMESTAMP)
 UNSOUND_RESPONSES = extend(WEATHER_RESPONSES, verdict=STRING)
 
 
+@dataclass(frozen=True)
+class LocationBuckets:
+    """Locations dealt into ``count`` buckets, so that news of one leaves the other buckets alone.
+
+    Choose the count when a table is created, so that a bucket's month fills a file or a few.
+    """
+
+    count: int = 4
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash("location_id"), F.lit(self.count))
+
+    def with_month(self, day: str) -> Column:
+        """One number for a row's bucket and the month of its ``day``."""
+        return month_code_of(day).cast("long") * self.count + self.bucket()
+
+    def bucket_of(self, partition: str) -> str:
+        """The bucket in a number made by ``with_month``."""
+        return str(int(partition) % self.count)
+
+    def __str__(self) -> str:
+        return f"{self.count} location buckets"
+
+
 class WeatherHistory:
-    """The tables ``days`` and ``quarantine`` in a folder, both partitioned by month.
+    """The tables ``days``, by month and location bucket, and ``quarantine``, by month, in a folder.
 
     A day remembers the response that it came from and yields only to a newer one. Responses may
     therefore be merged in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.days = ParquetTable(spark, f"{folder}/days", HISTORY, DAY_KEY, month_code_of("date"))
+    def __init__(
+        self, spark: SparkSession, folder: str, buckets: LocationBuckets = LocationBuckets()
+    ):
+        self.days = ParquetTable(
+            spark, f"{folder}/days", HISTORY, DAY_KEY, buckets.with_month("date"), str(buckets)
+        )
         fetch_month = month_code_of(utc_date("fetched_at"))
         self.quarantine = ParquetTable(
             spark, f"{folder}/quarantine", UNSOUND_RESPONSES, partition_by=fetch_month
@@ -47,8 +76,7 @@ class WeatherHistory:
         """Update and insert the days of the sound responses, and quarantine the others."""
 
         def merge_days() -> None:
-            days = decode_days(sound_responses(responses), *NEWNESS)
-            self.days.merge(days, lambda rows: keep_last(rows, DAY_KEY, NEWNESS))
+            self.days.upsert(decode_days(sound_responses(responses), *NEWNESS), NEWNESS)
 
         def set_aside() -> None:
             unsound = unsound_responses(responses)

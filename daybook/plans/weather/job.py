@@ -12,9 +12,9 @@ from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.plans.weather.report import summarise
 from daybook.sources.fetch import DEFAULT_POLICY, FetchPolicy, fetch_weather
 from daybook.sources.parquet_table import publish
-from daybook.sources.replies import parse_replies
-from daybook.sources.responses import SOUND, axis_length, decode_days, verdict
-from daybook.sources.service import DEFAULT_MONTHS, WeatherService
+from daybook.sources.replies import judge_replies
+from daybook.sources.responses import SOUND, axis_length, decode_days
+from daybook.sources.service import DEFAULT_MONTHS, HttpService, WeatherService
 from daybook.sources.table import Table
 from daybook.workspace import stage_measured
 
@@ -56,24 +56,20 @@ def run_weather_job(
     months: int = DEFAULT_MONTHS,
     policy: FetchPolicy = DEFAULT_POLICY,
     min_sound_share: float = 0.0,
+    retry_failed: bool = False,
 ) -> WeatherRun:
     """Replace ``target`` with every location's weather for the ``months`` up to ``as_of``.
 
-    Replies land under ``folder``, so a rerun after a stop continues without repeating calls.
-    Locations without a sound response go to the table ``rejected`` there, with the ``verdict``. If
-    less than ``min_sound_share`` of all locations are sound, the job fails and ``target`` stays.
+    Replies land under ``folder``, so a rerun after a stop continues without repeating calls. With
+    ``retry_failed`` it calls again for the locations that have no sound response yet. Those still
+    without one go to the table ``rejected`` there, with the ``verdict``. If less than
+    ``min_sound_share`` of all locations are sound, the job fails and ``target`` stays.
     """
-    replies = fetch_weather(locations, service, f"{folder}/replies", as_of, months, policy)
-    reply_verdict = (
-        F.when(~F.col("fetched"), "not_fetched")
-        .when(~F.col("parsed"), "not_parsed")
-        .otherwise(verdict())
-    )
+    landing = f"{folder}/replies"
+    replies = fetch_weather(locations, service, landing, as_of, months, policy, retry_failed)
     is_sound = F.col("verdict") == SOUND
     responses, found = stage_measured(
-        parse_replies(replies)
-        .withColumn("verdict", reply_verdict)
-        .withColumn("body", F.when(~is_sound, F.col("body"))),
+        judge_replies(replies).withColumn("body", F.when(~is_sound, F.col("body"))),
         locations=F.count("*"),
         sound=F.count_if(is_sound),
         days=F.zeroifnull(F.sum(F.when(is_sound, axis_length()))),
@@ -95,9 +91,9 @@ def run_weather_job(
 
 def refresh_weather(
     locations: DataFrame,
-    service: WeatherService,
     target: Table,
     folder: str,
+    service: WeatherService = HttpService(),
     now: dt.datetime | None = None,
     months: int = DEFAULT_MONTHS,
     policy: FetchPolicy = DEFAULT_POLICY,
@@ -105,11 +101,27 @@ def refresh_weather(
 ) -> WeatherRun:
     """Run the weather job up to today in UTC. This is the call to put on a schedule.
 
-    Runs in the same clock hour share their landed replies, and a later run fetches afresh. As
-    nobody watches a scheduled run, an outage of the service fails it and spares the table.
+    As nobody watches a scheduled run, an outage of the service fails it and spares the table. A
+    rerun in the same clock hour calls only for the locations that failed, and a later run fetches
+    afresh.
     """
     now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-    this_hour = f"{folder}/{now:%Y-%m-%dT%H}"
-    return run_weather_job(
-        locations, service, target, this_hour, now.date(), months, policy, min_sound_share
+    job = (locations, service, target, f"{folder}/{now:%Y-%m-%dT%H}", now.date())
+    return run_weather_job(*job, months, policy, min_sound_share, retry_failed=True)
+
+
+def recovery_report(first: WeatherRun, rerun: WeatherRun) -> DataFrame:
+    """Whether each location was ``loaded`` at once, ``recovered`` by the rerun, or ``failed``."""
+    is_sound = F.col("verdict") == SOUND
+    outcome = F.when(F.col("at_once"), "loaded").when(is_sound, "recovered").otherwise("failed")
+    return (
+        rerun.status()
+        .join(first.outcomes.select("location_id", is_sound.alias("at_once")), "location_id", "left")
+        .select(
+            "location_id",
+            F.col("attempts").alias("calls"),
+            "last_status",
+            outcome.alias("outcome"),
+            F.col("day_count").alias("stored_days"),
+        )
     )

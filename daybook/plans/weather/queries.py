@@ -29,11 +29,11 @@ from daybook.plans.weather import (
 )
 from daybook.plans.weather.history import WeatherHistory
 from daybook.schemas import DAY_KEY, FELT_HIGH, HIGH, WIND
-from daybook.sources.database import embedded_database
+from daybook.sources.database import session_database
 from daybook.sources.datasets import read_dataset
 from daybook.sources.fetch import FetchPolicy, fetch_weather
 from daybook.sources.parquet_table import ParquetTable, publish
-from daybook.sources.service import DEFAULT_MONTHS, HttpService, RecordedService
+from daybook.sources.service import DEFAULT_MONTHS, HttpService, RecordedService, WeatherService
 from daybook.workspace import new_folder, stage
 
 # The period that the stored history should cover, and when the service's replies were recorded.
@@ -43,8 +43,6 @@ RECORDED_AT = dt.datetime(2024, 10, 12, tzinfo=dt.timezone.utc)
 
 HELD_OUT_FROM = dt.date(2024, 6, 1)
 
-SERVICE_URL_SETTING = "spark.daybook.weather.url"
-
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "daily_weather")
@@ -82,21 +80,39 @@ def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).report()
 
 
-def weather_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do one scheduled refresh of the daily table, and say how each location fared.
+def weather_live_refresh(
+    spark: SparkSession, data_dir: str, service: WeatherService = HttpService()
+) -> DataFrame:
+    """Refresh the daily table from the real service up to today, and say how each location fared.
 
-    It calls the service at ``spark.daybook.weather.url`` for the months up to today. A session
-    without that setting rehearses the refresh on the recorded replies, as of their date.
+    It needs a network. Every run replaces the same table, ``daybook/weather/daily_weather`` in the
+    session's warehouse, and lands its replies beside it.
     """
-    folder = new_folder(spark, "weather-refresh")
-    locations = _locations(spark, data_dir)
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/daybook/weather"
     target = loading.daily_table(spark, f"{folder}/daily_weather")
-    if url := spark.conf.get(SERVICE_URL_SETTING, None):
-        return job.refresh_weather(locations, HttpService(url), target, folder).status()
+    return job.refresh_weather(_locations(spark, data_dir), target, folder, service).status()
+
+
+def weather_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a scheduled refresh on the recorded replies, and say how each location fared."""
+    return _replay_refresh(spark, data_dir, new_folder(spark, "weather-refresh")).status()
+
+
+def weather_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh twice in one hour from the recorded replies, and say which locations recovered."""
+    folder = new_folder(spark, "weather-recovery")
+    first = _replay_refresh(spark, data_dir, folder)
+    return job.recovery_report(first, rerun=_replay_refresh(spark, data_dir, folder))
+
+
+def _replay_refresh(spark: SparkSession, data_dir: str, folder: str) -> job.WeatherRun:
+    """A refresh at the time of the recording, which loads however few replies are sound."""
     service, policy = _recording(spark, data_dir)
+    target = loading.daily_table(spark, f"{folder}/daily_weather")
+    places = _locations(spark, data_dir)
     return job.refresh_weather(
-        locations, service, target, folder, RECORDED_AT, policy=policy, min_sound_share=0
-    ).status()
+        places, target, folder, service, RECORDED_AT, policy=policy, min_sound_share=0
+    )
 
 
 def weather_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +176,12 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def weather_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored history into a keyed table of an embedded database, and read it back."""
-    with embedded_database(spark) as database:
-        target = loading.daily_database_table(spark, database, "daily_weather")
+def weather_database_load(
+    spark: SparkSession, data_dir: str, table: str = "daily_weather"
+) -> DataFrame:
+    """Load the stored history into a keyed table of the session's database, and read it back."""
+    with session_database(spark) as database:
+        target = loading.daily_database_table(spark, database, table)
         loading.load_days(_weather(spark, data_dir), target)
         return stage(target.read())
 
@@ -224,23 +242,23 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest days of each location, labelled in Russian."""
-    hottest = extremes.top_days(_days(spark, data_dir), HIGH)
+    hottest = extremes.top_days(_weather(spark, data_dir), HIGH)
     return hottest.withColumn("formatted_date", date_label("date"))
 
 
 def windiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three windiest days of each location."""
-    return extremes.top_days(_days(spark, data_dir), WIND)
+    return extremes.top_days(_weather(spark, data_dir), WIND)
 
 
 def top_day_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's hottest and windiest days in one list, with repeated dates marked."""
-    return extremes.top_day_candidates(_days(spark, data_dir))
+    return extremes.top_day_candidates(_weather(spark, data_dir))
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's three extreme days, drawn from its hottest and windiest ones."""
-    return extremes.extreme_days(_days(spark, data_dir))
+    return extremes.extreme_days(_weather(spark, data_dir))
 
 
 def extreme_days_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _WARM_DAYS = "count(*) FILTER (temperature_2m_max >= 20) AS warm_days"
 _HOTTEST_FIRST = "temperature_2m_max DESC NULLS LAST, date"
 _WINDIEST_FIRST = "wind_speed_10m_max DESC NULLS LAST, date"
 _NEWEST_FIRST = "fetched_at DESC, request_id DESC"
-_ON_EARTH = f"abs({without_nan('latitude')}) <= 90 AND abs({without_nan('longitude')}) <= 180"
+ON_EARTH = f"abs({without_nan('latitude')}) <= 90 AND abs({without_nan('longitude')}) <= 180"
 
 DAYS = f"SELECT DISTINCT location_id, date, {_TYPED_MEASURES} FROM daily_weather"
 
@@ -128,7 +128,27 @@ FROM (SELECT location_id FROM responses) LEFT JOIN ({_UNPACKED}) USING (location
 GROUP BY location_id
 """
 
-WEATHER_LIVE_REFRESH = f"""
+WEATHER_OUTAGE_RECOVERY = f"""
+WITH replies AS (SELECT DISTINCT * FROM service_replies),
+judged AS (
+  SELECT location_id, attempt, status,
+         CASE WHEN status = 200 AND {_VERDICT} = 'sound' THEN len(daily.variables[1]) END AS days
+  FROM ({_PARSED})),
+first_run AS (
+  SELECT location_id, attempt AS made, days IS NOT NULL AS loaded
+  FROM (SELECT location_id, attempts AS attempt FROM ({WEATHER_FETCH}))
+  LEFT JOIN judged USING (location_id, attempt)),
+both_runs AS (
+  SELECT location_id, loaded, if(loaded, made,
+           least(min(attempt) FILTER (status = 200 AND attempt > made), made + 6)) AS attempt
+  FROM first_run LEFT JOIN judged USING (location_id) GROUP BY location_id, loaded, made)
+SELECT location_id, attempt AS calls, status AS last_status,
+       CASE WHEN loaded THEN 'loaded' WHEN days IS NULL THEN 'failed' ELSE 'recovered' END AS outcome,
+       coalesce(days, 0) AS stored_days
+FROM both_runs LEFT JOIN judged USING (location_id, attempt)
+"""
+
+WEATHER_REFRESH_REPLAY = f"""
 WITH replies AS ({WEATHER_FETCH}),
 checked AS (
   SELECT *, CASE WHEN NOT fetched THEN 'not_fetched' WHEN NOT parsed THEN 'not_parsed'
@@ -146,7 +166,7 @@ SELECT DISTINCT request_id, location_id, latitude, longitude,
        strftime(asked, '%Y-%m-%d') AS end_date, {list(MEASURES)} AS daily, 'ms' AS wind_speed_unit,
        coalesce(timezone, 'Europe/Moscow') AS timezone
 FROM (SELECT *, make_timestamp(epoch_us(requested_at)) AS asked FROM weather_requests)
-JOIN locations USING (location_id) WHERE {_ON_EARTH}
+JOIN locations USING (location_id) WHERE {ON_EARTH}
 """
 
 RESPONSE_VALIDATION = f"""
@@ -391,7 +411,7 @@ SELECT g.location_id, latitude, longitude, o.start_date::VARCHAR AS start_date,
 FROM gaps g
 ASOF JOIN openers o ON o.location_id = g.location_id AND g.start_date >= o.start_date
 JOIN locations l ON l.location_id = g.location_id
-WHERE {_ON_EARTH} GROUP BY ALL
+WHERE {ON_EARTH} GROUP BY ALL
 """
 
 WEATHER_GAP_FILL = f"""

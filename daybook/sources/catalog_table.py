@@ -1,10 +1,13 @@
 """A Parquet table in Spark's catalog, for readers who want to reach it by name in SQL."""
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import require_equal_counts
 from daybook.sources.table import Table
-from daybook.workspace import stage
+from daybook.workspace import new_folder, pin
 
 
 class CatalogTable(Table):
@@ -19,13 +22,36 @@ class CatalogTable(Table):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def folder(self) -> str:
+        """The plain Parquet folder in which the catalog keeps the table."""
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        return json.loads(details.first()[0])["location"]
+
     def _create(self) -> None:
-        self.spark.catalog.createTable(self.name, source="parquet", schema=self.schema)
+        # With one file to a task, the files' names are in the order of the partitions written.
+        self.spark.catalog.createTable(
+            self.name, source="parquet", schema=self.schema, maxRecordsPerFile="0"
+        )
 
     def _replace(self, rows: DataFrame, expected_rows: int | None) -> int:
-        staged = stage(rows)
-        row_count = self._checked_count(staged, expected_rows)
+        pinned = pin(rows)
+        row_count = self._checked_count(pinned, expected_rows)
         # insertInto keeps the table's definition, but matches columns by position.
-        staged.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+        pinned.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
         require_equal_counts(self.name, row_count, self.read().count())
         return row_count
+
+
+def publish_in_catalog(rows: DataFrame, name: str) -> CatalogTable:
+    """Replace the unkeyed table ``name``, which has the columns of ``rows``, and return it."""
+    table = CatalogTable(rows.sparkSession, name, rows.schema)
+    table.replace(rows)
+    return table
+
+
+def new_namespace(spark: SparkSession, label: str) -> str:
+    """Create a namespace that nothing has used yet, with its tables in the shared folder."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    place = {"name": name, "folder": new_folder(spark, label)}
+    spark.sql("CREATE NAMESPACE IDENTIFIER(:name) LOCATION :folder", place)
+    return name

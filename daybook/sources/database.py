@@ -1,5 +1,6 @@
 """Relational databases over JDBC. The SQL is standard, and written for PostgreSQL and Derby."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -8,7 +9,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from daybook.errors import require_equal_counts
 from daybook.schemas import DOUBLE, STRING
@@ -16,6 +17,7 @@ from daybook.sources.table import Table
 from daybook.workspace import stage
 
 ROWS_PER_TRIP = 10_000
+SETTINGS_PREFIX = "spark.daybook.jdbc."
 
 _DERBY_DROPPED = "08006"
 _DERBY_LARGE_PAGES = (
@@ -27,13 +29,16 @@ _DERBY_LARGE_PAGES = (
 class Database:
     """Connection settings. ``properties`` carries the user and password, never the URL.
 
-    ``readers`` and ``writers`` limit the connections that a job opens at once.
+    ``readers`` and ``writers`` limit the connections that a job opens at once. With
+    ``swap_by_rename`` a load writes each row once instead of twice, but the table keeps only its
+    columns and key, not its grants or other indexes.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     readers: int = 8
     writers: int = 8
+    swap_by_rename: bool = False
 
 
 class Transaction:
@@ -47,12 +52,18 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             return statement.executeLargeUpdate(sql)
 
+    def summary(self, sql: str) -> list[list[str | None]]:
+        """The few rows of an aggregate query, as text."""
+        with closing(self._connection.createStatement()) as statement:
+            result, rows = statement.executeQuery(sql), []
+            width = result.getMetaData().getColumnCount()
+            while result.next():
+                rows.append([result.getString(i + 1) for i in range(width)])
+            return rows
+
     def first_row(self, sql: str) -> list[str | None]:
         """The only row of an aggregate query, as text."""
-        with closing(self._connection.createStatement()) as statement:
-            result = statement.executeQuery(sql)
-            result.next()
-            return [result.getString(i + 1) for i in range(result.getMetaData().getColumnCount())]
+        return self.summary(sql)[0]
 
     def row_count(self, table: str) -> int:
         return int(self.first_row(f"SELECT COUNT(*) FROM {quote_table(table)}")[0])
@@ -71,6 +82,9 @@ class Transaction:
 @contextmanager
 def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction]:
     """Commit the block's statements together, or none of them if it raises."""
+    if driver := database.properties.get("driver"):
+        # DriverManager cannot see a jar given by --jars or --packages until Spark wraps its class.
+        spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
@@ -85,11 +99,33 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction
         connection.commit()
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session's settings name, or without them an ``embedded_database``.
+
+    Under ``SETTINGS_PREFIX`` they are ``url``, ``readers``, ``writers``, and any JDBC properties
+    such as ``user``, ``password`` and ``driver``.
+    """
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if not settings:
+        with embedded_database(spark) as database:
+            yield database
+        return
+    if "url" not in settings:
+        raise ValueError(f"{SETTINGS_PREFIX}url is not set")
+    limits = {name: int(settings.pop(name)) for name in settings.keys() & {"readers", "writers"}}
+    yield Database(settings.pop("url"), settings, **limits)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory database for the length of the block, from the Derby that Spark bundles.
 
-    Only this process sees it, so it serves local sessions. It is quickest with a single writer.
+    Only this process sees it, so it serves local sessions.
     """
     jvm = spark._jvm
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
@@ -100,7 +136,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     with transaction(spark, Database(f"{url};create=true")) as sql:
         sql.execute(_DERBY_LARGE_PAGES)
     try:
-        yield Database(url, readers=4, writers=1)
+        yield Database(url, readers=4, writers=4, swap_by_rename=True)
     finally:
         try:
             jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
@@ -129,23 +165,51 @@ def read_table(
 ) -> DataFrame:
     """Scan a table, in parallel over ranges of the number or date column ``split_by``.
 
-    The outer ranges are open and the first one takes the nulls, so each row is read exactly once.
+    A value, or null, that has more rows than one reader's share is taken out of the ranges. Its rows
+    are divided among readers of their own by the remainders of the table's integer columns. Each
+    row is read exactly once, provided that the table does not change meanwhile.
     """
-    options = {"fetchsize": str(ROWS_PER_TRIP), **database.properties}
-    if split_by and database.readers > 1:
-        column = quote(split_by)
-        with transaction(spark, database) as sql:
-            low, high = sql.first_row(
-                f"SELECT MIN({column}), MAX({column}) FROM {quote_table(table)}"
-            )
-        if low is not None:
-            options.update(
-                partitionColumn=column,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=str(database.readers),
-            )
-    return spark.read.jdbc(database.url, quote_table(table), properties=options)
+    source, options = quote_table(table), {"fetchsize": str(ROWS_PER_TRIP), **database.properties}
+    whole = spark.read.jdbc(database.url, source, properties=options)
+    if not split_by or database.readers == 1:
+        return whole
+    column = quote(split_by)
+    with transaction(spark, database) as sql:
+        total = sql.row_count(table)
+        hot = sql.summary(
+            f"SELECT {column}, COUNT(*) FROM {source}"
+            f" GROUP BY {column} HAVING COUNT(*) > {total // database.readers}"
+        )
+        is_hot = _is_one_of(whole.schema[split_by], [value for value, _ in hot])
+        others = f"(SELECT * FROM {source} WHERE NOT {is_hot}) ordinary"
+        low, high = sql.first_row(f"SELECT MIN({column}), MAX({column}) FROM {others}")
+
+    hot_share = sum(int(count) for _, count in hot) / max(total, 1)
+    sharing = min(math.ceil(hot_share * database.readers), database.readers - 1)
+    ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+    ranges = {} if low is None else ranges | {"numPartitions": str(database.readers - sharing)}
+    rows = spark.read.jdbc(database.url, others, properties=options | ranges)
+    if not hot:
+        return rows
+    shares = [f"{is_hot} AND {_remainder(whole.schema, sharing)} = {n}" for n in range(sharing)]
+    return rows.union(spark.read.jdbc(database.url, source, predicates=shares, properties=options))
+
+
+def _is_one_of(column: StructField, values: Sequence[str | None]) -> str:
+    """A condition on a number or date column that is true or false, never unknown."""
+    name, mark = quote(column.name), "" if isinstance(column.dataType, NumericType) else "'"
+    tests = (
+        f"{name} IS NULL" if value is None else f"{name} IS NOT NULL AND {name} = {mark}{value}{mark}"
+        for value in values
+    )
+    return f"({' OR '.join(tests) or '1 = 0'})"
+
+
+def _remainder(schema: StructType, divisor: int) -> str:
+    """A number from 0 to ``divisor - 1`` that depends on all integer columns of a row."""
+    integers = (quote(field.name) for field in schema if isinstance(field.dataType, IntegralType))
+    parts = (f"ABS(MOD(COALESCE({name}, 0), {divisor}))" for name in integers)
+    return f"MOD({' + '.join(parts) or 0}, {divisor})"
 
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:
@@ -155,7 +219,7 @@ def append_rows(rows: DataFrame, database: Database, table: str) -> None:
 
 
 class DatabaseTable(Table):
-    """A relational table that keeps its definition, key and grants when its rows are replaced.
+    """A relational table that keeps its declared types and key when its rows are replaced.
 
     Executors fill a staging table, and one transaction then swaps the rows and verifies their
     count. Readers see the old rows or the new ones, and a failed load leaves the old ones.
@@ -199,29 +263,46 @@ class DatabaseTable(Table):
             self._swap_in(staging, row_count)
         finally:
             with transaction(self.spark, self.database) as sql:
-                sql.execute(f"DROP TABLE {quote_table(staging)}")
+                if sql.has_table(staging):
+                    sql.execute(f"DROP TABLE {quote_table(staging)}")
         return row_count
 
     def _swap_in(self, staging: str, row_count: int) -> None:
-        target, source = quote_table(self.name), quote_table(staging)
-        columns, key = _column_list(self.schema.names), _column_list(self.key)
-        select = f"SELECT {columns} FROM {source}"
         with transaction(self.spark, self.database) as sql:
-            if sql.row_count(staging) > row_count:
-                # An executor was lost just after its commit, and its rows were sent again.
-                sql.execute(f"ALTER TABLE {source} ADD sent_as BIGINT GENERATED ALWAYS AS IDENTITY")
-                select += f" WHERE sent_as IN (SELECT MIN(sent_as) FROM {source} GROUP BY {key})"
-            sql.execute(f"DELETE FROM {target}")
-            sql.execute(f"INSERT INTO {target} ({columns}) {select}")
+            # If an executor is lost just after its commit, its rows are sent again.
+            has_copies = sql.row_count(staging) > row_count
+            if self.database.swap_by_rename and not has_copies:
+                self._rename_in(sql, quote_table(staging))
+            else:
+                self._copy_in(sql, quote_table(staging), has_copies)
             require_equal_counts(self.name, row_count, sql.row_count(self.name))
 
+    def _rename_in(self, sql: Transaction, source: str) -> None:
+        name = quote(self.name.rpartition(".")[2])
+        rename = "RENAME TABLE {} TO {}" if self._is_derby() else "ALTER TABLE {} RENAME TO {}"
+        sql.execute(f"ALTER TABLE {source} ADD PRIMARY KEY ({_column_list(self.key)})")
+        sql.execute(f"DROP TABLE {quote_table(self.name)}")
+        sql.execute(rename.format(source, name))
+
+    def _copy_in(self, sql: Transaction, source: str, has_copies: bool) -> None:
+        columns, key = _column_list(self.schema.names), _column_list(self.key)
+        select = f"SELECT {columns} FROM {source}"
+        if has_copies:
+            sql.execute(f"ALTER TABLE {source} ADD sent_as BIGINT GENERATED ALWAYS AS IDENTITY")
+            select += f" WHERE sent_as IN (SELECT MIN(sent_as) FROM {source} GROUP BY {key})"
+        sql.execute(f"DELETE FROM {quote_table(self.name)}")
+        sql.execute(f"INSERT INTO {quote_table(self.name)} ({columns}) {select}")
+
+    def _is_derby(self) -> bool:
+        return self.database.url.startswith("jdbc:derby:")
+
     def _create_table(self, table: str, *constraints: str) -> None:
         parts = [*map(self._column_definition, self.schema), *constraints]
         with transaction(self.spark, self.database) as sql:
             sql.execute(f"CREATE TABLE {quote_table(table)} ({', '.join(parts)})")
 
     def _column_definition(self, column: StructField) -> str:
-        text = "CLOB" if self.database.url.startswith("jdbc:derby:") else "TEXT"
+        text = "CLOB" if self._is_derby() else "TEXT"
         sql_types = {DOUBLE: "DOUBLE PRECISION", STRING: text}
         sql_type = sql_types.get(column.dataType, column.dataType.simpleString())
         return f"{quote(column.name)} {sql_type}" + (" NOT NULL" if column.name in self.key else "")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -17,14 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.functions.dates import months_before
-from daybook.schemas import BIGINT, BOOLEAN, INT, STRING, struct
+from daybook.operators.dedupe import keep_last
+from daybook.schemas import BOOLEAN, INT, STRING, struct
 from daybook.sources.files import Files
+from daybook.sources.replies import judge_replies
+from daybook.sources.responses import SOUND
 from daybook.sources.service import DEFAULT_MONTHS, OK, Reply, WeatherService, request_parameters
 from daybook.workspace import new_folder
 
-OUTCOME = struct(location_id=BIGINT, attempts=INT, fetched=BOOLEAN, last_status=INT, body=STRING)
+# How a request fared. Its attempts are counted over all runs, so the newest outcome has the most.
+OUTCOME = {"attempts": INT, "fetched": BOOLEAN, "last_status": INT, "body": STRING}
 
 
 @dataclass(frozen=True)
@@ -57,28 +62,53 @@ def fetch_weather(
     as_of: dt.date,
     months: int = DEFAULT_MONTHS,
     policy: FetchPolicy = DEFAULT_POLICY,
+    retry_failed: bool = False,
 ) -> DataFrame:
-    """Land one ``OUTCOME`` per location under ``landing``, and return them as read back.
+    """Land each location's ``OUTCOME`` under ``landing``, and return them as read back.
 
-    A location whose outcome for this period has already been landed is not called for again.
+    A location whose outcome for this period has already been landed is not called for again,
+    unless ``retry_failed`` is set and that outcome holds no sound response.
     """
-    spark = locations.sparkSession
+    parameters = request_parameters(months_before(F.lit(as_of), months), F.lit(as_of))
+    requests = locations.select("location_id", *parameters)
     folder = f"{landing}/{months}-months-to-{as_of.isoformat()}"
+    judge = judge_replies if retry_failed else None
+    return land_calls(requests, ["location_id"], service, folder, policy, judge)
+
+
+def land_calls(
+    requests: DataFrame,
+    key: Sequence[str],
+    service: WeatherService,
+    folder: str,
+    policy: FetchPolicy = DEFAULT_POLICY,
+    judge: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Call for the requests that ``folder`` has not settled; return each one's newest ``OUTCOME``.
+
+    Any landed outcome settles a request. Given a ``judge`` that adds verdicts, only a sound one does.
+    """
+    spark, key = requests.sparkSession, list(key)
+    schema = struct(**{name: requests.schema[name].dataType for name in key}, **OUTCOME)
     resumed = Files(spark, folder).exists(folder)
 
     def landed() -> DataFrame:
-        return spark.read.schema(OUTCOME).parquet(folder)
-
-    pending = locations.join(landed(), "location_id", "left_anti") if resumed else locations
-    parameters = request_parameters(months_before(F.lit(as_of), months), F.lit(as_of))
-    requests = pending.select("location_id", *parameters)
-    wave_count = math.ceil(pending.count() / (policy.max_concurrent_calls * policy.calls_per_task))
-    call_all = partial(_call_all, call=service.call, wait=service.wait, policy=policy)
-    for wave in _waves(service.prepare(requests, policy.retries + 1), wave_count):
+        outcomes = spark.read.schema(schema).parquet(folder)
+        return keep_last(outcomes, key, ["attempts"]) if resumed else outcomes
+
+    pending = requests.withColumn("attempts", F.lit(0))
+    if resumed:
+        earlier = judge(landed()) if judge else landed().withColumn("verdict", F.lit(SOUND))
+        known = requests.join(earlier.select(*key, "attempts", "verdict"), key, "left")
+        pending = known.where(~F.col("verdict").eqNullSafe(SOUND))
+    count, tried = pending.agg(F.count("*"), F.zeroifnull(F.max("attempts"))).first()
+    wave_count = math.ceil(count / (policy.max_concurrent_calls * policy.calls_per_task))
+    call_all = partial(_call_all, schema, call=service.call, wait=service.wait, policy=policy)
+    for wave in _waves(service.prepare(pending, tried + policy.retries + 1), wave_count):
         # A task makes one call at a time, so the number of tasks limits the concurrent calls.
-        outcomes = wave.repartition(policy.max_concurrent_calls).mapInArrow(call_all, OUTCOME)
+        outcomes = wave.repartition(policy.max_concurrent_calls).mapInArrow(call_all, schema)
         outcomes.write.parquet(folder, mode="append")
-    return landed().join(locations, "location_id", "left_semi") if resumed else landed()
+    return landed().join(requests, key, "left_semi") if resumed else landed()
 
 
 def call_with_retries(
@@ -87,24 +117,28 @@ def call_with_retries(
     wait: Callable[[float], None],
     policy: FetchPolicy,
 ) -> dict[str, Any]:
-    """Try until the status is 200 or the retries are used up, and return the ``OUTCOME``."""
-    attempt = 1
-    while (reply := call(request, attempt)).status != OK and attempt <= policy.retries:
-        wait(policy.backoff_factor * 2 ** (attempt - 1))
-        attempt += 1
+    """Try until the status is 200 or the retries are used up, and return the ``OUTCOME``.
+
+    Tries are numbered on from the ``attempts`` that the request has had in earlier runs.
+    """
+    first, retry = (request.get("attempts") or 0) + 1, 0
+    while (reply := call(request, first + retry)).status != OK and retry < policy.retries:
+        wait(policy.backoff_factor * 2**retry)
+        retry += 1
     return {
-        "location_id": request["location_id"],
-        "attempts": attempt,
+        "attempts": first + retry,
         "fetched": reply.status == OK,
         "last_status": reply.status,
         "body": reply.body if reply.status == OK else None,
     }
 
 
-def _call_all(batches: Iterator[pa.RecordBatch], **how: Any) -> Iterator[pa.RecordBatch]:
+def _call_all(
+    schema: StructType, batches: Iterator[pa.RecordBatch], **how: Any
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outcomes = [call_with_retries(request, **how) for request in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(outcomes, to_arrow_schema(OUTCOME))
+        outcomes = [request | call_with_retries(request, **how) for request in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(outcomes, to_arrow_schema(schema))
 
 
 def _waves(requests: DataFrame, wave_count: int) -> Iterator[DataFrame]:

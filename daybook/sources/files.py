@@ -16,6 +16,19 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller made itself. It may already be gone."""
+        self._system.delete(self._path(path), True)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        return [status.getPath().toString() for status in found]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that comes last by name among those that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

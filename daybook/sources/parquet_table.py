@@ -5,24 +5,31 @@ overwrites. So every write goes to a new folder, is verified there, and only the
 through one small commit file::
 
     <path>/data/<write>/part=202408/*.parquet
-    <path>/commits/0000000007.json      each partition's current folder, and the job's progress
+    <path>/commits/0000000007.json      the current folders, and the job's progress
 
-A table has one writer at a time. Nothing is deleted, so a reader keeps the rows it started with;
-``folders`` tells a retention job which folders are still in use.
+A table has one writer at a time. Nothing is deleted unless ``expire`` is called, so a reader keeps
+the rows it started with.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.errors import LoadError, TableMissingError, require_equal_counts
+from daybook.operators.dedupe import keep_last
 from daybook.sources.files import Files
 from daybook.sources.table import Table, write_counted
+from daybook.workspace import stage_measured
+
+ROWS_PER_UPSERT_TASK = 5_000_000
+SMALL_FOLDER_BYTES = 32 << 20
 
 _COMMITS = "commits/*.json"
 _PARTITION = "part"
@@ -33,7 +40,8 @@ _WHOLE_TABLE = "all"
 class _Commit:
     version: int
     columns: str
-    folders: dict[str, str]
+    layout: str
+    folders: list[str]
     progress: dict[str, int]
 
 
@@ -44,11 +52,20 @@ def _current_commit(files: Files, path: str) -> _Commit:
     return _Commit(**json.loads(files.read_text(newest)))
 
 
+def _partition_in(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2] or _WHOLE_TABLE
+
+
+def _write_in(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[0]
+
+
 class ParquetTable(Table):
     """A table in the folder ``path``.
 
-    ``partition_by`` is an integer expression with few values, such as a month. A merge reads and
-    rewrites only the partitions that its changes fall into.
+    ``partition_by`` is an integer expression with a bounded number of values, such as a month. A
+    merge reads and rewrites only the partitions that its changes fall into. ``layout`` names any
+    settings of that expression, and a writer with other settings than the table's is refused.
     """
 
     def __init__(
@@ -58,11 +75,14 @@ class ParquetTable(Table):
         schema: StructType,
         key: Sequence[str] = (),
         partition_by: Column | None = None,
+        layout: str = "",
     ):
         super().__init__(spark, path, schema, key)
         self.path = path
         self._partition_by = partition_by
+        self._layout = layout
         self._files = Files(spark, path)
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return self._files.last_match(f"{self.path}/{_COMMITS}") is not None
@@ -71,18 +91,21 @@ class ParquetTable(Table):
         """Whether the table is absent or holds no rows."""
         return not self.exists() or self.read().isEmpty()
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or the given ones."""
         return self._scan(self.folders(partitions))
 
-    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows."""
         current = self._current().folders
-        wanted = current if partitions is None else current.keys() & partitions
-        return [f"{self.path}/{current[partition]}" for partition in sorted(wanted)]
+        return self._paths([f for f in current if partitions is None or _partition_in(f) in partitions])
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_partition_in, self._current().folders))
 
     def progress(self) -> dict[str, int]:
-        """The marks that merges have stored together with their rows."""
+        """The marks that writes have stored together with their rows."""
         return self._current().progress if self.exists() else {}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -91,6 +114,16 @@ class ParquetTable(Table):
             return {_WHOLE_TABLE}
         return {str(value) for (value,) in rows.select(self._partition_by).distinct().collect()}
 
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+        """Add rows without reading the stored ones, and return their number.
+
+        The caller must know that their keys are new.
+        """
+        base = self._base_for_write()
+        written, row_count = self._write(self._conform(rows))
+        self._commit(base.version + 1, base.folders + written, base.progress | dict(progress or {}))
+        return row_count
+
     def merge(
         self,
         changes: DataFrame,
@@ -102,7 +135,6 @@ class ParquetTable(Table):
         Returns the rewritten partitions. ``progress`` is committed in the same step as the rows, so
         a rerun can tell what has been counted.
         """
-        self.ensure()
         base, changes = self._base_for_write(), self._conform(changes)
         touched = set()
         if base.folders:
@@ -111,17 +143,75 @@ class ParquetTable(Table):
             changes = self.read(touched).union(changes)
         written, _ = self._write(self._conform(combine(changes)))
         self._commit_partitions(base, touched, written, dict(progress or {}))
-        return touched | written.keys()
+        return touched | set(map(_partition_in, written))
+
+    def upsert(self, changes: DataFrame, newness: Sequence[str]) -> None:
+        """In a keyed, partitioned table, let the row greatest in ``newness`` stand for each key.
+
+        The changes are computed once and reduced to one per key. The shuffle that gathers the
+        touched partitions for writing is their only one: it also brings each key's rivals together.
+        """
+        base = self._base_for_write()
+        changes, found = stage_measured(
+            keep_last(self._conform(changes), self.key, newness),
+            touched=F.collect_set(self._partition_by),
+        )
+        if not (touched := set(map(str, found["touched"]))):
+            return
+        rows = self.read(touched).union(changes).withColumn(_PARTITION, self._partition_by)
+        (largest,) = rows.groupBy(_PARTITION).count().agg(F.max("count")).first()
+        share = F.pmod(F.xxhash64(*self.key), F.lit(math.ceil(largest / ROWS_PER_UPSERT_TASK)))
+        rivals = Window.partitionBy(_PARTITION, "_share", *self.key).orderBy(*map(F.desc, newness))
+        written, _ = self._write_gathered(
+            rows.withColumn("_share", share)
+            .repartition(_PARTITION, "_share")
+            .withColumn("_rank", F.row_number().over(rivals))
+            .where(F.col("_rank") == 1)
+            .drop("_share", "_rank")
+        )
+        self._commit_partitions(base, touched, written, progress={})
 
     def replace_partitions(self, rows: DataFrame, partitions: set[str]) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others as they are."""
-        self.ensure()
         base = self._base_for_write()
         written, _ = self._write(self._conform(rows))
         self._commit_partitions(base, partitions, written, progress={})
 
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> set[str]:
+        """Join a partition's small folders if it has several, and return those partitions.
+
+        Raises ``LoadError``, with the table unchanged, if that would change the number of rows.
+        """
+        base = self._base_for_write()
+        small = [f for f in base.folders if self._files.size(f"{self.path}/{f}") < small_bytes]
+        crumbled = {name for name, count in Counter(map(_partition_in, small)).items() if count > 1}
+        if joined := {folder for folder in small if _partition_in(folder) in crumbled}:
+            rows = self._scan(self._paths(joined))
+            written, _ = self._write(rows, expected_rows=rows.count())
+            self._commit(base.version + 1, [*set(base.folders) - joined, *written], base.progress)
+        return crumbled
+
+    def expire(self) -> None:
+        """Delete the superseded folders that this object wrote. Their readers must have finished.
+
+        What earlier runs wrote is never deleted here; ``superseded`` lists it.
+        """
+        live = set(self._current().folders)
+        live_writes = set(map(_write_in, live))
+        for folder in self._written - live:
+            unused = folder if _write_in(folder) in live_writes else _write_in(folder)
+            self._files.remove(f"{self.path}/{unused}")
+        self._written &= live
+
+    def superseded(self) -> list[str]:
+        """The data folders that no current row lies in, whoever wrote them and when."""
+        pattern = "data/*" if self._partition_by is None else f"data/*/{_PARTITION}=*"
+        stored = self._files.matches(f"{self.path}/{pattern}")
+        folders = {f"data/{path.rpartition('/data/')[2]}" for path in stored}
+        return self._paths(folders - set(self._current().folders))
+
     def _create(self) -> None:
-        self._commit(0, folders={}, progress={})
+        self._commit(0, folders=[], progress={})
 
     def _replace(self, rows: DataFrame, expected_rows: int | None) -> int:
         base = self._base_for_write()
@@ -129,31 +219,36 @@ class ParquetTable(Table):
         self._commit(base.version + 1, written, progress={})
         return row_count
 
-    def _write(
-        self, rows: DataFrame, expected_rows: int | None = None
-    ) -> tuple[dict[str, str], int]:
+    def _write(self, rows: DataFrame, expected_rows: int | None = None) -> tuple[list[str], int]:
         """Write and verify a new folder. Returns its partitions' folders and its row count."""
+        if self._partition_by is not None:
+            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
+            rows = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        return self._write_gathered(rows, expected_rows)
+
+    def _write_gathered(
+        self, rows: DataFrame, expected_rows: int | None = None
+    ) -> tuple[list[str], int]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if self._partition_by is None:
             sent = write_counted(rows, lambda counted: counted.write.parquet(path))
-            folders = {_WHOLE_TABLE: folder}
+            folders = [folder]
         else:
             seen = Observation()
-            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
-            gathered = (
-                rows.withColumn(_PARTITION, self._partition_by)
-                .hint("rebalance", _PARTITION)
-                .observe(seen, F.collect_set(_PARTITION).alias("partitions"))
-            )
             sent = write_counted(
-                gathered, lambda counted: counted.write.parquet(path, partitionBy=_PARTITION)
+                rows.observe(seen, F.collect_set(_PARTITION).alias("partitions")),
+                lambda counted: counted.write.parquet(path, partitionBy=_PARTITION),
             )
-            folders = {str(p): f"{folder}/{_PARTITION}={p}" for p in seen.get["partitions"]}
-        stored = self._scan([f"{self.path}/{written}" for written in folders.values()])
+            folders = [f"{folder}/{_PARTITION}={value}" for value in seen.get["partitions"]]
+        self._written.update(folders)
+        stored = self._scan(self._paths(folders))
         require_equal_counts(self.name, sent, self._checked_count(stored, expected_rows))
         return folders, sent
 
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in sorted(folders)]
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = (f"NULL AS `{name}`" for name in self.schema.names)
@@ -165,21 +260,25 @@ class ParquetTable(Table):
         return _current_commit(self._files, self.path)
 
     def _base_for_write(self) -> _Commit:
+        self.ensure()
         base = self._current()
         if base.columns != self.schema.simpleString():
             raise LoadError(f"{self.name} was created with other columns: {base.columns}")
+        if base.layout != self._layout:
+            raise LoadError(f"{self.name} was created with another layout: {base.layout}")
         return base
 
     def _commit_partitions(
-        self, base: _Commit, replaced: set[str], written: dict[str, str], progress: dict[str, int]
+        self, base: _Commit, replaced: set[str], written: list[str], progress: dict[str, int]
     ) -> None:
-        kept = {name: folder for name, folder in base.folders.items() if name not in replaced}
-        if strays := written.keys() & kept.keys():
+        kept = [folder for folder in base.folders if _partition_in(folder) not in replaced]
+        if strays := set(map(_partition_in, written)) & set(map(_partition_in, kept)):
             raise LoadError(f"{self.name}: rows fall into partitions that are to stay: {strays}")
-        self._commit(base.version + 1, kept | written, base.progress | progress)
+        self._commit(base.version + 1, kept + written, base.progress | progress)
 
-    def _commit(self, version: int, folders: dict[str, str], progress: dict[str, int]) -> None:
-        commit = _Commit(version, self.schema.simpleString(), folders, progress)
+    def _commit(self, version: int, folders: list[str], progress: dict[str, int]) -> None:
+        columns = self.schema.simpleString()
+        commit = _Commit(version, columns, self._layout, sorted(folders), progress)
         text = json.dumps(asdict(commit), indent=1, sort_keys=True)
         self._files.create_text(f"{self.path}/commits/{version:010d}.json", text)
 

@@ -6,9 +6,11 @@ reads any value into a string field. Each of those would let a damaged reply pas
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
-from daybook.schemas import RESPONSE, RESPONSE_METADATA, STRING, struct
+from daybook.functions.measures import typed_measure
+from daybook.schemas import DATE, MEASURES, RESPONSE, RESPONSE_METADATA, STRING, struct
+from daybook.sources.responses import lists_verdict, measure_lists, verdict
 
 _MALFORMED = "_malformed"
 _STRICT = {
@@ -49,6 +51,31 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def judge_replies(outcomes: DataFrame) -> DataFrame:
+    """Parse the outcomes of calls, and add the ``verdict``: sound, or why one cannot be used."""
+    return parse_replies(outcomes).withColumn("verdict", _unless_unread(verdict()))
+
+
+def judge_dated_replies(outcomes: DataFrame) -> DataFrame:
+    """``judge_replies`` for replies that may skip days, and so go by their list of ``dates``."""
+    dates = F.from_json("body", struct(dates=ArrayType(DATE)))["dates"]
+    each_once = F.array_size(F.array_distinct(F.array_compact("dates"))) == F.array_size("dates")
+    found = F.when(each_once, lists_verdict(F.array_size("dates"))).otherwise("bad_dates")
+    dated = parse_replies(outcomes).withColumn("dates", dates)
+    return dated.withColumn("verdict", _unless_unread(found))
+
+
+def listed_days(sound: DataFrame, *carry: str) -> DataFrame:
+    """One row per date of a sound dated reply: the ``carry`` columns, ``date`` and the measures."""
+    days = F.inline(F.arrays_zip(F.col("dates").alias("date"), *measure_lists()))
+    return sound.select(*carry, days).select(*carry, "date", *map(typed_measure, MEASURES))
+
+
+def _unless_unread(found: Column) -> Column:
+    unread = F.when(~F.col("fetched"), "not_fetched").when(~F.col("parsed"), "not_parsed")
+    return unread.otherwise(found)
+
+
 def _is_one_value(text: Column) -> Column:
     """Whether ``text`` makes one element of a JSON array, and leaves it open for a second."""
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))

@@ -37,20 +37,31 @@ def verdict(local_days: bool = True) -> Column:
     any positive interval will do and the offset may be missing.
     """
     start, end, interval = _axis()
-    lists = F.col("daily.variables")
     good_interval = interval == SECONDS_PER_DAY if local_days else interval > 0
-    bad_lists = lists.isNull() | (F.size(lists) != len(MEASURES)) | F.exists(lists, F.isnull)
-    steps = axis_length()
     return (
         F.when(start.isNull() | end.isNull(), "no_axis")
         .when(F.isnull("utc_offset_seconds") & local_days, "no_offset")
         .when(interval.isNull() | ~good_interval, "bad_interval")
-        .when(bad_lists, "bad_variables")
+        .otherwise(lists_verdict(axis_length()))
+    )
+
+
+def lists_verdict(steps: Column) -> Column:
+    """``SOUND`` if there is one list per measure with ``steps`` entries, or else what is wrong."""
+    lists = F.col("daily.variables")
+    bad_lists = lists.isNull() | (F.size(lists) != len(MEASURES)) | F.exists(lists, F.isnull)
+    return (
+        F.when(bad_lists, "bad_variables")
         .when(F.exists(lists, lambda values: ~F.size(values).eqNullSafe(steps)), "length_mismatch")
         .otherwise(SOUND)
     )
 
 
+def measure_lists() -> list[Column]:
+    """A response's lists, each under the name of its measure."""
+    return [F.col("daily.variables")[index].alias(name) for index, name in enumerate(MEASURES)]
+
+
 def sound_responses(responses: DataFrame, local_days: bool = True) -> DataFrame:
     """The rows that can be decoded."""
     return responses.where(verdict(local_days) == SOUND)
@@ -72,8 +83,7 @@ def decode_steps(sound: DataFrame, *carry: str, keep_empty: bool = False) -> Dat
 
     With ``keep_empty``, a response without steps leaves one row that has only its ``carry``.
     """
-    lists = [F.col("daily.variables")[index].alias(name) for index, name in enumerate(MEASURES)]
-    steps = F.arrays_zip(time_axis(*_axis()).alias("epoch_seconds"), *lists)
+    steps = F.arrays_zip(time_axis(*_axis()).alias("epoch_seconds"), *measure_lists())
     unpack = F.posexplode_outer if keep_empty else F.posexplode
     return (
         sound.select(*carry, unpack(steps).alias("position", "step"))

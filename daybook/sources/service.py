@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import SECONDS_PER_DAY, iso_date
 from daybook.schemas import MEASURES, RESPONSE_METADATA
 
+# The public endpoint for past daily weather.
+DEFAULT_URL = "https://historical-forecast-api.open-meteo.com/v1/forecast"
+
 # What is requested unless a caller says otherwise: months of history, time zone and wind unit.
 DEFAULT_MONTHS = 2
 DEFAULT_TIMEZONE = "Europe/Moscow"
@@ -61,7 +64,7 @@ class WeatherService(Protocol):
     """``call`` and ``wait`` run inside tasks, so they must be picklable."""
 
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
-        """Add any columns that ``call`` needs to the requests."""
+        """Add any columns that ``call`` needs for tries numbered up to ``max_attempts``."""
 
     def call(self, request: Mapping[str, Any], attempt: int) -> Reply:
         """Make one try, numbered from 1. A successful body is JSON in the response schema."""
@@ -106,7 +109,7 @@ class HttpService:
     named list per requested measure.
     """
 
-    url: str
+    url: str = DEFAULT_URL
     timeout_seconds: float = 30.0
     open_url: Callable[..., Any] = urllib.request.urlopen
 
@@ -131,7 +134,7 @@ class HttpService:
 
 
 def _in_response_schema(body: str) -> str:
-    """Turn named lists into a time axis and positional lists.
+    """Turn named lists into a time axis and positional lists, and keep the ``dates`` as listed.
 
     A body of any other shape is passed on as it came, to be set aside with its reason later.
     """
@@ -147,4 +150,5 @@ def _in_response_schema(body: str) -> str:
         }
     except (ValueError, KeyError, TypeError):
         return body
-    return json.dumps({name: answer.get(name) for name in RESPONSE_METADATA} | {"daily": series})
+    metadata = {name: answer.get(name) for name in RESPONSE_METADATA}
+    return json.dumps(metadata | {"daily": series, "dates": daily["time"]})

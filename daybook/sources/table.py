@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from daybook.errors import LoadError, TableMissingError, require_equal_counts
 
@@ -61,8 +61,7 @@ class Table(ABC):
 
     def _checked_count(self, rows: DataFrame, expected_rows: int | None) -> int:
         """Count ``rows``, refusing null and repeated keys in the same pass."""
-        good_keys = F.count_distinct(*self.key) if self.key else F.count("*")
-        row_count, key_count = rows.agg(F.count("*"), good_keys).first()
+        row_count, key_count = _count_rows_and_keys(rows, self.key)
         if row_count != key_count:
             raise LoadError(
                 f"{self.name}: {row_count - key_count} rows have a null or repeated key {self.key}"
@@ -72,6 +71,22 @@ class Table(ABC):
         return row_count
 
 
+def _count_rows_and_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and of different keys without a null.
+
+    If the key ends in a date, the dates are shuffled as bits, up to 64 to a row.
+    """
+    if not key or not isinstance(rows.schema[key[-1]].dataType, DateType):
+        return rows.agg(F.count("*"), F.count_distinct(*key) if key else F.count("*")).first()
+    day = F.unix_date(key[-1])
+    complete = F.least(F.lit(True), *map(F.isnotnull, key))
+    bit = F.when(complete, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64)))
+    stretches = rows.groupBy(*key[:-1], F.shiftright(day, 6)).agg(
+        F.count("*").alias("_rows"), F.bit_count(F.bit_or(bit)).alias("_keys")
+    )
+    return stretches.agg(*(F.zeroifnull(F.sum(name)) for name in ("_rows", "_keys"))).first()
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``rows`` and return how many it was sent, without computing them twice."""
     observation = Observation()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.errors import LoadError
 from daybook.functions.dates import month_code, year_and_month
 from daybook.operators.ranking import monthly_leaders
 from daybook.plans.advertising.stored_totals import (
@@ -26,16 +25,6 @@ LEADERS = struct(
 )
 DEVICE_PERIODS = struct(start_date=DATE, end_date=DATE, device=STRING, total_clicks=BIGINT)
 
-_LAST_BATCH = "last_batch"
-
-
-def _is_new(batch_id: int, sums: ParquetTable) -> bool:
-    """Whether a batch has yet to be added. Its number is committed together with the sums."""
-    last = sums.progress().get(_LAST_BATCH, -1)
-    if batch_id < last:
-        raise LoadError(f"{sums.name} holds batch {last}, but the checkpoint is only at {batch_id}")
-    return batch_id > last
-
 
 class DailyTotalsJob(StreamingJob):
     """Clicks, cost and the latest load time per date and campaign."""
@@ -46,8 +35,8 @@ class DailyTotalsJob(StreamingJob):
         self.totals.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if _is_new(batch_id, self.totals):
-            add_statistics(self.totals, batch, {_LAST_BATCH: batch_id})
+        if mark := self._mark_if_new(batch_id, self.totals):
+            add_statistics(self.totals, batch, mark)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -68,8 +57,8 @@ class MonthlyLeadersJob(StreamingJob):
         self.leaders.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if _is_new(batch_id, self.totals):
-            months = add_statistics(self.totals, batch, {_LAST_BATCH: batch_id})
+        if mark := self._mark_if_new(batch_id, self.totals):
+            months = add_statistics(self.totals, batch, mark)
         else:
             # The job may have stopped between the two tables.
             months = self.totals.partitions_of(batch.select(*year_and_month("date")))
@@ -98,7 +87,7 @@ class SlidingClicksJob(StreamingJob):
         self.periods.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not _is_new(batch_id, self.periods):
+        if not (mark := self._mark_if_new(batch_id, self.periods)):
             return
         starts = F.sequence(F.date_sub("date", self.days - 1), "date")
         changes = (
@@ -106,7 +95,7 @@ class SlidingClicksJob(StreamingJob):
             .withColumn("start_date", F.explode(starts))
             .withColumn("end_date", F.date_add("start_date", self.days - 1))
         )
-        self.periods.merge(changes, _add_up_periods, {_LAST_BATCH: batch_id})
+        self.periods.merge(changes, _add_up_periods, mark)
 
     def result(self) -> DataFrame:
         return self.periods.read()

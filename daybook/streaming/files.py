@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import DATASETS
 from daybook.sources.datasets import dataset_path, read_dataset
+from daybook.sources.files import Files
 from daybook.workspace import new_folder
 
+BYTES_PER_BATCH = 4 << 30
 ROWS_PER_REPLAY_FILE = 100_000
 
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
@@ -15,18 +17,28 @@ _ANY_AGE = "36500d"
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    max_file_age: str = _ANY_AGE,
 ) -> DataFrame:
-    """Stream the present and future files of ``folder``, with the named dataset's schema."""
-    reader = spark.readStream.schema(DATASETS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+    """Stream the present and future files of ``folder``, with the named dataset's schema.
+
+    A batch takes files up to ``bytes_per_batch``, and at least one. Spark remembers the name of
+    every file within ``max_file_age`` of the newest and skips older ones, so a stream that runs for
+    years should give an age, such as ``"90d"``, that no late file exceeds.
+    """
+    reader = spark.readStream.schema(DATASETS[name]).option("maxFileAge", max_file_age)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """Stream a stored dataset in about so many batches, as when a new job catches up on history.
 
     The files are read where they lie. A batch takes whole files, so a dataset with too few of them
-    is first copied, row for row, into more.
+    is first copied, row for row, into more. A large dataset takes as many more batches as keep each
+    within ``BYTES_PER_BATCH``.
     """
     folder, rows = dataset_path(data_dir, name), read_dataset(spark, data_dir, name)
     if len(rows.inputFiles()) < batches:
@@ -34,5 +46,5 @@ def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int =
         rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / ROWS_PER_REPLAY_FILE))
         folder = new_folder(spark, f"replay-{name}")
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))
+    share = math.ceil(Files(spark, folder).size(folder) / batches)
+    return watch_folder(spark, folder, name, min(share, BYTES_PER_BATCH))

@@ -5,11 +5,17 @@ their state in the tables that they maintain instead, where an old month costs n
 row touches it.
 """
 
+import json
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.errors import LoadError
+from daybook.sources.files import Files
+from daybook.sources.parquet_table import ParquetTable
+
 
 class StreamingJob(ABC):
     """Keeps the tables in ``folder`` current.
@@ -21,6 +27,8 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self._id_without_stream = str(uuid.uuid4())
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,7 +42,7 @@ class StreamingJob(ABC):
         """Run for good at an interval like ``"1 hour"``, or without one until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            stream.writeStream.option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()
@@ -44,3 +52,23 @@ class StreamingJob(ABC):
         """Process all that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _mark_if_new(self, batch_id: int, sums: ParquetTable) -> dict[str, int] | None:
+        """The progress to commit together with a batch's sums, or ``None`` if they are in already.
+
+        Batch numbers mean something only within one checkpoint, so the mark names its stream, and
+        sums that another stream has fed raise ``LoadError``.
+        """
+        stream, progress = self._stream_id(), sums.progress()
+        if progress.keys() - {stream}:
+            raise LoadError(f"{sums.name} was filled from another checkpoint than {self._checkpoint}")
+        if batch_id < (last := progress.get(stream, -1)):
+            raise LoadError(f"{sums.name} holds batch {last}, but the checkpoint is at {batch_id}")
+        return {stream: batch_id} if batch_id > last else None
+
+    def _stream_id(self) -> str:
+        """The id that Spark gave the checkpoint, or this object's own if batches come by hand."""
+        files, metadata = Files(self.spark, self.folder), f"{self._checkpoint}/metadata"
+        if not files.exists(metadata):
+            return self._id_without_stream
+        return json.loads(files.read_text(metadata))["id"]

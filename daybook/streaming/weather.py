@@ -1,15 +1,18 @@
 """Weather tables kept current from streams of requests, responses and days."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import epoch_date, floor_div, month_code_of
+from daybook.functions.dates import SECONDS_PER_DAY, floor_div
 from daybook.functions.measures import DEFAULT_RULES, DayRules
 from daybook.plans.weather import report
-from daybook.plans.weather.history import WeatherHistory
-from daybook.schemas import BIGINT, BOOLEAN, INT, TIMESTAMP, struct
+from daybook.plans.weather.history import LocationBuckets, WeatherHistory
+from daybook.schemas import BIGINT, BOOLEAN, TIMESTAMP, struct
 from daybook.sources.parquet_table import ParquetTable
 from daybook.streaming.job import StreamingJob
+from daybook.workspace import stage
 
 OUTCOMES = struct(
     request_id=BIGINT,
@@ -18,7 +21,7 @@ OUTCOMES = struct(
     answered=BOOLEAN,
     wait_seconds=BIGINT,
     fetched_at=TIMESTAMP,
-    request_month=INT,
+    request_day=BIGINT,
 )
 
 _MICROS_PER_SECOND = 1_000_000
@@ -27,9 +30,11 @@ _MICROS_PER_SECOND = 1_000_000
 class WeatherUpsertJob(StreamingJob):
     """Merges responses into a ``WeatherHistory`` as they land."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, buckets: LocationBuckets = LocationBuckets()
+    ):
         super().__init__(spark, folder)
-        self.history = WeatherHistory(spark, folder)
+        self.history = WeatherHistory(spark, folder, buckets)
         self.history.days.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,24 +47,35 @@ class WeatherUpsertJob(StreamingJob):
 class WeatherReportJob(StreamingJob):
     """Each location's sunny, warm and extreme days, from daily rows that may come twice.
 
-    Instead of remembering every row, the job keeps a digest per location and month.
+    Instead of remembering every row, the job keeps a digest per location and month. Only the
+    locations in a batch are reported on afresh, and only their buckets are read and rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: DayRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: DayRules = DEFAULT_RULES,
+        buckets: LocationBuckets = LocationBuckets(),
+    ):
         super().__init__(spark, folder)
-        self.rules = rules
-        self.digests = ParquetTable(
-            spark, f"{folder}/digests", report.DIGESTS, partition_by=month_code_of("month_end")
-        )
-        self.reports = ParquetTable(spark, f"{folder}/report", report.REPORT)
+        self.rules, self.buckets = rules, buckets
+        table = partial(ParquetTable, spark, layout=str(buckets))
+        by_month = buckets.with_month("month_end")
+        self.digests = table(f"{folder}/digests", report.DIGESTS, partition_by=by_month)
+        self.reports = table(f"{folder}/report", report.REPORT, partition_by=buckets.bucket())
         self.reports.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.digests.merge(
-            report.month_digests(batch, self.rules),
-            lambda digests: report.merge_digests(digests, self.rules),
-        )
-        self.reports.replace(report.report_from_digests(self.digests.read(), self.rules))
+        news = stage(report.month_digests(batch, self.rules))
+        touched = self.digests.merge(news, partial(report.merge_digests, rules=self.rules))
+        buckets = set(map(self.buckets.bucket_of, touched))
+        all_months = {p for p in self.digests.partitions() if self.buckets.bucket_of(p) in buckets}
+        changed = news.select("location_id").distinct()
+        digests = self.digests.read(all_months).join(changed, "location_id", "left_semi")
+        unchanged = self.reports.read(buckets).join(changed, "location_id", "left_anti")
+        fresh = report.report_from_digests(digests, self.rules)
+        self.reports.replace_partitions(unchanged.union(fresh), buckets)
 
     def result(self) -> DataFrame:
         return self.reports.read()
@@ -71,32 +87,31 @@ class RequestOutcomesJob(StreamingJob):
     An outer join of two streams would need a watermark, and would hold back the newest requests and
     drop late responses. Here a request is stored as unanswered as soon as it is seen, and corrected
     whenever its response turns up; a response that comes first waits in the same table. The table
-    is partitioned by the month of the request, which a timely response narrows down to two at most.
+    is partitioned by the day of the request, which a timely response narrows down to one or two.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline_seconds: int = 3600):
         super().__init__(spark, folder)
         self.deadline_seconds = deadline_seconds
         self.outcomes = ParquetTable(
-            spark, f"{folder}/outcomes", OUTCOMES, partition_by=F.col("request_month")
+            spark, f"{folder}/outcomes", OUTCOMES, partition_by=F.col("request_day")
         )
         self.outcomes.ensure()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requested, fetched = F.unix_seconds("requested_at"), F.unix_seconds("fetched_at")
-        earliest = epoch_date(F.coalesce(requested, fetched - self.deadline_seconds))
-        latest = epoch_date(F.coalesce(requested, fetched))
-        months = F.array_distinct(F.transform(F.sequence(earliest, latest), month_code_of))
-        events = batch.withColumn("request_month", F.explode(months))
+        earliest = floor_div(F.coalesce(requested, fetched - self.deadline_seconds), SECONDS_PER_DAY)
+        latest = floor_div(F.coalesce(requested, fetched), SECONDS_PER_DAY)
+        events = batch.withColumn("request_day", F.explode(F.sequence(earliest, latest)))
         self.outcomes.merge(self._with_outcome(events), self._match)
 
     def result(self) -> DataFrame:
         requested = self.outcomes.read().where(F.isnotnull("requested_at"))
-        return requested.drop("fetched_at", "request_month")
+        return requested.drop("fetched_at", "request_day")
 
     def _match(self, rows: DataFrame) -> DataFrame:
         known = (F.max(name).alias(name) for name in ("location_id", "requested_at", "fetched_at"))
-        return self._with_outcome(rows.groupBy("request_month", "request_id").agg(*known))
+        return self._with_outcome(rows.groupBy("request_day", "request_id").agg(*known))
 
     def _with_outcome(self, rows: DataFrame) -> DataFrame:
         wait = F.unix_micros("fetched_at") - F.unix_micros("requested_at")

@@ -7,6 +7,7 @@ import sys
 import time
 import urllib.parse
 from dataclasses import dataclass
+from itertools import compress
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -59,3 +60,18 @@ def warm_endpoint(address: str, timeout: float) -> Answer:
 
 def dead_endpoint(address: str, timeout: float) -> Answer:
     raise ConnectionRefusedError
+
+
+def northern_outage(address: str, timeout: float) -> Answer:
+    """``warm_endpoint``, but out of reach for places at 70 degrees north."""
+    return (dead_endpoint if "latitude=70" in address else warm_endpoint)(address, timeout)
+
+
+def patchy_endpoint(address: str, timeout: float) -> Answer:
+    """``northern_outage`` without the fifth of any month, and unreadable on the equator."""
+    if "latitude=0" in address:
+        return Answer(b"<html>")
+    answer = json.load(northern_outage(address, timeout))
+    known = [not day.endswith("-05") for day in answer["daily"]["time"]]
+    daily = {name: list(compress(values, known)) for name, values in answer["daily"].items()}
+    return Answer(json.dumps(answer | {"daily": daily}).encode())

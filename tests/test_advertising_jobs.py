@@ -2,18 +2,29 @@
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.errors import LoadError
 from daybook.plans.advertising import corrections, publishing, rankings, sql, stored_totals, totals
-from daybook.sources.database import append_rows
+from daybook.plans.advertising.archive import StatisticsArchive
+from daybook.sources.catalog_table import new_namespace
+from daybook.sources.database import append_rows, read_table
 from daybook.sources.parquet_table import read_published
 from tests import odd_rows
 from tests.build import ad, frame, money, utc
 from tests.compare import assert_matches_sql, assert_same_rows, query_rows, rows_of
 
+REPORTS = {
+    "daily_totals": sql.CAMPAIGN_DAILY_TOTALS,
+    "device_clicks": sql.CAMPAIGN_DEVICE_CLICKS,
+    "most_clicked": sql.MOST_CLICKED_CAMPAIGN,
+    "most_expensive": sql.MOST_EXPENSIVE_CAMPAIGN,
+}
+
 
 @pytest.fixture
 def stats(spark):
@@ -52,8 +63,18 @@ def test_extract_loses_and_doubles_nothing(spark, source, tmp_path, readers, spl
     assert_same_rows(rows_of(extract.read()), [row[:5] for row in odd_rows.AD_STATS])
 
 
+@pytest.mark.parametrize("hot_date", ["2024-01-15", None])
+def test_a_hot_date_is_shared_among_readers(spark, database, hot_date):
+    rows = [ad(hot_date, n % 7 or None, "", n - 50, None) for n in range(600)]
+    rows += [ad(f"2024-01-{n % 30 + 1:02}", n, "", None, "1.00") for n in range(400)]
+    append_rows(frame(spark, "ad_stats", rows).drop("loaded_at").repartition(4), database, "skewed")
+    scan = read_table(spark, replace(database, readers=6), "skewed", "date")
+    shares = [count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()]
+    assert database.writers == 4 and len(shares) == 6 and max(shares) < 250
+    assert_same_rows(rows_of(scan), [row[:5] for row in rows])
+
+
 def test_an_incomplete_extract_never_becomes_current(spark, source, tmp_path, monkeypatch):
-    read_table = publishing.read_table
     monkeypatch.setattr(publishing, "read_table", lambda *table: read_table(*table).limit(5))
     with pytest.raises(LoadError, match="found 5"):
         publishing.extract_statistics(spark, source, "Statistics", str(tmp_path), "Date")
@@ -67,23 +88,57 @@ def test_publishing_after_a_stop_replaces_all_four_reports(
     with stop_at_commit():
         publishing.publish_reports(stats, str(tmp_path))
     publishing.publish_reports(stats, str(tmp_path))
-    for report, statement in {
-        "daily_totals": sql.CAMPAIGN_DAILY_TOTALS,
-        "device_clicks": sql.CAMPAIGN_DEVICE_CLICKS,
-        "most_clicked": sql.MOST_CLICKED_CAMPAIGN,
-        "most_expensive": sql.MOST_EXPENSIVE_CAMPAIGN,
-    }.items():
+    for report, statement in REPORTS.items():
         assert_matches_sql(read_published(spark, str(tmp_path / report)), statement, odd_data)
 
 
-def test_export_files_in_name_order_give_the_report_order(stats, odd_data, tmp_path):
+def test_catalog_reports_are_replaced_and_read_by_name_in_another_session(spark, stats, odd_data):
+    namespace = new_namespace(spark, "reports")
+    publishing.publish_catalog_reports(stats.union(stats), namespace)
+    publishing.publish_catalog_reports(stats, namespace)
+    for report, statement in REPORTS.items():
+        stored = spark.newSession().sql(f"SELECT * FROM {namespace}.{report}")
+        assert_matches_sql(stored, statement, odd_data)
+
+
+def test_export_files_in_name_order_give_the_report_order(spark, stats, odd_data, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
     expected = sorted(query_rows(sql.DAILY_TOTALS_SORTED_EXPORT, odd_data))
+    table, folders = f"{new_namespace(spark, 'exports')}.daily", set()
     for file_count in (12, 2):
-        (folder,) = publishing.export_daily_totals(stats, str(tmp_path), file_count).folders()
-        files = sorted(Path(folder).glob("*.parquet"))
+        folders.add(urlsplit(publishing.export_daily_totals(stats, table, file_count).folder()).path)
+        (folder,) = folders
+        files = sorted(Path(folder).rglob("*.parquet"))
         assert len(files) == file_count
         lines = [line for file in files for line in pq.read_table(file).to_pylist()]
         assert [tuple(line.values()) for line in lines] == expected
+        assert pq.read_table(folder).to_pylist() == lines
+    with pytest.raises(ValueError, match="name order"):
+        publishing.export_daily_totals(stats, table, files=100_001)
+
+
+def test_maintenance_joins_crumbs_and_expires_only_its_own_superseded_files(
+    spark, tmp_path, stop_at_commit
+):
+    old = [ad("2001-01-01", 1, "", 1, None), ad("2024-01-01", 1, "", 2, None)] * 2
+    late = [ad("2024-01-02", 1, " x", 3, None), ad(None, None, None, None, None)]
+    archive = StatisticsArchive(spark, str(tmp_path))
+    for number, rows in [(1, old), (2, late), (2, late)]:
+        archive.load(frame(spark, "ad_stats", rows), number)
+    untouched = archive.table.folders({"200101", "0"})
+
+    with stop_at_commit():
+        archive.maintain(expire=True)
+    assert_same_rows(rows_of(archive.table.read()), old + late)
+    superseded = archive.maintain()
+    assert len(superseded) == 3
+    assert StatisticsArchive(spark, str(tmp_path)).maintain(expire=True) == superseded
+
+    assert archive.maintain(expire=True) == archive.maintain(expire=True) == []
+    assert archive.table.folders({"200101", "0"}) == untouched
+    files = list(tmp_path.rglob("*.parquet"))
+    assert (len(files), sum(pq.read_metadata(file).num_rows for file in files)) == (3, 6)
+    assert_same_rows(rows_of(archive.table.read()), old + late)
 
 
 def test_corrections_in_any_order_give_the_same_figures(spark, stats, odd_data, tmp_path):

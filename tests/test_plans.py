@@ -23,7 +23,7 @@ SHUFFLE_BUDGETS = {
     "campaign_rolling_totals": 2,
     "campaign_spend_outliers": 2,
     "sunny_warm_day_counts": 2,
-    "hottest_days": 2,
+    "hottest_days": 1,
     "hot_and_windy_days": 2,
     "warm_spells": 2,
     "weather_report_backfill": 2,
@@ -32,6 +32,13 @@ SHUFFLE_BUDGETS = {
     "frame_date_labels": 0,
 }
 
+# These join their ranks back to the rows. If the ranks are too many to broadcast, both sides move.
+BUDGETS_WITHOUT_BROADCASTS = SHUFFLE_BUDGETS | {
+    "monthly_click_rank": 7,
+    "monthly_cost_dense_rank": 7,
+    "top_campaigns_by_device": 5,
+}
+
 
 def executed_plan(result) -> str:
     result.collect()
@@ -52,10 +59,15 @@ def tiny_skew_thresholds(configure):
 
 
 @pytest.mark.parametrize("name", SHUFFLE_BUDGETS)
-def test_report_scans_once_in_the_jvm_and_never_in_one_task(spark, small_data, name):
+@pytest.mark.parametrize("broadcasts", [True, False], ids=["small", "large"])
+def test_report_scans_once_in_the_jvm_and_never_in_one_task(
+    spark, small_data, configure, name, broadcasts
+):
+    configure({} if broadcasts else {"spark.sql.autoBroadcastJoinThreshold": -1})
+    budgets = SHUFFLE_BUDGETS if broadcasts else BUDGETS_WITHOUT_BROADCASTS
     plan = executed_plan(QUERIES[name](spark, small_data))
     assert plan.count("FileScan") == 1
-    assert len(re.findall(r"- Exchange ", plan)) <= SHUFFLE_BUDGETS[name]
+    assert len(re.findall(r"- Exchange ", plan)) <= budgets[name]
     assert not re.search("Python|Pandas|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
@@ -77,6 +89,12 @@ def test_top_days_are_cut_before_they_are_brought_together(spark, small_data):
     assert "DataFilters: [((temperature_2m_max" in plan
 
 
+@pytest.mark.parametrize("name", ["hottest_days", "windiest_days", "top_day_candidates", "extreme_days"])
+def test_top_days_are_cut_before_the_first_shuffle(spark, small_data, name):
+    before_first_shuffle = executed_plan(QUERIES[name](spark, small_data)).rpartition("Exchange")[2]
+    assert re.search(r"WindowGroupLimit .*dense_rank.*3, Partial", before_first_shuffle)
+
+
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, tiny_skew_thresholds):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS g", "id")
     rows = rows.withColumn("padding", F.when(F.col("g") == 0, F.md5(F.col("id").cast("string"))))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.errors import LoadError
-from daybook.streaming import sql
+from daybook.streaming import files, sql
 from daybook.streaming.advertising import DailyTotalsJob, MonthlyLeadersJob, SlidingClicksJob
 from daybook.streaming.files import replay_dataset, watch_folder
 from daybook.streaming.weather import (
@@ -17,7 +17,7 @@ from daybook.streaming.weather import (
     request_events,
 )
 from tests import odd_rows
-from tests.build import ad, frame, money, response, utc, write_rows
+from tests.build import ad, frame, money, response, utc, weather, write_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 REQUESTS_AND_RESPONSES = ["weather_requests", "weather_responses"]
@@ -32,7 +32,7 @@ JOBS = {
 
 
 def watch(spark, inbox, datasets):
-    streams = [watch_folder(spark, str(inbox / name), name, files_per_batch=1) for name in datasets]
+    streams = [watch_folder(spark, str(inbox / name), name, bytes_per_batch=1) for name in datasets]
     return request_events(*streams) if len(streams) > 1 else streams[0]
 
 
@@ -93,6 +93,28 @@ def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, tmp_path):
         job.apply(batch, 0)
 
 
+def test_a_new_checkpoint_on_a_table_that_holds_batch_zero_is_refused(spark, tmp_path):
+    rows = [ad("2024-01-01", 1, "", 9, "9.00")]
+    write_rows(tmp_path / "ad_stats" / "0.parquet", "ad_stats", rows)
+    first, second = (DailyTotalsJob(spark, str(tmp_path / name)) for name in ("first", "second"))
+    first.catch_up(watch(spark, tmp_path, ["ad_stats"]))
+    second.totals = first.totals
+    with pytest.raises(LoadError, match="another checkpoint"):
+        second.apply(frame(spark, "ad_stats", rows), 0)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        second.catch_up(watch(spark, tmp_path, ["ad_stats"]))
+
+
+def test_a_batch_of_one_place_rewrites_one_bucket_of_the_report(spark, tmp_path):
+    job = WeatherReportJob(spark, str(tmp_path))
+    job.apply(frame(spark, "daily_weather", [weather(n, "2024-01-01", 0) for n in range(40)]), 0)
+    before = set(job.reports.folders())
+    job.apply(frame(spark, "daily_weather", [weather(7, "2024-02-01", 0)]), 1)
+    assert (len(before), len(before & set(job.reports.folders()))) == (4, 3)
+    sunny_days = dict(rows_of(job.result().select("location_id", "sunny_days")))
+    assert sunny_days == dict.fromkeys(range(40), 1) | {7: 2}
+
+
 def test_a_file_counts_however_old_it_is_on_arrival(spark, tmp_path):
     job, rows = DailyTotalsJob(spark, str(tmp_path / "job")), [ad("2024-01-01", 1, "", 9, None)]
     for name, written in [("new", "2024-06-01"), ("old", "2020-01-01")]:
@@ -126,3 +148,17 @@ def test_a_replay_brings_every_row_in_several_batches(spark, odd_data, tmp_path)
     Counting(spark, str(tmp_path)).catch_up(replay_dataset(spark, odd_data, "ad_stats"))
     assert len(sizes) == 3
     assert sum(sizes) == len(odd_rows.AD_STATS)
+
+
+def test_a_table_of_several_files_is_replayed_in_place_in_bounded_batches(
+    spark, tmp_path, monkeypatch
+):
+    for part in range(5):
+        file = tmp_path / "ad_stats.parquet" / f"{part}.parquet"
+        write_rows(file, "ad_stats", odd_rows.AD_STATS[part::5])
+    monkeypatch.setattr(files, "BYTES_PER_BATCH", 100)
+    monkeypatch.delattr(files, "new_folder")
+    job = DailyTotalsJob(spark, str(tmp_path / "job"))
+    totals = job.catch_up(replay_dataset(spark, str(tmp_path), "ad_stats"))
+    assert list(job.totals.progress().values()) == [4]
+    assert_matches_sql(totals, sql.STREAM_CAMPAIGN_DAILY_TOTALS, str(tmp_path))

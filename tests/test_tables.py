@@ -1,6 +1,7 @@
 """Loading into folders, the catalog and a database."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from daybook.errors import LoadError, TableMissingError
 from daybook.schemas import BIGINT, DATE, DOUBLE, STRING, struct
 from daybook.sources import database as database_module
 from daybook.sources.catalog_table import CatalogTable
-from daybook.sources.database import Database, DatabaseTable, transaction
+from daybook.sources.database import Database, DatabaseTable, session_database, transaction
 from daybook.sources.files import Files
 from daybook.sources.parquet_table import ParquetTable
 from tests.build import day, frame
@@ -24,6 +25,11 @@ OLD = [(1, day("2024-03-10"), 0.1, "тихо "), (2, day("1969-12-31"), None, No
 NEW = [(2, day("2024-11-03"), 1 / 3, ""), (3, day("2024-11-03"), -4.0, "b")]
 
 
+@pytest.fixture(params=[False, True], ids=["copied", "renamed"])
+def swapping(request, database):
+    return replace(database, swap_by_rename=request.param)
+
+
 @pytest.fixture(params=["folder", "catalog", "database"])
 def table(request, spark, tmp_path):
     if request.param == "folder":
@@ -81,6 +87,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, by_id):
     assert_same_rows(rows_of(by_id.read()), OLD + NEW)
 
 
+def test_an_upsert_split_over_tasks_keeps_the_newest_row_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.sources.parquet_table.ROWS_PER_UPSERT_TASK", 10)
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, KEY, partition_by=F.month("date"))
+    date = day("2024-01-01")
+    table.upsert(frame(spark, DDL, [(n, date, 20.0, "stored") for n in range(40)]), ["value"])
+    table.upsert(frame(spark, DDL, [(n, date, n + 0.5, "new") for n in range(10, 50)] * 2), ["value"])
+    assert [row[-1] for row in sorted(rows_of(table.read()))] == ["stored"] * 20 + ["new"] * 30
+
+
 def test_a_merge_can_empty_a_partition_but_not_write_into_another(spark, by_id):
     changes = frame(spark, DDL, NEW[:1])
     with pytest.raises(LoadError, match="partitions that are to stay"):
@@ -133,10 +148,10 @@ def test_a_new_file_never_replaces_an_existing_one(spark, tmp_path):
     assert Files(spark, path).read_text(path) == Path(path).read_text("utf-8") == "первый"
 
 
-def test_the_database_still_enforces_the_key_after_a_load(spark, database):
-    DatabaseTable(spark, database, 'my.odd "name"', SCHEMA, KEY).replace(frame(spark, DDL, OLD))
+def test_the_database_still_enforces_the_key_after_a_load(spark, swapping):
+    DatabaseTable(spark, swapping, 'my.odd "name"', SCHEMA, KEY).replace(frame(spark, DDL, OLD))
     name = database_module.quote_table('my.odd "name"')
-    with pytest.raises(Py4JJavaError, match="duplicate key"), transaction(spark, database) as sql:
+    with pytest.raises(Py4JJavaError, match="duplicate key"), transaction(spark, swapping) as sql:
         sql.execute(f"INSERT INTO {name} SELECT * FROM {name}")
 
 
@@ -146,8 +161,8 @@ def test_a_similar_name_does_not_pass_for_the_table(spark, database):
     assert not DatabaseTable(spark, database, "daily_weather", SCHEMA, KEY).exists()
 
 
-def test_a_database_load_survives_resent_rows_and_refuses_lost_ones(spark, database, monkeypatch):
-    table, append = DatabaseTable(spark, database, "days", SCHEMA, KEY), database_module.append_rows
+def test_a_database_load_survives_resent_rows_and_refuses_lost_ones(spark, swapping, monkeypatch):
+    table, append = DatabaseTable(spark, swapping, "days", SCHEMA, KEY), database_module.append_rows
 
     monkeypatch.setattr(database_module, "append_rows", lambda r, *to: append(r.union(r), *to))
     table.replace(frame(spark, DDL, OLD))
@@ -157,10 +172,27 @@ def test_a_database_load_survives_resent_rows_and_refuses_lost_ones(spark, datab
         table.replace(frame(spark, DDL, NEW))
 
     assert_same_rows(rows_of(table.read()), OLD)
-    with transaction(spark, database) as sql:
+    with transaction(spark, swapping) as sql:
         assert sql.first_row("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == ["1"]
 
 
+def test_four_writers_load_the_database_that_the_session_names(spark, database, configure):
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    settings = {"url": database.url, "writers": "4", "driver": driver}
+    configure({f"spark.daybook.jdbc.{name}": value for name, value in settings.items()})
+    rows = [(n, day("2024-01-01"), n / 7, None) for n in range(2000)]
+    with session_database(spark) as named:
+        assert named == Database(database.url, {"driver": driver}, writers=4)
+        DatabaseTable(spark, named, "days", SCHEMA, KEY).replace(frame(spark, DDL, rows).repartition(4))
+    assert_same_rows(rows_of(DatabaseTable(spark, database, "days", SCHEMA, KEY, "date").read()), rows)
+
+
+def test_a_named_jdbc_class_is_loaded_before_connecting(spark, database):
+    missing = replace(database, properties={"driver": "no.such.Class"})
+    with pytest.raises(Py4JJavaError, match="ClassNotFound"), transaction(spark, missing):
+        pass
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(Database("jdbc:x", {"password": "not-a-secret"}))

@@ -1,13 +1,17 @@
 """What the weather jobs store and set aside, and how they bear reruns."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.errors import LoadError
 from daybook.functions.measures import DayRules
 from daybook.plans.weather import extremes, frames, ingest, loading, queries, sql
 from daybook.plans.weather.days import day_counts, distinct_days
-from daybook.plans.weather.history import WeatherHistory
+from daybook.plans.weather.history import LocationBuckets, WeatherHistory
 from daybook.plans.weather.job import refresh_weather, run_weather_job
+from daybook.plans.weather.repair import repair_history, repairable_history
 from daybook.plans.weather.report import month_end_reports, summarise
 from daybook.schemas import DAY_KEY
 from daybook.sources.fetch import FetchPolicy
@@ -16,7 +20,7 @@ from daybook.sources.service import HttpService, RecordedService
 from tests import odd_rows
 from tests.build import NAN, day, frame, location, response, series, utc, weather, write_datasets
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.services import dead_endpoint, warm_endpoint
+from tests.services import dead_endpoint, northern_outage, patchy_endpoint, warm_endpoint
 
 UNSOUND = {
     4: "no_axis",
@@ -33,6 +37,8 @@ UNSOUND = {
     20: "length_mismatch",
 }
 
+NO_WAITING = FetchPolicy(backoff_factor=0, max_concurrent_calls=2)
+
 
 @pytest.fixture
 def odd(spark):
@@ -106,7 +112,7 @@ def test_a_scheduled_refresh_reuses_its_hour_and_survives_an_outage(spark, tmp_p
     def refresh(endpoint, now):
         service = HttpService("https://weather.invalid", open_url=endpoint)
         policy = FetchPolicy(backoff_factor=0, max_concurrent_calls=1)
-        return refresh_weather(places, service, target, str(tmp_path), utc(now), policy=policy)
+        return refresh_weather(places, target, str(tmp_path), service, utc(now), policy=policy)
 
     run = refresh(warm_endpoint, "2024-04-30 06:05")
     assert rows_of(run.status()) == [(1, 1, 200, "sound", 62, day("2024-02-29"), day("2024-04-30"))]
@@ -118,6 +124,78 @@ def test_a_scheduled_refresh_reuses_its_hour_and_survives_an_outage(spark, tmp_p
     assert target.read().count() == 62
 
 
+def test_a_rerun_after_an_outage_calls_only_the_failed_locations(spark, tmp_path):
+    places = frame(spark, "locations", [location(1), location(2, 70.0), location(3, 70.0)])
+    target = loading.daily_table(spark, str(tmp_path / "days"))
+
+    def refresh(endpoint, now):
+        service = HttpService(open_url=endpoint)
+        return refresh_weather(places, target, str(tmp_path), service, utc(now), policy=NO_WAITING)
+
+    with pytest.raises(LoadError, match="only 1 of 3 locations"):
+        refresh(northern_outage, "2024-04-30 07:05")
+    calls = refresh(warm_endpoint, "2024-04-30 07:20").outcomes
+    assert sorted(rows_of(calls)) == [(1, 1, 200, "sound"), (2, 7, 200, "sound"), (3, 7, 200, "sound")]
+    assert target.read().count() == 3 * 62
+
+
+def test_live_refreshes_replace_one_table_with_the_days_up_to_today(spark, tmp_path):
+    began = dt.datetime.now(dt.timezone.utc).date()
+    for place in (1, 2):
+        data_dir = write_datasets(tmp_path / str(place), {"locations": [location(place)]})
+        queries.weather_live_refresh(spark, data_dir, HttpService(open_url=warm_endpoint))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    days = read_published(spark, f"{warehouse}/daybook/weather/daily_weather")
+    ((place, last_day),) = rows_of(days.groupBy("location_id").agg(F.max("date")))
+    assert place == 2 and began <= last_day <= dt.datetime.now(dt.timezone.utc).date()
+
+
+def test_repair_inserts_what_arrives_and_accounts_for_the_rest(spark, tmp_path, stop_at_commit):
+    places = [location(1), location(2, 70.0), location(3, 0.0), location(4, None)]
+    stored = [weather(1, "2024-01-03", high=NAN)] * 2 + [weather(9, "2020-01-01")]
+    target = repairable_history(spark, str(tmp_path / "days"), frame(spark, "daily_weather", stored))
+    first, last = day("2024-01-02"), day("2024-01-06")
+
+    def repair(endpoint):
+        asked, service = frame(spark, "locations", places), HttpService(open_url=endpoint)
+        return repair_history(asked, first, last, service, target, str(tmp_path), NO_WAITING)
+
+    def table(name, *columns):
+        return sorted(rows_of(read_published(spark, str(tmp_path / name)).select(*columns)))
+
+    with stop_at_commit():
+        repair(patchy_endpoint)
+    assert repair(patchy_endpoint) == 3
+    assert table("days", "location_id", F.day("date"), "temperature_2m_max", "inserted") == [
+        (1, 2, 2.0, True),
+        (1, 3, None, False),
+        (1, 4, 4.0, True),
+        (1, 6, 6.0, True),
+        (9, 1, 15.0, False),
+    ]
+    rejected = table("rejected", "location_id", "attempts", "verdict")
+    assert rejected == [(2, 12, "not_fetched"), (3, 2, "not_parsed")]
+    assert table("absent", "location_id", "day_count") == [(1, 1), (2, 5), (3, 5)]
+    assert (repair(warm_endpoint), repair(dead_endpoint)) == (11, 0)
+    assert table("absent", "location_id") == table("rejected", "location_id") == []
+
+
+def test_decoding_and_replacing_set_the_unusable_responses_aside(spark, odd, tmp_path):
+    def set_aside(name):
+        rows = read_published(spark, str(tmp_path / name)).select("request_id", "verdict")
+        return dict(rows_of(rows))
+
+    target = loading.daily_table(spark, str(tmp_path / "days"))
+    loading.replace_from_responses(odd("weather_responses"), target, str(tmp_path / "replacing"))
+    assert set_aside("replacing") == UNSOUND
+
+    hourly = series("2024-01-01", [1.0], interval_seconds=3600, time_start=0, time_end=3600)
+    daily = [series("2024-01-01", [1.0]), hourly, None, series("2024-01-01", [1.0], variables=[])]
+    rows = [response(n, 1, "2024-02-01", one, offset=None) for n, one in enumerate(daily)]
+    ingest.decode_series(frame(spark, "weather_responses", rows * 2), str(tmp_path / "decoding"))
+    assert set_aside("decoding") == {2: "no_axis", 3: "bad_variables"}
+
+
 def test_validation_quarantines_whole_responses_even_when_it_fails(spark, odd, tmp_path):
     with pytest.raises(LoadError, match=f"{len(UNSOUND)} responses are unsound"):
         ingest.validate_responses(odd("weather_responses"), str(tmp_path), strict=True)
@@ -178,6 +256,28 @@ def test_history_is_the_same_after_stops_reruns_and_batches_out_of_order(
     assert_same_rows(rows_of(set_aside), list(UNSOUND.items()))
 
 
+def test_ten_years_of_one_place_are_decoded_once_and_leave_other_buckets_alone(spark, tmp_path):
+    history = WeatherHistory(spark, str(tmp_path))
+    history.start_from(frame(spark, "daily_weather", [weather(n, "2020-01-01") for n in range(40)]))
+    before, reads = set(history.days.folders()), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    decade = [response(1, 7, "2024-01-01", series("2014-01-01", [9.0] * 3652))]
+    responses = frame(spark, "weather_responses", decade)
+    history.merge(responses.mapInArrow(counted, responses.schema))
+
+    assert (len(before), len(before & set(history.days.folders()))) == (4, 3)
+    assert history.read().count() == 39 + 3652
+    # One read decodes the days, and the other looks for responses to set aside.
+    assert reads.value == 2
+    with pytest.raises(LoadError, match="4 location buckets"):
+        WeatherHistory(spark, str(tmp_path), LocationBuckets(8)).merge(responses)
+
+
 def test_revisions_of_a_hot_location_are_stitched_across_slices(spark, tmp_path, many_partitions):
     def answer(n, place):
         """Days that never change, always do, change rarely, and return to an earlier value."""
