@@ -4,12 +4,14 @@ Left to itself ``from_json`` accepts single quotes, ignores whatever follows the
 reads any value into a string field. Each of those would let a damaged reply pass for a good one.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from daybook.functions.measures import typed_measure
-from daybook.schemas import DATE, MEASURES, RESPONSE, RESPONSE_METADATA, STRING, struct
+from daybook.schemas import BOOLEAN, DATE, MEASURES, RESPONSE, RESPONSE_METADATA, STRING, struct
 from daybook.sources.responses import lists_verdict, measure_lists, verdict
 
 _MALFORMED = "_malformed"
@@ -21,10 +23,13 @@ _STRICT = {
 
 # Text fields are read as variants, which remember the JSON type that they came with.
 _TEXT_FIELDS = [field.name for field in RESPONSE if field.dataType == STRING]
-_READ_AS = struct(
-    **{f.name: VariantType() if f.name in _TEXT_FIELDS else f.dataType for f in RESPONSE},
-    **{_MALFORMED: STRING},
-)
+_FIELDS = {f.name: VariantType() if f.name in _TEXT_FIELDS else f.dataType for f in RESPONSE}
+
+# A body is parsed as the first of two array elements. No body can know the name that marks the
+# second, so that one turns up in its place only if the body is exactly one value.
+_MARK = f"end_{uuid.uuid4().hex}"
+_OPENING, _CLOSING = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}]}}'
+_ENVELOPE = struct(**{_MARK: ArrayType(struct(**_FIELDS, **{_MARK: BOOLEAN})), _MALFORMED: STRING})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -34,8 +39,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     of their declared type. If not, the other new columns are null. A ``location_id`` in the body is
     checked like any field but never used: the row knows whom the call was for.
     """
-    fields = F.col("_fields")
-    fits = fields.isNotNull() & fields[_MALFORMED].isNull() & _is_one_value(F.col("body"))
+    elements = F.col("_envelope")[_MARK]
+    fields, is_one_value = F.get(elements, 0), F.get(elements, 1)[_MARK].isNotNull()
+    fits = is_one_value & fields.isNotNull() & F.col("_envelope")[_MALFORMED].isNull()
     for name in _TEXT_FIELDS:
         fits &= fields[name].isNull() | F.schema_of_variant(fields[name]).isin("STRING", "VOID")
 
@@ -43,11 +49,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         found = fields[name].cast("string") if name in _TEXT_FIELDS else fields[name]
         return F.when(F.col("parsed"), found)
 
+    wrapped = F.concat(F.lit(_OPENING), "body", F.lit(_CLOSING))
     return (
-        replies.withColumn("_fields", F.from_json("body", _READ_AS, _STRICT))
+        replies.withColumn("_envelope", F.from_json(wrapped, _ENVELOPE, _STRICT))
         .withColumn("parsed", fits)
         .withColumns({name: value(name) for name in (*RESPONSE_METADATA, "daily")})
-        .drop("_fields")
+        .drop("_envelope")
     )
 
 
@@ -74,10 +81,3 @@ def listed_days(sound: DataFrame, *carry: str) -> DataFrame:
 def _unless_unread(found: Column) -> Column:
     unread = F.when(~F.col("fetched"), "not_fetched").when(~F.col("parsed"), "not_parsed")
     return unread.otherwise(found)
-
-
-def _is_one_value(text: Column) -> Column:
-    """Whether ``text`` makes one element of a JSON array, and leaves it open for a second."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
