@@ -29,7 +29,7 @@ def weighted_quantiles(
         return lists.sortWithinPartitions(*by).mapInArrow(thin, lists.schema.toNullable())
 
     per_task = summarise(rows.select(*by, *(F.array(c).alias(c) for c in ("value", "weight"))))
-    dealt = per_task.withColumn("_merger", F.pmod(F.hash("value"), F.lit(MERGERS_PER_GROUP)))
+    dealt = per_task.withColumn("_merger", F.spark_partition_id() % MERGERS_PER_GROUP)
     merged = summarise(dealt.repartition(*by, "_merger").drop("_merger"))
 
     group = Window.partitionBy(*by)
