@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("--locations", help="Parquet path of the locations")
     places.add_argument("--place", nargs=2, type=float, metavar=("LATITUDE", "LONGITUDE"))
     service = weather.add_mutually_exclusive_group()
-    service.add_argument("--service-url", default=DEFAULT_URL, help="endpoint of the weather service")
+    service.add_argument("--service-url", default=DEFAULT_URL, help="endpoint of the service")
     service.add_argument("--replies", help="Parquet path of recorded replies")
     target = weather.add_mutually_exclusive_group(required=True)
     target.add_argument("--target", help="folder of the daily table")

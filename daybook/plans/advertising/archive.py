@@ -20,7 +20,7 @@ def load_number(borders: Sequence[dt.datetime]) -> Column:
 
 
 class StatisticsArchive:
-    """A load only adds files, so late rows leave crumbs in closed months until ``maintain`` runs."""
+    """A load only adds files, so late rows leave crumbs in closed months for ``maintain``."""
 
     def __init__(self, spark: SparkSession, path: str):
         month = month_code_of("date")

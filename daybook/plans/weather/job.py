@@ -114,9 +114,10 @@ def recovery_report(first: WeatherRun, rerun: WeatherRun) -> DataFrame:
     """Whether each location was ``loaded`` at once, ``recovered`` by the rerun, or ``failed``."""
     is_sound = F.col("verdict") == SOUND
     outcome = F.when(F.col("at_once"), "loaded").when(is_sound, "recovered").otherwise("failed")
+    before = first.outcomes.select("location_id", is_sound.alias("at_once"))
     return (
         rerun.status()
-        .join(first.outcomes.select("location_id", is_sound.alias("at_once")), "location_id", "left")
+        .join(before, "location_id", "left")
         .select(
             "location_id",
             F.col("attempts").alias("calls"),

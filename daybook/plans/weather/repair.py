@@ -42,10 +42,10 @@ def repair_history(
 ) -> int:
     """Request the days from ``first`` to ``last`` that ``target`` lacks, and add those received.
 
-    Returns their number. Under ``folder`` the calls land in ``replies``, the table ``rejected`` gets
-    the failed and unreadable ones with their ``verdict``, and ``absent`` the ranges still missing.
-    Locations without a place on Earth are not asked for. A rerun starts from what is stored and
-    landed, so it loses and doubles nothing.
+    Returns their number. Under ``folder`` the calls land in ``replies``, the table ``rejected``
+    gets the failed and unreadable ones with their ``verdict``, and ``absent`` the ranges still
+    missing. Locations without a place on Earth are not asked for. A rerun starts from what is
+    stored and landed, so it loses and doubles nothing.
     """
     target.ensure()
     places, stored = locations.where(has_coordinates()), target.read()

@@ -143,7 +143,8 @@ both_runs AS (
            least(min(attempt) FILTER (status = 200 AND attempt > made), made + 6)) AS attempt
   FROM first_run LEFT JOIN judged USING (location_id) GROUP BY location_id, loaded, made)
 SELECT location_id, attempt AS calls, status AS last_status,
-       CASE WHEN loaded THEN 'loaded' WHEN days IS NULL THEN 'failed' ELSE 'recovered' END AS outcome,
+       CASE WHEN loaded THEN 'loaded' WHEN days IS NULL THEN 'failed'
+            ELSE 'recovered' END AS outcome,
        coalesce(days, 0) AS stored_days
 FROM both_runs LEFT JOIN judged USING (location_id, attempt)
 """

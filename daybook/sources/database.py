@@ -165,9 +165,9 @@ def read_table(
 ) -> DataFrame:
     """Scan a table, in parallel over ranges of the number or date column ``split_by``.
 
-    A value, or null, that has more rows than one reader's share is taken out of the ranges. Its rows
-    are divided among readers of their own by the remainders of the table's integer columns. Each
-    row is read exactly once, provided that the table does not change meanwhile.
+    A value, or null, that has more rows than one reader's share is taken out of the ranges. Its
+    rows are divided among readers of their own by the remainders of the table's integer columns.
+    Each row is read exactly once, provided that the table does not change meanwhile.
     """
     source, options = quote_table(table), {"fetchsize": str(ROWS_PER_TRIP), **database.properties}
     whole = spark.read.jdbc(database.url, source, properties=options)
@@ -198,10 +198,9 @@ def read_table(
 def _is_one_of(column: StructField, values: Sequence[str | None]) -> str:
     """A condition on a number or date column that is true or false, never unknown."""
     name, mark = quote(column.name), "" if isinstance(column.dataType, NumericType) else "'"
-    tests = (
-        f"{name} IS NULL" if value is None else f"{name} IS NOT NULL AND {name} = {mark}{value}{mark}"
-        for value in values
-    )
+    tests = [f"{name} IS NOT NULL AND {name} = {mark}{value}{mark}" for value in values if value]
+    if None in values:
+        tests.append(f"{name} IS NULL")
     return f"({' OR '.join(tests) or '1 = 0'})"
 
 

@@ -86,7 +86,8 @@ def land_calls(
 ) -> DataFrame:
     """Call for the requests that ``folder`` has not settled; return each one's newest ``OUTCOME``.
 
-    Any landed outcome settles a request. Given a ``judge`` that adds verdicts, only a sound one does.
+    Any landed outcome settles a request. Given a ``judge`` that adds verdicts, only a sound one
+    does.
     """
     spark, key = requests.sparkSession, list(key)
     schema = struct(**{name: requests.schema[name].dataType for name in key}, **OUTCOME)

@@ -98,7 +98,9 @@ class ParquetTable(Table):
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows."""
         current = self._current().folders
-        return self._paths([f for f in current if partitions is None or _partition_in(f) in partitions])
+        if partitions is not None:
+            current = [folder for folder in current if _partition_in(folder) in partitions]
+        return self._paths(current)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""

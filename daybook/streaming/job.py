@@ -61,7 +61,7 @@ class StreamingJob(ABC):
         """
         stream, progress = self._stream_id(), sums.progress()
         if progress.keys() - {stream}:
-            raise LoadError(f"{sums.name} was filled from another checkpoint than {self._checkpoint}")
+            raise LoadError(f"{sums.name} was filled from another checkpoint than this one")
         if batch_id < (last := progress.get(stream, -1)):
             raise LoadError(f"{sums.name} holds batch {last}, but the checkpoint is at {batch_id}")
         return {stream: batch_id} if batch_id > last else None

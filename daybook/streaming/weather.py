@@ -100,8 +100,10 @@ class RequestOutcomesJob(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requested, fetched = F.unix_seconds("requested_at"), F.unix_seconds("fetched_at")
-        earliest = floor_div(F.coalesce(requested, fetched - self.deadline_seconds), SECONDS_PER_DAY)
-        latest = floor_div(F.coalesce(requested, fetched), SECONDS_PER_DAY)
+        earliest, latest = (
+            floor_div(F.coalesce(requested, fetched - wait), SECONDS_PER_DAY)
+            for wait in (self.deadline_seconds, 0)
+        )
         events = batch.withColumn("request_day", F.explode(F.sequence(earliest, latest)))
         self.outcomes.merge(self._with_outcome(events), self._match)
 

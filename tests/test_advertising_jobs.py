@@ -106,7 +106,8 @@ def test_export_files_in_name_order_give_the_report_order(spark, stats, odd_data
     expected = sorted(query_rows(sql.DAILY_TOTALS_SORTED_EXPORT, odd_data))
     table, folders = f"{new_namespace(spark, 'exports')}.daily", set()
     for file_count in (12, 2):
-        folders.add(urlsplit(publishing.export_daily_totals(stats, table, file_count).folder()).path)
+        export = publishing.export_daily_totals(stats, table, file_count)
+        folders.add(urlsplit(export.folder()).path)
         (folder,) = folders
         files = sorted(Path(folder).rglob("*.parquet"))
         assert len(files) == file_count

@@ -89,7 +89,9 @@ def test_top_days_are_cut_before_they_are_brought_together(spark, small_data):
     assert "DataFilters: [((temperature_2m_max" in plan
 
 
-@pytest.mark.parametrize("name", ["hottest_days", "windiest_days", "top_day_candidates", "extreme_days"])
+@pytest.mark.parametrize(
+    "name", ["hottest_days", "windiest_days", "top_day_candidates", "extreme_days"]
+)
 def test_top_days_are_cut_before_the_first_shuffle(spark, small_data, name):
     before_first_shuffle = executed_plan(QUERIES[name](spark, small_data)).rpartition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .*dense_rank.*3, Partial", before_first_shuffle)

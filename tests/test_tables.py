@@ -92,7 +92,8 @@ def test_an_upsert_split_over_tasks_keeps_the_newest_row_of_each_key(spark, tmp_
     table = ParquetTable(spark, str(tmp_path), SCHEMA, KEY, partition_by=F.month("date"))
     date = day("2024-01-01")
     table.upsert(frame(spark, DDL, [(n, date, 20.0, "stored") for n in range(40)]), ["value"])
-    table.upsert(frame(spark, DDL, [(n, date, n + 0.5, "new") for n in range(10, 50)] * 2), ["value"])
+    changes = [(n, date, n + 0.5, "new") for n in range(10, 50)]
+    table.upsert(frame(spark, DDL, changes * 2), ["value"])
     assert [row[-1] for row in sorted(rows_of(table.read()))] == ["stored"] * 20 + ["new"] * 30
 
 
@@ -183,8 +184,9 @@ def test_four_writers_load_the_database_that_the_session_names(spark, database,
     rows = [(n, day("2024-01-01"), n / 7, None) for n in range(2000)]
     with session_database(spark) as named:
         assert named == Database(database.url, {"driver": driver}, writers=4)
-        DatabaseTable(spark, named, "days", SCHEMA, KEY).replace(frame(spark, DDL, rows).repartition(4))
-    assert_same_rows(rows_of(DatabaseTable(spark, database, "days", SCHEMA, KEY, "date").read()), rows)
+        table = DatabaseTable(spark, named, "days", SCHEMA, KEY, split_by="date")
+        table.replace(frame(spark, DDL, rows).repartition(4))
+    assert_same_rows(rows_of(table.read()), rows)
 
 
 def test_a_named_jdbc_class_is_loaded_before_connecting(spark, database):

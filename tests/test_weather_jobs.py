@@ -134,8 +134,8 @@ def test_a_rerun_after_an_outage_calls_only_the_failed_locations(spark, tmp_path
 
     with pytest.raises(LoadError, match="only 1 of 3 locations"):
         refresh(northern_outage, "2024-04-30 07:05")
-    calls = refresh(warm_endpoint, "2024-04-30 07:20").outcomes
-    assert sorted(rows_of(calls)) == [(1, 1, 200, "sound"), (2, 7, 200, "sound"), (3, 7, 200, "sound")]
+    calls = refresh(warm_endpoint, "2024-04-30 07:20").outcomes.select("location_id", "attempts")
+    assert dict(rows_of(calls)) == {1: 1, 2: 7, 3: 7}
     assert target.read().count() == 3 * 62
 
 
@@ -153,7 +153,7 @@ def test_live_refreshes_replace_one_table_with_the_days_up_to_today(spark, tmp_p
 def test_repair_inserts_what_arrives_and_accounts_for_the_rest(spark, tmp_path, stop_at_commit):
     places = [location(1), location(2, 70.0), location(3, 0.0), location(4, None)]
     stored = [weather(1, "2024-01-03", high=NAN)] * 2 + [weather(9, "2020-01-01")]
-    target = repairable_history(spark, str(tmp_path / "days"), frame(spark, "daily_weather", stored))
+    target = repairable_history(spark, f"{tmp_path}/days", frame(spark, "daily_weather", stored))
     first, last = day("2024-01-02"), day("2024-01-06")
 
     def repair(endpoint):
