@@ -7,9 +7,14 @@ distance, so a search crosses a border only from that close to it.
 The top of the tree is drawn from a sample and its leaves are shards. A fingerprint has one home
 shard and visits every later shard that its ball overlaps. Each task grows the rest of the tree over
 one shard and searches it. The sample affects only the balance, never the links.
+
+Visits multiply with every level. So beyond a few shards there is one tree for each of
+``radius + 1`` bands of bits, whose first levels measure distance within that band only. A close
+pair is equal in some band and stays together there unaided, so only the levels below need to
+overlap.
 """
 
-import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,75 +22,100 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.llm.arrays import mix
+from daybook.llm.arrays import mix, owners, ranges
 from daybook.operators.components import least_reachable
 from daybook.schemas import BIGINT, BOOLEAN, struct
 
 SHARD_SIZE = 1 << 18
+ALL_BITS = (1 << 64) - 1
 
 _SMALLEST_SHARD = 1 << 10
+_SHARDS_OF_ONE_TREE = 16
 _SAMPLED_PER_SHARD = 128
+_LARGEST_SAMPLE = 1 << 22
 _VISITORS_PER_RESIDENT = 2
 _LEAF_SIZE = 64
 _QUERIES_AT_ONCE = 2048
 _LINKS_AT_ONCE = 1 << 20
 
+_TASK = ("tree", "shard", "share")
+_DEALT = struct(**dict.fromkeys(_TASK, BIGINT), point=BIGINT, resident=BOOLEAN)
 
-@dataclass(frozen=True)
-class Split:
-    """Fingerprints at most ``border`` bits from ``vantage`` are inside, the others outside."""
+# Fingerprints whose ``bits`` differ from the ``vantage`` point's in at most ``border`` are inside.
+SPLIT = np.dtype([("vantage", np.uint64), ("bits", np.uint64), ("border", np.int8)])
 
-    vantage: np.uint64
-    border: int
 
-    @classmethod
-    def halving(cls, points: np.ndarray) -> "Split":
-        """The evenest split of two or more distinct points around a pseudo-random one of them."""
-        vantage = points[mix(points + len(points)).argmin()]
-        inside = np.cumsum(np.bincount(np.bitwise_count(points ^ vantage)))[:-1]
-        return cls(vantage, int(np.abs(2 * inside - len(points)).argmin()))
+def halving(points: np.ndarray, band: int) -> np.ndarray:
+    """The evenest ``SPLIT`` of distinct points around one of them, within ``band`` if possible."""
+    vantage = points[mix(points + len(points)).argmin()]
+    bits = band if np.ptp(points & band) else ALL_BITS
+    inside = np.cumsum(np.bincount(np.bitwise_count((points ^ vantage) & bits)))[:-1]
+    return np.array((vantage, bits, np.abs(2 * inside - len(points)).argmin()), SPLIT)
+
+
+def beyond(split: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """How far each point lies outside the border of one split, or of its own; 0 or less inside."""
+    distances = np.bitwise_count((points ^ split["vantage"]) & split["bits"])
+    return distances.view(np.int8) - split["border"]
+
+
+def overlap(split: np.ndarray, radius: int) -> np.ndarray:
+    """How far a search must look across a border. Within a band it seeks only equal points."""
+    return np.where(split["bits"] == ALL_BITS, radius, 0).astype(np.int8)
+
 
-    def beyond(self, points: np.ndarray) -> np.ndarray:
-        """How far each point lies outside the border; 0 or less for those inside."""
-        return np.bitwise_count(points ^ self.vantage).view(np.int8) - self.border
+def bands(count: int) -> list[int]:
+    """The 64 bits dealt into so many masks."""
+    return [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
 
 
 @dataclass(frozen=True)
 class ShardTree:
-    """Node ``n`` has the inner child ``2n`` and the outer child ``2n + 1``. The root is 1."""
+    """Node ``n`` has the children ``inner[n]`` and ``inner[n] + 1``, or is a shard if that is 0."""
 
-    splits: dict[int, Split]
+    splits: np.ndarray
+    inner: np.ndarray
 
     @classmethod
-    def grow(cls, sample: np.ndarray, sampled_per_shard: float) -> "ShardTree":
-        splits, pending = {}, [(1, sample)]
-        while pending:
-            node, points = pending.pop()
-            if len(points) > max(sampled_per_shard, 1):
-                splits[node] = Split.halving(points)
-                outside = splits[node].beyond(points) > 0
-                pending += [(2 * node, points[~outside]), (2 * node + 1, points[outside])]
-        return cls(splits)
-
-    def route(self, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard with its residents and its visitors among ``points``.
-
-        A pair has to meet only once, so residents cross their own border outwards only.
-        """
-        pending = [(1, points, points[:0])]
-        while pending:
-            node, residents, visitors = pending.pop()
-            if len(residents) + len(visitors) == 0:
-                continue
-            if node not in self.splits:
-                yield node, residents, visitors
+    def grow(cls, sample: np.ndarray, per_shard: float, band: int = ALL_BITS) -> "ShardTree":
+        """Split until no node has more than ``per_shard`` points, by ``band`` where it can."""
+        splits, inner, nodes = [], [], deque([sample])
+        while nodes:
+            points = nodes.popleft()
+            if len(points) <= max(per_shard, 1):
+                splits.append(np.zeros((), SPLIT))
+                inner.append(0)
                 continue
-            home, away = self.splits[node].beyond(residents), self.splits[node].beyond(visitors)
-            leaving = residents[(home <= 0) & (home > -radius)]
-            pending += [
-                (2 * node, residents[home <= 0], visitors[away <= radius]),
-                (2 * node + 1, residents[home > 0], np.append(visitors[away > -radius], leaving)),
-            ]
+            splits.append(halving(points, band))
+            inner.append(len(splits) + len(nodes))
+            outside = beyond(splits[-1], points) > 0
+            nodes += points[~outside], points[outside]
+        return cls(np.stack(splits), np.array(inner))
+
+    def route(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
+        """The shard, the point and whether it is at home there, for every stay of a point.
+
+        A pair has to meet only once, so a point leaves its home path outwards only.
+        """
+        stays, arrived = (np.zeros(len(points), np.int64), points, np.ones(len(points), bool)), []
+        while True:
+            at_shard = self.inner[stays[0]] == 0
+            arrived.append([column[at_shard] for column in stays])
+            if at_shard.all():
+                return tuple(map(np.concatenate, zip(*arrived)))
+            node, points, at_home = (column[~at_shard] for column in stays)
+            excess, margin = beyond(self.splits[node], points), overlap(self.splits[node], radius)
+            outwards, row = np.nonzero([excess <= margin * ~at_home, excess > -margin])
+            at_home = at_home[row] & (outwards == (excess[row] > 0))
+            stays = self.inner[node[row]] + outwards, points[row], at_home
+
+    def visits(self, points: np.ndarray, radius: int) -> np.ndarray:
+        """How many of ``points`` visit each node."""
+        counts = np.zeros(len(self.inner), np.int64)
+        for first in range(0, len(points), _QUERIES_AT_ONCE):
+            shard, _, at_home = self.route(points[first : first + _QUERIES_AT_ONCE], radius)
+            np.add.at(counts, shard[~at_home], 1)
+        return counts
 
 
 def spanning_links(
@@ -98,49 +128,49 @@ def spanning_links(
     """
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     shard_size = min(shard_size, max(count // cores, _SMALLEST_SHARD))
-    fraction = min(_SAMPLED_PER_SHARD / shard_size, 0.5)
+    fraction = min(_SAMPLED_PER_SHARD / shard_size, _LARGEST_SAMPLE / max(count, 1), 0.5)
     sample = _unsigned(fingerprints.sample(fraction, seed=1).toArrow()["fingerprint"])
-    tree = ShardTree.grow(sample, shard_size * fraction)
+    masks = bands(1 if count <= _SHARDS_OF_ONE_TREE * shard_size else radius + 1)
+    trees = [ShardTree.grow(sample, shard_size * fraction, band) for band in masks]
     # The visitors of a popular shard are shared among tasks, which all get its residents.
-    tasks, taken = {1: range(1)}, 0
-    for node, _, visitors in tree.route(sample, radius):
-        needed = math.ceil(len(visitors) / (fraction * shard_size * _VISITORS_PER_RESIDENT))
-        tasks[node] = range(taken, taken + max(needed, 1))
-        taken = tasks[node].stop
+    per_task = fraction * shard_size * _VISITORS_PER_RESIDENT
+    shares = [(tree.visits(sample, radius) // per_task).astype(np.int64) + 1 for tree in trees]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, residents, visitors in tree.route(_unsigned(batch["fingerprint"]), radius):
-                share = mix(visitors) % len(tasks[node])
-                for number, task in enumerate(tasks[node]):
-                    points = np.append(residents, visitors[share == number]).view(np.int64)
-                    at_home = np.arange(len(points)) < len(residents)
-                    yield pa.record_batch(
-                        {"task": np.full(len(points), task), "point": points, "resident": at_home}
-                    )
+            for number, tree in enumerate(trees):
+                shard, points, at_home = tree.route(_unsigned(batch["fingerprint"]), radius)
+                copies = np.where(at_home, shares[number][shard], 1)
+                shard, points, at_home = (part[owners(copies)] for part in (shard, points, at_home))
+                share = (ranges(0, copies) + mix(points).astype(np.uint32)) % shares[number][shard]
+                columns = np.full(len(shard), number), shard, share, points.view(np.int64), at_home
+                yield pa.record_batch(list(columns), names=_DEALT.names)
 
     def link(shard: pa.Table) -> pa.Table:
-        points = _unsigned(shard["point"])
-        pairs = close_pairs(points[shard["resident"].to_numpy()], points, radius)
+        points, band = _unsigned(shard["point"]), masks[shard["tree"][0].as_py()]
+        pairs = close_pairs(points[shard["resident"].to_numpy()], points, radius, band)
         a, b = _spanning_forest(np.sort(points), pairs)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = fingerprints.mapInArrow(deal, struct(task=BIGINT, point=BIGINT, resident=BOOLEAN))
-    return dealt.groupBy("task").applyInArrow(link, struct(a=BIGINT, b=BIGINT))
+    dealt = fingerprints.mapInArrow(deal, _DEALT).groupBy(*_TASK)
+    return dealt.applyInArrow(link, struct(a=BIGINT, b=BIGINT))
 
 
 def close_pairs(
-    points: np.ndarray, queries: np.ndarray, radius: int
+    points: np.ndarray, queries: np.ndarray, radius: int, band: int = ALL_BITS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every distinct point and query at most ``radius`` bits apart, in blocks of bounded size."""
+    """Every distinct point and query at most ``radius`` bits apart, in blocks of bounded size.
+
+    Given a ``band``, pairs that differ in it may be left to the trees of the other bands.
+    """
     pending = [(points, queries)]
     while pending:
         points, queries = pending.pop()
         if len(points) > _LEAF_SIZE and len(queries):
-            split = Split.halving(points)
-            outside, reach = split.beyond(points) > 0, split.beyond(queries)
-            pending.append((points[~outside], queries[reach <= radius]))
-            pending.append((points[outside], queries[reach > -radius]))
+            split = halving(points, band)
+            outside, excess = beyond(split, points) > 0, beyond(split, queries)
+            pending.append((points[~outside], queries[excess <= overlap(split, radius)]))
+            pending.append((points[outside], queries[excess > -overlap(split, radius)]))
             continue
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries[first : first + _QUERIES_AT_ONCE]
@@ -151,7 +181,7 @@ def close_pairs(
 def _spanning_forest(
     nodes: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """An edge from each of the sorted ``nodes`` to the least other one that ``pairs`` link it to."""
+    """An edge from each of the sorted ``nodes`` to the least other one that ``pairs`` reach."""
 
     def contract(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         a, b = (np.searchsorted(nodes, np.concatenate(ends)) for ends in zip(*blocks))

@@ -7,7 +7,7 @@ import xxhash
 
 from daybook.llm import queries
 from daybook.llm.simhash import near_duplicate_groups, remove_near_duplicates
-from daybook.llm.vantage import ShardTree, close_pairs, spanning_links
+from daybook.llm.vantage import ShardTree, bands, close_pairs, spanning_links
 from tests.compare import query_rows
 from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_kept, documents, numbered, prose
 
@@ -41,7 +41,7 @@ def plain_groups(rows: list[tuple[int, str | None]]) -> list[tuple[int, int, int
 
 
 def clustered_points() -> np.ndarray:
-    """Random walks in steps of up to six bits, and a dense ball that holds a third of the points."""
+    """Random walks in steps of up to six bits, and a dense ball with a third of the points."""
     chance = np.random.default_rng(3)
 
     def flips(*shape: int, bits: int = 64) -> np.ndarray:
@@ -53,21 +53,30 @@ def clustered_points() -> np.ndarray:
 
 
 @pytest.mark.parametrize("radius", [0, 1, 4, 9])
-def test_shards_and_trees_find_exactly_the_close_pairs(radius):
+@pytest.mark.parametrize("banded", [False, True])
+def test_shards_and_trees_find_exactly_the_close_pairs(radius, banded):
     points, found = clustered_points(), set()
-    shards = list(ShardTree.grow(points[::7], sampled_per_shard=30).route(points, radius))
-    for _, residents, visitors in shards:
-        for a, b in close_pairs(residents, np.append(residents, visitors), radius):
-            found |= {*zip(a.tolist(), b.tolist()), *zip(b.tolist(), a.tolist())}
-    assert len(shards) > 8
-    assert sum(len(residents) for _, residents, _ in shards) == len(points)
+    for band in bands(radius + 1 if banded else 1):
+        shard, staying, at_home = ShardTree.grow(points[::7], 10, band).route(points, radius)
+        assert len(set(shard)) > 20 and sorted(staying[at_home]) == sorted(points)
+        for here in (shard == number for number in set(shard)):
+            for a, b in close_pairs(staying[here & at_home], staying[here], radius):
+                found |= {*zip(a.tolist(), b.tolist()), *zip(b.tolist(), a.tolist())}
     assert found == all_close_pairs(points, radius)
 
 
-def test_links_span_the_components_without_listing_all_pairs(spark, many_partitions):
+def test_bands_spare_a_deep_tree_its_visits():
+    points = np.random.default_rng(0).integers(0, 1 << 64, 8000, np.uint64)
+    assert ShardTree.grow(points, 30).visits(points, 4).sum() > 20 * len(points)
+    assert ShardTree.grow(points, 30, bands(5)[0]).visits(points, 4).sum() == 0
+
+
+@pytest.mark.parametrize("shard_size", [200, 100], ids=["one tree", "a tree per band"])
+def test_links_span_the_components_without_listing_all_pairs(spark, many_partitions, shard_size):
     points = clustered_points()
     frame = spark.createDataFrame(zip(points.view(np.int64).tolist()), "fingerprint long")
-    links = [(a % 2**64, b % 2**64) for a, b in spanning_links(frame, len(points), 4, 200).collect()]
+    signed = spanning_links(frame, len(points), 4, shard_size).collect()
+    links = [(a % 2**64, b % 2**64) for a, b in signed]
     pairs, alone = all_close_pairs(points, 4), {point: point for point in points.tolist()}
     assert spread_least(dict(alone), links) == spread_least(dict(alone), pairs)
     assert len(links) < len(pairs) / 10
@@ -87,7 +96,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*rows, (8, None), (9, "")])
     found = remove_near_duplicates(docs).collect()
     assert len(found) == 5 and found[0].__fields__ == docs.columns
-    assert {row[:2] for row in found} == {(5, one), (5, two), (None, three), (None, four), (8, None)}
+    firsts = {(5, one), (5, two), (None, three), (None, four), (8, None)}
+    assert {row[:2] for row in found} == firsts
     assert_extra_columns_kept(found)
 
 
