@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.workspace import stage_measured
+from daybook.workspace import stage
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -15,7 +15,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> DataFrame:
-    """Whole ``(text, label)`` examples: at most ``max_examples``, with ``max_bytes`` of text in all.
+    """Whole ``(text, label)`` examples: at most ``max_examples``, of ``max_bytes`` in all.
 
     ``labels`` holds ``doc_id`` and ``label``. Rows with a null id or a label other than 0 or 1 are
     ignored, and 1 wins if an id has both. Equal examples count once, so that a much copied text
@@ -38,12 +38,10 @@ def labelled_sample(
         .withColumns({"draw": F.xxhash64("text", "label"), "size": F.octet_length("text")})
         .where(F.col("size") <= max_bytes)
     )
-    sample, measured = stage_measured(examples, size=F.zeroifnull(F.sum("size")))
-    if measured["size"] > max_bytes:
-        sizes = sample.select("draw", "size").toArrow().sort_by("draw")
-        fitting = np.searchsorted(np.cumsum(sizes["size"]), max_bytes, side="right")
-        sample = sample.where(F.col("draw") < sizes["draw"][fitting].as_py())
-    return sample.select("draw", "text", "label")
+    sample = stage(examples)
+    sizes = sample.select("draw", "size").orderBy("draw").limit(max_examples).toArrow()
+    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) <= max_bytes].tolist()
+    return sample.where(F.col("draw") <= max(fitting, default=None)).select("draw", "text", "label")
 
 
 def minimise(objective: Objective, start: np.ndarray, steps: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """A linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
 A text's feature for an n-gram is that n-gram's log-count ratio if it occurs, and 0 if not. The
-scaling makes weight cheap for n-grams that part the classes and dear for the rest (Wang and Manning,
-"Baselines and bigrams", ACL 2012). Presence rather than frequency is used, so a few slurs weigh as
-much in a long text as in a short one. Scoring is one scan with no shuffle.
+scaling makes weight cheap for n-grams that part the classes and dear for the rest (Wang and
+Manning, "Baselines and bigrams", ACL 2012). Presence rather than frequency is used, so a few slurs
+weigh as much in a long text as in a short one. Scoring is one scan with no shuffle.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,8 @@ from daybook.llm.text import Symbols, apply_to_texts, slices, utf8, visible_char
 from daybook.schemas import BIGINT, DOUBLE, INT, struct
 from daybook.workspace import stage_measured
 
+_CODES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class CharacterGrams:
@@ -31,14 +33,15 @@ class CharacterGrams:
     bits: int = 20
 
     def buckets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """For each text, the bucket of every n-gram in it."""
+        """For each text, the buckets of all n-grams in it, some of them more than once."""
         for codes in Symbols.decode(texts).translate(visible_character).per_text():
-            hashes, found = np.ones(len(codes) + 1, np.uint64), []
-            for length in range(1, self.longest + 1):
-                hashes = (hashes[:-1] + codes[length - 1 :]) * GOLDEN_RATIO_64
-                if length >= self.shortest:
-                    found.append(hashes >> (64 - self.bits))
-            yield np.concatenate(found).view(np.int64)
+            if len(codes) <= _CODES_AT_ONCE:
+                yield self._hash(codes)
+                continue
+            present = np.zeros(1 << self.bits, bool)
+            for first in range(0, len(codes), _CODES_AT_ONCE):
+                present[self._hash(codes[first : first + _CODES_AT_ONCE + self.longest])] = True
+            yield np.flatnonzero(present)
 
     def features(self, texts: list[bytes], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
         """For each text, which entries of the sorted ``vocabulary`` of buckets it holds."""
@@ -48,6 +51,14 @@ class CharacterGrams:
             present = np.sort(buckets[known[buckets]])
             yield np.searchsorted(vocabulary, present[changes(present)])
 
+    def _hash(self, codes: np.ndarray) -> np.ndarray:
+        hashes, found = np.ones(len(codes) + 1, np.uint64), []
+        for length in range(1, self.longest + 1):
+            hashes = (hashes[:-1] + codes[length - 1 :]) * GOLDEN_RATIO_64
+            if length >= self.shortest:
+                found.append(hashes >> (64 - self.bits))
+        return np.concatenate(found).view(np.int64)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,7 +69,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance of label 1, from the whole text. A null or empty text scores the bias alone."""
+        """The chance of label 1, from the whole text. An empty text scores the bias alone."""
         return apply_to_texts(self._scores, text, DOUBLE)
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
@@ -134,8 +145,8 @@ def _log_count_ratios(
 def _fit(examples: pa.Table, ratios: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """The weights of a logistic regression over the scaled features, followed by its bias.
 
-    Each weight is fitted as a square. So it cannot reverse the sign of its ratio, and the L1 penalty,
-    which keeps chance n-grams from adding up in long texts, is smooth.
+    Each weight is fitted as a square. So it cannot reverse the sign of its ratio, and the L1
+    penalty, which keeps chance n-grams from adding up in long texts, is smooth.
     """
     labels = examples["label"].to_numpy()
     lists = examples["features"].combine_chunks()
