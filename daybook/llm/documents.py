@@ -1,16 +1,15 @@
-"""Telling documents apart, and bringing results back to their rows."""
+"""DataFrame steps that the operators share, such as joining results to their documents."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from daybook.workspace import stage
+
 IDENTITY = ("doc", "version")
 LAST_ID = (1 << 63) - 1
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def identity(doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column]:
     """``doc``, the id with null last, and ``version``, which parts different texts of one id."""
@@ -20,12 +19,16 @@ def identity(doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column
     )
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Give each row the columns of ``facts``, which has at most one row per ``IDENTITY``."""
+def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each row the columns of ``facts``, which has at most one row per ``IDENTITY``.
+
+    The facts are staged. Spark then broadcasts them if it finds them small, so that no text moves,
+    and otherwise is free to split a hot document.
+    """
     added = [name for name in facts.columns if name not in IDENTITY]
     doc, version = identity("docs.doc_id", "docs.text")
     same = (doc == F.col("facts.doc")) & (version == F.col("facts.version"))
-    joined = docs.drop(*added).alias("docs").join(facts.alias("facts"), same, how)
+    joined = docs.drop(*added).alias("docs").join(stage(facts).alias("facts"), same, "left")
     return joined.select("docs.*", *(f"facts.{name}" for name in added))
 
 
@@ -40,14 +43,3 @@ def spare_name(docs: DataFrame, name: str) -> str:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` reads it inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-@contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)

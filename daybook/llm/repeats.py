@@ -2,8 +2,8 @@
 
 A window's *anchor* is its shorter gram of least hash (Schleimer, Wilkerson and Aiken, "Winnowing",
 SIGMOD 2003), so equal windows have equal anchors. Consecutive windows of a document with one anchor
-form a *piece*. First only the anchors are shuffled. Then the pieces whose anchor recurs are cut from
-their texts and shuffled by anchor, and a ``Matcher`` compares their real content. Hashes only
+form a *piece*. First only the anchors are shuffled. Then the pieces whose anchor recurs are cut
+from their texts and shuffled by anchor, and a ``Matcher`` compares their real content. Hashes only
 decide what meets, never what matches.
 
 A crowded anchor is dealt out in parts of bounded size. Each part settles the copies within it and
@@ -14,19 +14,20 @@ all that is left.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybook.llm.arrays import changes, gram_hashes, offsets_of, owners, ranges, runs, slide
-from daybook.llm.documents import IDENTITY, attach, identity, let, released_shuffles
+from daybook.llm.documents import IDENTITY, attach, identity, let
 from daybook.llm.text import Tokens, slices, utf8
 from daybook.schemas import BIGINT, BOOLEAN, INT, extend, struct
 from daybook.workspace import stage, stage_measured
@@ -46,6 +47,14 @@ _OUTCOME = extend(_PIECE, state=INT)
 _WINDOWS_AT_ONCE = 1 << 15
 _LAST_PLACE = (1 << 31) - 1
 
+_SHUFFLE_SWITCHES = (
+    # Free a step's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # The census depends on row order. If a repeated task deals rows otherwise, redo its readers.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 
 @dataclass(frozen=True)
 class Matcher(ABC):
@@ -72,7 +81,7 @@ def repeated_spans(
     """The ``IDENTITY``, ``start``, ``end`` and ``state`` of runs of repeated windows, unmerged."""
     texts = docs.select(*identity(), utf8("text").alias("content"))
     outcomes = []
-    with released_shuffles(docs.sparkSession):
+    with _shuffle_settings(docs.sparkSession):
         pieces, crowded = _recurring_pieces(texts, matcher, pieces_per_part)
         for length, next_length in pairwise([*matcher.anchor_lengths(), None]):
             dealt = _deal(pieces, crowded, with_extremes=next_length is None)
@@ -91,7 +100,7 @@ def repeated_spans(
 
 
 def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``removed_spans``, the maximal runs that ``spans`` cover, and their size ``n_removed``."""
+    """Add ``removed_spans``, the maximal runs that ``spans`` cover, and ``n_removed``."""
     gathered = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     merged = gathered.select(*IDENTITY, _merge(F.col("spans")).alias("removed_spans"))
     removed = F.coalesce("removed_spans", F.array().cast(SPANS))
@@ -116,10 +125,22 @@ def _merge(spans: Column) -> Column:
     return let(spans_between(spans, before, after), lambda gaps: spans_between(gaps, before, after))
 
 
+@contextmanager
+def _shuffle_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SHUFFLE_SWITCHES}
+    for name in before:
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _recurring_pieces(
     texts: DataFrame, matcher: Matcher, pieces_per_part: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The pieces whose first anchor occurs more than once, and the crowded ones of those anchors."""
+    """The pieces whose first anchor recurs, and the crowded ones of those anchors."""
     batches_with_anchor = F.count("*").over(Window.partitionBy("anchor", "turn"))
     outlines = stage(
         texts.mapInArrow(partial(_take_census, matcher), _CENSUS)
@@ -130,7 +151,8 @@ def _recurring_pieces(
     wanted = outlines.groupBy(*IDENTITY).agg(
         F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted")
     )
-    pieces = texts.join(wanted, list(IDENTITY)).mapInArrow(partial(_cut_wanted, matcher), _PIECE)
+    to_cut = texts.dropDuplicates(IDENTITY).join(wanted, list(IDENTITY))
+    pieces = to_cut.mapInArrow(partial(_cut_wanted, matcher), _PIECE)
     return pieces, _crowded_anchors(outlines, pieces_per_part)
 
 
