@@ -6,6 +6,8 @@ part of one stage. Null, empty and repeated rows and extra columns are treated a
 describes, and no documents in give no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the documents that are drawn")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("daybook corpus").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models.
 
-Operators take a DataFrame of documents with at least ``doc_id`` (an integer) and ``text``. Unless an
-operator says otherwise, it treats odd input like this:
+Operators take a DataFrame of documents with at least ``doc_id`` (an integer) and ``text``. Unless
+an operator says otherwise, it treats odd input like this:
 
 * A null text is an empty text. Texts of any length are read whole.
 * Rows equal in ``doc_id`` and ``text`` are one document, and each gets that document's result.

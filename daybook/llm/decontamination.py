@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Every window of a document that is as long as some item gets a weighted SimHash of its word shingles.
-A multi-index over blocks of the items' fingerprints returns all of that length within a Hamming
-radius (Norouzi, Punjani and Fleet, CVPR 2012), and the exact weighted Jaccard similarity of the real
-shingles decides. A shingle weighs its number of characters, as long words tell more than short ones.
+Every window of a document that is as long as some item gets a weighted SimHash of its word
+shingles. A multi-index over blocks of the items' fingerprints returns all of that length within a
+Hamming radius (Norouzi, Punjani and Fleet, CVPR 2012), and the exact weighted Jaccard similarity of
+the real shingles decides. A shingle weighs its number of characters, as long words tell more than
+short ones.
 
 A window's similarity to any item is at most the share of its weight that occurs in the benchmark at
 all. Windows that this bound rules out are not fingerprinted, which changes no result.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from daybook.llm.arrays import gram_hashes, offsets_of, owners, ranges
+from daybook.llm.arrays import gram_hashes, offsets_of, ranges
 from daybook.llm.documents import IDENTITY, attach, identity
 from daybook.llm.text import Symbols, apply_to_texts, utf8, word_character
 from daybook.schemas import BIGINT, DOUBLE, INT, struct
@@ -151,8 +152,9 @@ class BenchmarkIndex:
             for text, start, end in _promising_windows(shingles, surplus, size):
                 window, member = index.search(shingles.fingerprints(start, end))
                 text, item, start, end = text[window], members[member], start[window], end[window]
-                shared = np.minimum(known_weight[end] - known_weight[start], self.item_weights[item])
-                bound = shared / (weight[end] - weight[start] + self.item_weights[item] - shared)
+                ours, theirs = weight[end] - weight[start], self.item_weights[item]
+                shared = np.minimum(known_weight[end] - known_weight[start], theirs)
+                bound = shared / (ours + theirs - shared)
                 keep = bound >= self.rules.min_similarity
                 yield from zip(*(part[keep].tolist() for part in (bound, text, item, start, end)))
 

@@ -1,11 +1,11 @@
 """Exact top-k inner-product search with an impact-ordered index, read score at a time.
 
-Each dimension and sign has a posting list, cut into segments of one quantised impact (Anh and Moffat,
-"Pruned query evaluation using pre-computed impacts", SIGIR 2006). A query reads the segments of all
-lists by descending impact times query weight. A vector's accumulator plus the most that the unread
-segments could add is an upper bound of its score, and the exact scores of the leaders give a bar.
-Reading stops when the bounds prove that all but a few vectors stay below the bar. Those few are
-rescored exactly.
+Each dimension and sign has a posting list, cut into segments of one quantised impact (Anh and
+Moffat, "Pruned query evaluation using pre-computed impacts", SIGIR 2006). A query reads the
+segments of all lists by descending impact times query weight. A vector's accumulator plus the most
+that the unread segments could add is an upper bound of its score, and the exact scores of the
+leaders give a bar. Reading stops when the bounds prove that all but a few vectors stay below the
+bar. Those few are rescored exactly.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size, and each task searches
 one shard for one block. Nothing is broadcast or collected.
@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import offsets_of, owners, ranges, runs
@@ -100,11 +100,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``vectors`` holds ``vec_id`` and ``queries`` holds ``query_id``, each with an integer ``vector``.
-    Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. A shorter
-    vector is padded with zeros. A row takes no part if its id, its vector or a component is null,
-    or if its length is 2^27 or more, at which scores could overflow. Of rows that share an id, the
-    greatest vector counts. No other column is read, and empty input gives no rows.
+    ``vectors`` holds ``vec_id`` and ``queries`` holds ``query_id``, each with an integer
+    ``vector``. Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all.
+    A shorter vector is padded with zeros. A row takes no part if its id, its vector or a component
+    is null, or if its length is 2^27 or more, at which scores could overflow. Of rows that share an
+    id, the greatest vector counts. No other column is read, and empty input gives no rows.
     """
     vectors, indexed = _stage_usable(vectors, "vec_id")
     queries, asked = _stage_usable(queries, "query_id")
@@ -116,7 +116,7 @@ def top_k(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard.sort_by("id"), block, k + skip_own_id)
 
-    def tasks(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tasks(rows: DataFrame, own: str, other: str) -> GroupedData:
         counts = {"shard": shards, "block": blocks}
         dealt = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(counts[own])))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))

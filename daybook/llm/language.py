@@ -1,10 +1,10 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a fixed random vector of +1 and -1. A trigram binds its letters by multiplying their
-vectors, each rotated by its place, and a text bundles its trigrams by adding theirs (Joshi, Halseth
-and Kanerva, "Language geometry using random indexing", 2016). A language's prototype is the bundle
-of all its training text, and a text gets the language whose prototype is nearest by cosine. Trigrams
-weigh the square root of their count, so that a few common ones do not drown the rest.
+Every letter has a fixed random vector of +1 and -1. A trigram binds its letters by multiplying
+their vectors, each rotated by its place, and a text bundles its trigrams by adding theirs (Joshi,
+Halseth and Kanerva, "Language geometry using random indexing", 2016). A language's prototype is the
+bundle of all its training text, and a text gets the language whose prototype is nearest by cosine.
+Trigrams weigh the square root of their count, so that a few common ones do not drown the rest.
 """
 
 from collections.abc import Iterator
@@ -97,7 +97,7 @@ class LanguageModel:
 
 
 def letter_trigrams(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """For each text, every lower-cased letter packed with its neighbours; 0 stands for no letter."""
+    """For each text, every lower-cased letter packed with its neighbours; 0 is no letter."""
     letters = Symbols.decode(texts).translate(lambda c: ord(c.lower()[0]) if c.isalpha() else 0)
     for codes in letters.per_text():
         packed = codes[:-2] << 2 * _CODE_POINT_BITS | codes[1:-1] << _CODE_POINT_BITS | codes[2:]

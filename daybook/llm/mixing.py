@@ -2,8 +2,8 @@
 
 Tokens are summed per cell, a combination of one group from each margin. Iterative proportional
 fitting (Deming and Stephan, 1940) scales the cells margin by margin until all targets hold, and no
-cell may give more than it has. A cell's fitted share of its own tokens is the probability with which
-each of its documents is kept. The corpus is scanned twice and never shuffled.
+cell may give more than it has. A cell's fitted share of its own tokens is the probability with
+which each of its documents is kept. The corpus is scanned twice and never shuffled.
 """
 
 import logging
@@ -38,7 +38,8 @@ class Margin:
     ``shares`` names values and their shares. All other values, null among them, form one more group
     that gets what is left of 1. Without ``shares``, the ``max_groups`` largest values are named and
     each group gets tokens in proportion to its own to the power ``exponent``, but no more than it
-    has: 1 keeps the corpus's mix and 0 evens it out. The share of an empty group goes to the others.
+    has: 1 keeps the corpus's mix and 0 evens it out. The share of an empty group goes to the
+    others.
     """
 
     column: str
@@ -73,15 +74,17 @@ class Margin:
 def text_profile(text: Column | str = "text", topics: int = 8, keyword_length: int = 6) -> Column:
     """A struct of ``n_tokens`` and ``topic``, for a corpus that has neither.
 
-    Tokens are runs of letters and digits. The topic is a hash bucket of the text's keyword: its most
-    frequent word of at least ``keyword_length`` characters. A text without one has a null topic.
+    Tokens are runs of letters and digits. The topic is a hash bucket of the text's keyword: its
+    most frequent word of at least ``keyword_length`` characters. A text without one has a null
+    topic.
     """
 
     def profile(texts: list[bytes]) -> pa.Array:
         words = Symbols.decode(texts).translate(word_character).words()
         sizes = np.diff(words.offsets)
         keyed = owners(sizes) << 32 | (words.hashes >> 32).view(np.int64)
-        used, counts = np.unique(keyed[words.end - words.begin >= keyword_length], return_counts=True)
+        is_long = words.end - words.begin >= keyword_length
+        used, counts = np.unique(keyed[is_long], return_counts=True)
         ranked = used[np.lexsort([-counts, used >> 32])]
         keywords = ranked[changes(ranked >> 32)]
         topic = np.full(len(texts), -1, np.int32)
@@ -101,8 +104,8 @@ def with_sampling_plan(
     """Add ``keep_probability`` and ``sampled``, a draw that depends only on the document and seed.
 
     The sample is expected to hold ``token_share`` of all ``tokens``, or less if some group has too
-    few for its share of that. If the targets contradict each other, the first margin is met best and
-    a warning is logged. A null or negative token count is 0, and a cell without tokens is not
+    few for its share of that. If the targets contradict each other, the first margin is met best
+    and a warning is logged. A null or negative token count is 0, and a cell without tokens is not
     sampled. Repeated rows all count, and share one draw.
     """
     amount = F.greatest(F.col(tokens), F.lit(0))
@@ -146,8 +149,8 @@ def rake(
     ``groups`` gives, for each margin, the group of every cell. The result is the product of one
     factor per group, but at most 1.
     """
-    factors = np.prod([supply > 0, *(shares[group] > 0 for group, shares in zip(groups, targets))], 0)
-    factors = factors.astype(np.float64)
+    wanted = [shares[group] > 0 for group, shares in zip(groups, targets)]
+    factors = np.all([supply > 0, *wanted], axis=0).astype(np.float64)
     budget = token_share * supply.sum()
     for group, shares in zip(groups, targets):
         available = np.bincount(group, supply * factors, len(shares))

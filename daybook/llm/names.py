@@ -49,7 +49,7 @@ NAME_STYLES = (
         given_names=tuple(
             """Andreas Andrew Antonio Carlos Charles Daniel David Diego François George Hans Henry
             Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Matthew Michael Miguel
-            Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas William Wolfgang""".split()
+            Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas William""".split()
         ),
     ),
     NameStyle(

@@ -32,7 +32,8 @@ PATTERNS = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ ().-]{0,2}\d){7,14}",
-    "token": r"""(?<=[ "':=])(?=[\w-]{20})(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?)[\w-]++""",
+    "token": r"""(?<=[ "':=])(?=[\w-]{20})"""
+    r"""(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?)[\w-]++""",
 }
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
@@ -106,7 +107,7 @@ def _mention_pattern(text: Column, styles: Sequence[NameStyle]) -> Column:
 
 
 def _kind(mention: Column, styles: Sequence[NameStyle]) -> Column:
-    """The name of the mention's pattern, ``given`` or ``family``, or ``number`` for a false card."""
+    """The name of the mention's pattern, ``given``, ``family``, or ``number`` for a false card."""
     given = [name.lower() for style in styles for name in style.given_names]
     false_card = mention.rlike(f"^{PATTERNS['card']}$") & (_luhn_sum(_digits(mention)) % 10 != 0)
     return F.coalesce(
@@ -119,8 +120,9 @@ def _kind(mention: Column, styles: Sequence[NameStyle]) -> Column:
 
 def _entity(mention: Column, kind: Column) -> Column:
     """What stays the same however a mention is written. A phone is known by its last ten digits."""
+    within_zone = _digits(F.regexp_replace(mention, r"^\+\d", ""))
     return (
-        F.when(kind == "phone", F.right(_digits(F.regexp_replace(mention, r"^\+\d", "")), F.lit(10)))
+        F.when(kind == "phone", F.right(within_zone, F.lit(10)))
         .when(kind.isin("card", "ssn"), _digits(mention))
         .when(kind == "token", mention)
         .otherwise(F.lower(mention))

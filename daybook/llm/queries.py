@@ -36,7 +36,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document keeps when every copy of a repeated 400-byte string goes, the first too."""
+    """What each document keeps when all copies of repeated 400-byte strings go, the first too."""
     docs = read_table(spark, data_dir, "documents")
     return remove_repeated_bytes(docs, min_bytes=400, keep_first=False).select(
         "doc_id",
@@ -61,7 +61,7 @@ def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = recipe.language_held_out()
     model = train_language_model(docs.where(~held_out))
     guessed = docs.select("doc_id", held_out.alias("held_out"), model.identify().alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

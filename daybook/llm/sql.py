@@ -6,15 +6,16 @@ WITH split AS (
     FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
 copies AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_copy
     FROM windows),
 judged AS (
-    SELECT *, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
-    FROM copies)
+    SELECT *, bool_or(is_copy) OVER behind AS removed
+    FROM copies
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING))
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN judged USING (doc_id)

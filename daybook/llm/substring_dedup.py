@@ -1,10 +1,10 @@
 """Removing passages that an earlier document already has, by seed and extend.
 
-``repeats`` joins documents on winnowed word grams, the seeds. Every occurrence of a seed is extended
-word by word, both ways, against the seed's earliest occurrence, and a match of the minimum length is
-a repeat. Where an occurrence parts from the earliest one, the differing word is added to its seed
-and it meets the earliest occurrence of that longer seed. So every repeat is found without comparing
-all pairs. Repeats from neighbouring seeds are then merged into maximal ones.
+``repeats`` joins documents on winnowed word grams, the seeds. Every occurrence of a seed is
+extended word by word, both ways, against the seed's earliest occurrence, and a match of the minimum
+length is a repeat. Where an occurrence parts from the earliest one, the differing word is added to
+its seed and it meets the earliest occurrence of that longer seed. So every repeat is found without
+comparing all pairs. Repeats from neighbouring seeds are then merged into maximal ones.
 """
 
 from dataclasses import dataclass
@@ -142,7 +142,7 @@ def _count_equal(
 ) -> np.ndarray:
     equal, going = np.zeros(len(ours), np.int64), np.arange(len(ours))
     for distance in range(room.max(initial=0)):
-        going = going[room[going] > distance]
-        going = going[words[ours[going] + step * distance] == words[theirs[going] + step * distance]]
+        going, shift = going[room[going] > distance], step * distance
+        going = going[words[ours[going] + shift] == words[theirs[going] + shift]]
         equal[going] += 1
     return equal

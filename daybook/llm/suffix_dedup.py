@@ -1,9 +1,9 @@
 """Removing repeated byte strings with suffix arrays and longest-previous-factor arrays.
 
 The longest previous factor of a position is the longest string that starts both there and at a
-smaller position. In suffix order its source is the previous or the next smaller position (Crochemore
-and Ilie, "Computing longest previous factor in linear time", 2008). A factor of the minimum length
-marks a later copy.
+smaller position. In suffix order its source is the previous or the next smaller position
+(Crochemore and Ilie, "Computing longest previous factor in linear time", 2008). A factor of the
+minimum length marks a later copy.
 
 No machine holds the corpus's suffix array. ``repeats`` brings together all suffixes that can share
 the minimum length, and each task sorts its share of them to that depth.
@@ -30,9 +30,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts at an earlier place.
 
-    Places are ordered by ``doc_id`` and then by offset in the UTF-8 text. Copies may overlap and may
-    lie in one document, but no string crosses documents. With ``keep_first=False`` the first copy
-    goes as well.
+    Places are ordered by ``doc_id`` and then by offset in the UTF-8 text. Copies may overlap and
+    may lie in one document, but no string crosses documents. With ``keep_first=False`` the first
+    copy goes as well.
 
     Adds ``n_bytes``, ``removed_spans`` (byte offsets from 0, end excluded), ``n_removed`` and
     ``kept_bytes``. A cut can fall inside a character, so the last is binary. A null, empty or short
@@ -87,7 +87,9 @@ class SuffixMatcher(repeats.Matcher):
         return states
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of ``starts`` to ``depth`` bytes, as indexes into them, and its LCP array.
 
     The second holds the length of the prefix that each suffix shares with the one before it.
@@ -110,7 +112,7 @@ def longest_previous_factors(suffixes: np.ndarray, common: np.ndarray) -> np.nda
 
 
 def _shared_with_previous_smaller(suffixes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """By rank, the prefix shared with the nearest smaller position before it, by pointer jumping."""
+    """By rank, the prefix shared with the previous smaller position, by pointer jumping."""
     shared, searching = common.copy(), np.arange(len(suffixes))
     neighbour = searching - 1
     while len(searching):

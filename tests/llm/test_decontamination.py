@@ -65,9 +65,10 @@ def test_leaks_match_brute_force(spark, index_bytes):
 
 
 def test_a_leak_at_the_end_of_a_long_text_is_located(spark):
-    text = f"{prose(1, 100_000)} é {ITEMS[2][1]}."
-    (row,) = with_leaks(documents(spark, [(1, text)]), benchmark(spark, [(None, ITEMS[2][1])])).collect()
-    assert [(leak.item_id, text[leak.start : leak.end]) for leak in row.leaks] == [(None, ITEMS[2][1])]
+    _, item = ITEMS[2]
+    text = f"{prose(1, 100_000)} é {item}."
+    (row,) = with_leaks(documents(spark, [(1, text)]), benchmark(spark, [(None, item)])).collect()
+    assert [(leak.item_id, text[leak.start : leak.end]) for leak in row.leaks] == [(None, item)]
 
 
 def test_the_radius_limits_the_candidates(spark):
@@ -88,4 +89,5 @@ def test_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     quoting = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     found = queries.benchmark_leaks(spark, medium_data).collect()
     assert len(found) == 1000 and all(row.contaminated == bool(row.item_ids) for row in found)
-    assert {(r.doc_id, i) for r in found for i in r.item_ids} == set(query_rows(quoting, medium_data))
+    flagged = {(row.doc_id, item_id) for row in found for item_id in row.item_ids}
+    assert flagged == set(query_rows(quoting, medium_data))

@@ -29,7 +29,8 @@ def search(spark, rows, **options):
 def test_index_gives_the_exact_top_k_with_ties(vectors, k):
     scores = vectors @ vectors[0]
     best = np.argsort(-scores, kind="stable")[:k]
-    assert np.array_equal(ImpactIndex(np.arange(90), vectors).search(vectors[0], k), [best, scores[best]])
+    found = ImpactIndex(np.arange(90), vectors).search(vectors[0], k)
+    assert np.array_equal(found, [best, scores[best]])
 
 
 def test_reading_stops_early_and_few_vectors_are_rescored():

@@ -35,7 +35,7 @@ def test_profile_is_the_weighted_sum_of_bound_letter_vectors():
 
 def test_unseen_and_odd_texts(spark, training):
     model = train_language_model(training)
-    mostly_backward = f"{prose(1, 300, SYLLABLES['forward'])} {prose(2, 90_000, SYLLABLES['backward'])}"
+    mostly_backward = prose(1, 300, SYLLABLES["forward"]) + prose(2, 90_000, SYLLABLES["backward"])
     texts = [prose(99, 8, sounds) for sounds in SYLLABLES.values()] + [mostly_backward]
     docs = documents(spark, numbered([*texts, None, "", "12 !? 😀"]))
     found = [guess for (guess,) in docs.select(model.identify()).collect()]
@@ -46,7 +46,7 @@ def test_unseen_and_odd_texts(spark, training):
 
 
 def test_a_tie_goes_to_the_first_name(spark):
-    twins = spark.createDataFrame([("b", "one text"), ("a", "one text")], "lang string, text string")
+    twins = spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string")
     assert twins.select(train_language_model(twins).identify().lang).collect() == [("a",), ("a",)]
 
 

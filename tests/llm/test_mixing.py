@@ -34,9 +34,9 @@ def shares(rows: list, column: str, weight: str) -> dict:
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
-    supply, groups = np.array([600.0, 100, 100, 200]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    taken = (supply * rake(supply, groups, [np.array([0.5, 0.5]), np.array([0.3, 0.7])], 0.1))
-    taken = taken.reshape(2, 2)
+    supply, groups = np.array([600.0, 100, 100, 200]), np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
+    chances = rake(supply, groups, np.array([[0.5, 0.5], [0.3, 0.7]]), token_share=0.1)
+    taken = (supply * chances).reshape(2, 2)
     assert [*taken.sum(1), *taken.sum(0)] == pytest.approx([50, 50, 30, 70], rel=1e-4)
     assert taken[0, 0] * taken[1, 1] / (taken[0, 1] * taken[1, 0]) == pytest.approx(12)
 
@@ -74,7 +74,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_repeats(spark):
     docs = spark.createDataFrame(skewed_rows(300), SCHEMA)
 
     def drawn(rows, seed):
-        return {r.doc_id for r in with_sampling_plan(rows, MARGINS, 0.3, seed=seed).collect() if r.sampled}
+        planned = with_sampling_plan(rows, MARGINS, 0.3, seed=seed)
+        return {row.doc_id for row in planned.where("sampled").collect()}
 
     assert drawn(docs, 0) == drawn(docs.union(docs).repartition(5), 0) != drawn(docs, 1)
 
@@ -90,7 +91,8 @@ def test_profile_counts_tokens_and_follows_the_keyword(spark):
     docs = documents(spark, numbered([*texts, "to be", "", None]))
     found = [profile for (profile,) in docs.select(text_profile(topics=1000)).collect()]
     assert [profile.n_tokens for profile in found] == [1, 6, 50_002, 2, 0, 0]
-    assert [profile.topic for profile in found] == [found[0].topic + 0] * 3 + [None] * 3
+    assert found[0].topic in range(1000)
+    assert [profile.topic for profile in found] == [found[0].topic] * 3 + [None] * 3
 
 
 def test_query_flattens_the_languages(spark, medium_data):

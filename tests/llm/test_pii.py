@@ -113,8 +113,9 @@ def test_collisions_are_drawn_again(spark, many_partitions):
 
 
 def test_odd_rows(spark, new):
-    private = [(None, FORMATS["ip"]), (None, FORMATS["ssn"]), (0, FORMATS["ip"]), (0, FORMATS["ip"])]
-    found = replace_personal_data(documents(spark, numbered(HARMLESS) + private), "one key").collect()
+    private = [(None, FORMATS["ip"]), (None, FORMATS["ssn"]), *[(0, FORMATS["ip"])] * 2]
+    docs = documents(spark, numbered(HARMLESS) + private)
+    found = replace_personal_data(docs, "one key").collect()
     assert_extra_columns_kept(found)
     assert sorted(row[:2] for row in found if not row.n_replaced) == numbered(HARMLESS)
     assert sorted(r.text for r in found if r.n_replaced) == sorted([new["ip"]] * 3 + [new["ssn"]])

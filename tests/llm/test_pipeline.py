@@ -6,7 +6,8 @@ from daybook.workspace import stage
 from tests.llm.corpus import prose
 
 SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long, n_replaced int",
+    "documents": "doc_id long, text string, lang string, source string, n_chars long,"
+    " n_replaced int",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
 }
@@ -17,7 +18,8 @@ INSULT, ADDRESS, QUESTION = "zorblax", "jo@mail.example.com", prose(777, 25)
 
 def write_corpus(spark, folder, **tables) -> str:
     for name, schema in SCHEMAS.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+        rows = spark.createDataFrame(tables.get(name, []), schema)
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -40,7 +40,7 @@ def kept(tokens, marks: list[bool]) -> list:
 
 
 def tangled_texts(seed: int) -> list[str | None]:
-    """Copies, edited copies, a passage in a third of the texts, periodic text and chance repeats."""
+    """Exact and edited copies, a much shared passage, periodic text and chance repeats."""
     chance, shared = random.Random(seed), prose(seed, 30)
     texts = [f"{prose(n, n % 9)} {shared} {prose(-n, n % 7)}" for n in range(100, 120)]
     texts += [" ".join(chance.choices(["a", "é"], k=chance.randint(0, 90))) for _ in range(20)]
@@ -74,7 +74,9 @@ def test_repeated_bytes_match_brute_force(
 ):
     rows = numbered(tangled_texts(min_bytes))
     data = {doc_id: (text or "").encode() for doc_id, text in rows}
-    marks = covered(data, min_bytes, lambda at, same: at != same[0] if keep_first else len(same) > 1)
+    marks = covered(
+        data, min_bytes, lambda at, same: at != same[0] if keep_first else len(same) > 1
+    )
 
     docs = documents(spark, rows + rows[:30])
     found = remove_repeated_bytes(docs, min_bytes, keep_first, pieces_per_part).collect()
@@ -126,7 +128,7 @@ def test_nothing_is_removed_from_nothing(spark, remove, texts):
 
 
 def test_byte_query_matches_brute_force(spark, small_data):
-    data = {i: text.encode() for i, text in query_rows("SELECT doc_id, text FROM documents", small_data)}
+    data = dict(query_rows("SELECT doc_id, encode(text) FROM documents", small_data))
     marks = covered(data, 400, lambda at, same: len(same) > 1)
     digests = {i: hashlib.sha256(bytes(kept(data[i], marks[i]))).hexdigest() for i in data}
     expected = [(i, len(data[i]), sum(marks[i]), len(spans_of(marks[i])), digests[i]) for i in data]
