@@ -1,74 +1,65 @@
 """Weighted quantiles of groups of any size. Spark's own sketch takes no weights."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 512
-MERGERS_PER_GROUP = 64
+from daybook.operators.joins import join_groups, possibly_matching
+from daybook.workspace import stage
+
+# Values that differ by less than about this share may be taken for equal.
+PRECISION = 5e-10
+BUCKET_WIDTH = 1 / 64
 
 
 def weighted_quantiles(
-    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], points: int = SUMMARY_POINTS
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Quantiles of ``value`` per group, each row counting ``weight`` (above 0) times.
 
     Returns the group, its total ``weight`` and a column for each fraction (above 0) in
-    ``quantiles``: the least value that this fraction of the weight does not exceed, or one that
-    ranks less than ``2 / points`` higher. A group of at most ``points`` rows is exact.
+    ``quantiles``: the least value that this fraction of the weight does not exceed.
 
-    Only summaries of ``points`` values are shuffled, and a large group's are merged in two steps.
+    No group is ever sorted whole. A histogram on a log scale shows which bucket holds a quantile,
+    and a second pass shuffles and sorts only the values in that bucket. ``rows`` is computed once.
     """
+    reached, total = F.col("_reached"), F.col("_total")
+    bucket = [*by, "_bucket"]
+    rows = stage(rows.select(*by, "value", "weight", _log_step(BUCKET_WIDTH).alias("_bucket")))
 
-    def summarise(lists: DataFrame) -> DataFrame:
-        thin = partial(_thin_out, by=list(by), points=points)
-        return lists.sortWithinPartitions(*by).mapInArrow(thin, lists.schema.toNullable())
-
-    per_task = summarise(rows.select(*by, *(F.array(c).alias(c) for c in ("value", "weight"))))
-    dealt = per_task.withColumn("_merger", F.spark_partition_id() % MERGERS_PER_GROUP)
-    merged = summarise(dealt.repartition(*by, "_merger").drop("_merger"))
-
-    group = Window.partitionBy(*by)
-    share = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
+    ascending = Window.partitionBy(*by).orderBy("_bucket")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    crossings = ((F.col("_below") < total * q) & (total * q <= reached) for q in quantiles.values())
+    wanted = stage(
+        rows.groupBy(*bucket)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns(
+            {"_reached": F.sum("weight").over(ascending), "_total": F.sum("weight").over(whole)}
+        )
+        .withColumn("_below", reached - F.col("weight"))
+        .where(reduce(or_, crossings))
+        .select(*bucket, "_below", "_total")
+    )
+    within_bucket = F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
     found = (
-        F.min(F.when(F.col("_share") >= fraction, F.col("value"))).alias(name)
-        for name, fraction in quantiles.items()
+        F.min(F.when(total * q <= reached, F.col("value"))).alias(name)
+        for name, q in quantiles.items()
     )
     return (
-        merged.repartition(*by)
-        .select(*by, F.inline(F.arrays_zip("value", "weight")))
-        .withColumn("_share", share)
+        join_groups(possibly_matching(rows, wanted, bucket), wanted, bucket)
+        .groupBy(*bucket, "_below", "_total", _log_step(PRECISION))
+        .agg(F.max("value").alias("value"), F.sum("weight").alias("weight"))
+        .withColumn("_reached", F.col("_below") + within_bucket)
         .groupBy(*by)
-        .agg(F.sum("weight").alias("weight"), *found)
+        .agg(F.max(total).alias("weight"), *found)
     )
 
 
-def _thin_out(
-    batches: Iterator[pa.RecordBatch], by: list[str], points: int
-) -> Iterator[pa.RecordBatch]:
-    """Reduce each group of a batch to one row that lists at most ``points`` values and weights.
-
-    Values that begin within the same ``1 / points`` of the weight are moved onto the highest.
-    """
-    for batch in batches:
-        keys = batch.select(by).to_pandas(integer_object_nulls=True)
-        row_group = keys.groupby(by, dropna=False, sort=False).ngroup().to_numpy()
-        group = np.repeat(row_group, batch["value"].value_lengths())
-        value, weight = (batch[name].flatten().to_numpy() for name in ("value", "weight"))
-        order = np.lexsort([value, group])
-        group, value, weight = group[order], value[order], weight[order]
-
-        sizes, before = np.bincount(group), np.cumsum(weight) - weight
-        within = before - before[np.cumsum(sizes) - sizes][group]
-        step = np.floor(within / np.bincount(group, weight)[group] * points)
-        closes = np.diff(group * (points + 1) + step, append=-1) != 0
-        kept = np.flatnonzero(closes | (sizes[group] <= points))
-        offsets = np.searchsorted(group[kept], np.arange(len(sizes) + 1))
-        lists = value[kept], np.diff(np.cumsum(weight)[kept], prepend=0)
-        groups = batch.select(by).take(np.unique(row_group, return_index=True)[1])
-        columns = [*groups.columns, *(pa.ListArray.from_arrays(offsets, flat) for flat in lists)]
-        yield pa.record_batch(columns, names=batch.schema.names)
+def _log_step(width: float) -> Column:
+    """A whole number that never falls as ``value`` rises, in steps of a relative ``width``."""
+    # No double has a logarithm below -1000, so the magnitude is positive and the sign decides.
+    magnitude = F.zeroifnull(F.log(F.abs("value"))) + 1000
+    return F.floor(F.signum("value") * magnitude / width)

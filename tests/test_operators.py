@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
 from daybook.operators.dedupe import keep_first, keep_last
+from daybook.operators.joins import possibly_matching
 from daybook.operators.ordering import SLICE, number_rows, slice_by_range, with_sums_before
 from daybook.operators.quantiles import weighted_quantiles
 from daybook.operators.ranking import monthly_leaders, top_ranked, with_rank
@@ -109,19 +110,10 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(spark):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_weighted_quantiles_of_a_large_group_stay_within_their_rank_error(spark, many_partitions):
-    chance = np.random.default_rng(4)
-    values, weights = chance.normal(size=20_000), chance.zipf(1.8, 20_000)
-    rows = [(2**62 + 1, *row) for row in zip(values.tolist(), weights.tolist())]
-    rows += [(2**62, 9.0, 1), (None, 8.0, 1)]
-    fractions = {f"p{n}": n / 20 for n in range(1, 21)}
-    weighted = frame(spark, "g bigint, value double, weight bigint", rows).repartition(70)
-    found = {g: rest for g, *rest in rows_of(weighted_quantiles(weighted, ["g"], fractions, 50))}
-    total, *estimates = found[2**62 + 1]
-    assert total == weights.sum() and found[2**62] == [1, *[9.0] * 20]
-    for fraction, estimate in zip(fractions.values(), estimates):
-        assert weights[values < estimate].sum() < (fraction + 2 / 50) * total
-        assert weights[values <= estimate].sum() >= fraction * total
+def test_narrowing_keeps_every_match_also_of_null_keys_and_other_types(spark):
+    rows = frame(spark, "k bigint", [(None,), *zip(range(1000))])
+    others = frame(spark, "k int", [(None,), (7,), (7,), (5000,)])
+    assert rows_of(possibly_matching(rows, others, ["k"])) == [(None,), (7,)]
 
 
 def test_plane_fit_equals_least_squares_and_is_null_where_not_unique(spark):
