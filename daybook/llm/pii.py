@@ -1,10 +1,11 @@
 """Replacing personal data by keyed surrogates that look like what they replace.
 
-E-mail and IPv4 addresses, phone, payment card and social security numbers, access tokens and names
-are found by pattern. Each mention is reduced to an entity, so that one address in capitals or one
-number in another layout is still the same thing. Each entity draws a surrogate from a keyed hash,
-and draws again while that surrogate is another entity's surrogate or any real entity of the corpus.
-So across the whole corpus equal entities stay equal and different ones stay different.
+E-mail and IP addresses, phone, payment card, bank account and social security numbers, access
+tokens and names are found by pattern. Each mention is reduced to an entity, so that one address in
+capitals or one number in another layout is still the same thing. Each entity draws a surrogate from
+a keyed hash, and draws again while that surrogate is another entity's surrogate or any real entity
+of the corpus. So across the whole corpus equal entities stay equal and different ones stay
+different.
 
 Everything is a built-in Spark function. Only entities take part in the collision checks.
 """
@@ -22,12 +23,16 @@ from daybook.llm.documents import IDENTITY, attach, identity, let, spare_name
 from daybook.llm.names import NAME_STYLES, TITLES, NameStyle
 from daybook.workspace import stage, stage_measured
 
+_HEX = r"\p{XDigit}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 # Tried in this order. The token pattern needs its context, so it comes last.
 PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"(?={_HEX}{{4}}:)(?=[a-fA-F:]{{0,38}}\d)(?:{_HEX}{{1,4}}:){{1,7}}"
+    rf"(?:(?:{_HEX}{{1,4}}:){{6}}{_HEX}{{1,4}}|(?::{_HEX}{{1,4}}){{1,6}})",
+    "iban": r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
     "card": r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
@@ -53,14 +58,15 @@ def replace_personal_data(
     """Rewrite ``text`` with surrogates, and add the number of mentions replaced.
 
     Surrogates keep the layout, letter case and script of the mention, a phone's country code, an
-    address's top-level domain, a card's first digit and valid checksum, and a name's gender. A long
-    number that fails the card checksum is left alone. A name is a listed given name or a title,
-    followed by a capitalised word; its parts are then replaced wherever that document uses them.
+    address's top-level domain, a card's first digit, an account's country, valid checksums, and a
+    name's gender. A long number that fails the card checksum is left alone. A name is a listed
+    given name or a title, followed by a capitalised word; its parts are then replaced wherever that
+    document uses them.
 
     The same ``key`` and corpus give the same result. Values derived from the key appear in query
     plans, so guard Spark's logs as you guard the key. Texts without mentions, null and empty ones
-    included, are returned unchanged. Raises ``ValueError`` if a format has no free surrogate left
-    after ``max_attempts`` draws.
+    included, are returned unchanged; see the package for other odd input. Raises ``ValueError`` if
+    a format has no free surrogate left after ``max_attempts`` draws.
     """
     pattern = _mention_pattern(F.col("text"), styles)
     found = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention")
@@ -109,7 +115,7 @@ def _mention_pattern(text: Column, styles: Sequence[NameStyle]) -> Column:
 def _kind(mention: Column, styles: Sequence[NameStyle]) -> Column:
     """The name of the mention's pattern, ``given``, ``family``, or ``number`` for a false card."""
     given = [name.lower() for style in styles for name in style.given_names]
-    false_card = mention.rlike(f"^{PATTERNS['card']}$") & (_luhn_sum(_digits(mention)) % 10 != 0)
+    false_card = mention.rlike(f"^{PATTERNS['card']}$") & (_luhn_sum(_bare(mention)) % 10 != 0)
     return F.coalesce(
         F.when(false_card, "number"),
         *(F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()),
@@ -120,10 +126,10 @@ def _kind(mention: Column, styles: Sequence[NameStyle]) -> Column:
 
 def _entity(mention: Column, kind: Column) -> Column:
     """What stays the same however a mention is written. A phone is known by its last ten digits."""
-    within_zone = _digits(F.regexp_replace(mention, r"^\+\d", ""))
+    within_zone = _bare(F.regexp_replace(mention, r"^\+\d", ""))
     return (
         F.when(kind == "phone", F.right(within_zone, F.lit(10)))
-        .when(kind.isin("card", "ssn"), _digits(mention))
+        .when(kind.isin("card", "iban", "ssn"), _bare(mention))
         .when(kind == "token", mention)
         .otherwise(F.lower(mention))
     )
@@ -131,10 +137,10 @@ def _entity(mention: Column, kind: Column) -> Column:
 
 def _written_like(mention: Column, surrogate: Column) -> Column:
     """The surrogate with the separators or the letter case of the mention."""
-    prefix = F.left(_digits(mention), F.length(_digits(mention)) - F.length(surrogate))
-    laid_out = _interleave(F.split(mention, r"\d"), _characters(F.concat(prefix, surrogate)))
+    prefix = F.left(_bare(mention), F.length(_bare(mention)) - F.length(surrogate))
+    laid_out = _interleave(F.split(mention, r"\w"), _characters(F.concat(prefix, surrogate)))
     return (
-        F.when(F.col("kind").isin("phone", "card", "ssn"), laid_out)
+        F.when(F.col("kind").isin("phone", "card", "iban", "ssn"), laid_out)
         .when(F.col("kind") == "token", surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .when(mention.rlike(r"^\p{Lu}"), _capitalised(surrogate))
@@ -175,6 +181,7 @@ def _draw_surrogate(key: str, styles: Sequence[NameStyle], attempt: int) -> Colu
             F.when(kind == "email", _email(entity, seed, key, styles, extra))
             .when(kind == "ip", _ip(entity, seed, keep_widths=not extra))
             .when(kind == "card", _card(entity, seed))
+            .when(kind == "iban", _iban(entity, seed))
             .when(kind.isin("given", "family"), _name(kind, entity, seed, styles, attempt))
             .otherwise(_scrambled(entity, seed))
         )
@@ -210,6 +217,19 @@ def _card(number: Column, seed: Column) -> Column:
     )
 
 
+def _iban(number: Column, seed: Column) -> Column:
+    """The same country and a new account, with the check digits of ISO 13616."""
+    country = F.left(number, F.lit(2))
+
+    def with_check_digits(account: Column) -> Column:
+        symbols = _characters(F.concat(account, country, F.lit("00")))
+        values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10))
+        rest = F.aggregate(values, F.lit(0), lambda so_far, n: F.concat(so_far, n).cast("int") % 97)
+        return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+    return let(_scrambled(F.substr(number, F.lit(5)), seed), with_check_digits)
+
+
 def _name(
     kind: Column, name: Column, seed: Column, styles: Sequence[NameStyle], attempt: int
 ) -> Column:
@@ -238,7 +258,7 @@ def _name(
 
 def _scrambled(value: Column, seed: Column, styles: Sequence[NameStyle] = ()) -> Column:
     """Replace each letter and digit by one of its class. Hexadecimal stays hexadecimal."""
-    letters = F.when(value.rlike(r"^\p{XDigit}{16,}$"), 6).otherwise(26)
+    letters = F.when(value.rlike(rf"^(?:{_HEX}{{16,}}$|{_HEX}{{4}}:)"), 6).otherwise(26)
     scripts = {style.script: style.consonants + style.vowels for style in styles}
 
     def swap(old: Column, place: Column, letters: Column) -> Column:
@@ -287,8 +307,9 @@ def _capitalised(value: Column) -> Column:
     return F.overlay(value, F.upper(F.left(value, F.lit(1))), 1, 1)
 
 
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, r"\D", "")
+def _bare(value: Column) -> Column:
+    """A number without its separators."""
+    return F.regexp_replace(value, r"\W", "")
 
 
 def _characters(value: Column) -> Column:

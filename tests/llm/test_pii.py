@@ -1,6 +1,7 @@
 """Every name, address, number and token here is made up for the tests."""
 
 import re
+from ipaddress import ip_address
 
 import pytest
 
@@ -20,6 +21,9 @@ FORMATS = {
     "foreign phone": "+44 20 7946 0958",
     "card": "4111111111111111",
     "spaced card": "4111 1111 1111 1111",
+    "iban": "GB82 WEST 1234 5698 7654 32",
+    "ipv6": "2001:db8::8a2e:370:7334",
+    "full ipv6": "2001:0db8:85a3:0000:0000:8a2e:0370:7334",
     "ssn": "078-05-1120",
     "ip": "192.0.2.44",
 }
@@ -70,7 +74,9 @@ def test_surrogates_differ_and_keep_layout_case_and_script(new, case):
 
 def test_surrogates_are_valid_of_their_kind(new):
     assert new["card"].startswith("4") and has_card_checksum(new["card"])
-    assert all(int(octet) < 256 for octet in new["ip"].split("."))
+    assert [ip_address(new[case]).version for case in ("ip", "ipv6", "full ipv6")] == [4, 6, 6]
+    account = (new["iban"][4:] + new["iban"][:4]).replace(" ", "")
+    assert new["iban"][:2] == "GB" and int("".join(str(int(c, 36)) for c in account)) % 97 == 1
     assert new["phone"].startswith("+1 (") and new["foreign phone"].startswith("+44 ")
     assert re.fullmatch('token = "[0-9a-f]{32}"', new["token"]) and new["token"] != PHRASES["token"]
 
