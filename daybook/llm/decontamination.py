@@ -187,8 +187,9 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: by ``item_id``, each item's best ``similarity`` and its character span.
 
-    ``benchmark`` holds ``item_id`` and ``text``. Items and texts with fewer words than a shingle
-    match nothing, repeated items count once, and an empty benchmark leaks nowhere.
+    ``benchmark`` holds ``item_id`` and ``text``. Items and texts that are null or have fewer words
+    than a shingle match nothing, repeated items count once, and an empty benchmark leaks nowhere.
+    Of several verbatim copies the first is reported. See the package for other odd input.
 
     Up to ``index_bytes`` of items travel with the tasks, and then nothing is shuffled. A larger
     benchmark is searched in parts of about that size, one scan each, with the same result.

@@ -80,7 +80,9 @@ class LanguageModel:
         """A struct of the nearest ``lang`` and its ``score``: the cosine, but at least 0.
 
         A tie goes to the language first by name. A text that is null or has no letter is
-        ``UNDETERMINED`` with score 0, and so is every text if no language was learned.
+        ``UNDETERMINED`` with score 0, and so is every text if no language was learned. Texts of any
+        length are read whole. It reads no other column and names none, and equal texts get equal
+        languages.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

@@ -106,7 +106,7 @@ def with_sampling_plan(
     The sample is expected to hold ``token_share`` of all ``tokens``, or less if some group has too
     few for its share of that. If the targets contradict each other, the first margin is met best
     and a warning is logged. A null or negative token count is 0, and a cell without tokens is not
-    sampled. Repeated rows all count, and share one draw.
+    sampled. Repeated rows all count, and share one draw. See the package for other odd input.
     """
     amount = F.greatest(F.col(tokens), F.lit(0))
     names = [f"value_{number}" for number in range(len(margins))]

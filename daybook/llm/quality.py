@@ -148,7 +148,8 @@ class QualityModel:
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of ``score``, the chance of label 1, and the ``attention`` paid to each passage.
 
-        A null or empty text is scored as one empty passage.
+        Every passage counts, however long the text, and a null or empty text is one empty passage.
+        It reads no other column and names none, and equal texts score alike.
         """
         return apply_to_texts(self._assessments, text, ASSESSMENT)
 

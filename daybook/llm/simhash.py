@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id reachable over links; it is null only if all those ids are. Texts without words
-    share fingerprint 0 and so form one group. No other column is read or returned.
+    share fingerprint 0 and so form one group. A repeated row is returned as often as given. No
+    other column is read or returned, and no rows give no rows.
     """
     groups = _groups(docs, shingle_words, max_distance, shard_size)
     component = F.nullif(F.col("first.doc"), F.lit(LAST_ID))

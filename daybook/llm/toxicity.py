@@ -69,7 +69,11 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance of label 1, from the whole text. An empty text scores the bias alone."""
+        """The chance of label 1, from the whole text however long.
+
+        It reads no other column and names none, and equal texts score alike. A null or empty text
+        has no n-grams and gets the bias alone.
+        """
         return apply_to_texts(self._scores, text, DOUBLE)
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
@@ -107,7 +111,10 @@ def train_toxicity_model(
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``. A model that learned no n-gram rejects nothing."""
+    """The rows that score below ``threshold``. A model that learned no n-gram rejects nothing.
+
+    Rows pass unchanged, repeated ones and those with nulls too. A score at the threshold goes.
+    """
     return docs.where(model.score() < threshold) if len(model.vocabulary) else docs
 
 
