@@ -29,8 +29,7 @@ _IMPACT_LEVELS = 64
 _INSTALMENTS = 8
 _RESCORED_PER_RESULT = 32
 _SMALLEST_SHARD = 1024
-# With squared lengths below this, no score or bound can overflow 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**54
+_MAX_SCORE = (1 << 63) - 1
 
 
 def quantise(vector: Column | str, scale: int = 1024) -> Column:
@@ -50,7 +49,8 @@ class ImpactIndex:
         self.ids, self.vectors = ids, vectors
         row, dimension = np.nonzero(vectors)
         value = vectors[row, dimension]
-        step = np.abs(vectors).max(axis=0, initial=0) // _IMPACT_LEVELS + 1
+        self.extent = np.abs(vectors).max(axis=0, initial=0)
+        step = self.extent // _IMPACT_LEVELS + 1
         key = (2 * dimension + (value < 0)) * _IMPACT_LEVELS - np.abs(value) // step[dimension]
         order = np.argsort(key, kind="stable")
         self.postings, value = row[order], value[order]
@@ -61,8 +61,11 @@ class ImpactIndex:
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors, ties going to the smaller id."""
+        if np.abs(query) @ self.extent.astype(np.float64) > _MAX_SCORE / 4:
+            # Bounds could overflow 64 bits, which Python's own integers cannot.
+            query = query.astype(object)
         possible, _ = self.possible_members(query, k)
-        scores = self.vectors[possible] @ query
+        scores = self._scores(possible, query)
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[possible[best]], scores[best]
 
@@ -74,21 +77,24 @@ class ImpactIndex:
         postings_before = offsets_of(self.sizes[order])
         stops = np.linspace(0, postings_before[-1], _INSTALMENTS + 1)[1:]
 
-        accumulators, read = np.zeros(len(self.ids), np.int64), 0
+        accumulators, read = np.zeros(len(self.ids), query.dtype), 0
         for stop in np.searchsorted(postings_before, stops):
             segments, unread, read = order[read:stop], order[stop:], stop
             rows = self.postings[ranges(self.starts[segments], self.sizes[segments])]
             np.add.at(accumulators, rows, np.repeat(gain[segments], self.sizes[segments]))
 
-            most_left = np.zeros(len(query), np.int64)
+            most_left = np.zeros_like(query)
             np.maximum.at(most_left, self.dimension[unread], gain[unread])
             leaders = np.argpartition(accumulators, -k)[-k:]
-            bar = (self.vectors[leaders] @ query).min()
-            possible = np.flatnonzero(accumulators + most_left.sum() >= bar)
+            bar = self._scores(leaders, query).min()
+            possible = np.flatnonzero((accumulators + most_left.sum()).clip(-_MAX_SCORE) >= bar)
             if len(possible) <= _RESCORED_PER_RESULT * k:
                 break
         return possible, postings_before[read]
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return (self.vectors[rows] @ query).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+
 
 def top_k(
     vectors: DataFrame,
@@ -102,9 +108,9 @@ def top_k(
 
     ``vectors`` holds ``vec_id`` and ``queries`` holds ``query_id``, each with an integer
     ``vector``. Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all.
-    A shorter vector is padded with zeros. A row takes no part if its id, its vector or a component
-    is null, or if its length is 2^27 or more, at which scores could overflow. Of rows that share an
-    id, the greatest vector counts. No other column is read, and empty input gives no rows.
+    A shorter vector is padded with zeros, and a score beyond 64 bits stops at that limit. A row
+    takes no part if its id, its vector or a component is null. Of rows that share an id, the
+    greatest vector counts. No other column is read, and empty input gives no rows.
     """
     vectors, indexed = _stage_usable(vectors, "vec_id")
     queries, asked = _stage_usable(queries, "query_id")
@@ -131,10 +137,9 @@ def top_k(
 
 
 def _stage_usable(rows: DataFrame, id_column: str) -> tuple[DataFrame, dict[str, int]]:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = (
         rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast("array<long>"))
-        .where(F.isnotnull("id") & (squared_length < _MAX_SQUARED_LENGTH))
+        .where(F.isnotnull("id") & ~F.exists("vector", F.isnull))
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
     )

@@ -8,11 +8,14 @@ from daybook.llm import queries, sql
 from daybook.llm.impact_search import ImpactIndex, quantise, top_k
 from tests.compare import assert_matches_sql
 
+MAX_LONG = 2**63 - 1
+
 
 def plain_top_k(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
     found = []
     for query in query_ids:
         scores = {i: sum(map(int.__mul__, vectors[query], v)) for i, v in vectors.items()}
+        scores = {i: max(-MAX_LONG, min(score, MAX_LONG)) for i, score in scores.items()}
         best = sorted(scores.keys() - {query}, key=lambda i: (-scores[i], i))[:k]
         found += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     return sorted(found)
@@ -46,7 +49,8 @@ def test_shards_and_blocks_match_brute_force_on_odd_rows(spark, many_partitions)
     vectors = dict(enumerate(np.random.default_rng(1).integers(-9, 9, (200, 6)).tolist()))
     vectors |= {n: vectors[0] for n in range(200, 300)}
     vectors |= {300: [0] * 6, 310: [], 320: [5, -5], 330: [1] * 9, -10: [10**8, 0, 0]}
-    unusable = [(None, [9] * 6), (400, None), (410, [1, None]), (420, [2**40]), (1, [-99])]
+    vectors |= {340: [2**55 + 1, 3], 350: [2**40, -(2**40)], 360: [-(2**61)] * 6}
+    unusable = [(None, [9] * 6), (400, None), (410, [1, None]), (1, [-99])]
     rows = [*vectors.items(), (0, vectors[0]), *unusable]
     found = search(spark, rows, k=7, shard_components=600, queries_per_block=12)
     assert found == plain_top_k(vectors, [i for i in vectors if i % 10 == 0], 7)
