@@ -153,7 +153,8 @@ def _recurring_pieces(
     )
     to_cut = texts.dropDuplicates(IDENTITY).join(wanted, list(IDENTITY))
     pieces = to_cut.mapInArrow(partial(_cut_wanted, matcher), _PIECE)
-    return pieces, _crowded_anchors(outlines, pieces_per_part)
+    # Staged, so that the shuffle of the texts is freed before that of the pieces begins.
+    return stage(pieces), _crowded_anchors(outlines, pieces_per_part)
 
 
 def _crowded_anchors(pieces: DataFrame, pieces_per_part: int) -> DataFrame:
