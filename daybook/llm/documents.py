@@ -1,6 +1,6 @@
 """DataFrame steps that the operators share, such as joining results to their documents."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -43,3 +43,11 @@ def spare_name(docs: DataFrame, name: str) -> str:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` reads it inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def one_task_each(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group by ``task``, an integer below ``tasks``, and give every group a partition of its own.
+
+    Spark would size the partitions by bytes, and so pack groups that are small but slow together.
+    """
+    return rows.repartitionById(tasks, F.col("task")).groupBy("task")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import offsets_of, owners, ranges, runs
+from daybook.llm.documents import one_task_each
 from daybook.schemas import BIGINT, struct
 from daybook.workspace import stage_measured
 
@@ -126,7 +127,8 @@ def top_k(
         counts = {"shard": shards, "block": blocks}
         dealt = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(counts[own])))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        return copied.groupBy("shard", "block")
+        task = (F.col("shard") * blocks + F.col("block")).alias("task")
+        return one_task_each(copied.select(task, "id", "vector"), shards * blocks)
 
     paired = tasks(vectors, "shard", "block").cogroup(tasks(queries, "block", "shard"))
     found = paired.applyInArrow(search, struct(query_id=BIGINT, vec_id=BIGINT, score=BIGINT))

@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.llm.arrays import mix, owners, ranges
+from daybook.llm.arrays import mix, offsets_of, owners, ranges
+from daybook.llm.documents import one_task_each
 from daybook.operators.components import least_reachable
-from daybook.schemas import BIGINT, BOOLEAN, struct
+from daybook.schemas import BIGINT, BOOLEAN, INT, struct
 
 SHARD_SIZE = 1 << 18
 ALL_BITS = (1 << 64) - 1
@@ -38,8 +39,7 @@ _LEAF_SIZE = 64
 _QUERIES_AT_ONCE = 2048
 _LINKS_AT_ONCE = 1 << 20
 
-_TASK = ("tree", "shard", "share")
-_DEALT = struct(**dict.fromkeys(_TASK, BIGINT), point=BIGINT, resident=BOOLEAN)
+_DEALT = struct(task=INT, tree=INT, point=BIGINT, resident=BOOLEAN)
 
 # Fingerprints whose ``bits`` differ from the ``vantage`` point's in at most ``border`` are inside.
 SPLIT = np.dtype([("vantage", np.uint64), ("bits", np.uint64), ("border", np.int8)])
@@ -134,7 +134,12 @@ def spanning_links(
     trees = [ShardTree.grow(sample, shard_size * fraction, band) for band in masks]
     # The visitors of a popular shard are shared among tasks, which all get its residents.
     per_task = fraction * shard_size * _VISITORS_PER_RESIDENT
-    shares = [(tree.visits(sample, radius) // per_task).astype(np.int64) + 1 for tree in trees]
+    shares = [
+        (tree.visits(sample, radius) // per_task).astype(np.int64) + (tree.inner == 0)
+        for tree in trees
+    ]
+    tasks_before = offsets_of([own.sum() for own in shares])
+    first_tasks = [before + offsets_of(own) for before, own in zip(tasks_before, shares)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,8 +148,9 @@ def spanning_links(
                 copies = np.where(at_home, shares[number][shard], 1)
                 shard, points, at_home = (part[owners(copies)] for part in (shard, points, at_home))
                 share = (ranges(0, copies) + mix(points).astype(np.uint32)) % shares[number][shard]
-                columns = np.full(len(shard), number), shard, share, points.view(np.int64), at_home
-                yield pa.record_batch(list(columns), names=_DEALT.names)
+                task = (first_tasks[number][shard] + share).astype(np.int32)
+                columns = [task, np.full_like(task, number), points.view(np.int64), at_home]
+                yield pa.record_batch(columns, names=_DEALT.names)
 
     def link(shard: pa.Table) -> pa.Table:
         points, band = _unsigned(shard["point"]), masks[shard["tree"][0].as_py()]
@@ -152,7 +158,7 @@ def spanning_links(
         a, b = _spanning_forest(np.sort(points), pairs)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = fingerprints.mapInArrow(deal, _DEALT).groupBy(*_TASK)
+    dealt = one_task_each(fingerprints.mapInArrow(deal, _DEALT), int(tasks_before[-1]))
     return dealt.applyInArrow(link, struct(a=BIGINT, b=BIGINT))
 
 
@@ -183,7 +189,7 @@ def _spanning_forest(
 ) -> tuple[np.ndarray, np.ndarray]:
     """An edge from each of the sorted ``nodes`` to the least other one that ``pairs`` reach."""
 
-    def contract(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def thin_out(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         a, b = (np.searchsorted(nodes, np.concatenate(ends)) for ends in zip(*blocks))
         least = nodes[least_reachable(a, b, len(nodes))]
         return nodes[least != nodes], least[least != nodes]
@@ -193,8 +199,8 @@ def _spanning_forest(
         held.append(block)
         size += len(block[0])
         if size > _LINKS_AT_ONCE:
-            held, size = [contract(held)], 0
-    return contract(held)
+            held, size = [thin_out(held)], 0
+    return thin_out(held)
 
 
 def _unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
