@@ -22,13 +22,14 @@ def identity(doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Give each row the columns of ``facts``, which has at most one row per ``IDENTITY``.
 
-    The facts are staged. Spark then broadcasts them if it finds them small, so that no text moves,
-    and otherwise is free to split a hot document.
+    The facts grow with the corpus, so they are never broadcast. They are staged, which leaves
+    adaptive execution free to split a hot document.
     """
     added = [name for name in facts.columns if name not in IDENTITY]
     doc, version = identity("docs.doc_id", "docs.text")
     same = (doc == F.col("facts.doc")) & (version == F.col("facts.version"))
-    joined = docs.drop(*added).alias("docs").join(stage(facts).alias("facts"), same, "left")
+    stored = stage(facts).hint("merge").alias("facts")
+    joined = docs.drop(*added).alias("docs").join(stored, same, "left")
     return joined.select("docs.*", *(f"facts.{name}" for name in added))
 
 
