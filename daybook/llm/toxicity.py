@@ -1,9 +1,11 @@
 """A linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-A text's feature for an n-gram is that n-gram's log-count ratio if it occurs, and 0 if not. The
+A text's feature for an n-gram is that n-gram's log-count ratio times its strength in the text. The
 scaling makes weight cheap for n-grams that part the classes and dear for the rest (Wang and
-Manning, "Baselines and bigrams", ACL 2012). Presence rather than frequency is used, so a few slurs
-weigh as much in a long text as in a short one. Scoring is one scan with no shuffle.
+Manning, "Baselines and bigrams", ACL 2012). The strength is 1 plus the logarithm of the n-gram's
+count, which tells sustained abuse from a chance resemblance. It is not divided by the text's
+length, so padding does not dilute a slur. The ratios count texts, so an n-gram that nearly all
+texts have tells nothing, however often it recurs. Scoring is one scan with no shuffle.
 """
 
 from collections.abc import Iterator
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from daybook.llm.arrays import GOLDEN_RATIO_64, changes, owners, sigmoid
 from daybook.llm.learning import labelled_sample, log_loss, minimise
@@ -22,11 +25,15 @@ from daybook.schemas import BIGINT, DOUBLE, INT, struct
 from daybook.workspace import stage_measured
 
 _CODES_AT_ONCE = 1 << 16
+_FEATURES = struct(entries=T.ArrayType(INT), strengths=T.ArrayType(T.FloatType()))
 
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """Lower-case n-grams of ``shortest`` to ``longest`` characters, hashed to ``bits`` bits."""
+    """Lower-case n-grams of ``shortest`` to ``longest`` characters, hashed to ``bits`` bits.
+
+    An n-gram may begin or end with white space but never reaches from one word into the next.
+    """
 
     shortest: int = 3
     longest: int = 7
@@ -34,29 +41,41 @@ class CharacterGrams:
 
     def buckets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """For each text, the buckets of all n-grams in it, some of them more than once."""
-        for codes in Symbols.decode(texts).translate(visible_character).per_text():
+        for codes in _characters(texts):
             if len(codes) <= _CODES_AT_ONCE:
                 yield self._hash(codes)
                 continue
             present = np.zeros(1 << self.bits, bool)
-            for first in range(0, len(codes), _CODES_AT_ONCE):
-                present[self._hash(codes[first : first + _CODES_AT_ONCE + self.longest])] = True
+            for block in self._blocks(codes):
+                present[block] = True
             yield np.flatnonzero(present)
 
-    def features(self, texts: list[bytes], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
-        """For each text, which entries of the sorted ``vocabulary`` of buckets it holds."""
-        known = np.zeros(1 << self.bits, bool)
-        known[vocabulary] = True
-        for buckets in self.buckets(texts):
-            present = np.sort(buckets[known[buckets]])
-            yield np.searchsorted(vocabulary, present[changes(present)])
+    def features(
+        self, texts: list[bytes], vocabulary: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the entries of ``vocabulary`` that it holds, and their strengths."""
+        entry = np.full(1 << self.bits, len(vocabulary), np.min_scalar_type(len(vocabulary)))
+        entry[vocabulary] = np.arange(len(vocabulary))
+        for codes in _characters(texts):
+            entries = (entry[block] for block in self._blocks(codes))
+            counts = sum(np.bincount(block, minlength=len(vocabulary) + 1) for block in entries)
+            present = np.flatnonzero(counts[:-1])
+            yield present, 1 + np.log(counts[present])
+
+    def _blocks(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The bucket of every n-gram of one text, a bounded number at a time."""
+        for first in range(0, len(codes), _CODES_AT_ONCE):
+            yield self._hash(codes[first : first + _CODES_AT_ONCE + self.longest])
 
     def _hash(self, codes: np.ndarray) -> np.ndarray:
+        """The buckets of the n-grams that begin among the first ``_CODES_AT_ONCE`` codes."""
         hashes, found = np.ones(len(codes) + 1, np.uint64), []
+        unbroken = np.arange(len(codes) + 1) < _CODES_AT_ONCE
         for length in range(1, self.longest + 1):
             hashes = (hashes[:-1] + codes[length - 1 :]) * GOLDEN_RATIO_64
+            unbroken = unbroken[:-1] & (length < 3 or codes[length - 2 : -1] != 0)
             if length >= self.shortest:
-                found.append(hashes >> (64 - self.bits))
+                found.append(hashes[unbroken] >> (64 - self.bits))
         return np.concatenate(found).view(np.int64)
 
 
@@ -78,7 +97,8 @@ class ToxicityModel:
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
         effects = self.log_count_ratios * self.weights
-        sums = [effects[present].sum() for present in self.grams.features(texts, self.vocabulary)]
+        features = self.grams.features(texts, self.vocabulary)
+        sums = [effects[present] @ strengths for present, strengths in features]
         return pa.array(sigmoid(np.array(sums) + self.bias))
 
 
@@ -102,10 +122,10 @@ def train_toxicity_model(
     vocabulary, ratios = _log_count_ratios(sample, grams, vocabulary_size)
 
     def encode(texts: list[bytes]) -> pa.Array:
-        return pa.array(list(grams.features(texts, vocabulary)), pa.list_(pa.int32()))
+        return pa.array(list(grams.features(texts, vocabulary)), to_arrow_type(_FEATURES))
 
-    features = apply_to_texts(encode, "text", T.ArrayType(INT)).alias("features")
-    examples = sample.select("draw", "label", features).toArrow().sort_by("draw")
+    encoded = sample.withColumn("features", apply_to_texts(encode, "text", _FEATURES))
+    examples = encoded.select("draw", "label", "features.*").toArrow().sort_by("draw")
     fitted = _fit(examples, ratios, l1, l2)
     return ToxicityModel(grams, vocabulary, ratios, weights=fitted[:-1], bias=float(fitted[-1]))
 
@@ -118,6 +138,10 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     return docs.where(model.score() < threshold) if len(model.vocabulary) else docs
 
 
+def _characters(texts: list[bytes]) -> list[np.ndarray]:
+    return Symbols.decode(texts).translate(visible_character).per_text()
+
+
 def _log_count_ratios(
     sample: DataFrame, grams: CharacterGrams, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -156,16 +180,18 @@ def _fit(examples: pa.Table, ratios: np.ndarray, l1: float, l2: float) -> np.nda
     penalty, which keeps chance n-grams from adding up in long texts, is smooth.
     """
     labels = examples["label"].to_numpy()
-    lists = examples["features"].combine_chunks()
+    lists = examples["entries"].combine_chunks()
     example = owners(lists.value_lengths().to_numpy())
     feature = lists.flatten().to_numpy().astype(np.intp)
+    strength = examples["strengths"].combine_chunks().flatten().to_numpy()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, bias = parameters[:-1], parameters[-1]
         weights = roots**2
-        logits = np.bincount(example, (weights * ratios)[feature], len(labels)) + bias
+        logits = np.bincount(example, (weights * ratios)[feature] * strength, len(labels)) + bias
         errors = sigmoid(logits) - labels
-        slopes = ratios * np.bincount(feature, errors[example], len(ratios)) + l1 + l2 * weights
+        pull = np.bincount(feature, errors[example] * strength, len(ratios))
+        slopes = ratios * pull + l1 + l2 * weights
         loss = log_loss(logits, labels) + l1 * weights.sum() + l2 / 2 * (weights @ weights)
         return loss, np.append(2 * roots * slopes, errors.sum())
 
