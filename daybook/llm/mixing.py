@@ -3,30 +3,34 @@
 Tokens are summed per cell, a combination of one group from each margin. Iterative proportional
 fitting (Deming and Stephan, 1940) scales the cells margin by margin until all targets hold, and no
 cell may give more than it has. A cell's fitted share of its own tokens is the probability with
-which each of its documents is kept. The corpus is scanned twice and never shuffled.
+which each of its documents is kept. The corpus is scanned twice, and shuffled only if its cells are
+too many to broadcast.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import changes, owners
 from daybook.llm.documents import identity, spare_name
 from daybook.llm.text import Symbols, apply_to_texts, word_character
+from daybook.operators.joins import join_groups
 from daybook.schemas import BIGINT, INT, struct
-from daybook.workspace import stage
+from daybook.sources.files import Files
+from daybook.workspace import new_folder, stage
 
 PROFILE = struct(n_tokens=BIGINT, topic=INT)
-MAX_CELLS = 5_000_000
 
 _TOLERANCE = 1e-6
+_MAX_SWEEPS = 2_000
+_MAX_FACTOR = 1e100
 _DRAW_BITS = 53
+_UNMET = "no sample meets all targets; a share is off by %.4f"
 
 logger = logging.getLogger(__name__)
 
@@ -36,40 +40,58 @@ class Margin:
     """The share of tokens that each value of ``column`` should get.
 
     ``shares`` names values and their shares. All other values, null among them, form one more group
-    that gets what is left of 1. Without ``shares``, the ``max_groups`` largest values are named and
-    each group gets tokens in proportion to its own to the power ``exponent``, but no more than it
-    has: 1 keeps the corpus's mix and 0 evens it out. The share of an empty group goes to the
-    others.
+    that gets what is left of 1. Without ``shares``, every value is a group of its own, as is null,
+    and gets tokens in proportion to its own to the power ``exponent``, but no more than it has: 1
+    keeps the corpus's mix and 0 evens it out. The share of an empty group goes to the others.
     """
 
     column: str
     shares: Mapping[object, float] | None = None
     exponent: float = 1.0
-    max_groups: int = 128
 
     def __post_init__(self):
         shares = list((self.shares or {}).values())
         if min(shares, default=0) < 0 or sum(shares) > 1 + _TOLERANCE:
             raise ValueError(f"shares of {self.column} must be non-negative and total 1 at most")
 
-    def values(self, totals: DataFrame, value: Column) -> list[str]:
-        """The values that are groups of their own."""
-        if self.shares is not None:
-            return [str(name) for name in self.shares]
-        sums = totals.groupBy(value.alias("value")).agg(F.sum("tokens").alias("tokens")).dropna()
-        largest = sums.orderBy(F.desc("tokens"), "value").limit(self.max_groups)
-        return [row["value"] for row in largest.collect()]
+    def group(self) -> Column:
+        """A row's group: its value, or with ``shares`` its place among them and 0 if not named."""
+        value = F.col(self.column).cast("string")
+        if self.shares is None:
+            return value
+        named = F.lit([str(name) for name in self.shares]).cast("array<string>")
+        return F.zeroifnull(F.array_position(named, value))
+
+    def numbers(self, groups: pa.ChunkedArray) -> np.ndarray:
+        """For values of ``group``, their places in the arrays of ``targets``."""
+        if self.shares is None:
+            return groups.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        return groups.to_numpy()
 
     def targets(self, supply: np.ndarray, token_share: float) -> np.ndarray:
-        """The share of each group, given its tokens. Group 0 holds the values not named."""
+        """The share of each group, given its tokens."""
         if self.shares is None:
             weights = _allot(token_share * supply.sum(), supply**self.exponent, supply)
         else:
-            rest = 1 - sum(self.shares.values())
-            weights = np.array([rest if rest > _TOLERANCE else 0.0, *self.shares.values()])
+            weights = np.array(self._given_weights())
         weights = weights * (supply > 0)
         return weights / (weights.sum() or 1)
 
+    def target_table(self, groups: DataFrame, budget: float) -> DataFrame:
+        """``targets`` as ``group`` and ``share``, for a table of ``group`` and ``tokens``."""
+        supply = F.col("tokens")
+        if self.shares is None:
+            weight = _allotment(groups.where(supply > 0), budget, supply**self.exponent, supply)
+        else:
+            weight = F.lit(self._given_weights())[F.col("group").cast("int")]
+        weight = F.when(supply > 0, weight).otherwise(0.0)
+        (total,) = groups.agg(F.sum(weight)).first()
+        return groups.select("group", (weight / (total or 1)).alias("share"))
+
+    def _given_weights(self) -> list[float]:
+        rest = 1 - sum(self.shares.values())
+        return [float(share) for share in (rest if rest > _TOLERANCE else 0, *self.shares.values())]
+
 
 def text_profile(text: Column | str = "text", topics: int = 8, keyword_length: int = 6) -> Column:
     """A struct of ``n_tokens`` and ``topic``, for a corpus that has neither.
@@ -100,6 +122,7 @@ def with_sampling_plan(
     token_share: float,
     tokens: str = "n_tokens",
     seed: int = 0,
+    plan_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add ``keep_probability`` and ``sampled``, a draw that depends only on the document and seed.
 
@@ -107,33 +130,30 @@ def with_sampling_plan(
     few for its share of that. If the targets contradict each other, the first margin is met best
     and a warning is logged. A null or negative token count is 0, and a cell without tokens is not
     sampled. Repeated rows all count, and share one draw. See the package for other odd input.
+
+    Up to ``plan_bytes`` of cells are raked in memory and broadcast. More stay on the executors,
+    with the same result, at the cost of a pass over the cells for each margin in each sweep.
     """
-    amount = F.greatest(F.col(tokens), F.lit(0))
-    names = [f"value_{number}" for number in range(len(margins))]
-    columns = [F.col(margin.column).cast("string") for margin in margins]
-    totals = stage(docs.groupBy(*columns).agg(F.sum(amount)).toDF(*names, "tokens"))
-    values = [margin.values(totals, F.col(name)) for margin, name in zip(margins, names)]
-    shape = [len(named) + 1 for named in values]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"the margins make more than {MAX_CELLS} cells; name fewer groups")
-
-    by_cell = totals.groupBy(_cell([F.col(name) for name in names], values).alias("cell"))
-    cells = by_cell.agg(F.sum("tokens").cast("double").alias("tokens")).toArrow().sort_by("cell")
-    groups, supply = np.unravel_index(cells["cell"].to_numpy(), shape), cells["tokens"].to_numpy()
-    targets = [
-        margin.targets(np.bincount(group, supply, size), token_share)
-        for margin, group, size in zip(margins, groups, shape)
-    ]
-    cell, chances = spare_name(docs, "cell"), rake(supply, groups, targets, token_share)
-    plan = docs.sparkSession.createDataFrame(
-        pa.table({cell: cells["cell"], "keep_probability": chances})
-    )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity()), 64 - _DRAW_BITS)
+    by_name = {spare_name(docs, f"group_{n}"): margin for n, margin in enumerate(margins)}
+    groups = [margin.group().alias(name) for name, margin in by_name.items()]
+    amount = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double")
+    cells = stage(docs.groupBy(*groups).agg(amount.alias("tokens")))
+    widths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + 8 for name in by_name)
+    (size,) = cells.agg(F.zeroifnull(F.sum(sum(widths, F.lit(8))))).first()
+    if size <= plan_bytes:
+        plan = F.broadcast(_plan_in_memory(cells, by_name, token_share))
+    else:
+        plan = _plan_on_executors(cells, by_name, token_share).hint("merge")
+
+    draw = spare_name(docs, "draw")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity()), 64 - _DRAW_BITS)
+    same_cell = [margin.group().eqNullSafe(F.col(name)) for name, margin in by_name.items()]
     return (
         docs.drop("keep_probability")
-        .join(F.broadcast(plan), _cell(columns, values) == F.col(cell), "left")
-        .drop(cell)
-        .withColumn("sampled", draw < F.col("keep_probability") * (1 << _DRAW_BITS))
+        .withColumn(draw, bits)
+        .join(plan, same_cell, "left")
+        .withColumn("sampled", F.col(draw) < F.col("keep_probability") * (1 << _DRAW_BITS))
+        .drop(draw, *by_name)
     )
 
 
@@ -142,7 +162,7 @@ def rake(
     groups: Sequence[np.ndarray],
     targets: Sequence[np.ndarray],
     token_share: float,
-    max_sweeps: int = 2_000,
+    max_sweeps: int = _MAX_SWEEPS,
 ) -> np.ndarray:
     """The share of each cell's ``supply`` to take so that all margins meet their ``targets``.
 
@@ -162,11 +182,11 @@ def rake(
             taken = np.bincount(group, supply * np.minimum(factors, 1), len(shares))
             miss = max(miss, np.abs(taken - budget * shares).max())
             scale = np.divide(budget * shares, taken, out=np.ones(len(shares)), where=taken > 0)
-            factors = np.minimum(factors * scale[group], 1e100)
+            factors = np.minimum(factors * scale[group], _MAX_FACTOR)
         if miss <= _TOLERANCE * budget:
             break
     else:
-        logger.warning("no sample meets all targets; a share is off by %.4f", miss / budget)
+        logger.warning(_UNMET, miss / budget)
     return np.minimum(factors, 1)
 
 
@@ -181,10 +201,80 @@ def _allot(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray
     return amounts
 
 
-def _cell(columns: Sequence[Column], values: Sequence[list[str]]) -> Column:
-    """The number of a row's cell, with one digit per margin."""
-    cell = F.lit(0)
-    for column, named in zip(columns, values):
-        group = F.zeroifnull(F.array_position(F.lit(named).cast("array<string>"), column))
-        cell = cell * (len(named) + 1) + group
-    return cell
+def _allotment(groups: DataFrame, budget: float, weight: Column, supply: Column) -> Column:
+    """``_allot`` over a table: the tokens per unit of weight rise until no more groups run out."""
+    rate, known = 0.0, -1
+    while True:
+        spent = supply <= rate * weight
+        count, given, weight_left = groups.agg(
+            F.count_if(spent), F.sum(F.when(spent, supply)), F.sum(F.when(~spent, weight))
+        ).first()
+        if count <= known or not weight_left:
+            return F.least(supply, rate * weight)
+        rate, known = (budget - (given or 0)) / weight_left, count
+
+
+def _plan_in_memory(
+    cells: DataFrame, margins: Mapping[str, Margin], token_share: float
+) -> DataFrame:
+    """Each cell's groups and ``keep_probability``. ``margins`` is keyed by the groups' columns."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    supply = table["tokens"].to_numpy()
+    groups = [margin.numbers(table[name]) for name, margin in margins.items()]
+    targets = [
+        margin.targets(np.bincount(group, supply, len(margin.shares or ()) + 1), token_share)
+        for margin, group in zip(margins.values(), groups)
+    ]
+    chances = pa.array(rake(supply, groups, targets, token_share))
+    plan = table.drop_columns("tokens").append_column("keep_probability", chances)
+    return cells.sparkSession.createDataFrame(plan)
+
+
+def _plan_on_executors(
+    cells: DataFrame, margins: Mapping[str, Margin], token_share: float
+) -> DataFrame:
+    """The result of ``_plan_in_memory``, without collecting cells or groups."""
+    budget = token_share * cells.agg(F.sum("tokens")).first()[0]
+    shares, aimed = {name: f"{name}_share" for name in margins}, cells
+    for name, margin in margins.items():
+        groups = stage(cells.groupBy(name).agg(F.sum("tokens")).toDF("group", "tokens"))
+        targets = margin.target_table(groups, budget).toDF(name, shares[name])
+        aimed = join_groups(aimed, targets, [name])
+    return _rake_table(aimed, shares, budget)
+
+
+def _rake_table(cells: DataFrame, shares: Mapping[str, str], budget: float) -> DataFrame:
+    """``rake`` over a table. ``shares`` maps each column of groups to that of their targets."""
+    spark, factor, taken = cells.sparkSession, F.col("factor"), F.col("taken")
+    chance = F.least(factor, F.lit(1.0))
+    taking = F.sum(F.col("tokens") * chance).alias("taken")
+    wanted = F.least("tokens", *shares.values()) > 0
+    cells = stage(cells.withColumn("factor", wanted.cast("double")))
+    for group, share in shares.items():
+        available = cells.groupBy(group, share).agg(taking).where(taken > 0)
+        (budget,) = available.agg(F.least(F.min(taken / F.col(share)), F.lit(budget))).first()
+
+    previous = None
+    for _ in range(_MAX_SWEEPS):
+        miss = 0.0
+        for group, share in reversed(shares.items()):
+            target, seen, folder = budget * F.col(share), Observation(), new_folder(spark, "rake")
+            scale = F.when(taken > 0, target / taken).otherwise(1.0)
+            scaled = (
+                join_groups(cells, cells.groupBy(group).agg(taking), [group])
+                .observe(seen, F.max(F.abs(taken - target)).alias("miss"))
+                .withColumn("factor", F.least(factor * scale, F.lit(_MAX_FACTOR)))
+                .drop("taken")
+            )
+            scaled.write.parquet(folder)
+            cells = spark.read.schema(scaled.schema).parquet(folder)
+            miss = max(miss, seen.get["miss"])
+            # Each step drops the copy that the last one wrote, so disk does not grow with sweeps.
+            if previous:
+                Files(spark, previous).remove(previous)
+            previous = folder
+        if miss <= _TOLERANCE * budget:
+            break
+    else:
+        logger.warning(_UNMET, miss / budget)
+    return cells.select(*shares, chance.alias("keep_probability"))

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import mixing, queries, recipe
 from daybook.llm.mixing import Margin, rake, text_profile, with_sampling_plan
 from tests.llm.corpus import documents, numbered
 
@@ -70,6 +71,45 @@ def test_sample_meets_all_three_margins(spark, many_partitions, weight, error):
     assert all(row.cell == 7 and 0 <= row.keep_probability <= 1 for row in rows)
 
 
+@pytest.mark.parametrize("count", [200, 1000])
+def test_every_one_of_many_sources_gets_its_own_target(spark, count):
+    small = [None, *(f"site{n}" for n in range(count - 2))]
+    tokens = dict.fromkeys(small, 100) | {"hot": 50 * len(small)}
+    rows = [(n, None, source, "en", 0, tokens[source], 7) for n, source in enumerate(tokens)]
+    found = with_sampling_plan(spark.createDataFrame(rows, SCHEMA), recipe.MARGINS, 0.5).collect()
+    rate = 0.5 * sum(tokens.values()) / sum(amount**0.5 for amount in tokens.values())
+    expected = {source: rate / amount**0.5 for source, amount in tokens.items()}
+    assert {row.source: row.keep_probability for row in found} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("margins", "token_share"),
+    [
+        (recipe.MARGINS, 0.2),
+        ([Margin("source", exponent=0)], 0.6),
+        ([Margin("lang", {"en": 0.3, "de": 0.6, "absent": 0.1})], 0.9),
+    ],
+    ids=["three margins", "sources run out", "given shares"],
+)
+def test_executors_make_the_same_plan(spark, many_partitions, monkeypatch, margins, token_share):
+    sources = ["hot"] * 150 + [None, "", *(f"site{n}" for n in range(298))]
+    cells = product(enumerate(sources), ["en", "de", None], [0, None])
+    sizes = random.Random(2)
+    rows = [
+        (doc_id, None, source, lang, topic, sizes.randint(20, 40) * (1 + place % 7), 7)
+        for doc_id, ((place, source), lang, topic) in enumerate(cells)
+    ]
+    docs = spark.createDataFrame([*rows, (-1, None, "empty", "en", 0, 0, 7)], SCHEMA)
+    expected = with_sampling_plan(docs, margins, token_share).orderBy("doc_id").collect()
+
+    monkeypatch.delattr(mixing, "_plan_in_memory")
+    found = with_sampling_plan(docs, margins, token_share, plan_bytes=0).orderBy("doc_id").collect()
+
+    for row, same in zip(found, expected, strict=True):
+        chance = pytest.approx(same.keep_probability, rel=1e-9)
+        assert row.asDict() == same.asDict() | {"keep_probability": chance}
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_repeats(spark):
     docs = spark.createDataFrame(skewed_rows(300), SCHEMA)
 
@@ -86,6 +126,12 @@ def test_nothing_is_sampled_without_tokens(spark, rows):
     assert [(row.keep_probability, row.sampled) for row in found] == [(0.0, False)] * len(rows)
 
 
+def test_executors_sample_nothing_without_tokens(spark):
+    docs = spark.createDataFrame([(None,) * 7, (1, "", "web", "en", 0, -5, 7)], SCHEMA)
+    found = with_sampling_plan(docs, MARGINS, 0.5, plan_bytes=0).collect()
+    assert [(row.keep_probability, row.sampled) for row in found] == [(0.0, False)] * 2
+
+
 def test_profile_counts_tokens_and_follows_the_keyword(spark):
     texts = ["harbour", "The HARBOUR, the harbour; a vessel", "a vessel " + "harbour " * 50_000]
     docs = documents(spark, numbered([*texts, "to be", "", None]))
