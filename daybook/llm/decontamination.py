@@ -8,9 +8,14 @@ short ones.
 
 A window's similarity to any item is at most the share of its weight that occurs in the benchmark at
 all. Windows that this bound rules out are not fingerprinted, which changes no result.
+
+An item with fewer words than a shingle is one shingle of all its words. Its similarity to a window
+is 1 or 0, so it is looked up by its hash and confirmed by its words. In scripts that are written
+without spaces, every character counts as a word.
 """
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from daybook.llm.arrays import gram_hashes, offsets_of, ranges
 from daybook.llm.documents import IDENTITY, attach, identity
-from daybook.llm.text import Symbols, apply_to_texts, utf8, word_character
+from daybook.llm.text import Symbols, Tokens, apply_to_texts, utf8, word_character
 from daybook.schemas import BIGINT, DOUBLE, INT, struct
 from daybook.workspace import stage
 
@@ -35,6 +40,27 @@ _BLOCKS = 8
 _FILTER_BITS = 22
 _STARTS_AT_ONCE = 1024
 
+# How the Unicode names of characters begin in scripts that put no space between words.
+_UNSPACED_SCRIPTS = (
+    "BALINESE",
+    "BOPOMOFO",
+    "BUGINESE",
+    "CJK",
+    "HALFWIDTH KATAKANA",
+    "HENTAIGANA",
+    "HIRAGANA",
+    "IDEOGRAPHIC",
+    "JAVANESE",
+    "KATAKANA",
+    "KHMER",
+    "LAO ",
+    "MYANMAR",
+    "NEW TAI LUE",
+    "TAI ",
+    "THAI",
+    "YI ",
+)
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -49,12 +75,25 @@ class MatchRules:
     radius: int = 23
 
 
+def _is_unspaced(character: str) -> bool:
+    return unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+
+
+def _split_words(texts: list[bytes]) -> tuple[Symbols, Tokens]:
+    """The lower-case symbols and words of several texts; punctuation parts words and is ignored."""
+    symbols = Symbols.decode(texts).translate(word_character)
+    inside = symbols.codes != 0
+    joining = inside & (symbols.translate(_is_unspaced).codes == 0)
+    parted = ~(joining[:-1] & joining[1:])
+    before, last = np.flatnonzero(parted & inside[1:]), np.flatnonzero(parted & inside[:-1])
+    return symbols, symbols.tokens(before, last)
+
+
 class Shingles:
-    """The lower-case word shingles of several texts; punctuation parts words and is ignored."""
+    """Every ``length`` consecutive words of several texts."""
 
-    def __init__(self, texts: list[bytes], length: int):
-        self.symbols = Symbols.decode(texts).translate(word_character)
-        self.words, self.length = self.symbols.words(), length
+    def __init__(self, symbols: Symbols, words: Tokens, length: int):
+        self.symbols, self.words, self.length = symbols, words, length
         self.counts = np.maximum(np.diff(self.words.offsets) - length + 1, 0)
         self.offsets = offsets_of(self.counts)
         self.first_word = ranges(self.words.offsets[:-1], self.counts)
@@ -70,14 +109,17 @@ class Shingles:
         np.cumsum((2 * bits.view(np.int8) - 1) * self.weights[low:high, None], 0, out=votes[1:])
         return np.packbits(votes[ends - low] > votes[starts - low]).view(np.uint64)
 
-    def weighted_set(self, start: int, end: int) -> Counter:
-        """The real shingles of a range, each with its weight times its count."""
+    def spelling(self, start: int, end: int) -> tuple[bytes, ...]:
+        """The real words of a range of shingles."""
         span = slice(self.first_word[start], self.first_word[end - 1] + self.length)
         places = zip(self.words.begin[span].tolist(), self.words.end[span].tolist())
-        words = [self.symbols.codes[begin:stop].tobytes() for begin, stop in places]
-        weighted = Counter()
+        return tuple(self.symbols.codes[begin:stop].tobytes() for begin, stop in places)
+
+    def weighted_set(self, start: int, end: int) -> Counter:
+        """The real shingles of a range, each with its weight times its count."""
+        words, weighted = self.spelling(start, end), Counter()
         for first, weight in enumerate(self.weights[start:end].tolist()):
-            weighted[tuple(words[first : first + self.length])] += weight
+            weighted[words[first : first + self.length]] += weight
         return weighted
 
     def characters(self, text: int, start: int, end: int) -> tuple[int, int]:
@@ -109,12 +151,43 @@ class HammingIndex:
         return query[close], entry[close]
 
 
+class PhraseIndex:
+    """The items that are exactly one of the given shingles, found by hash and then by words."""
+
+    def __init__(self, items: Shingles):
+        members = np.flatnonzero(items.counts == 1)
+        starts = items.offsets[members]
+        self.length, self.hashes = items.length, np.unique(items.hashes[starts])
+        self.by_words: dict[tuple[bytes, ...], list[int]] = {}
+        for item, start in zip(members.tolist(), starts.tolist()):
+            self.by_words.setdefault(items.spelling(start, start + 1), []).append(item)
+
+    def search(self, symbols: Symbols, words: Tokens) -> Iterator[tuple[int, int, tuple[int, int]]]:
+        """The text, item and character span of every occurrence, in the order of the texts."""
+        windows = Shingles(symbols, words, self.length)
+        nearest = self.hashes.take(np.searchsorted(self.hashes, windows.hashes), mode="clip")
+        starts = np.flatnonzero(nearest == windows.hashes)
+        texts = np.searchsorted(windows.offsets, starts, side="right") - 1
+        for text, start in zip(texts.tolist(), starts.tolist()):
+            for item in self.by_words.get(windows.spelling(start, start + 1), ()):
+                yield text, item, windows.characters(text, start, start + 1)
+
+
 class BenchmarkIndex:
-    """Benchmark items, with a ``HammingIndex`` for each number of shingles that they have."""
+    """Benchmark items, with a ``HammingIndex`` for each number of shingles that they have.
+
+    Items shorter than a shingle have a ``PhraseIndex`` for each number of words.
+    """
 
     def __init__(self, item_ids: list[int | None], texts: list[bytes], rules: MatchRules):
         self.item_ids, self.rules = item_ids, rules
-        self.items = items = Shingles(texts, rules.shingle_words)
+        symbols, words = _split_words(texts)
+        self.items = items = Shingles(symbols, words, rules.shingle_words)
+        self.phrases = [
+            PhraseIndex(Shingles(symbols, words, length))
+            for length in np.unique(np.diff(words.offsets)).tolist()
+            if 0 < length < rules.shingle_words
+        ]
         self.item_weights = np.diff(offsets_of(items.weights)[items.offsets])
         self.maybe_known = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe_known[items.hashes >> (64 - _FILTER_BITS)] = True
@@ -128,8 +201,12 @@ class BenchmarkIndex:
         return apply_to_texts(self._leaks, text, LEAKS, slice_bytes=1 << 18)
 
     def _leaks(self, texts: list[bytes]) -> pa.Array:
-        shingles = Shingles(texts, self.rules.shingle_words)
+        symbols, words = _split_words(texts)
+        shingles = Shingles(symbols, words, self.rules.shingle_words)
         best: list[dict[int, tuple]] = [{} for _ in texts]
+        for index in self.phrases:
+            for text, item, place in index.search(symbols, words):
+                best[text].setdefault(item, (self.item_ids[item], 1.0, *place))
         candidates = sorted(self._candidates(shingles), key=lambda found: (-found[0], found[3]))
         for bound, text, item, start, end in candidates:
             if item in best[text] and bound <= best[text][item][1]:
@@ -187,8 +264,9 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: by ``item_id``, each item's best ``similarity`` and its character span.
 
-    ``benchmark`` holds ``item_id`` and ``text``. Items and texts that are null or have fewer words
-    than a shingle match nothing, repeated items count once, and an empty benchmark leaks nowhere.
+    ``benchmark`` holds ``item_id`` and ``text``. An item with fewer words than a shingle leaks
+    wherever all its words stand in a row, however common they are. Items and texts that are null or
+    have no word match nothing, repeated items count once, and an empty benchmark leaks nowhere.
     Of several verbatim copies the first is reported. See the package for other odd input.
 
     Up to ``index_bytes`` of items travel with the tasks, and then nothing is shuffled. A larger

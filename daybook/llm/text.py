@@ -94,10 +94,13 @@ class Symbols:
         return np.split(self.codes, self.offsets[1:-1])
 
     def words(self) -> Tokens:
-        """The maximal runs of codes other than 0, hashed as polynomials through prefix sums."""
+        """The maximal runs of codes other than 0."""
         inside = self.codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        before, last = edges[0::2], edges[1::2]
+        return self.tokens(edges[0::2], edges[1::2])
+
+    def tokens(self, before: np.ndarray, last: np.ndarray) -> Tokens:
+        """The codes after each ``before`` up to ``last``, hashed as polynomials by prefix sums."""
         size = len(self.codes)
         powers = np.cumprod(np.full(size, GOLDEN_RATIO_64, np.uint64))
         sums = np.cumsum(self.codes * powers)

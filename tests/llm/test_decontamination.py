@@ -21,9 +21,13 @@ def edited(text: str, *places: int) -> str:
     return " ".join("zzz" if at in places else word for at, word in enumerate(text.split()))
 
 
+def quotes(row) -> list[tuple[int, str]]:
+    return [(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks]
+
+
 def best_similarity(text: str | None, item: str | None) -> float:
     def weighted(words: list[str]) -> Counter:
-        counts = Counter(zip(*(words[skip:] for skip in range(5))))
+        counts = Counter(zip(*(words[skip:] for skip in range(min(5, len(wanted))))))
         return Counter({shingle: n * len("".join(shingle)) for shingle, n in counts.items()})
 
     words, wanted = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
@@ -71,6 +75,42 @@ def test_a_leak_at_the_end_of_a_long_text_is_located(spark):
     assert [(leak.item_id, text[leak.start : leak.end]) for leak in row.leaks] == [(None, item)]
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 40], ids=["one index", "in parts"])
+def test_items_shorter_than_a_shingle_are_found(spark, index_bytes):
+    # Benchmark items and texts, all made up for the test.
+    items = numbered(["Zorblax", "blue quill", "Blue, quill!", "who is Vex", "name the old moon"])
+    expected = {
+        "zorblax": [(0, "zorblax")],
+        "a BLUE-quill, then a blue quill": [(1, "BLUE-quill"), (2, "BLUE-quill")],
+        "So who is Vex? Name the old moon": [(3, "who is Vex"), (4, "Name the old moon")],
+        "zorblaxes name the new moon blue": [],
+        "quill is who Vex": [],
+    }
+    docs, items = documents(spark, numbered(list(expected))).coalesce(1), benchmark(spark, items)
+    found = with_leaks(docs, items, index_bytes=index_bytes).collect()
+    assert {row.text: quotes(row) for row in found} == expected
+    assert {leak.similarity for row in found for leak in row.leaks} == {1.0}
+    assert [row.doc_id for row in remove_contaminated(docs, items).collect()] == [3, 4]
+
+
+def test_items_are_found_inside_unspaced_text(spark):
+    # Chinese, Japanese and Thai questions, all made up for the test.
+    long = "如果一个港口每天有三艘蓝色的船离开那么七天之后一共有多少艘船离开了这里"
+    changed = f"{long[:-1]}儿"
+    items = numbered([f"{long}？", "青いボートはどこですか", "เรือสีฟ้าอยู่ที่ไหน", "灯塔", "GPU是什么"])
+    expected = {
+        f"请问{long}谢谢": [(0, long)],
+        # Two windows miss one shingle each, and the earlier one is reported.
+        f"请问{changed}谢谢": [(0, f"问{long[:-1]}")],
+        "ところで青いボートはどこですかと聞いた": [(1, "青いボートはどこですか")],
+        "เขาถามว่าเรือสีฟ้าอยู่ที่ไหนครับ": [(2, "เรือสีฟ้าอยู่ที่ไหน")],
+        "那座灯塔里的gpu是什么型号": [(3, "灯塔"), (4, "gpu是什么")],
+        "塔灯里的eGPU是什么": [],
+    }
+    found = with_leaks(documents(spark, numbered(list(expected))), benchmark(spark, items))
+    assert {row.text: quotes(row) for row in found.collect()} == expected
+
+
 def test_the_radius_limits_the_candidates(spark):
     docs = documents(spark, numbered([ITEMS[5][1], edited(ITEMS[5][1], 40, 90)]))
     found = with_leaks(docs, benchmark(spark, ITEMS), MatchRules(radius=0)).collect()
