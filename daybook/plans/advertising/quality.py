@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import utc_date, year_and_month
+from daybook.operators.copies import ROWS_PER_TASK, count_copies
 
 
-def quality_profile(stats: DataFrame) -> DataFrame:
+def quality_profile(stats: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per UTC day of loading: all rows, and those with each kind of defect.
 
     A row is late if it came more than a day after its date, and repeated if an equal one exists.
@@ -19,8 +20,7 @@ def quality_profile(stats: DataFrame) -> DataFrame:
     }
     copies = F.col("copies")
     return (
-        stats.groupBy(*stats.columns)
-        .agg(F.count("*").alias("copies"))
+        count_copies(stats, rows_per_task)
         .withColumn("load_date", utc_date("loaded_at"))
         .groupBy("load_date")
         .agg(

@@ -1,7 +1,7 @@
 """The general operators against brute force, on inputs cut into many parts and with hot keys."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
+from daybook.operators.copies import count_copies
 from daybook.operators.dedupe import keep_first, keep_last
 from daybook.operators.joins import possibly_matching
 from daybook.operators.ordering import SLICE, number_rows, slice_by_range, with_sums_before
@@ -149,3 +150,24 @@ def test_components_of_a_shuffled_chain_a_hub_and_scraps(spark, node_type, edges
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in members.items())
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 400, 10_000])
+def test_copies_are_counted_exactly(spark, rows_per_task):
+    chance = random.Random(2)
+    numbers, texts = [None, *range(6)], [None, "", "a", "A", "a "]
+    rows = [(*chance.choices(numbers, k=2), chance.choice(texts)) for _ in range(400)]
+    # Hashes skip nulls, so the rare row has the hash of the hot one.
+    rows += [(9, None, "a")] * 600 + [(None, 9, "a")] + [(None, None, None)] * 200
+    counted = count_copies(frame(spark, "a int, b int, c string", rows), rows_per_task)
+    assert Counter(map(tuple, counted.collect())) == {
+        (*row, copies): 1 for row, copies in Counter(rows).items()
+    }
+
+
+@pytest.mark.parametrize("size", [4_000, 20_000])
+def test_a_task_counts_no_more_rows_in_a_larger_table(spark, size):
+    by_task = count_copies(spark.range(size), 1_000).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == size
+    assert max(sizes) < 1_200

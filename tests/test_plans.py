@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators.copies import count_copies
 from daybook.operators.joins import join_groups
 from daybook.plans.advertising.weather_effects import clicks_by_weather
 from daybook.queries import QUERIES
@@ -97,6 +98,19 @@ def test_top_days_are_cut_before_the_first_shuffle(spark, small_data, name):
     assert re.search(r"WindowGroupLimit .*dense_rank.*3, Partial", before_first_shuffle)
 
 
+def test_the_load_audit_holds_no_rows_in_the_tasks_that_read_them(spark, odd_data):
+    plan = executed_plan(QUERIES["ad_quality_profile"](spark, odd_data))
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_only_a_much_copied_row_is_combined_before_the_shuffle(spark):
+    rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 0, id) AS value")
+    others, hot, _ = executed_plan(count_copies(rows, 1_000)).split("Range")
+    assert "Filter NOT" in others
+    assert "Aggregate" not in others.rpartition("Exchange")[2]
+    assert "partial_count" in hot.rpartition("Exchange")[2]
+
+
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, tiny_skew_thresholds):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS g", "id")
     rows = rows.withColumn("padding", F.when(F.col("g") == 0, F.md5(F.col("id").cast("string"))))
